@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotista.operators.skew import hot_keys
-from cotista.runtime import materialize
+from cotista.runtime import concurrently, materialize
 
 
-def lookup_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Left-join a dimension of any size that has one row per ``key``.
+def lookup_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join dimensions of any size, given by the name of the key that is unique in them.
 
-    Rows with a hot or null key stay where they are and meet just the hot keys' dimension rows,
-    which Spark broadcasts after checking their written size. Only the evenly spread rest is
-    shuffled. ``facts`` is read more than once, so it should be a stored table.
+    Hot keys are salted: their facts are dealt over several pieces, and their one dimension row
+    is repeated for each piece. All other keys join as usual.
     """
-    hot = materialize(hot_keys(facts, key).select(key, F.lit(True).alias("_hot")))
-    hot_dimension = materialize(dimension.join(hot, key, "left_semi"))
-    marked = facts.join(hot, key, "left")
-    stays = F.col("_hot").isNotNull() | F.col(key).isNull()
-    in_place = marked.where(stays).join(hot_dimension, key, "left")
-    shuffled = marked.where(~stays).join(dimension, key, "left")
-    return in_place.unionByName(shuffled).drop("_hot")
+    found = concurrently(facts.sparkSession, lambda key: hot_keys(facts, key), dimensions)
+    joined = facts
+    for (key, dimension), hot in zip(dimensions.items(), found, strict=True):
+        if hot is None:
+            joined = joined.join(dimension, key, "left")
+        else:
+            pieces = F.coalesce("_pieces", F.lit(1))
+            dealt = _salted(joined, hot, key, F.spark_partition_id() % pieces)
+            repeated = _salted(dimension, hot, key, F.explode(F.sequence(F.lit(0), pieces - 1)))
+            joined = dealt.join(repeated, [key, "_salt"], "left").drop("_salt")
+    return joined
 
 
 def as_of_join(
@@ -50,3 +54,8 @@ def as_of_join(
     )
     day = F.when(F.col(event_day) > horizon, F.lit(horizon)).otherwise(F.col(event_day))
     return events.withColumn("_day", day).join(daily, [key, "_day"], "left").drop("_day")
+
+
+def _salted(df: DataFrame, hot: DataFrame, key: str, salt: Column) -> DataFrame:
+    sized = df.join(hot.withColumnRenamed(key, "_hot"), F.col(key).eqNullSafe(F.col("_hot")), "left")
+    return sized.withColumn("_salt", salt).drop("_hot", "_pieces")

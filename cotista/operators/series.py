@@ -29,16 +29,15 @@ def with_period_return(
 def with_previous_value(
     df: DataFrame, entity: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add the entity's last non-null ``value`` before each row.
+    """Add the entity's last non-null ``value`` before each row. ``entity`` mustn't be null.
 
-    Rows per entity are counted first. Usually none is hot, and the result is one window whose
-    partitioning later steps by entity reuse. The rows of hot entities are spread over slices.
+    Usually no entity is hot, and the result is one window whose partitioning later steps by
+    entity reuse. The rows of hot entities are spread over slices instead.
     """
     previous = _last_before(value, [entity], order)
     hot = hot_keys(df, entity)
-    if hot.count() == 0:
+    if hot is None:
         return df.withColumn(name, previous)
-    hot = materialize(hot)
     ordinary = df.join(hot, entity, "left_anti").withColumn(name, previous)
     spread = _previous_across_slices(df.join(hot, entity, "left_semi"), entity, order, value, name)
     return ordinary.unionByName(spread).select(*df.columns, name)
@@ -53,6 +52,13 @@ def return_index(rate: str, entity: str, time: str) -> Column:
     return F.bround(F.product(1 + F.coalesce(rate, F.lit(0.0))).over(so_far) * 100, 6)
 
 
+def previous_month_value(value: str, entity: str) -> Column:
+    """The entity's ``value`` in the calendar month before ``month_start``, if it has that month."""
+    by_month = Window.partitionBy(entity).orderBy("month_start")
+    consecutive = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
+    return F.when(consecutive, F.lag(value).over(by_month))
+
+
 def _previous_across_slices(
     df: DataFrame, entity: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:

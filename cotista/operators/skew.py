@@ -12,13 +12,21 @@ from cotista.runtime import materialize
 # Session setting: a key with more rows than this is hot, and is spread over several tasks.
 HOT_KEY_ROWS = "spark.cotista.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 250_000
+# How many rows of a key that is just hot are looked at to estimate its size (to about 6%).
+_PROBED_ROWS = 250
 
 
-def hot_keys(df: DataFrame, key: str) -> DataFrame:
-    """The hot non-null values of ``key``, with their ``row_count``."""
+def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
+    """The hot values of ``key``, null included, with the ``_pieces`` each should be cut into.
+
+    Returns ``None`` if there are none. Sizes are estimated, which needs next to no shuffle. The
+    estimate only chooses how a key's rows are processed; all of them are, either way.
+    """
     limit = int(df.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    counts = df.groupBy(key).agg(F.count(key).alias("row_count"))
-    return counts.where(F.col("row_count") > limit)
+    share = min(1.0, _PROBED_ROWS / limit)
+    pieces = F.ceil(F.count("*") / (share * limit)).cast("int").alias("_pieces")
+    hot = df.select(key).sample(share, seed=0).groupBy(key).agg(pieces).where("_pieces > 1")
+    return materialize(hot) if hot.count() else None
 
 
 def sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

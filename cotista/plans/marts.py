@@ -18,11 +18,15 @@ from cotista.settings import FIXED_INCOME
 
 
 def public_funds_monthly(fund_fact: DataFrame) -> DataFrame:
-    """Each fund's months with a base-100 index, which already includes the first return."""
-    indexed = fund_fact.withColumn(
+    """Each fund's months with its return index."""
+    return conform(with_return_index(fund_fact), MARTS["gold_public_funds_monthly"])
+
+
+def with_return_index(fund_months: DataFrame) -> DataFrame:
+    """Add a base-100 index, which already includes the first return, and the gain it stands for."""
+    return fund_months.withColumn(
         "return_index_base_100", return_index("monthly_return", "fund_cnpj", "month_start")
     ).withColumn("accumulated_return", F.col("return_index_base_100") / 100 - 1)
-    return conform(indexed, MARTS["gold_public_funds_monthly"])
 
 
 def risk_return(fund_fact: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def transactions(raw: DataFrame) -> DataFrame:
 
 def usable_reports(reports: DataFrame) -> DataFrame:
     """The typed reports that name a fund and a day."""
-    return reports.where(F.col("fund_cnpj").isNotNull() & F.col("date").isNotNull())
+    dated = with_computed_once(reports, "date", F.col("date"))
+    return dated.where(F.col("fund_cnpj").isNotNull() & F.col("date").isNotNull())
 
 
 def fund_days(reports: DataFrame) -> DataFrame:

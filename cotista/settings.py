@@ -10,6 +10,7 @@ SUBSCRIPTION = "Aplicacao"
 REDEMPTION = "Resgate"
 FIXED_INCOME = "Renda Fixa"
 INVESTOR_PROFILES = ("Conservador", "Moderado", "Arrojado")
+FUND_TYPES = (FIXED_INCOME, "Multimercado", "Acoes", "FII")
 RISK_BUCKETS = ("Baixo", "Medio", "Medio-alto", "Alto")
 
 # The day on which the named queries look at the data, fixed so that their results repeat.

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotista.functions.parsing import parse_count, parse_date, parse_money, parse_number
-from cotista.operators.columns import with_computed_once
 from cotista.sources import archives, delimited
 
 Reader = Callable[[Column], Column] | None
@@ -52,8 +51,7 @@ def arrival_order(filings: DataFrame) -> list[str]:
 
 def type_reports(reports: DataFrame) -> DataFrame:
     """Rename and type unpacked reports. No row is dropped, and other columns stay in front."""
-    dated = with_computed_once(reports, "dt_comptc", parse_date(F.col("dt_comptc")))
-    return _typed(dated, REPORT_COLUMNS | {"dt_comptc": ("date", None)})
+    return _typed(reports, REPORT_COLUMNS)
 
 
 def type_registry(registry: DataFrame) -> DataFrame:

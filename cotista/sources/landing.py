@@ -28,7 +28,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     As everywhere in Spark, names that start with ``.`` or ``_`` are unfinished or auxiliary.
     """
-    uri = _arrow_uri(spark, folder)
+    uri = arrow_uri(spark, folder)
     root = spark.range(1, numPartitions=1).selectExpr("'' file_path", "bigint(NULL) size_bytes")
     top_level = root.mapInArrow(partial(_open_folders, uri, False), _LISTING)
     return _spread(top_level).mapInArrow(partial(_open_folders, uri, True), _LISTING)
@@ -36,7 +36,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
     """``file_path`` and ``content`` of the listed files."""
-    fetch = partial(_fetch, _arrow_uri(listing.sparkSession, folder))
+    fetch = partial(_fetch, arrow_uri(listing.sparkSession, folder))
     return _spread(listing.select("file_path")).mapInArrow(fetch, "file_path string, content binary")
 
 
@@ -45,7 +45,8 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_files(list_files(spark, folder), folder)
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The folder that Spark means by ``folder``, as Arrow's file systems name it."""
     return re.sub(r"^s3a:", "s3:", Folder(spark, folder).uri)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from cotista.runtime import scratch_folder
@@ -43,6 +45,10 @@ class Lake:
         """The data set of every chart."""
         return self.store("dashboard")
 
+    def new_model_dir(self, name: str) -> str:
+        """A folder for one more version of a trained model; earlier ones stay usable."""
+        return f"{self.path}/models/{name}/{uuid.uuid4().hex}"
+
     @property
     def default_warehouse(self) -> str:
         return f"{self.path}/warehouse"

@@ -64,6 +64,15 @@ class StoredTable:
     schema: dict
     folders: dict[str, list[str]]
 
+    def read(self, spark: SparkSession, partitions: Iterable[int] | None = None) -> DataFrame:
+        wanted = self.folders if partitions is None else map(str, partitions)
+        folders = [folder for part in wanted for folder in self.folders.get(part, [])]
+        schema = StructType.fromJson(self.schema)
+        if not folders:
+            return spark.createDataFrame([], schema).limit(0)
+        reader = spark.read.schema(schema).options(**_FORMAT_OPTIONS[self.file_format])
+        return reader.load(folders, format=self.file_format)
+
 
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of one version by name, with the ``notes`` that were committed beside them."""
@@ -90,14 +99,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def read(self, name: str, partitions: Iterable[int] | None = None) -> DataFrame:
         """The table with the schema it was written with, or only some of its partitions."""
-        table = self.stored[name]
-        wanted = table.folders if partitions is None else map(str, partitions)
-        folders = [folder for part in wanted for folder in table.folders.get(part, [])]
-        schema = StructType.fromJson(table.schema)
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[table.file_format])
-        return reader.load(folders, format=table.file_format)
+        return self.stored[name].read(self.spark, partitions)
 
     def partitions(self, name: str) -> list[int]:
         """The partitions of a table that hold rows."""
@@ -127,10 +129,11 @@ class Transaction(Snapshot):
         df: DataFrame,
         partition: Column | None = None,
         replacing: Iterable[int] = (),
-    ) -> None:
-        """Add rows to a table, in place of the partitions in ``replacing`` if any are given.
+    ) -> DataFrame:
+        """Add rows to a table, and return just these rows as read back.
 
-        ``partition`` is a non-null integer with a bounded number of values, such as a month.
+        ``partition`` is a non-null integer with a bounded number of values, such as a month. The
+        rows that the partitions in ``replacing`` held so far leave the table.
         """
         added = self._write(name, df, "parquet", partition)
         table = self.stored.setdefault(name, StoredTable("parquet", added.schema, {}))
@@ -140,6 +143,11 @@ class Transaction(Snapshot):
             table.folders.pop(str(part), None)
         for part, folders in added.folders.items():
             table.folders.setdefault(part, []).extend(folders)
+        return added.read(self.spark)
+
+    def drop(self, name: str) -> None:
+        """Leave a table out of this version, if it is there. Earlier versions keep it."""
+        self.stored.pop(name, None)
 
     def adopt(self, other: Snapshot) -> None:
         """Take over another store's tables without copying them; written files never change."""
