@@ -11,12 +11,16 @@ from cotista.analytics.performance import with_fund_class
 from cotista.functions.dates import month_start
 from cotista.functions.parsing import parse_date, parse_money
 from cotista.operators.columns import with_computed_once
+from cotista.runtime import materialize
+from cotista.schemas import MONEY
 from cotista.settings import REDEMPTION, SUBSCRIPTION
 
 # HyperLogLog with 2**14 registers: 16 KB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
+# Smaller amounts have at most 15 digits, all of which a double keeps.
+_EXACT_AS_DOUBLE = 1e13
 
 
 def investor_sketches(transactions: DataFrame, funds: DataFrame) -> DataFrame:
@@ -55,13 +59,24 @@ def ticket_sizes(ledger: DataFrame, funds: DataFrame) -> DataFrame:
     movements = ledger.where(F.col("transaction_type").isin(SUBSCRIPTION, REDEMPTION))
     typed = with_computed_once(movements, "year", F.year(parse_date(F.col("transaction_date"))))
     typed = with_computed_once(typed, "amount", parse_money(F.col("amount")))
-    return _quantiles(
-        typed.dropna(subset=["year", "amount"]).join(_fund_types(funds), "fund_key"),
-        ["fund_type", "transaction_type", "year"],
-        "amount",
-        "transaction_count",
-        {"p50": 0.5, "p90": 0.9, "p99": 0.99},
+    tickets = typed.dropna(subset=["year", "amount"]).join(_fund_types(funds), "fund_key")
+    tickets = tickets.withColumn("size", F.col("amount").cast("double"))
+    keys = ["fund_type", "transaction_type", "year"]
+    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    groups = materialize(_quantiles(tickets, keys, "size", "transaction_count", quantiles))
+    amounts = {name: F.col(name).try_cast(MONEY) for name in quantiles}
+    if groups.where(F.greatest(*map(F.abs, quantiles)) >= _EXACT_AS_DOUBLE).isEmpty():
+        return groups.withColumns(amounts)
+
+    # The sketch holds doubles, which have lost the cents of such estimates: look them up again.
+    originals = (
+        tickets.where(F.abs("size") >= _EXACT_AS_DOUBLE)
+        .join(groups, keys)
+        .groupBy(*keys)
+        .agg(*(F.min(F.when(F.col("size") == F.col(q), F.col("amount"))).alias(f"_{q}") for q in quantiles))
     )
+    restored = {name: F.coalesce(f"_{name}", amount) for name, amount in amounts.items()}
+    return groups.join(originals, keys, "left").withColumns(restored).select(*groups.columns)
 
 
 def return_tails(fund_days: DataFrame, registry: DataFrame) -> DataFrame:

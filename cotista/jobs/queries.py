@@ -66,7 +66,7 @@ def build_available_marts(
     def without(missing: str) -> list[tuple]:
         rest = {name: table for name, table in model.items() if name != missing}
         tables = Tables(spark, given=rest)
-        sizes = dict(_row_counts({mart: tables[mart] for mart in buildable_marts(rest)}).collect())
+        sizes = dict(_row_counts(spark, {mart: tables[mart] for mart in buildable_marts(rest)}).collect())
         return [(missing, mart, mart in sizes, sizes.get(mart)) for mart in MARTS]
 
     return spark.createDataFrame(
@@ -107,10 +107,10 @@ def dashboard_refresh(
     reader = MartReader(lake.default_warehouse, lake.gold)
     run = refresh_dashboard(reader, lake.dashboard, REPORTING_DATE, period)
     tabs = F.create_map(*(F.lit(text) for name, chart in CHARTS.items() for text in (name, chart.tab)))
-    return _row_counts(run.datasets).select(
+    return _row_counts(spark, run.datasets).select(
         tabs[F.col("table_name")].alias("tab"), F.col("table_name").alias("dataset"), "row_count"
     )
 
 
-def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return control_totals(tables).select("table_name", "row_count")
+def _row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    return control_totals(spark, tables).select("table_name", "row_count")

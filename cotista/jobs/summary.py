@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotista.operators.columns import union_by_name
+from cotista.operators.columns import empty_table, union_by_name
 from cotista.plans.publish import Published
-from cotista.schemas import MONEY
+from cotista.schemas import MONEY, table
 
 # The names that the net flow goes by. No table has more than one of them.
 NET_FLOW_COLUMNS = (
@@ -20,26 +20,29 @@ NET_FLOW_COLUMNS = (
     "total_public_net_flow",
 )
 
+_TOTALS = table("table_name", table_name="string", row_count="bigint", net_flow_total=MONEY)
 
-def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+
+def control_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """``row_count`` and ``net_flow_total`` per table; the total is null without any net flow."""
 
-    def totals(name: str, table: DataFrame) -> DataFrame:
-        flow = next((column for column in table.columns if column in NET_FLOW_COLUMNS), None)
-        return table.agg(
+    def totals(name: str, rows: DataFrame) -> DataFrame:
+        flow = next((column for column in rows.columns if column in NET_FLOW_COLUMNS), None)
+        return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             (F.sum(flow) if flow else F.lit(None)).cast(MONEY).alias("net_flow_total"),
         )
 
-    return union_by_name(totals(name, table) for name, table in tables.items())
+    if not tables:
+        return empty_table(spark, _TOTALS)
+    return union_by_name(totals(name, rows) for name, rows in tables.items())
 
 
 def run_summary(published: Published) -> DataFrame:
     """The control totals of what a run wrote, by ``layer``."""
     layers = {"silver": published.silver, "gold": published.gold}
     return union_by_name(
-        control_totals(tables).select(F.lit(layer).alias("layer"), "*")
+        control_totals(tables.spark, tables).select(F.lit(layer).alias("layer"), "*")
         for layer, tables in layers.items()
-        if tables
     )

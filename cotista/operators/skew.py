@@ -14,6 +14,9 @@ HOT_KEY_ROWS = "spark.cotista.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 250_000
 # How many rows of a key that is just hot are looked at to estimate its size (to about 6%).
 _PROBED_ROWS = 250
+# The list of hot keys is broadcast, so its size is bounded. Any key beyond the bound holds less
+# than one part in this many of all rows, and is processed like an ordinary one.
+_MOST_HOT_KEYS = 50_000
 
 
 def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
@@ -26,7 +29,8 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
     share = min(1.0, _PROBED_ROWS / limit)
     pieces = F.ceil(F.count("*") / (share * limit)).cast("int").alias("_pieces")
     hot = df.select(key).sample(share, seed=0).groupBy(key).agg(pieces).where("_pieces > 1")
-    return materialize(hot) if hot.count() else None
+    hottest = hot.orderBy(F.desc("_pieces")).limit(_MOST_HOT_KEYS).collect()
+    return F.broadcast(df.sparkSession.createDataFrame(hottest, hot.schema)) if hottest else None
 
 
 def sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -1,0 +1,203 @@
+"""A made-up ledger of any size, for demonstrations and load tests.
+
+Every random draw is a hash of the seed, the row's id and the field. Unlike ``rand(seed)``, that
+gives the same rows however they are partitioned and however often a task is retried. The tables
+have the raw schemas, so they can stand in for a real export.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cotista.functions.parsing import parse_date
+from cotista.operators.columns import conform
+from cotista.operators.joins import lookup_join
+from cotista.operators.ranking import number_rows
+from cotista.schemas import MONEY, RAW
+from cotista.settings import FUND_TYPES, INVESTOR_PROFILES, REDEMPTION, SUBSCRIPTION, Settings
+
+DEFAULT_SEED = 20261
+
+# The population that is imitated. Weights follow the order of INVESTOR_PROFILES and FUND_TYPES.
+PROFILE_WEIGHTS = (0.42, 0.38, 0.20)
+FUND_TYPE_WEIGHTS = {
+    "Conservador": (0.58, 0.24, 0.06, 0.12),
+    "Moderado": (0.30, 0.36, 0.14, 0.20),
+    "Arrojado": (0.14, 0.30, 0.34, 0.22),
+}
+SUBSCRIPTION_SHARE = 0.66
+LOG_AMOUNT_MEAN, LOG_AMOUNT_DEVIATION = 8.45, 0.85
+REDEMPTION_SCALE = (0.45, 0.95)
+AGES = (18, 78)
+CHANNELS = ("App", "Assessoria", "Agencia", "Web")
+CITIES = {
+    "Sao Paulo": "SP",
+    "Rio de Janeiro": "RJ",
+    "Belo Horizonte": "MG",
+    "Curitiba": "PR",
+    "Porto Alegre": "RS",
+    "Salvador": "BA",
+    "Recife": "PE",
+    "Goiania": "GO",
+    "Brasilia": "DF",
+    "Fortaleza": "CE",
+    "Vitoria": "ES",
+}
+# The demonstration catalogue: key, name, type and risk bucket of one product per fund type.
+PRODUCTS = (
+    ("RF_CONSERVADOR", "Fundo Renda Fixa Conservador", "Renda Fixa", "Baixo"),
+    ("MULTI_MACRO", "Fundo Multimercado Macro", "Multimercado", "Medio"),
+    ("ACOES_BRASIL", "Fundo Acoes Brasil", "Acoes", "Alto"),
+    ("IMOB_FII", "Fundo Imobiliario", "FII", "Medio-alto"),
+)
+
+
+@dataclass(frozen=True)
+class LedgerGenerator:
+    """Draws raw ledger tables for the years of ``settings``."""
+
+    settings: Settings
+    seed: int = DEFAULT_SEED
+
+    def ledger(
+        self, spark: SparkSession, customer_count: int, account_count: int, transaction_count: int
+    ) -> dict[str, DataFrame]:
+        """All four raw ledger tables by name."""
+        products = self.catalogue(spark)
+        customers = self.customers(spark, customer_count)
+        accounts = self.accounts(customers, account_count)
+        transactions = self.transactions(accounts, customers, products, transaction_count)
+        return {
+            "internal_funds": products,
+            "internal_customers": customers,
+            "internal_accounts": accounts,
+            "internal_transactions": transactions,
+        }
+
+    def catalogue(self, spark: SparkSession) -> DataFrame:
+        """One product per fund type, of which the real-estate fund is the listed one."""
+        rows = [
+            (key, name, kind, risk, self.settings.asset_ticker if kind == "FII" else None)
+            for key, name, kind, risk in PRODUCTS
+        ]
+        return spark.createDataFrame(rows, RAW["internal_funds"].ddl)
+
+    def customers(self, spark: SparkSession, count: int) -> DataFrame:
+        """Adults who signed up between two years before the calendar and its end."""
+        youngest, oldest = AGES
+        as_of, calendar = F.lit(self.settings.as_of), self.settings.calendar
+        born = self._day(
+            "birth",
+            F.date_add(F.add_months(as_of, -12 * (oldest + 1)), 1),
+            F.add_months(as_of, -12 * youngest),
+        )
+        first_signup = date(self.settings.start_year - 2, 1, 1)
+        drawn = {
+            "customer_id": F.col("id"),
+            "customer_name": F.concat(F.lit("Cliente "), F.col("id")),
+            "investor_profile": self._weighted("profile", INVESTOR_PROFILES, PROFILE_WEIGHTS),
+            "city": self._one_of("city", F.lit(list(CITIES))),
+            "state": self._one_of("city", F.lit(list(CITIES.values()))),
+            "birth_date": born,
+            "signup_date": self._day("signup", F.lit(first_signup), F.lit(calendar.end)),
+        }
+        return conform(spark.range(1, count + 1).withColumns(drawn), RAW["internal_customers"])
+
+    def accounts(self, customers: DataFrame, count: int) -> DataFrame:
+        """Accounts of randomly chosen customers, opened after their owner signed up."""
+        calendar = self.settings.calendar
+        signup = F.coalesce(parse_date(F.col("signup_date")), F.lit(calendar.start))
+        drawn = {
+            "account_id": F.col("id"),
+            "account_open_date": self._day("opening", signup, F.greatest(signup, F.lit(calendar.end))),
+            "channel": self._one_of("channel", F.lit(list(CHANNELS))),
+        }
+        owners = self._draw_rows(customers.select("customer_id", "signup_date"), "customer_id", count)
+        return conform(owners.withColumns(drawn), RAW["internal_accounts"])
+
+    def transactions(
+        self, accounts: DataFrame, customers: DataFrame, products: DataFrame, count: int
+    ) -> DataFrame:
+        """Movements of random accounts on random days, in products that suit the owner's profile."""
+        calendar = self.settings.calendar
+        holders = lookup_join(
+            accounts.select("account_id", "customer_id"),
+            {"customer_id": customers.select("customer_id", "investor_profile")},
+        )
+        subscribes = self._uniform("type") < SUBSCRIPTION_SHARE
+        least, most = REDEMPTION_SCALE
+        scale = F.when(subscribes, 1.0).otherwise(least + (most - least) * self._uniform("scale"))
+        size = F.exp(LOG_AMOUNT_MEAN + LOG_AMOUNT_DEVIATION * self._normal("amount"))
+        day = self._day("day", F.lit(calendar.start), F.lit(calendar.end))
+        drawn = {
+            "transaction_id": F.col("id"),
+            "transaction_date": day,
+            "transaction_type": F.when(subscribes, SUBSCRIPTION).otherwise(REDEMPTION),
+            "amount": (size * scale).cast(MONEY),
+            "export_date": day,
+        }
+        movements = self.assign_products(self._draw_rows(holders, "account_id", count), products)
+        return conform(movements.withColumns(drawn), RAW["internal_transactions"])
+
+    def assign_products(
+        self,
+        rows: DataFrame,
+        products: DataFrame,
+        weights: Mapping[str, Sequence[float]] = FUND_TYPE_WEIGHTS,
+    ) -> DataFrame:
+        """Give rows of ``id`` and ``investor_profile`` a ``fund_key``.
+
+        The fund type is drawn by the profile's weights, with the last profile standing in for
+        unknown ones. The product is any of that type, and null if the catalogue has none.
+        """
+        by_profile = {
+            profile: self._weighted("fund_type", FUND_TYPES, odds) for profile, odds in weights.items()
+        }
+        fund_type = F.coalesce(
+            *(F.when(F.col("investor_profile") == name, kind) for name, kind in by_profile.items()),
+            next(reversed(by_profile.values())),
+        )
+        shelves = products.groupBy("fund_type").agg(
+            F.sort_array(F.collect_list("fund_key")).alias("shelf")
+        )
+        return (
+            rows.withColumn("fund_type", fund_type)
+            .join(shelves, "fund_type", "left")
+            .withColumn("fund_key", self._one_of("product", F.col("shelf")))
+            .drop("shelf")
+        )
+
+    def _draw_rows(self, source: DataFrame, key: str, count: int) -> DataFrame:
+        """``count`` rows of ``source``, drawn with replacement and numbered by ``id`` from 1."""
+        numbered = number_rows(source, [key])
+        position = F.floor(self._uniform(key) * numbered.count()) + 1
+        draws = source.sparkSession.range(1, count + 1).withColumn("position", position)
+        return draws.join(numbered, "position").drop("position")
+
+    def _uniform(self, field: str) -> Column:
+        """A number strictly between 0 and 1."""
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), F.lit(field), "id"), 12)
+        return (bits + 0.5) / 2.0**52
+
+    def _normal(self, field: str) -> Column:
+        """A standard normal number, by the Box-Muller transform."""
+        radius = F.sqrt(-2 * F.ln(self._uniform(f"{field} radius")))
+        return radius * F.cos(2 * math.pi * self._uniform(f"{field} angle"))
+
+    def _one_of(self, field: str, options: Column) -> Column:
+        return F.get(options, (self._uniform(field) * F.size(options)).cast("int"))
+
+    def _weighted(self, field: str, options: Sequence[str], weights: Sequence[float]) -> Column:
+        draw = self._uniform(field) * sum(weights)
+        bounds = zip(options, accumulate(weights), strict=True)
+        return F.coalesce(*(F.when(draw < bound, option) for option, bound in bounds), F.lit(options[-1]))
+
+    def _day(self, field: str, first: Column, last: Column) -> Column:
+        return F.date_add(first, (self._uniform(field) * (F.datediff(last, first) + 1)).cast("int"))

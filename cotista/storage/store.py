@@ -37,6 +37,7 @@ _FORMAT_OPTIONS = {
         "header": True,
         "encoding": "UTF-8",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "quoteAll": True,
         "lineSep": "\n",
         "multiLine": True,

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,10 @@ from pyspark import SparkConf
 
 from cotista.operators.skew import HOT_KEY_ROWS
 from cotista.session import build_session
+from cotista.storage.folder import Folder
 from cotista.storage.lake import Lake
+from tests.messy import messy_tables
+from tests.support import write_raw
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +20,7 @@ def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -46,6 +51,16 @@ def medium_dir(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory) -> str:
+    return write_raw(spark, tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_raw(spark, tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
@@ -62,7 +77,7 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield set_options
-    for key, value in original.items():
+    for key, value in reversed(original.items()):
         if value is None:
             spark.conf.unset(key)
         else:
@@ -73,3 +88,22 @@ def configure(spark):
 def spread_out(configure):
     """Treat a handful of rows as a hot key, and keep Spark from merging small partitions."""
     configure({HOT_KEY_ROWS: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def failing_commits(monkeypatch):
+    """A context in which jobs stop just before, or just after, their work would become visible."""
+    commit = Folder.create_text
+
+    @contextmanager
+    def context(after: bool = False):
+        def stop(folder, name, text):
+            if after:
+                commit(folder, name, text)
+            raise OSError("stopped for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Folder, "create_text", stop)
+            yield
+
+    return context

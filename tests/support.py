@@ -5,32 +5,93 @@ from __future__ import annotations
 import io
 import math
 import zipfile
+from datetime import date
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from cotista.operators.columns import empty_table
+from cotista.plans.tables import Tables
 from cotista.schemas import RAW, SCHEMAS
 from cotista.sources.raw import raw_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
+PRODUCT = {"fund_key": "RF", "fund_name": "Fixed", "fund_type": "Renda Fixa", "risk_bucket": "Baixo"}
+CUSTOMER = {"customer_id": 1, "investor_profile": "Moderado", "city": "Recife", "state": "PE"}
+
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     """Rows of a declared table; columns that a row leaves out are null."""
-    schema = SCHEMAS[table]
-    unknown = {name for row in rows for name in row} - schema.columns.keys()
-    assert not unknown, f"{table} has no columns {unknown}"
-    return spark.createDataFrame([tuple(map(row.get, schema.columns)) for row in rows], schema.ddl)
+    return spark.createDataFrame(_arrow_table(spark, table, rows))
 
 
 def write_raw(spark: SparkSession, folder: Path, **tables: list[dict]) -> str:
     """A folder with all raw tables; those that aren't given are empty."""
     for name in RAW:
-        frame(spark, name, tables.get(name, [])).coalesce(1).write.parquet(raw_path(str(folder), name))
+        write_parquet(spark, Path(raw_path(str(folder), name)), name, tables.get(name, []))
     return str(folder)
 
 
+def write_parquet(spark: SparkSession, path: Path, table: str, rows: list[dict]) -> None:
+    """One Parquet file with rows of a raw table."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(spark, table, rows), path)
+
+
+def write_files(folder: Path, files: dict[str, bytes]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def tables_of(spark: SparkSession, **tables: list[dict]) -> Tables:
+    """The warehouse over the given rows; raw tables that aren't given are empty."""
+    given = {name: frame(spark, name, tables.get(name, [])) for name in {*RAW, *tables}}
+    return Tables(spark, given=given)
+
+
+def movement(number: int, day: str = "2024-01-10", amount: str = "10", **fields) -> dict:
+    """A raw ledger row: by default a subscription of customer 1 to product ``RF``."""
+    return {
+        "transaction_id": number,
+        "account_id": 1,
+        "customer_id": 1,
+        "fund_key": "RF",
+        "transaction_date": day,
+        "transaction_type": "Aplicacao",
+        "amount": amount,
+        "export_date": date(2024, 6, 1),
+        **fields,
+    }
+
+
+def report(number: int, day: str, price: str | None = "1", fund: str | None = "A", **fields) -> dict:
+    """A raw daily report, by default in the file of January 2024."""
+    return {
+        "report_seq": number,
+        "source_month": date(2024, 1, 1),
+        "cnpj_fundo": fund,
+        "dt_comptc": day,
+        "vl_quota": price,
+        **fields,
+    }
+
+
+def registered(*funds: str) -> list[dict]:
+    """Raw register rows that give each fund a real name and the same class."""
+    return [
+        {"registry_seq": number, "cnpj_fundo": fund, "denom_social": f"Fund {fund}", "classe": "X"}
+        for number, fund in enumerate(funds)
+    ]
+
+
 def zipped(members: dict[str, bytes]) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
@@ -75,6 +136,13 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _arrow_table(spark: SparkSession, table: str, rows: list[dict]) -> pa.Table:
+    declared = SCHEMAS[table]
+    unknown = {name for row in rows for name in row} - declared.columns.keys()
+    assert not unknown, f"{table} has no columns {unknown}"
+    return pa.Table.from_pylist(rows, to_arrow_schema(empty_table(spark, declared).schema))
+
+
 def _in_stable_order(rows: list) -> list[tuple]:
     """Sort by the exact columns before the doubles, whose last digits mustn't decide the order."""
     rows = [tuple(row) for row in rows]

@@ -1,0 +1,74 @@
+from __future__ import annotations
+
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from cotista.plans.tables import Tables
+from cotista.quality import ledger as checks
+from cotista.runtime import materialize
+from cotista.schemas import RAW
+from cotista.settings import FUND_TYPES, INVESTOR_PROFILES, Settings
+from cotista.sources import synthetic
+from tests.support import rows_of
+
+SETTINGS = Settings(as_of=date(2026, 6, 30))
+
+
+@pytest.fixture(scope="module")
+def tables(spark) -> Tables:
+    ledger = synthetic.LedgerGenerator(SETTINGS).ledger(spark, 9_000, 11_000, 140_000)
+    for name, table in ledger.items():
+        assert table.dtypes == list(RAW[name].columns.items())
+    return Tables(spark, given={name: materialize(table) for name, table in ledger.items()})
+
+
+def shares(df, column: str) -> dict:
+    counts = dict(df.groupBy(column).count().collect())
+    return {value: count / sum(counts.values()) for value, count in counts.items()}
+
+
+def test_the_ledger_passes_every_check_of_keys_and_values(tables):
+    offending = checks.offending_rows(
+        tables["internal_transactions"],
+        tables["dim_customer"],
+        tables["silver_internal_accounts"],
+        tables["dim_fund"],
+        SETTINGS.calendar,
+    )
+    assert rows_of(offending.select("failed_checks").distinct()) == [(["before_opening"],)]
+    assert tables["fact_transactions"].count() == 140_000
+
+
+def test_customers_are_adults_who_sign_up_before_opening_accounts(tables):
+    customers = tables["dim_customer"]
+    age = F.floor(F.months_between(F.lit(SETTINGS.as_of), "birth_date") / 12)
+    assert tuple(customers.agg(F.min(age), F.max(age)).first()) == synthetic.AGES
+    assert set(rows_of(customers, "city", "state")) == set(synthetic.CITIES.items())
+    accounts = tables["silver_internal_accounts"].join(customers, "customer_id")
+    assert accounts.where("account_open_date >= signup_date").count() == 11_000
+
+
+def test_draws_follow_their_distributions(tables):
+    expected = dict(zip(INVESTOR_PROFILES, synthetic.PROFILE_WEIGHTS, strict=True))
+    assert shares(tables["dim_customer"], "investor_profile") == pytest.approx(expected, abs=0.02)
+
+    fact = tables["fact_transactions"]
+    assert shares(fact, "transaction_type")["Aplicacao"] == pytest.approx(0.66, abs=0.01)
+    size = F.ln(F.nullif("application_amount", F.lit(0)))
+    assert tuple(fact.agg(F.avg(size), F.stddev(size)).first()) == pytest.approx((8.45, 0.85), abs=0.01)
+
+    labelled = fact.join(tables["dim_customer"], "customer_id").join(tables["dim_fund"], "fund_key")
+    for profile, weights in synthetic.FUND_TYPE_WEIGHTS.items():
+        chosen = shares(labelled.where(F.col("investor_profile") == profile), "fund_type")
+        assert chosen == pytest.approx(dict(zip(FUND_TYPES, weights, strict=True)), abs=0.01)
+
+
+def test_only_the_seed_decides_the_rows(spark, configure):
+    def draw(seed: int, partitions: int) -> list[tuple]:
+        configure({"spark.sql.leafNodeDefaultParallelism": str(partitions)})
+        ledger = synthetic.LedgerGenerator(SETTINGS, seed).ledger(spark, 20, 30, 200)
+        return rows_of(ledger["internal_transactions"])
+
+    assert draw(1, 1) == draw(1, 5) != draw(2, 5)
