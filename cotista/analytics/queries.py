@@ -69,7 +69,8 @@ def fund_benchmark_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def fund_drawdowns(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each fund's deepest fall from a price peak, by its latest filing for each day."""
-    return performance.drawdowns(current_fund_days(Tables(spark, raw_dir)["bronze_fund_reports"]))
+    reports = Tables(spark, raw_dir)["bronze_fund_reports"]
+    return performance.drawdowns(current_fund_days(reports, ["share_value"]))
 
 
 def rolling_fund_performance(spark: SparkSession, raw_dir: str) -> DataFrame:

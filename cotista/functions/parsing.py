@@ -13,7 +13,8 @@ from cotista.schemas import MONEY
 
 _ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 _DAY_FIRST_DATE = r"\A *([0-9]{2})/([0-9]{2})/([0-9]{4}) *\z"
-_NUMBER = r"\A *[+-]?[0-9]+(?:[.,][0-9]+)? *\z"
+# With at most 308 significant whole digits, no number overflows a double.
+_NUMBER = r"\A *[+-]?0*[0-9]{1,308}(?:[.,][0-9]+)? *\z"
 _WHOLE_NUMBER = r"\A *([+-]?[0-9]+)(?:[.,]0+)? *\z"
 
 
@@ -35,8 +36,7 @@ def parse_local_day(timestamp_text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A double written with either decimal mark and no thousands mark."""
-    number = _cast_number(text, "double")
-    return F.when(is_finite(number), number)
+    return _cast_number(text, "double")
 
 
 def parse_money(text: Column) -> Column:

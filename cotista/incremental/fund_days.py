@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from cotista.operators.dedupe import latest_row
 from cotista.plans.silver import usable_reports
 from cotista.schemas import FILING_MEASURES
-from cotista.storage.merge import KeyedTable, upsert
+from cotista.storage.merge import KeyedTable, compact, upsert
 from cotista.storage.store import TableStore
 
 FUND_DAYS = KeyedTable("current_fund_days", ["fund_cnpj", "date"], "year(date) * 100 + month(date)")
 
 
-def current_fund_days(reports: DataFrame) -> DataFrame:
-    """The table that merging all the typed reports would give, computed in one pass."""
-    return latest_row(_filings(reports), FUND_DAYS.key, ["report_seq"])
+def current_fund_days(reports: DataFrame, measures: Iterable[str] = FILING_MEASURES) -> DataFrame:
+    """The table that merging all the typed reports would give, computed in one pass.
+
+    Rows are picked whole, so Spark can't prune their columns; ask only for the ``measures`` needed.
+    """
+    return latest_row(_filings(reports, measures), FUND_DAYS.key, ["report_seq"])
 
 
 def merge_fund_days(store: TableStore, reports: DataFrame) -> None:
     """Merge a batch of typed reports. Those without a fund or a valid day are rejected."""
     with store.transaction() as pending:
-        upsert(pending, FUND_DAYS, _filings(reports), version="report_seq")
+        upsert(pending, FUND_DAYS, _filings(reports, FILING_MEASURES), version="report_seq")
+        compact(pending, FUND_DAYS)
 
 
-def _filings(reports: DataFrame) -> DataFrame:
-    return usable_reports(reports).select(
-        *FUND_DAYS.key, "report_seq", "source_month", *FILING_MEASURES
-    )
+def _filings(reports: DataFrame, measures: Iterable[str]) -> DataFrame:
+    return usable_reports(reports).select(*FUND_DAYS.key, "report_seq", "source_month", *measures)

@@ -16,7 +16,7 @@ from cotista.operators.columns import conform, union_by_name
 from cotista.plans import marts, silver, star
 from cotista.runtime import materialize
 from cotista.schemas import MARTS, TableSchema
-from cotista.storage.merge import KeyedTable, insert_new, replace_rows
+from cotista.storage.merge import KeyedTable, compact, insert_new, replace_rows
 from cotista.storage.store import TableStore, Transaction
 
 # A report never changes, so its sequence number fixes its date and with that its partition.
@@ -49,6 +49,7 @@ def update_fund_mart(store: TableStore, reports: DataFrame, registry: DataFrame)
         added = insert_new(pending, DAILY_ROWS, arriving, order=["source_month"])
         replace_rows(pending, MONTHS, _recompute(pending, added, registry))
         pending.append(APPLIED_FILES, files)
+        compact(pending, DAILY_ROWS)
     return True
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from cotista.functions.dates import date_key
 from cotista.operators.flows import split_flows
 from cotista.plans.silver import usable_transactions
-from cotista.storage.merge import KeyedTable, upsert
+from cotista.storage.merge import KeyedTable, compact, upsert
 from cotista.storage.store import TableStore
 
 # A correction can move a transaction to another month, so partitions follow the id. Runs of
 # consecutive ids share one, because an export holds mostly recent ids and then touches few.
-ID_RANGES = "pmod(transaction_id DIV 1048576, 4096)"
+# The runs lengthen with the ids: a million ids make 6 partitions, a trillion make 6,250.
+ID_RANGES = "bigint(sqrt(abs(double(transaction_id))) / 160) % 8192"
 
 TRANSACTIONS = KeyedTable("current_transactions", ["transaction_id"], ID_RANGES)
 
@@ -32,3 +33,4 @@ def merge_transactions(store: TableStore, export: DataFrame) -> None:
     )
     with store.transaction() as pending:
         upsert(pending, TRANSACTIONS, rows, version="export_date")
+        compact(pending, TRANSACTIONS)

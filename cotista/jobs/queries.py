@@ -5,8 +5,6 @@ They write to ``lake_dir``, or to a new scratch folder if none is given.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from cotista.functions.aggregates import money_sum
 from cotista.jobs.dashboard import CHARTS, MartReader, refresh_dashboard
 from cotista.jobs.refresh import Sources, buildable_marts, refresh, refresh_public_funds
 from cotista.jobs.summary import control_totals, run_summary
-from cotista.operators.columns import union_by_name
+from cotista.operators.columns import empty_table, union_by_name
 from cotista.plans.publish import publish_tables
 from cotista.plans.tables import Tables
 from cotista.runtime import concurrently
@@ -63,16 +61,23 @@ def build_available_marts(
     """Which marts can still be built, and with how many rows, if one stored model table is lost."""
     model = dict(publish_tables(Lake(spark, lake_dir), MODEL, raw_dir).gold)
 
-    def without(missing: str) -> list[tuple]:
+    def without(missing: str) -> DataFrame:
         rest = {name: table for name, table in model.items() if name != missing}
-        tables = Tables(spark, given=rest)
-        sizes = dict(_row_counts(spark, {mart: tables[mart] for mart in buildable_marts(rest)}).collect())
-        return [(missing, mart, mart in sizes, sizes.get(mart)) for mart in MARTS]
+        tables, built = Tables(spark, given=rest), buildable_marts(rest)
+        marts = {
+            mart: tables[mart] if mart in built else empty_table(spark, schema)
+            for mart, schema in MARTS.items()
+        }
+        is_built = F.col("table_name").isin(built)
+        return control_totals(spark, marts).select(
+            F.lit(missing).alias("missing_table"),
+            F.col("table_name").alias("mart"),
+            is_built.alias("built"),
+            F.when(is_built, F.col("row_count")).alias("row_count"),
+        )
 
-    return spark.createDataFrame(
-        [row for rows in concurrently(spark, without, MODEL) for row in rows],
-        "missing_table string, mart string, built boolean, row_count bigint",
-    )
+    # In one plan, Spark computes a mart once for all the cases in which its inputs are the same.
+    return union_by_name(concurrently(spark, without, MODEL))
 
 
 def write_layer_csv(spark: SparkSession, raw_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -107,10 +112,6 @@ def dashboard_refresh(
     reader = MartReader(lake.default_warehouse, lake.gold)
     run = refresh_dashboard(reader, lake.dashboard, REPORTING_DATE, period)
     tabs = F.create_map(*(F.lit(text) for name, chart in CHARTS.items() for text in (name, chart.tab)))
-    return _row_counts(spark, run.datasets).select(
+    return control_totals(spark, run.datasets).select(
         tabs[F.col("table_name")].alias("tab"), F.col("table_name").alias("dataset"), "row_count"
     )
-
-
-def _row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    return control_totals(spark, tables).select("table_name", "row_count")

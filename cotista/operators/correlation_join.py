@@ -5,8 +5,8 @@ is ``2 * (1 - t)``, so this is a search for near neighbours:
 
 1. Centring depends on the periods that two series share. Series are grouped by *calendar*, the
    periods in which they have values, and each is standardized once per overlapping calendar.
-2. Its *sketch* is its first few cosine coefficients. The basis is orthonormal, so sketches are
-   never farther apart than their series.
+2. Its *sketch* holds 16 scaled sums over disjoint sets of periods. That is an orthogonal
+   projection, so two sketches are never farther apart than their series.
 3. The signs of a sketch name its *cell*. Series of the more common calendar stay in their own
    cell, and those of the rarer one visit each cell within reach. More series get more cells.
 4. Series that meet in a cell and have close sketches are candidates, and are verified in full.
@@ -17,18 +17,25 @@ No step can lose a pair. The work grows with series x calendars, and with the pa
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotista.runtime import materialize, ship_with_tasks
+from cotista.operators.joins import lookup_join
+from cotista.operators.ranking import number_rows
+from cotista.runtime import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
 _SKETCH_SIZE = 16
-_ROUNDING_SLACK = 1e-9
+# Sketches travel as 32-bit floats; this covers their rounding many times over.
+_ROUNDING_SLACK = 1e-5
+# A unit of work is about this many series of one calendar against this many other calendars.
+_SERIES_PER_LANE = 32
+_CALENDARS_PER_PACK = 256
 
 
 def correlated_pairs(series: DataFrame, threshold: float, min_shared: int) -> DataFrame:
@@ -42,143 +49,167 @@ def correlated_pairs(series: DataFrame, threshold: float, min_shared: int) -> Da
         min_shared: The least number of shared periods, 2 or more.
     """
     reach = 2 * (1 - threshold) + _ROUNDING_SLACK
-    series = series.where(F.size("periods") >= min_shared)
-    overlaps = materialize(_overlapping_calendars(series, min_shared))
-    visitors = _placed(series, overlaps, "left", reach)
-    residents = _placed(series, overlaps, "right", None)
-
-    gaps = [F.col("left_sketch")[i] - F.col("right_sketch")[i] for i in range(_SKETCH_SIZE)]
-    close = sum(gap * gap for gap in gaps) <= reach
-    once = (F.col("left_calendar") != F.col("right_calendar")) | (F.col("left_id") < F.col("right_id"))
-    candidates = visitors.join(residents, ["left_calendar", "right_calendar", "cell"]).where(
-        once & close
+    series = series.where(F.size("periods") >= min_shared).withColumn(
+        "calendar_key", F.sha2(F.to_json(F.struct("group", "periods")), 256)
     )
-
-    correlation = F.pandas_udf(_correlations, "double")(
-        _on_shared("left_values", "left_periods", "right_periods"),
-        _on_shared("right_values", "right_periods", "left_periods"),
+    calendars = _calendars(series)
+    members = lookup_join(series, {"calendar_key": calendars.select("calendar_key", "calendar")})
+    overlaps = _overlapping(calendars, min_shared)
+    visitors = _placed(members, overlaps, "rarer", "commoner", min_shared, reach)
+    residents = _placed(members, overlaps, "commoner", "rarer", min_shared, None)
+
+    gaps = [F.col(f"left.sum_{i}") - F.col(f"right.sum_{i}") for i in range(_SKETCH_SIZE)]
+    once = (F.col("rarer") != F.col("commoner")) | (F.col("left.id") < F.col("right.id"))
+    candidates = (
+        visitors.alias("left")
+        .join(residents.alias("right").hint("merge"), ["rarer", "commoner", "cell"])
+        .where(once & (sum(gap * gap for gap in gaps) <= reach))
+        .select(F.col("left.id").alias("left_id"), F.col("right.id").alias("right_id"))
     )
-    whole = series.select("id", "periods", "values")
+
+    whole = series.select("id", F.struct("periods", "values"))
     return (
-        candidates.join(_as_side(whole, "left"), "left_id")
-        .join(_as_side(whole, "right"), "right_id")
-        .where(correlation >= threshold)
+        candidates.join(whole.toDF("left_id", "left"), "left_id")
+        .join(whole.toDF("right_id", "right"), "right_id")
+        .where(F.arrow_udf(_correlations, "double")("left", "right") >= threshold)
         .select("left_id", "right_id")
     )
 
 
-def _overlapping_calendars(series: DataFrame, min_shared: int) -> DataFrame:
-    """Calendars of one group that share enough periods, the rarer one on the left.
+def _calendars(series: DataFrame) -> DataFrame:
+    """Each calendar's size and number, its first period, and a 0 or 1 for every period since."""
+    sizes = series.groupBy("calendar_key", "group", "periods").agg(F.count("*").alias("size"))
+    start = F.array_min("periods")
+    flags = F.transform(
+        F.sequence(start, F.array_max("periods")),
+        lambda period: F.when(F.array_contains("periods", period), "1").otherwise("0"),
+    )
+    calendar = F.struct("size", "number", start.alias("start"), F.array_join(flags, "").alias("has"))
+    return number_rows(sizes, ["group", "calendar_key"], "number").withColumn("calendar", calendar)
+
+
+def _overlapping(calendars: DataFrame, min_shared: int) -> DataFrame:
+    """The ``rarer`` and ``commoner`` of any calendars in a group that overlap for long enough.
 
     This is an interval join: two calendars meet only at the period in which the later one starts.
     """
-    calendars = series.groupBy("group", "periods").agg(
-        F.struct(F.count("*").alias("size"), F.min("id").alias("name"), "periods").alias("calendar")
-    )
-    start = F.element_at("periods", 1)
-    latest_useful_start = F.element_at("periods", -min_shared)
+    start = F.col("calendar.start")
     running = calendars.select(
         "group",
         F.col("calendar").alias("earlier"),
-        start.alias("earlier_start"),
-        F.explode(F.sequence(start, latest_useful_start)).alias("start"),
+        F.explode(F.sequence(start, F.element_at("periods", -min_shared))).alias("period"),
     )
-    starting = calendars.select("group", F.col("calendar").alias("later"), start.alias("start"))
-    once = (F.col("earlier_start") < F.col("start")) | (F.col("earlier.name") <= F.col("later.name"))
-    shared = F.size(F.array_intersect("earlier.periods", "later.periods"))
-    rarer, commoner = F.least("earlier", "later"), F.greatest("earlier", "later")
-    sign_count = F.least(F.ceil(F.log2(commoner["size"])) + 1, shared - 1, F.lit(_SKETCH_SIZE))
+    starting = calendars.select("group", F.col("calendar").alias("later"), start.alias("period"))
     return (
-        running.join(starting, ["group", "start"])
-        .where(once & (shared >= min_shared))
-        .select(
-            "group",
-            rarer["name"].alias("left_calendar"),
-            rarer["periods"].alias("left_periods"),
-            commoner["name"].alias("right_calendar"),
-            commoner["periods"].alias("right_periods"),
-            sign_count.alias("sign_count"),
-        )
+        running.join(starting, ["group", "period"])
+        .where("earlier.start < later.start OR earlier.number <= later.number")
+        .selectExpr("least(earlier, later) AS rarer", "greatest(earlier, later) AS commoner")
     )
 
 
-def _placed(series: DataFrame, overlaps: DataFrame, side: str, reach: float | None) -> DataFrame:
-    """The series on one side of each overlap in their own cell, or in all cells within ``reach``."""
-    other = "right" if side == "left" else "left"
-    tasks = series.sparkSession.sparkContext.defaultParallelism
-    own = series.repartition(tasks, "id").withColumnRenamed("periods", f"{side}_periods")
-    views = own.join(overlaps, ["group", f"{side}_periods"]).select(
-        "left_calendar",
-        "right_calendar",
-        F.col("id").alias(f"{side}_id"),
-        "sign_count",
-        _on_shared("values", f"{side}_periods", f"{other}_periods").alias("shared_values"),
+def _placed(
+    members: DataFrame, overlaps: DataFrame, own: str, other: str, min_shared: int, reach: float | None
+) -> DataFrame:
+    """The series on the ``own`` side of each overlap, in their cell or in all within ``reach``."""
+    lanes = F.ceil(F.col("calendar.size") / _SERIES_PER_LANE)
+    signs = F.least(F.ceil(F.log2("commoner.size")), F.lit(_SKETCH_SIZE)).alias("signs")
+    partner = F.struct(f"{other}.number", f"{other}.start", f"{other}.has", signs)
+    pack = F.floor(F.col(f"{other}.number") / _CALENDARS_PER_PACK)
+    packs = (
+        overlaps.groupBy(F.col(own).alias("calendar"), pack)
+        .agg(F.collect_list(partner).alias("partners"))
+        .select("calendar.number", "partners", F.explode(F.sequence(F.lit(1), lanes)).alias("lane"))
     )
-    labels = views.drop("sign_count", "shared_values").schema
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            shapes = [batch["shared_values"].map(len), batch["sign_count"]]
-            for (_, sign_count), rows in batch.groupby(shapes):
-                unit, varying = _standardize(np.stack(rows["shared_values"]))
-                sketches = _sketch(unit[varying])
-                owners, cells = _cells(sketches[:, :sign_count], reach)
-                if len(owners):
-                    placed = rows.loc[varying, labels.names].iloc[owners]
-                    yield placed.assign(cell=cells, **{f"{side}_sketch": list(sketches[owners])})
-
-    columns = [f"{field.name} {field.dataType.simpleString()}" for field in labels]
-    return views.mapInPandas(place, f"{', '.join(columns)}, cell bigint, {side}_sketch array<double>")
-
-
-def _on_shared(values: str, periods: str, other_periods: str) -> Column:
-    return F.filter(values, lambda _, i: F.array_contains(other_periods, F.col(periods)[i]))
-
-
-def _as_side(df: DataFrame, side: str) -> DataFrame:
-    return df.toDF(*(f"{side}_{name}" for name in df.columns))
-
-
-def _standardize(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row centred and scaled to unit length, and whether it varies at all."""
-    centred = rows - rows.mean(axis=1, keepdims=True)
-    length = np.linalg.norm(centred, axis=1)
-    varying = (np.ptp(rows, axis=1) > 0) & (length > 0) & np.isfinite(length)
-    return centred / np.where(varying, length, 1.0)[:, None], varying
+    lane = (F.pmod(F.xxhash64("id"), lanes) + 1).alias("lane")
+    work = (
+        members.select("calendar.number", lane, "id", "periods", "values")
+        .repartition(task_count(members.sparkSession), "number", "lane")
+        .join(packs.hint("merge"), ["number", "lane"])
+    )
+    columns = [f"id {dict(members.dtypes)['id']}", f"{own} bigint", f"{other} bigint", "cell bigint"]
+    columns += [f"sum_{i} float" for i in range(_SKETCH_SIZE)]
+    names = [column.split()[0] for column in columns]
+    return work.mapInArrow(partial(_place, names, min_shared, reach), ", ".join(columns))
+
+
+def _place(
+    names: list[str], min_shared: int, reach: float | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            periods, values = (batch[name][row].values.to_numpy() for name in ("periods", "values"))
+            numbers, starts, flags, signs = batch["partners"][row].values.flatten()
+            shared = _shared_periods(periods, starts.to_numpy(), flags.to_pylist())
+            usable, sketches = _sketches(periods, values, shared, min_shared)
+            views, cells = _cells(sketches, signs.to_numpy()[usable], reach)
+            origin = batch.select(["id", "number"]).take(np.full(len(views), row))
+            sums = np.nan_to_num(sketches[views].T).astype(np.float32, order="C")
+            yield pa.record_batch([*origin.columns, numbers.take(usable[views]), cells, *sums], names)
+
+
+def _shared_periods(periods: np.ndarray, starts: np.ndarray, flags: list[str]) -> np.ndarray:
+    """For each partner calendar, which of ``periods`` it has too."""
+    width = max(map(len, flags)) + 1
+    padded = np.array(flags, dtype=f"S{width}").view(np.uint8).reshape(-1, width)
+    offsets = np.clip(periods - starts[:, None], -1, width - 1)
+    return np.take_along_axis(padded, offsets, axis=1) == ord("1")
+
+
+def _sketches(
+    periods: np.ndarray, values: np.ndarray, shared: np.ndarray, min_shared: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The partners with which the series can correlate at all, and its sketch for each of them.
+
+    A sum over no shared period is NaN. It is so for both series of a pair, and tells nothing.
+    """
+    varies = np.where(shared, values, np.inf).min(1) < np.where(shared, values, -np.inf).max(1)
+    usable = np.flatnonzero(varies & (shared.sum(1) >= min_shared))
+    shared = shared[usable]
+    means = np.where(shared, values, 0).sum(1) / shared.sum(1)
+    centred = np.where(shared, values - means[:, None], 0)
+    slots = (np.arange(len(usable))[:, None] * _SKETCH_SIZE + periods % _SKETCH_SIZE).ravel()
 
+    def totals(terms: np.ndarray) -> np.ndarray:
+        return np.bincount(slots, terms.ravel(), len(usable) * _SKETCH_SIZE).reshape(-1, _SKETCH_SIZE)
 
-def _sketch(unit: np.ndarray) -> np.ndarray:
-    """The leading coefficients of each row's cosine transform, padded with zeros if it is short."""
-    size = unit.shape[1]
-    waves = np.arange(1, _SKETCH_SIZE + 1)
-    basis = np.sqrt(2 / size) * np.cos(np.outer(np.arange(size) + 0.5, waves) * np.pi / size)
-    return np.einsum("rp,pw->rw", unit, basis * (waves < size))
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return usable, totals(centred) / np.sqrt(totals(shared) * (centred**2).sum(1, keepdims=True))
 
 
-def _cells(sketches: np.ndarray, reach: float | None) -> tuple[np.ndarray, np.ndarray]:
+def _cells(
+    sketches: np.ndarray, signs: np.ndarray, reach: float | None
+) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and cells: each row's own, and those within a squared distance of ``reach``.
 
-    Crossing to the other sign of a coefficient costs at least that coefficient squared.
+    A row's first ``signs`` sums name its cell. Crossing to the other sign of one costs at least
+    its square.
     """
-    owners = np.arange(len(sketches))
-    cells = (sketches > 0) @ (1 << np.arange(sketches.shape[1]))
-    if reach is None:
-        return owners, cells
-    spent = np.zeros(len(sketches))
-    for bit, coefficients in enumerate(sketches.T):
-        crossed = spent + coefficients[owners] ** 2
+    bits = np.arange(_SKETCH_SIZE)
+    used = np.where(bits < signs[:, None], sketches, np.nan)
+    rows, cells, spent = np.arange(len(used)), ((used > 0) << bits).sum(1), np.zeros(len(used))
+    for bit in bits[: 0 if reach is None else signs.max(initial=0)]:
+        crossed = spent + used[rows, bit] ** 2
         near = crossed <= reach
-        owners = np.concatenate([owners, owners[near]])
+        rows = np.concatenate([rows, rows[near]])
         cells = np.concatenate([cells, cells[near] ^ (1 << bit)])
         spent = np.concatenate([spent, crossed[near]])
-    return owners, cells
+    return rows, cells
+
 
+def _correlations(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Pearson's correlation of each pair of series, over the periods that they share."""
 
-def _correlations(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Pearson's correlation of each pair of equally long arrays; null if either is constant."""
-    result = pd.Series(np.nan, index=left.index)
-    for _, rows in left.groupby(left.map(len)):
-        x, x_varies = _standardize(np.stack(rows))
-        y, y_varies = _standardize(np.stack(right[rows.index]))
-        result[rows.index] = np.where(x_varies & y_varies, (x * y).sum(axis=1), np.nan)
-    return result
+    def keys(side: pa.Array) -> np.ndarray:
+        periods = side.field("periods")
+        pairs = np.repeat(np.arange(len(side)), periods.value_lengths().to_numpy())
+        return (pairs << 32) + periods.flatten().to_numpy().astype(np.uint32)
+
+    shared, *places = np.intersect1d(keys(left), keys(right), assume_unique=True, return_indices=True)
+    pair = shared >> 32
+    total = partial(np.bincount, pair, minlength=len(left))
+    x, y = (
+        side.field("values").flatten().to_numpy()[place]
+        for side, place in zip((left, right), places, strict=True)
+    )
+    x, y = (side - (total(side) / total())[pair] for side in (x, y))
+    return pa.array(total(x * y) / np.sqrt(total(x * x) * total(y * y)), from_pandas=True)

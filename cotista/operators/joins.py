@@ -9,25 +9,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotista.operators.skew import hot_keys
-from cotista.runtime import concurrently, materialize
+from cotista.runtime import concurrently, materialize, task_count
+
+# Pieces are hashed to tasks, so it takes several per task to load them evenly.
+_PIECES_PER_TASK = 8
 
 
 def lookup_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join dimensions of any size, given by the name of the key that is unique in them.
 
-    Hot keys are salted: their facts are dealt over several pieces, and their one dimension row
-    is repeated for each piece. All other keys join as usual.
+    Hot keys are salted: their facts are dealt over many pieces, and their one dimension row is
+    repeated for each piece. A fact's piece follows from its values and its task, so identical
+    rows are spread too, and a retried task deals them as it did before.
     """
-    found = concurrently(facts.sparkSession, lambda key: hot_keys(facts, key), dimensions)
+    spark = facts.sparkSession
+    pieces = _PIECES_PER_TASK * task_count(spark)
+    piece = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(pieces))
+    found = concurrently(spark, lambda key: hot_keys(facts, key), dimensions)
     joined = facts
     for (key, dimension), hot in zip(dimensions.items(), found, strict=True):
-        if hot is None:
+        if not hot:
             joined = joined.join(dimension, key, "left")
-        else:
-            pieces = F.coalesce("_pieces", F.lit(1))
-            dealt = _salted(joined, hot, key, F.spark_partition_id() % pieces)
-            repeated = _salted(dimension, hot, key, F.explode(F.sequence(F.lit(0), pieces - 1)))
-            joined = dealt.join(repeated, [key, "_salt"], "left").drop("_salt")
+            continue
+        is_hot = F.col(key).isNull() | F.col(key).isin(hot)
+        salts = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
+        joined = (
+            joined.withColumn("_salt", F.when(is_hot, piece).otherwise(0))
+            .join(dimension.withColumn("_salt", F.explode(salts)), [key, "_salt"], "left")
+            .drop("_salt")
+        )
     return joined
 
 
@@ -54,8 +64,3 @@ def as_of_join(
     )
     day = F.when(F.col(event_day) > horizon, F.lit(horizon)).otherwise(F.col(event_day))
     return events.withColumn("_day", day).join(daily, [key, "_day"], "left").drop("_day")
-
-
-def _salted(df: DataFrame, hot: DataFrame, key: str, salt: Column) -> DataFrame:
-    sized = df.join(hot.withColumnRenamed(key, "_hot"), F.col(key).eqNullSafe(F.col("_hot")), "left")
-    return sized.withColumn("_salt", salt).drop("_hot", "_pieces")

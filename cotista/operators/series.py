@@ -8,39 +8,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotista.functions.aggregates import last_observed
-from cotista.operators.skew import hot_keys, sorted_slices
-from cotista.runtime import materialize
+from cotista.operators.skew import sorted_slices
 
 
-def with_period_return(
-    df: DataFrame, entity: str, order: Sequence[str], price: str, name: str = "daily_return"
+def with_daily_return(
+    df: DataFrame, entity: str, order: Sequence[str], price: str, hot: list
 ) -> DataFrame:
-    """Add the change of ``price`` since the entity's previous row in ``order``.
+    """Add ``daily_return``, the change of ``price`` since the entity's previous row in ``order``.
 
     A null price stands for the last known one, so it gives a return of 0 and the next return
     spans the gap. The return is null until a price is known, and after a price of 0.
     """
     previous = F.col("_previous")
     change = F.try_divide(F.coalesce(price, previous), previous) - 1
-    known = with_previous_value(df, entity, order, price, "_previous")
-    return known.withColumn(name, change).drop("_previous")
+    known = with_previous_value(df, entity, order, price, "_previous", hot)
+    return known.withColumn("daily_return", change).drop("_previous")
 
 
 def with_previous_value(
-    df: DataFrame, entity: str, order: Sequence[str], value: str, name: str
+    df: DataFrame, entity: str, order: Sequence[str], value: str, name: str, hot: list
 ) -> DataFrame:
     """Add the entity's last non-null ``value`` before each row. ``entity`` mustn't be null.
 
-    Usually no entity is hot, and the result is one window whose partitioning later steps by
-    entity reuse. The rows of hot entities are spread over slices instead.
+    ``hot`` is the result of :func:`~cotista.operators.skew.hot_keys`, best taken before any
+    costly parsing. Usually no entity is hot, and the result is one window whose partitioning
+    later steps by entity reuse. The rows of hot entities are spread over slices instead.
     """
     previous = _last_before(value, [entity], order)
-    hot = hot_keys(df, entity)
-    if hot is None:
+    if not hot:
         return df.withColumn(name, previous)
-    ordinary = df.join(hot, entity, "left_anti").withColumn(name, previous)
-    spread = _previous_across_slices(df.join(hot, entity, "left_semi"), entity, order, value, name)
-    return ordinary.unionByName(spread).select(*df.columns, name)
+    is_hot = F.col(entity).isin(hot)
+    spread = _previous_across_slices(df.where(is_hot), entity, order, value, name)
+    return df.where(~is_hot).withColumn(name, previous).unionByName(spread)
 
 
 def return_index(rate: str, entity: str, time: str) -> Column:

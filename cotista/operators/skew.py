@@ -14,23 +14,22 @@ HOT_KEY_ROWS = "spark.cotista.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 250_000
 # How many rows of a key that is just hot are looked at to estimate its size (to about 6%).
 _PROBED_ROWS = 250
-# The list of hot keys is broadcast, so its size is bounded. Any key beyond the bound holds less
-# than one part in this many of all rows, and is processed like an ordinary one.
-_MOST_HOT_KEYS = 50_000
+# Hot keys become literals of the plan, so their number is bounded. Any key beyond the bound holds
+# less than one part in this many of all rows, and is processed like an ordinary one.
+_MOST_HOT_KEYS = 10_000
 
 
-def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
-    """The hot values of ``key``, null included, with the ``_pieces`` each should be cut into.
+def hot_keys(df: DataFrame, key: str) -> list:
+    """The values of ``key``, null included, that have too many rows for one task.
 
-    Returns ``None`` if there are none. Sizes are estimated, which needs next to no shuffle. The
-    estimate only chooses how a key's rows are processed; all of them are, either way.
+    Sizes are estimated, which needs next to no shuffle. The estimate only chooses how a key's
+    rows are processed; all of them are, either way.
     """
     limit = int(df.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     share = min(1.0, _PROBED_ROWS / limit)
-    pieces = F.ceil(F.count("*") / (share * limit)).cast("int").alias("_pieces")
-    hot = df.select(key).sample(share, seed=0).groupBy(key).agg(pieces).where("_pieces > 1")
-    hottest = hot.orderBy(F.desc("_pieces")).limit(_MOST_HOT_KEYS).collect()
-    return F.broadcast(df.sparkSession.createDataFrame(hottest, hot.schema)) if hottest else None
+    probed = df.select(key).sample(share, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    hot = probed.where(F.col("_rows") > share * limit).orderBy(F.desc("_rows"))
+    return [row[0] for row in hot.limit(_MOST_HOT_KEYS).collect()]
 
 
 def sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

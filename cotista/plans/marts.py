@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotista.functions.aggregates import compound_return, last_observed, money_sum
-from cotista.operators.columns import conform
+from cotista.operators.columns import conform, union_by_name
 from cotista.operators.flows import flow_totals, roll_up_flows
 from cotista.operators.series import return_index
 from cotista.schemas import MARTS
@@ -101,8 +101,10 @@ def market_comparison_monthly(market: DataFrame, asset: str, benchmark: str) ->
     def of(ticker: str, column: str) -> Column:
         return F.max(F.when(F.col("ticker") == ticker, F.col(column)))
 
-    indexed = market.withColumn("index", return_index("monthly_return", "ticker", "month_start"))
-    months = indexed.groupBy("month_start").agg(
+    compared = market.where(F.col("ticker").isin(asset, benchmark))
+    indexed = compared.withColumn("index", return_index("monthly_return", "ticker", "month_start"))
+    rows = union_by_name([indexed, market.select("month_start")])
+    months = rows.groupBy("month_start").agg(
         of(asset, "monthly_return").alias("asset_return"),
         of(benchmark, "monthly_return").alias("benchmark_return"),
         of(asset, "index").alias("asset_index_base_100"),

@@ -10,7 +10,8 @@ from cotista.functions.parsing import parse_date, parse_money
 from cotista.operators.columns import conform, with_computed_once
 from cotista.operators.dedupe import first_row
 from cotista.operators.flows import net_flow
-from cotista.operators.series import with_period_return
+from cotista.operators.series import with_daily_return
+from cotista.operators.skew import hot_keys
 from cotista.schemas import SILVER
 from cotista.sources.filings import arrival_order
 from cotista.sources.indicators import SERIES
@@ -59,7 +60,8 @@ def fund_days(reports: DataFrame) -> DataFrame:
     dated = usable_reports(reports).withColumn("month_start", month_start("date"))
     # The month adds nothing to the order, but lets a monthly roll-up reuse this sort.
     order = ["month_start", "date", *arrival]
-    days = with_period_return(dated, "fund_cnpj", order, "share_value").withColumns(
+    hot = hot_keys(reports.where(F.col("fund_cnpj").isNotNull()), "fund_cnpj")
+    days = with_daily_return(dated, "fund_cnpj", order, "share_value", hot).withColumns(
         {
             "date_key": date_key("date"),
             "daily_net_flow": net_flow("daily_application", "daily_redemption"),
@@ -90,5 +92,6 @@ def macro_days(observations: DataFrame) -> DataFrame:
 def market_days(prices: DataFrame) -> DataFrame:
     """Closes of known tickers, each with its return since the ticker's previous close."""
     known = prices.where(F.col("ticker").isNotNull())
-    days = with_period_return(known, "ticker", ["month", "date", "quote_id", "position"], "close")
+    order = ["month", "date", "quote_id", "position"]
+    days = with_daily_return(known, "ticker", order, "close", hot_keys(known, "ticker"))
     return conform(days, SILVER["silver_market_daily"])

@@ -72,4 +72,6 @@ def mart_reconciliation(
 
 def net_worth_breaks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Filings whose net worth is more than 1% off what the price and the flows imply."""
-    return filings.net_worth_breaks(current_fund_days(Tables(spark, raw_dir)["bronze_fund_reports"]))
+    reports = Tables(spark, raw_dir)["bronze_fund_reports"]
+    measures = ["share_value", "net_worth", "daily_application", "daily_redemption"]
+    return filings.net_worth_breaks(current_fund_days(reports, measures))

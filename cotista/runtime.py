@@ -5,13 +5,17 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cotista.storage.folder import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -33,16 +37,56 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/cotista/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+class _StepFolder(Folder):
+    """A new, randomly named folder for one intermediate result: all that the library removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark, "step"))
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+
+
+_open_scope: ContextVar[list[_StepFolder] | None] = ContextVar("open_scope", default=None)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
     The result has no lineage, survives the loss of any executor, and has a known size. Spark
-    therefore broadcasts it in a join if it is really small, and shuffles it if it isn't.
+    therefore broadcasts it in a join if it is really small, and shuffles it if it isn't. It lasts
+    until the enclosing :func:`scratch_scope` ends, or else until the application does.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, "step")
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    folder = _StepFolder(spark)
+    df.write.parquet(folder.path)
+    if (scope := _open_scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
+    return spark.read.schema(df.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the block's materialized results at its end, so that endless jobs don't pile them up."""
+    made: list[_StepFolder] = []
+    token = _open_scope.set(made)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def task_count(spark: SparkSession) -> int:
+    """A number of tasks that keeps the whole cluster busy, for work that its size understates."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
 def concurrently(

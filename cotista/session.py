@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next operator an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark's default lists each of up to 10,000 paths in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of each expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from cotista.runtime import ship_with_tasks
+from cotista.runtime import ship_with_tasks, task_count
 from cotista.storage.folder import Folder
 
 ship_with_tasks(__name__)
@@ -52,8 +52,7 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
 
 def _spread(paths: DataFrame) -> DataFrame:
     """Paths are small but stand for much work, so Spark mustn't merge them by their size."""
-    spark = paths.sparkSession
-    return paths.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return paths.repartition(task_count(paths.sparkSession), "file_path")
 
 
 def _open_folders(

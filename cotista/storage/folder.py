@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
 import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The scheme and any host or bucket at the start of a qualified path.
+_SYSTEM = re.compile(r"[\w+.-]+:(//[^/]*)?")
+
 
 class Folder:
     """A folder on a Hadoop file system. All names are relative to it."""
@@ -24,6 +29,19 @@ class Folder:
         """The qualified path with special characters escaped."""
         return self._root.toUri().toASCIIString()
 
+    def shorten(self, path: str) -> str:
+        """A qualified path as seen from this folder, or unchanged if it is on another file system."""
+        system, folder = _split_system(self.path)
+        other_system, other = _split_system(path)
+        return posixpath.relpath(other, folder) if other_system == system else path
+
+    def resolve(self, name: str) -> str:
+        """The qualified path that :meth:`shorten` turned into ``name``."""
+        if _SYSTEM.match(name):
+            return name
+        system, folder = _split_system(self.path)
+        return system + posixpath.normpath(posixpath.join(folder, name))
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -45,3 +63,8 @@ class Folder:
 
     def _child(self, name: str) -> JavaObject:
         return self._new_path(self._root, name)
+
+
+def _split_system(qualified: str) -> tuple[str, str]:
+    end = _SYSTEM.match(qualified).end()
+    return qualified[:end], qualified[end:] or "/"

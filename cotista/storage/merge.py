@@ -49,14 +49,11 @@ def merge(
     pending.append(table.name, combine(stored, rows), table.partition, replacing=touched)
 
 
-def replace_rows(
-    pending: Transaction, table: KeyedTable, rows: DataFrame, keep: Column | None = None
-) -> None:
-    """Put ``rows`` in place of the stored rows with their keys; those failing ``keep`` delete."""
+def replace_rows(pending: Transaction, table: KeyedTable, rows: DataFrame) -> None:
+    """Put ``rows`` in place of the stored rows with their keys, or add them if there are none."""
 
     def overwrite(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        kept = arriving if keep is None else arriving.where(keep)
-        return kept.unionByName(stored.join(arriving, table.key, "left_anti"))
+        return arriving.unionByName(stored.join(arriving, table.key, "left_anti"))
 
     merge(pending, table, rows, overwrite)
 
@@ -72,17 +69,16 @@ def upsert(pending: Transaction, table: KeyedTable, rows: DataFrame, version: st
         pending.append(table.name, newest, table.partition)
         return
     newest = materialize(newest)
-    stored_version = F.col("_stored_version")
-    known = pending.read(table.name, table.partitions_of(newest)).select(
-        *table.key, F.col(version).alias("_stored_version")
-    )
-    compared = newest.join(known, table.key, "left")
-    corrects = F.col(version) > stored_version
-    outdated = table.partitions_of(compared.where(corrects))
-    changes = compared.where(corrects | stored_version.isNull()).select(*rows.columns)
-    unchanged = pending.read(table.name, outdated).join(
-        compared.where(corrects), table.key, "left_anti"
+    stored = pending.read(table.name, table.partitions_of(newest))
+    overlap = materialize(
+        newest.join(stored, table.key).select(
+            *table.key, (newest[version] > stored[version]).alias("corrects")
+        )
     )
+    corrections, stale = overlap.where("corrects"), overlap.where("NOT corrects")
+    outdated = table.partitions_of(corrections)
+    changes = newest.join(stale, table.key, "left_anti").select(*rows.columns)
+    unchanged = pending.read(table.name, outdated).join(corrections, table.key, "left_anti")
     pending.append(table.name, changes.unionByName(unchanged), table.partition, replacing=outdated)
 
 
@@ -96,3 +92,12 @@ def insert_new(
         known = pending.read(table.name, table.partitions_of(firsts))
         firsts = firsts.join(known, table.key, "left_anti").select(*rows.columns)
     return pending.append(table.name, firsts, table.partition)
+
+
+def compact(pending: Transaction, table: KeyedTable, max_writes: int = 16) -> None:
+    """Rewrite the partitions that more than ``max_writes`` batches have added small files to."""
+    writes = pending.stored[table.name].folders
+    scattered = [part for part in pending.partitions(table.name) if len(writes[str(part)]) > max_writes]
+    if scattered:
+        rows = pending.read(table.name, scattered)
+        pending.append(table.name, rows, table.partition, replacing=scattered)

@@ -18,7 +18,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
@@ -74,6 +74,10 @@ class StoredTable:
         reader = spark.read.schema(schema).options(**_FORMAT_OPTIONS[self.file_format])
         return reader.load(folders, format=self.file_format)
 
+    def with_paths(self, convert: Callable[[str], str]) -> StoredTable:
+        folders = {part: [convert(path) for path in paths] for part, paths in self.folders.items()}
+        return StoredTable(self.file_format, self.schema, folders)
+
 
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of one version by name, with the ``notes`` that were committed beside them."""
@@ -195,7 +199,10 @@ class TableStore:
         if not self._folder.exists(_commit_file(version)):
             raise KeyError(f"{self.path} has no version {version}")
         commit = json.loads(self._folder.read_text(_commit_file(version)))
-        tables = {name: StoredTable(**table) for name, table in commit["tables"].items()}
+        tables = {
+            name: StoredTable(**table).with_paths(self._folder.resolve)
+            for name, table in commit["tables"].items()
+        }
         return Snapshot(self.spark, version, tables, commit["notes"])
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
@@ -222,7 +229,11 @@ class TableStore:
         yield pending
         if (pending.stored, pending.notes) == (base.stored, base.notes):
             return
-        tables = {name: asdict(table) for name, table in pending.stored.items()}
+        # Paths are saved relative to the store, so that a lake can be moved or copied.
+        tables = {
+            name: asdict(table.with_paths(self._folder.shorten))
+            for name, table in pending.stored.items()
+        }
         commit = json.dumps({"tables": tables, "notes": pending.notes})
         try:
             self._folder.create_text(_commit_file(pending.version), commit)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Mapping
 from typing import Protocol
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from cotista.storage.jdbc import JdbcWarehouse
 from cotista.storage.store import Snapshot, TableStore
 
 
@@ -51,86 +49,3 @@ class FolderWarehouse:
 
     def tables(self) -> Snapshot:
         return self._store.snapshot()
-
-
-class JdbcWarehouse:
-    """A database whose DDL is transactional, such as PostgreSQL, SQLite or Derby.
-
-    Executors can't share a transaction. They fill staging tables instead, and one short
-    transaction then swaps all of them in. The database's JDBC jar must be on Spark's class path.
-    """
-
-    _STAGING_PREFIX = "staging_"
-
-    def __init__(self, spark: SparkSession, url: str, connections: int = 8):
-        self._spark = spark
-        self._url = url
-        self._connections = 1 if url.startswith("jdbc:sqlite:") else connections
-
-    def load(self, tables: Mapping[str, DataFrame]) -> None:
-        invalid = [name for name in tables if not name.isidentifier()]
-        if invalid:
-            raise ValueError(f"Invalid table names: {invalid}")
-        load_id = uuid.uuid4().hex[:12]
-        staging = {name: f"{self._STAGING_PREFIX}{load_id}_{name}" for name in tables}
-        try:
-            for name, staged in staging.items():
-                writer = tables[name].write.option("numPartitions", self._connections)
-                writer.option("batchsize", 10_000).jdbc(self._url, staged)
-                self._check_row_count(staged, tables[name].count())
-            present = self._table_names()
-            self._execute(
-                [f"DROP TABLE {name}" for name in staging if name.lower() in present]
-                + [self._rename(staged, name) for name, staged in staging.items()]
-            )
-        except Exception:
-            present = self._table_names()
-            self._execute([f"DROP TABLE {t}" for t in staging.values() if t.lower() in present])
-            raise
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {
-            name: self._spark.read.option("fetchsize", 10_000).jdbc(self._url, name)
-            for name in sorted(self._table_names())
-            if name.isidentifier() and not name.startswith(self._STAGING_PREFIX)
-        }
-
-    def _check_row_count(self, table: str, expected: int) -> None:
-        """A task that is lost just after it commits runs again, and inserts its rows twice."""
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            found = result.getLong(1)
-        if found != expected:
-            raise RuntimeError(f"{table} holds {found} rows instead of {expected}")
-
-    def _rename(self, old: str, new: str) -> str:
-        if self._url.startswith("jdbc:derby:"):
-            return f"RENAME TABLE {old} TO {new}"
-        return f"ALTER TABLE {old} RENAME TO {new}"
-
-    def _table_names(self) -> set[str]:
-        kinds = self._spark.sparkContext._gateway.new_array(self._spark._jvm.java.lang.String, 1)
-        kinds[0] = "TABLE"
-        names = set()
-        with self._connect() as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), "%", kinds)
-            while found.next():
-                names.add(found.getString("TABLE_NAME").lower())
-        return names
-
-    def _execute(self, statements: list[str]) -> None:
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
-            for sql in statements:
-                statement.executeUpdate(sql)
-            connection.commit()
-
-    @contextmanager
-    def _connect(self) -> Iterator[JavaObject]:
-        """A connection in a transaction, which is rolled back unless the caller commits it."""
-        with closing(self._spark._jvm.java.sql.DriverManager.getConnection(self._url)) as connection:
-            connection.setAutoCommit(False)
-            try:
-                yield connection
-            finally:
-                connection.rollback()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cotista.functions.dates import in_period, month_start
 from cotista.incremental.transactions import ID_RANGES
-from cotista.operators.flows import flow_totals, split_flows
+from cotista.operators.flows import flow_totals, roll_up_flows, split_flows
 from cotista.plans.silver import usable_transactions
 from cotista.settings import Period
 from cotista.storage.merge import KeyedTable, insert_new, replace_rows
@@ -16,7 +16,7 @@ from cotista.storage.store import TableStore, Transaction
 from cotista.streaming.runner import Pace, raw_stream, start_stream
 
 MONTHLY_FLOWS = KeyedTable("monthly_flows", ["month_start", "fund_key"], "year(month_start)")
-REDEMPTION_PRESSURE = KeyedTable("redemption_pressure", ["fund_key", "first_day"], "year(first_day)")
+REDEMPTION_PRESSURE = "redemption_pressure"
 UNIQUE_TRANSACTIONS = KeyedTable("unique_transactions", ["transaction_id"], ID_RANGES)
 
 
@@ -37,7 +37,7 @@ def start_monthly_flows(
     def store_changes(pending: Transaction, changed: DataFrame) -> None:
         replace_rows(pending, MONTHLY_FLOWS, changed)
 
-    return start_stream(MONTHLY_FLOWS.name, figures, store, store_changes, pace)
+    return start_stream(MONTHLY_FLOWS.name, figures, store, store_changes, pace, "update")
 
 
 def start_redemption_pressure(
@@ -45,24 +45,25 @@ def start_redemption_pressure(
 ) -> StreamingQuery:
     """Keep the stretches of ``days`` in which a product's redemptions exceed its subscriptions.
 
-    A stretch starts on every day. Late rows can raise a flag, and they can withdraw one.
+    A stretch starts on every day. The stream's state holds one total per product and day, so a
+    movement is added up once rather than for each stretch. All flags follow anew from these totals
+    after each batch, which withdraws those that late rows have overturned.
     """
-    stretch = F.window(F.col("transaction_date").cast("timestamp_ntz"), f"{days} days", "1 day")
-    totals = flow_totals(split_flows(_movements(store, landing_dir, pace)), "fund_key", stretch)
-    stretches = totals.select(
-        "fund_key",
-        F.col("window.start").cast("date").alias("first_day"),
-        F.date_sub(F.col("window.end").cast("date"), 1).alias("last_day"),
-        "applications",
-        "redemptions",
-        "transaction_count",
-    )
-
-    def store_flags(pending: Transaction, changed: DataFrame) -> None:
-        under_pressure = F.col("redemptions") > F.col("applications")
-        replace_rows(pending, REDEMPTION_PRESSURE, changed, keep=under_pressure)
-
-    return start_stream(REDEMPTION_PRESSURE.name, stretches, store, store_flags, pace)
+    movements = split_flows(_movements(store, landing_dir, pace))
+    daily = flow_totals(movements, "fund_key", F.col("transaction_date").alias("day"))
+
+    def store_flags(pending: Transaction, totals: DataFrame) -> None:
+        first_days = F.explode(F.sequence(F.date_sub("day", days - 1), "day"))
+        stretches = roll_up_flows(
+            totals.withColumn("first_day", first_days),
+            "fund_key",
+            "first_day",
+            F.date_add("first_day", days - 1).alias("last_day"),
+        )
+        flagged = stretches.where(F.col("net_flow_amount") < 0).drop("net_flow_amount")
+        pending.replace(REDEMPTION_PRESSURE, flagged)
+
+    return start_stream(REDEMPTION_PRESSURE, daily, store, store_flags, pace, "complete")
 
 
 def start_unique_transactions(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from cotista.runtime import scratch_scope
 from cotista.schemas import RAW
 from cotista.storage.folder import Folder
 from cotista.storage.store import TableStore, Transaction
@@ -43,6 +44,7 @@ def start_stream(
     store: TableStore,
     apply_batch: Callable[[Transaction, DataFrame], None],
     pace: Pace,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume a stream whose micro-batches ``apply_batch`` writes to ``store``.
 
@@ -56,7 +58,7 @@ def start_stream(
         raise RuntimeError(f"{store.path} holds results of {name}, but its checkpoint is gone")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with store.transaction() as pending:
+        with scratch_scope(), store.transaction() as pending:
             if batch_id <= pending.notes.get(progress, -1):
                 # Stateful operators save their state only when their output is consumed.
                 batch.write.format("noop").mode("append").save()
@@ -66,7 +68,7 @@ def start_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.path}/{checkpoint}")
         .foreachBatch(apply_once)
         .trigger(**trigger)

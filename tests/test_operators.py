@@ -56,14 +56,12 @@ def test_positions_continue_across_slices(spark, spread_out):
     }
 
 
-def test_hot_keys_are_found_with_enough_pieces(spark, configure):
+def test_hot_keys_are_found_among_ordinary_ones(spark, configure):
     configure({skew.HOT_KEY_ROWS: "10000"})
     key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id") % 1000)
     rows = spark.range(300_000).withColumn("key", key)
-    pieces = dict(skew.hot_keys(rows, "key").collect())
-    assert pieces.keys() == {-1, None}
-    assert all(9 <= count <= 12 for count in pieces.values())
-    assert skew.hot_keys(rows, "id") is None
+    assert set(skew.hot_keys(rows, "key")) == {-1, None}
+    assert skew.hot_keys(rows, "id") == []
 
 
 def test_one_value_is_still_cut_into_even_slices(spark, spread_out):
@@ -83,7 +81,9 @@ def test_previous_values_cross_slices_that_hold_only_nulls(spark, spread_out):
         if value is not None:
             known[entity] = value
     df = spark.createDataFrame(rng.sample(rows, len(rows)), "entity string, time int, value double")
-    assert rows_of(series.with_previous_value(df, "entity", ["time"], "value", "before")) == expected
+    for hot in ([], skew.hot_keys(df, "entity")):
+        result = series.with_previous_value(df, "entity", ["time"], "value", "before", hot)
+        assert rows_of(result) == expected
 
 
 def test_salted_lookup_equals_a_left_join(spark, spread_out, configure):

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import csv
+import shutil
 import uuid
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import example, given, settings
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cotista import runtime
-from cotista.storage.merge import KeyedTable, insert_new, replace_rows, upsert
+from cotista.storage.merge import KeyedTable, compact, insert_new, replace_rows, upsert
 from cotista.storage.store import ConcurrentCommitError, TableStore
 from cotista.storage.warehouse import open_warehouse, query_warehouse
 from tests.support import rows_of
@@ -47,6 +49,24 @@ def test_scratch_data_goes_to_the_shared_folder(spark, configure, tmp_path):
     assert files and all(str(tmp_path) in name for name in files)
 
 
+def test_a_scope_removes_only_the_results_made_in_it(spark):
+    lasting = runtime.materialize(spark.range(3))
+    with runtime.scratch_scope():
+        files = runtime.materialize(spark.range(3)).inputFiles()
+        paths = [Path(urlparse(name).path) for name in files]
+        assert paths and all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths)
+    assert lasting.count() == 3
+
+
+def test_a_copied_lake_reads_its_own_files(spark, lake, tmp_path):
+    open_warehouse(spark, lake.default_warehouse).load(lake.gold.publish({"facts": spark.range(3)}))
+    copy = shutil.copytree(lake.path, tmp_path / "copy")
+    facts = open_warehouse(spark, f"{copy}/warehouse").tables()["facts"]
+    assert facts.count() == 3
+    assert all(f"{copy}/gold/facts/" in name for name in facts.inputFiles())
+
+
 def test_versions_stay_readable(spark, store):
     for size in range(1, 6):
         assert store.publish({"numbers": spark.range(size)}).version == size
@@ -138,11 +158,30 @@ def test_insert_new_keeps_what_came_first(spark, store):
     assert rows_of(store.read("items"), "value") == [("first",), ("new",)]
 
 
-def test_replacing_rows_can_empty_a_partition(spark, store):
-    for batch in ([(1, 1, "a"), (11, 1, "b"), (12, 1, "c")], [(1, 0, "a"), (11, 2, "d")]):
+def test_replacing_rows_keeps_the_other_keys(spark, store):
+    for batch in ([(1, 1, "a"), (11, 1, "b"), (12, 1, "c")], [(11, 0, "d"), (21, 1, "e")]):
         with store.transaction() as pending:
-            replace_rows(pending, BY_TENS, items(spark, *batch), keep=F.col("version") > 0)
-    assert rows_of(store.read("items"), "value") == [("c",), ("d",)]
+            replace_rows(pending, BY_TENS, items(spark, *batch))
+    assert dict(rows_of(store.read("items"), "id", "value")) == {1: "a", 11: "d", 12: "c", 21: "e"}
+
+
+def test_compaction_gathers_only_scattered_partitions(spark, store):
+    with store.transaction() as pending:
+        for number in (1, 2, 3, 11, 12):
+            pending.append("items", items(spark, (number, 1, "a")), BY_TENS.partition)
+        compact(pending, BY_TENS, max_writes=2)
+    writes = store.snapshot().stored["items"].folders
+    assert (len(writes["0"]), len(writes["1"])) == (1, 2)
+    assert rows_of(store.read("items"), "id") == [(1,), (2,), (3,), (11,), (12,)]
+
+
+def test_a_large_table_is_read_by_several_tasks(spark, warehouse):
+    ids = F.when(F.col("id") > 0, F.col("id")).alias("customer_id")
+    warehouse.load({"people": spark.range(100).select(ids), "nobody": spark.range(0).select(ids)})
+    people = warehouse.tables()["people"]
+    assert people.count() == 100
+    assert people.select(F.spark_partition_id()).distinct().count() > 1
+    assert warehouse.tables()["nobody"].count() == 0
 
 
 def test_a_load_replaces_its_tables_and_leaves_the_others(spark, warehouse):

@@ -57,7 +57,7 @@ def test_a_late_subscription_withdraws_the_flags_it_overturns(store, landing, de
 
     def flagged() -> list[tuple[int, int]]:
         ledger.start_redemption_pressure(store, str(landing)).awaitTermination()
-        stretches = rows_of(store.read(ledger.REDEMPTION_PRESSURE.name), "first_day", "last_day")
+        stretches = rows_of(store.read(ledger.REDEMPTION_PRESSURE), "first_day", "last_day")
         return [(first.day, last.day) for first, last in stretches]
 
     deliver("internal_transactions", movement(1, "2024-01-10", transaction_type="Resgate"))
