@@ -37,7 +37,7 @@ def investor_sketches(transactions: DataFrame, funds: DataFrame) -> DataFrame:
 
 
 def active_investors(sketches: DataFrame) -> DataFrame:
-    """Estimated investors per fund type and ``period`` (month, year or ``all``), from sketches alone."""
+    """Investors per fund type and ``period`` (month, year or ``all``), from the sketches alone."""
     periods = F.array(
         F.date_format("month_start", "yyyy-MM"), F.date_format("month_start", "yyyy"), F.lit("all")
     )
@@ -68,19 +68,22 @@ def ticket_sizes(ledger: DataFrame, funds: DataFrame) -> DataFrame:
     if groups.where(F.greatest(*map(F.abs, quantiles)) >= _EXACT_AS_DOUBLE).isEmpty():
         return groups.withColumns(amounts)
 
+    def original(name: str) -> Column:
+        return F.min(F.when(F.col("size") == F.col(name), F.col("amount"))).alias(f"_{name}")
+
     # The sketch holds doubles, which have lost the cents of such estimates: look them up again.
     originals = (
         tickets.where(F.abs("size") >= _EXACT_AS_DOUBLE)
         .join(groups, keys)
         .groupBy(*keys)
-        .agg(*(F.min(F.when(F.col("size") == F.col(q), F.col("amount"))).alias(f"_{q}") for q in quantiles))
+        .agg(*map(original, quantiles))
     )
     restored = {name: F.coalesce(f"_{name}", amount) for name, amount in amounts.items()}
     return groups.join(originals, keys, "left").withColumns(restored).select(*groups.columns)
 
 
 def return_tails(fund_days: DataFrame, registry: DataFrame) -> DataFrame:
-    """Historical value at risk: 1st, 5th and 50th percentile of daily returns per class and year."""
+    """Historical value at risk: the low percentiles of daily returns per asset class and year."""
     return _quantiles(
         with_fund_class(fund_days.where(F.col("daily_return").isNotNull()), registry),
         ["public_fund_class", F.year("date").alias("year")],

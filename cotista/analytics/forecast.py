@@ -51,17 +51,18 @@ def flow_features(fund_fact: DataFrame) -> DataFrame:
 
 
 def train_flow_model(features: DataFrame, before: date, model_dir: str) -> None:
-    """Learn from the months before ``before``, and save the model in the new folder ``model_dir``."""
+    """Learn from the months before a date, and save the model in the new folder ``model_dir``."""
     examples = features.where((F.col("month_start") < before) & F.col("flow_rate").isNotNull())
     # A fund with no history and no flow, so that a model exists even if there are no such months.
     neutral = features.sparkSession.range(1).select(F.lit(0.0), F.lit([0.0] * _INPUT_COUNT))
-    training = examples.select(_bounded(F.col("flow_rate")).alias("label"), "history").union(neutral)
+    label = _bounded(F.col("flow_rate")).alias("label")
+    training = examples.select(label, "history").union(neutral)
     regression = LinearRegression(solver="normal", regParam=1e-6)
     regression.fit(training.withColumn("features", array_to_vector("history"))).save(model_dir)
 
 
 def forecast_flows(features: DataFrame, model_dir: str) -> DataFrame:
-    """Each fund month's ``predicted_flow_rate`` under a saved model, beside the true one if known."""
+    """Each fund month's ``predicted_flow_rate`` under a saved model, beside the true rate."""
     model = LinearRegressionModel.load(model_dir).setPredictionCol("predicted_flow_rate")
     scored = model.transform(features.withColumn("features", array_to_vector("history")))
     return scored.drop("features", "history")

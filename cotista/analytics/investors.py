@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +16,14 @@ from cotista.operators.flows import flow_totals, roll_up_flows
 from cotista.operators.joins import as_of_join, lookup_join
 from cotista.runtime import materialize
 from cotista.schemas import MONEY
+from cotista.settings import RISK_BUCKETS, SUBSCRIPTION
+
+# The risk buckets that suit each profile, unless a caller passes its own policy.
+SUITABLE_RISK = {
+    "Conservador": RISK_BUCKETS[:1],
+    "Moderado": RISK_BUCKETS[:3],
+    "Arrojado": RISK_BUCKETS,
+}
 
 # The cube's labels, each with what it adds to ``rolled_up`` when a cell sums over it.
 CUBE_LABELS = {"year": 8, "fund_type": 4, "investor_profile": 2, "channel": 1}
@@ -67,15 +75,17 @@ def flow_cube(
 
     money = _with_subtotals(roll_up_flows(labelled, *cell), list(CUBE_LABELS))
     activity = labelled.where(F.col("customer_id").isNotNull()).select("customer_id", *cell)
+    by_customer = activity.distinct().repartition("customer_id")
     investors = (
-        _with_subtotals(activity.distinct().repartition("customer_id"), ["year", "fund_type", "channel"])
+        _with_subtotals(by_customer, ["year", "fund_type", "channel"])
         .distinct()
         .groupBy(*cell)
         .agg(F.count("*").alias("investors"))
     )
     cells = union_by_name([money, _with_subtotals(investors, ["investor_profile"])])
     counted = roll_up_flows(cells, *cell, investor_count=F.coalesce(F.sum("investors"), F.lit(0)))
-    return counted.select(*cell, "applications", "redemptions", "investor_count", "transaction_count")
+    measures = ["applications", "redemptions", "investor_count", "transaction_count"]
+    return counted.select(*cell, *measures)
 
 
 def listed_product_units(
@@ -94,11 +104,49 @@ def listed_product_units(
         date_from_key(F.col("date_key")).alias("transaction_date"),
         "net_flow_amount",
     )
-    priced = as_of_join(movements, closes, "ticker", "transaction_date", "price_date", last_price_day)
+    priced = as_of_join(
+        movements, closes, "ticker", "transaction_date", "price_date", horizon=last_price_day
+    )
     units = (F.col("net_flow_amount") / F.col("close")).alias("units")
     return priced.select(*movements.columns, "price_date", "close", units)
 
 
+def suitability(
+    fact: DataFrame,
+    customers: DataFrame,
+    funds: DataFrame,
+    suitable: Mapping[str, Sequence[str]] = SUITABLE_RISK,
+) -> DataFrame:
+    """Per profile and year, the subscriptions to products that are riskier than the profile allows.
+
+    Only customers with a known profile and products with a known risk bucket count.
+    """
+    rated = funds.where(F.col("risk_bucket").isin(*RISK_BUCKETS)).select("fund_key", "risk_bucket")
+    profile = F.col("investor_profile")
+    allowed = F.coalesce(
+        *(F.when(profile == name, F.lit(list(risks))) for name, risks in suitable.items())
+    )
+    unsuitable = ~F.array_contains(allowed, F.col("risk_bucket"))
+    per_investor = (
+        fact.where(F.col("transaction_type") == SUBSCRIPTION)
+        .join(rated, "fund_key")
+        .groupBy("customer_id", year_from_key(F.col("date_key")).alias("year"), "risk_bucket")
+        .agg(F.sum("amount").alias("amount"))
+        .join(customers.where(profile.isin(*suitable)), "customer_id")
+        .groupBy("investor_profile", "year", "customer_id")
+        .agg(
+            F.sum("amount").alias("total"),
+            F.sum(F.when(unsuitable, F.col("amount"))).alias("excess"),
+        )
+    )
+    return per_investor.groupBy("investor_profile", "year").agg(
+        F.count("*").alias("investor_count"),
+        F.count("excess").alias("exposed_investors"),
+        money_sum("total").alias("applications"),
+        money_sum("excess").alias("unsuitable_applications"),
+    )
+
+
 def _with_subtotals(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """A copy of each row for every subset of ``labels``, in which those labels are null."""
     bits = sum(CUBE_LABELS[label] for label in labels)

@@ -88,14 +88,15 @@ def risk_clusters(risk_return: DataFrame, k: int = 5) -> DataFrame:
     )
     points = scored.select(*_SCORES).distinct()
     if points.count() <= k:
-        own = top_k(points, list(_SCORES), k).withColumn("cluster", (F.col("position") - 1).cast("int"))
+        cluster = (F.col("position") - 1).cast("int")
+        own = top_k(points, list(_SCORES), k).withColumn("cluster", cluster)
         return scored.join(own, list(_SCORES)).select(*scored.columns, "cluster")
     located = scored.withColumn("features", array_to_vector(F.array(*_SCORES)))
     return _best_kmeans(located, k).transform(located).drop("features")
 
 
 def _best_kmeans(points: DataFrame, k: int) -> KMeansModel:
-    """K-means stops at a local optimum, so keep the tightest of several starts that fill most clusters."""
+    """K-means finds a local optimum, so keep the best of several starts: fullest, then tightest."""
 
     def fit(seed: int) -> KMeansModel:
         search = KMeans(k=k, seed=seed, tol=0.0, maxIter=300, initSteps=3, predictionCol="cluster")

@@ -22,7 +22,7 @@ _HIGHEST_POWER = 1500
 def benchmark_risk(
     fund_fact: DataFrame, market: DataFrame, macro: DataFrame, benchmark: str, min_months: int = 6
 ) -> DataFrame:
-    """Each fund's monthly beta, tracking error and Sharpe ratio, with the policy rate as risk-free."""
+    """Each fund's monthly beta, tracking error, and Sharpe ratio over the policy rate."""
     index = market.where(F.col("ticker") == benchmark).select(
         "month_start", F.col("monthly_return").alias("benchmark_return")
     )
@@ -47,7 +47,7 @@ def benchmark_risk(
 
 
 def drawdowns(fund_days: DataFrame) -> DataFrame:
-    """Each fund's deepest fall from a peak, with the days of the peak, the trough and the recovery."""
+    """Each fund's deepest fall from a peak, with the days of peak, trough and recovery."""
     price, day = F.col("share_value"), F.col("date")
     fund = Window.partitionBy("fund_cnpj")
     so_far = fund.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
@@ -58,7 +58,8 @@ def drawdowns(fund_days: DataFrame) -> DataFrame:
         fund_days.where(price > 0)
         .withColumn("peak", F.max(earliest_high).over(so_far))
         .withColumn("worst", F.min(fall).over(fund))
-        .groupBy("fund_cnpj", "worst.depth", "worst.peak.peak_date", F.col("worst.date").alias("trough"))
+        .withColumn("trough", F.col("worst.date"))
+        .groupBy("fund_cnpj", "worst.depth", "worst.peak.peak_date", "trough")
         .agg(F.min(F.when(recovered, day)).alias("recovery"))
     )
     fell = F.col("depth") < 0
@@ -78,11 +79,12 @@ def trailing_year(fund_fact: DataFrame) -> DataFrame:
     """
     year = Window.partitionBy("fund_cnpj").orderBy("month_no").rangeBetween(-11, 0)
     months = F.count("monthly_return").over(year)
+    growth = F.product(1 + F.col("monthly_return")).over(year)
     return fund_fact.withColumn("month_no", month_number("month_start")).select(
         "fund_cnpj",
         "month_start",
         months.alias("months_count"),
-        F.when(months == 12, F.product(1 + F.col("monthly_return")).over(year) - 1).alias("return_12m"),
+        F.when(months == 12, growth - 1).alias("return_12m"),
         F.when(months == 12, F.stddev_samp("monthly_return").over(year)).alias("volatility_12m"),
         F.sum("monthly_net_flow").over(year).cast(MONEY).alias("net_flow_12m"),
     )
@@ -155,7 +157,8 @@ def money_weighted_returns(fund_fact: DataFrame) -> DataFrame:
     first, last = F.col("first_month"), F.col("last_month")
     within = F.filter("flows", lambda f: (f.month_start > first) & (f.month_start <= last))
     payments = F.concat(
-        F.array(payment(first, F.col("opening_net_worth")), payment(last, -F.col("closing_net_worth"))),
+        F.array(payment(first, F.col("opening_net_worth"))),
+        F.array(payment(last, -F.col("closing_net_worth"))),
         F.transform(within, lambda f: payment(f.month_start, f.amount)),
     )
     return (
@@ -177,7 +180,9 @@ def _balance_sign(rate: Column) -> Column:
     scale = F.when(rate > 0, F.greatest(oldest - _HIGHEST_POWER, F.lit(0))).otherwise(0)
     return F.signum(
         F.aggregate(
-            "payments", F.lit(0.0), lambda total, p: total + p.amount * (1 + rate) ** (p.months - scale)
+            "payments",
+            F.lit(0.0),
+            lambda total, paid: total + paid.amount * (1 + rate) ** (paid.months - scale),
         )
     )
 

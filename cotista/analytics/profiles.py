@@ -59,11 +59,13 @@ def predict_profiles(features: DataFrame, model_dir: str) -> DataFrame:
     model = NaiveBayesModel.load(model_dir)
     scored = model.transform(features.withColumn("features", array_to_vector("choices")))
     predicted = F.lit(list(INVESTOR_PROFILES))[F.col("prediction").cast("int")]
-    return scored.select("customer_id", "split", "known_profile", predicted.alias("predicted_profile"))
+    return scored.select(
+        "customer_id", "split", "known_profile", predicted.alias("predicted_profile")
+    )
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
-    """One row: ``accuracy`` on the ``test`` customers, beside that of naming the commonest profile."""
+    """One row: accuracy on the ``test`` customers, and that of naming their commonest profile."""
     hit = F.col("predicted_profile") == F.col("known_profile")
     return (
         predictions.where(F.col("split") == "test")

@@ -106,10 +106,19 @@ def listed_product_units(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The units that each movement in a listed product bought or sold."""
     t = Tables(spark, raw_dir)
     return investors.listed_product_units(
-        t["fact_transactions"], t["silver_internal_funds"], t["market_prices"], t.settings.calendar.end
+        t["fact_transactions"],
+        t["silver_internal_funds"],
+        t["market_prices"],
+        t.settings.calendar.end,
     )
 
 
+def suitability_exposure(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How much each investor profile subscribed, per year, to products too risky for it."""
+    t = Tables(spark, raw_dir)
+    return investors.suitability(t["fact_transactions"], t["dim_customer"], t["dim_fund"])
+
+
 def lookalike_fund_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Groups of funds whose returns move as one, such as a master fund and its feeders."""
     t = Tables(spark, raw_dir)
@@ -141,7 +150,8 @@ def fund_flow_forecast(
 ) -> DataFrame:
     """Train and save the flow model on months before ``start``, and test it on those since."""
     lake = Lake(spark, lake_dir)
-    features = materialize(forecast.flow_features(Tables(spark, raw_dir)["fact_public_fund_monthly"]))
+    fund_fact = Tables(spark, raw_dir)["fact_public_fund_monthly"]
+    features = materialize(forecast.flow_features(fund_fact))
     model_dir = lake.new_model_dir("fund_flow")
     forecast.train_flow_model(features, start, model_dir)
     observed = features.where((F.col("month_start") >= start) & F.col("flow_rate").isNotNull())

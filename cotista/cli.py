@@ -10,6 +10,7 @@ from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cotista.analytics import queries as analytics_queries
 from cotista.incremental import queries as incremental_queries
@@ -59,9 +60,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print its result or write it to ``--output``."""
     parser = _build_parser()
     args = parser.parse_args(argv)
+    options = {field.name: getattr(args, field.name, None) for field in fields(Settings)}
+    chosen = {name: value for name, value in options.items() if value is not None}
     try:
-        chosen = {field.name: getattr(args, field.name, None) for field in fields(Settings)}
-        args.settings = Settings(**{key: value for key, value in chosen.items() if value is not None})
+        args.settings = Settings(**chosen)
         if getattr(args, "period", None):
             args.period = Period(*args.period)
     except ValueError as error:
@@ -103,7 +105,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Unpack newly landed report files into the bronze layer."""
     files = ingestion_status(ingest_reports(Lake(spark, args.lake).bronze, args.reports))
-    return files.groupBy("status", "loaded_in_run").count().orderBy("loaded_in_run", ascending=False)
+    return files.groupBy("status", "loaded_in_run").count().orderBy(F.desc("loaded_in_run"))
 
 
 def _marts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -194,7 +196,9 @@ def _build_parser() -> ArgumentParser:
 
     def add(name: str, command: Command, *parents: ArgumentParser) -> ArgumentParser:
         summary = command.__doc__
-        added = commands.add_parser(name, parents=[*parents, common], help=summary, description=summary)
+        added = commands.add_parser(
+            name, parents=[*parents, common], help=summary, description=summary
+        )
         added.set_defaults(command=command)
         return added
 

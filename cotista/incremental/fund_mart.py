@@ -7,17 +7,19 @@ from each one's earliest affected month. The price that leads into that month co
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotista.functions.aggregates import last_observed
 from cotista.functions.dates import month_start
-from cotista.operators.columns import conform, union_by_name
+from cotista.operators.columns import conform, empty_table, union_by_name
 from cotista.plans import marts, silver, star
-from cotista.runtime import materialize
+from cotista.runtime import materialize, scratch_scope
 from cotista.schemas import MARTS, TableSchema
 from cotista.storage.merge import KeyedTable, compact, insert_new, replace_rows
-from cotista.storage.store import TableStore, Transaction
+from cotista.storage.store import Snapshot, TableStore
 
 # A report never changes, so its sequence number fixes its date and with that its partition.
 DAILY_ROWS = KeyedTable("fund_reports", ["report_seq"], "year(date) * 100 + month(date)")
@@ -28,29 +30,26 @@ _MART = MARTS["gold_public_funds_monthly"]
 _STORED_MONTH = TableSchema(_MART.columns | {"closing_price": "double"}, _MART.key)
 
 
-def update_fund_mart(store: TableStore, reports: DataFrame, registry: DataFrame) -> bool:
-    """Apply the monthly files among the typed ``reports`` that haven't been applied yet.
+@scratch_scope()
+def update_fund_mart(store: TableStore, reports: DataFrame, registry: DataFrame) -> list[date]:
+    """Apply the monthly files among the typed ``reports`` that are new, and return their months.
 
     A file is known by its month and the reports in it, so one that has grown is applied again,
     and only its new reports count. The daily rows, the mart and the record of applied files
-    change in one commit. Returns whether there was anything to apply.
+    change in one commit.
 
     Names are looked up only for affected funds; after a change of the register, rebuild the mart.
     """
     with store.transaction() as pending:
-        files = _describe_files(reports)
-        if APPLIED_FILES in pending:
-            files = files.subtract(pending[APPLIED_FILES])
-        files = materialize(files)
-        months = [row.source_month for row in files.select("source_month").collect()]
-        if not months:
-            return False
-        arriving = silver.usable_reports(reports.where(F.col("source_month").isin(months)))
-        added = insert_new(pending, DAILY_ROWS, arriving, order=["source_month"])
-        replace_rows(pending, MONTHS, _recompute(pending, added, registry))
-        pending.append(APPLIED_FILES, files)
-        compact(pending, DAILY_ROWS)
-    return True
+        applied = pending.notes.get(APPLIED_FILES, [])
+        files = {name: month for name, month in _files(reports).items() if name not in applied}
+        if files or MONTHS.name not in pending:
+            arriving = reports.where(F.col("source_month").isin(list(files.values())))
+            added = insert_new(pending, DAILY_ROWS, silver.usable_reports(arriving), ["date"])
+            replace_rows(pending, MONTHS, _recompute(pending, added, registry))
+            compact(pending, DAILY_ROWS)
+            pending.notes[APPLIED_FILES] = sorted([*applied, *files])
+    return sorted(files.values())
 
 
 def read_fund_mart(store: TableStore) -> DataFrame:
@@ -58,41 +57,39 @@ def read_fund_mart(store: TableStore) -> DataFrame:
     return conform(store.read(MONTHS.name), _MART)
 
 
-def _describe_files(reports: DataFrame) -> DataFrame:
-    return reports.groupBy("source_month").agg(
-        F.count("*").alias("row_count"),
-        F.sum(F.xxhash64("report_seq").cast("decimal(20,0)")).alias("fingerprint"),
-    )
+def _files(reports: DataFrame) -> dict[str, date]:
+    """The month of each file, by a name that also tells which reports the file holds."""
+    fingerprint = F.sum(F.xxhash64("report_seq").cast("decimal(20,0)"))
+    months = reports.groupBy("source_month").agg(F.count("*"), fingerprint).collect()
+    return {f"{month}/{rows}/{digest}": month for month, rows, digest in months}
 
 
-def _recompute(pending: Transaction, added: DataFrame, registry: DataFrame) -> DataFrame:
+def _recompute(stored: Snapshot, added: DataFrame, registry: DataFrame) -> DataFrame:
     """The mart's rows of each named fund in ``added``, from its earliest affected month on."""
     affected = materialize(
         added.groupBy("fund_cnpj")
         .agg(month_start(F.min("date")).alias("from_month"))
         .join(star.named_funds(registry), "fund_cnpj")
     )
-    starts = DAILY_ROWS.partitions_of(affected.select(F.col("from_month").alias("date")))
-    needed = [part for part in pending.partitions(DAILY_ROWS.name) if starts and part >= min(starts)]
-    days = (
-        pending.read(DAILY_ROWS.name, needed)
-        .join(affected, "fund_cnpj")
-        .where(F.col("date") >= F.col("from_month"))
-        .select(*added.columns)
-    )
     is_affected = F.col("month_start") >= F.col("from_month")
+    mart = stored.get(MONTHS.name, empty_table(stored.spark, _STORED_MONTH))
+    settled = mart.drop("public_fund_name").join(affected, "fund_cnpj").where(~is_affected)
 
-    settled = []
-    if MONTHS.name in pending:
-        earlier = pending[MONTHS.name].drop("public_fund_name").join(affected, "fund_cnpj")
-        settled = [earlier.where(~is_affected)]
-        days = union_by_name([days, _opening_prices(settled[0])])
-
+    days = union_by_name([_affected_days(stored, affected), _opening_prices(settled)])
     fresh = star.fund_months(silver.fund_days(days)).join(affected, "fund_cnpj").where(is_affected)
-    indexed = marts.with_return_index(union_by_name([fresh, *settled]))
+    indexed = marts.with_return_index(union_by_name([fresh, settled]))
     return conform(indexed.where(is_affected), _STORED_MONTH)
 
 
+def _affected_days(stored: Snapshot, affected: DataFrame) -> DataFrame:
+    starts = DAILY_ROWS.partitions_of(affected.select(F.col("from_month").alias("date")))
+    first = min(starts, default=float("inf"))
+    needed = [part for part in stored.partitions(DAILY_ROWS.name) if part >= first]
+    days = stored.read(DAILY_ROWS.name, needed)
+    since = days.join(affected, "fund_cnpj").where(F.col("date") >= F.col("from_month"))
+    return since.select(*days.columns)
+
+
 def _opening_prices(settled_months: DataFrame) -> DataFrame:
     """Each fund's last settled price, as a daily row that precedes all its affected days."""
     return settled_months.groupBy("fund_cnpj").agg(

@@ -17,7 +17,7 @@ LAST_CLOSING = date(2025, 12, 31)
 def flow_mart_versions(
     spark: SparkSession, raw_dir: str, lake_dir: str | None = None, closing: date = LAST_CLOSING
 ) -> DataFrame:
-    """Publish the flow mart as it stood at a closing date and as it stands now, and compare them."""
+    """Publish the flow mart as it stood at a closing date and as it is now, and compare them."""
     now = Tables(spark, raw_dir)
     exported = now["internal_transactions"].where(F.col("export_date") <= closing)
     then = Tables(spark, raw_dir, given={"internal_transactions": exported})

@@ -7,7 +7,8 @@ WITH versions AS (
         count(*) AS new_count
     FROM usable_transactions
     JOIN dim_fund USING (fund_key)
-    WHERE year(month_start) BETWEEN 2021 AND 2026 AND fund_name IS NOT NULL AND fund_type IS NOT NULL
+    WHERE year(month_start) BETWEEN 2021 AND 2026
+        AND fund_name IS NOT NULL AND fund_type IS NOT NULL
     GROUP BY month_start, fund_key
 )
 SELECT month_start, fund_key, CASE WHEN old_count IS NULL THEN 'added' ELSE 'changed' END AS change,

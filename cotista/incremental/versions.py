@@ -17,7 +17,7 @@ def publish_flow_mart(store: TableStore, mart: DataFrame) -> int:
 
 
 def flow_mart_changes(store: TableStore, old: int, new: int | None = None) -> DataFrame:
-    """The rows ``added``, ``changed`` or ``removed`` from version ``old`` to ``new`` or the latest."""
+    """The rows added, changed or removed between version ``old`` and ``new``, or the latest."""
 
     def figures(version: int | None, side: str) -> DataFrame:
         return store.read(FLOW_MART, version).select(
@@ -26,7 +26,8 @@ def flow_mart_changes(store: TableStore, old: int, new: int | None = None) -> Da
             F.col("transaction_count").alias(f"{side}_count"),
         )
 
-    unchanged = F.equal_null("old_net_flow", "new_net_flow") & F.equal_null("old_count", "new_count")
+    same_flow = F.equal_null("old_net_flow", "new_net_flow")
+    unchanged = same_flow & F.equal_null("old_count", "new_count")
     change = (
         F.when(F.col("old_count").isNull(), "added")
         .when(F.col("new_count").isNull(), "removed")
@@ -36,5 +37,6 @@ def flow_mart_changes(store: TableStore, old: int, new: int | None = None) -> Da
         figures(old, "old")
         .join(figures(new, "new"), _KEY, "full")
         .where(~unchanged)
-        .select(*_KEY, change.alias("change"), "old_net_flow", "new_net_flow", "old_count", "new_count")
+        .withColumn("change", change)
+        .select(*_KEY, "change", "old_net_flow", "new_net_flow", "old_count", "new_count")
     )

@@ -52,7 +52,9 @@ class MartReader:
             return empty_table(self._spark, MARTS[name])
         mart = self._tables[name]
         present = set(mart.columns)
-        declared = {column: kind for column, kind in MARTS[name].columns.items() if column in present}
+        declared = {
+            column: kind for column, kind in MARTS[name].columns.items() if column in present
+        }
         return conform(mart, TableSchema(declared))
 
     def describe(self) -> DataFrame:
@@ -89,7 +91,9 @@ _MACRO, _MARKET = "gold_macro_funds_monthly", "gold_market_comparison_monthly"
 CHARTS = {
     "overview_kpis": Chart("overview", dashboard.overview_kpis, (_FUNDS, _FLOWS), True),
     "top_funds_history": Chart("overview", dashboard.top_funds_history, (_FUNDS,), True),
-    "top_accumulated_returns": Chart("overview", dashboard.top_accumulated_returns, (_RISK,), False),
+    "top_accumulated_returns": Chart(
+        "overview", dashboard.top_accumulated_returns, (_RISK,), False
+    ),
     "monthly_flow_volumes": Chart("flows", dashboard.monthly_flow_volumes, (_FLOWS,), True),
     "top_net_flow_months": Chart("flows", dashboard.top_net_flow_months, (_FLOWS,), True),
     "fund_table": Chart("flows", dashboard.fund_table, (_FUNDS,), True),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotista.operators.columns import union_by_name
-from cotista.runtime import materialize
+from cotista.runtime import materialize, scratch_scope
 from cotista.sources import filings, landing
 from cotista.storage.store import Snapshot, TableStore
 
@@ -20,6 +20,7 @@ _BY_SOURCE_MONTH = "coalesce(year(source_month) * 100 + month(source_month), 0)"
 _LAST_RUN = "last_ingest_run"
 
 
+@scratch_scope()
 def ingest_reports(bronze: TableStore, landing_dir: str) -> Snapshot:
     """Load the files in ``landing_dir`` that no earlier run loaded, and return the layer.
 
@@ -32,7 +33,8 @@ def ingest_reports(bronze: TableStore, landing_dir: str) -> Snapshot:
         if LOADED_FILES in pending:
             listing = listing.join(pending[LOADED_FILES], "file_path", "left_anti")
         listing = materialize(listing)
-        problems = materialize(filings.report_file_problems(landing.fetch_files(listing, landing_dir)))
+        candidates = landing.fetch_files(listing, landing_dir)
+        problems = materialize(filings.report_file_problems(candidates))
         is_unreadable = F.col("problem") == "unreadable"
         unreadable = problems.where(is_unreadable).select("file_path", "detail")
         readable = listing.join(unreadable, "file_path", "left_anti")
@@ -51,7 +53,7 @@ def ingest_reports(bronze: TableStore, landing_dir: str) -> Snapshot:
 
 
 def ingest_registry(bronze: TableStore, landing_dir: str) -> Snapshot:
-    """Replace the bronze register with the files in ``landing_dir``, which always hold all of it."""
+    """Replace the bronze register with the files in ``landing_dir``, which hold all of it."""
     files = landing.read_files(bronze.spark, landing_dir)
     return bronze.publish({REGISTRY: filings.read_registry(files)})
 
@@ -64,7 +66,7 @@ def ingestion_status(bronze: Snapshot) -> DataFrame:
             bronze[UNREADABLE_FILES].withColumn("status", F.lit("unreadable")),
         ]
     )
-    return files.select("file_path", "status", "loaded_in_run", "row_count").fillna({"row_count": 0})
+    return files.select("file_path", "status", "loaded_in_run", "row_count").fillna(0, "row_count")
 
 
 def _nothing_new(readable: DataFrame, unreadable: DataFrame, bronze: Snapshot) -> bool:

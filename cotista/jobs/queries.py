@@ -39,7 +39,9 @@ def full_refresh(
     )
 
 
-def ledger_only_refresh(spark: SparkSession, raw_dir: str, lake_dir: str | None = None) -> DataFrame:
+def ledger_only_refresh(
+    spark: SparkSession, raw_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The same job for the customer ledger alone, leaving the public tables as they are."""
     return full_refresh(spark, raw_dir, lake_dir, skip_public=True)
 
@@ -52,7 +54,8 @@ def top_funds_refresh(
 ) -> DataFrame:
     """Publish the tables of the largest public funds only, and return their risk mart."""
     settings = Settings(as_of=REPORTING_DATE, fund_limit=fund_limit)
-    return refresh_public_funds(Lake(spark, lake_dir), Sources(raw_dir), settings)["gold_risk_return"]
+    published = refresh_public_funds(Lake(spark, lake_dir), Sources(raw_dir), settings)
+    return published["gold_risk_return"]
 
 
 def build_available_marts(
@@ -111,7 +114,7 @@ def dashboard_refresh(
     open_warehouse(spark, lake.default_warehouse).load(gold)
     reader = MartReader(lake.default_warehouse, lake.gold)
     run = refresh_dashboard(reader, lake.dashboard, REPORTING_DATE, period)
-    tabs = F.create_map(*(F.lit(text) for name, chart in CHARTS.items() for text in (name, chart.tab)))
+    tabs = F.map_from_arrays(F.lit(list(CHARTS)), F.lit([chart.tab for chart in CHARTS.values()]))
     return control_totals(spark, run.datasets).select(
         tabs[F.col("table_name")].alias("tab"), F.col("table_name").alias("dataset"), "row_count"
     )

@@ -2,9 +2,11 @@ WITH marts AS (
     SELECT 'gold_public_funds_monthly' AS mart, 'public' AS needs, count(*) AS size
     FROM gold_public_funds_monthly
     UNION ALL SELECT 'gold_risk_return', 'public', count(*) FROM gold_risk_return
-    UNION ALL SELECT 'gold_internal_flows_monthly', 'ledger', count(*) FROM gold_internal_flows_monthly
     UNION ALL
-    SELECT 'gold_investor_profile_fund_type', 'ledger', count(*) FROM gold_investor_profile_fund_type
+    SELECT 'gold_internal_flows_monthly', 'ledger', count(*) FROM gold_internal_flows_monthly
+    UNION ALL
+    SELECT 'gold_investor_profile_fund_type', 'ledger', count(*)
+    FROM gold_investor_profile_fund_type
     UNION ALL SELECT 'gold_city_investment', 'ledger', count(*) FROM gold_city_investment
     UNION ALL SELECT 'gold_macro_funds_monthly', 'macro', count(*) FROM gold_macro_funds_monthly
     UNION ALL

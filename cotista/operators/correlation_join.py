@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cotista.operators.joins import lookup_join
 from cotista.operators.ranking import number_rows
-from cotista.runtime import ship_with_tasks, task_count
+from cotista.runtime import core_count, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -84,7 +84,8 @@ def _calendars(series: DataFrame) -> DataFrame:
         F.sequence(start, F.array_max("periods")),
         lambda period: F.when(F.array_contains("periods", period), "1").otherwise("0"),
     )
-    calendar = F.struct("size", "number", start.alias("start"), F.array_join(flags, "").alias("has"))
+    has = F.array_join(flags, "").alias("has")
+    calendar = F.struct("size", "number", start.alias("start"), has)
     return number_rows(sizes, ["group", "calendar_key"], "number").withColumn("calendar", calendar)
 
 
@@ -108,7 +109,12 @@ def _overlapping(calendars: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _placed(
-    members: DataFrame, overlaps: DataFrame, own: str, other: str, min_shared: int, reach: float | None
+    members: DataFrame,
+    overlaps: DataFrame,
+    own: str,
+    other: str,
+    min_shared: int,
+    reach: float | None,
 ) -> DataFrame:
     """The series on the ``own`` side of each overlap, in their cell or in all within ``reach``."""
     lanes = F.ceil(F.col("calendar.size") / _SERIES_PER_LANE)
@@ -123,10 +129,11 @@ def _placed(
     lane = (F.pmod(F.xxhash64("id"), lanes) + 1).alias("lane")
     work = (
         members.select("calendar.number", lane, "id", "periods", "values")
-        .repartition(task_count(members.sparkSession), "number", "lane")
+        .repartition(core_count(members.sparkSession), "number", "lane")
         .join(packs.hint("merge"), ["number", "lane"])
     )
-    columns = [f"id {dict(members.dtypes)['id']}", f"{own} bigint", f"{other} bigint", "cell bigint"]
+    id_type = dict(members.dtypes)["id"]
+    columns = [f"id {id_type}", f"{own} bigint", f"{other} bigint", "cell bigint"]
     columns += [f"sum_{i} float" for i in range(_SKETCH_SIZE)]
     names = [column.split()[0] for column in columns]
     return work.mapInArrow(partial(_place, names, min_shared, reach), ", ".join(columns))
@@ -144,7 +151,8 @@ def _place(
             views, cells = _cells(sketches, signs.to_numpy()[usable], reach)
             origin = batch.select(["id", "number"]).take(np.full(len(views), row))
             sums = np.nan_to_num(sketches[views].T).astype(np.float32, order="C")
-            yield pa.record_batch([*origin.columns, numbers.take(usable[views]), cells, *sums], names)
+            partners = numbers.take(usable[views])
+            yield pa.record_batch([*origin.columns, partners, cells, *sums], names)
 
 
 def _shared_periods(periods: np.ndarray, starts: np.ndarray, flags: list[str]) -> np.ndarray:
@@ -170,10 +178,12 @@ def _sketches(
     slots = (np.arange(len(usable))[:, None] * _SKETCH_SIZE + periods % _SKETCH_SIZE).ravel()
 
     def totals(terms: np.ndarray) -> np.ndarray:
-        return np.bincount(slots, terms.ravel(), len(usable) * _SKETCH_SIZE).reshape(-1, _SKETCH_SIZE)
+        sums = np.bincount(slots, terms.ravel(), minlength=len(usable) * _SKETCH_SIZE)
+        return sums.reshape(-1, _SKETCH_SIZE)
 
     with np.errstate(invalid="ignore", divide="ignore"):
-        return usable, totals(centred) / np.sqrt(totals(shared) * (centred**2).sum(1, keepdims=True))
+        scales = np.sqrt(totals(shared) * (centred**2).sum(1, keepdims=True))
+        return usable, totals(centred) / scales
 
 
 def _cells(
@@ -204,7 +214,9 @@ def _correlations(left: pa.Array, right: pa.Array) -> pa.Array:
         pairs = np.repeat(np.arange(len(side)), periods.value_lengths().to_numpy())
         return (pairs << 32) + periods.flatten().to_numpy().astype(np.uint32)
 
-    shared, *places = np.intersect1d(keys(left), keys(right), assume_unique=True, return_indices=True)
+    shared, *places = np.intersect1d(
+        keys(left), keys(right), assume_unique=True, return_indices=True
+    )
     pair = shared >> 32
     total = partial(np.bincount, pair, minlength=len(left))
     x, y = (

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections import defaultdict
+from collections.abc import Hashable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotista.operators.skew import hot_keys
-from cotista.runtime import concurrently, materialize, task_count
+from cotista.runtime import concurrently, materialize
 
-# Pieces are hashed to tasks, so it takes several per task to load them evenly.
-_PIECES_PER_TASK = 8
+# Pieces are hashed to tasks, so they must be well below a task's load to even out.
+_PIECES_PER_LOAD = 8
 
 
 def lookup_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -22,22 +24,17 @@ def lookup_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     repeated for each piece. A fact's piece follows from its values and its task, so identical
     rows are spread too, and a retried task deals them as it did before.
     """
-    spark = facts.sparkSession
-    pieces = _PIECES_PER_TASK * task_count(spark)
-    piece = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(pieces))
-    found = concurrently(spark, lambda key: hot_keys(facts, key), dimensions)
+    draw = F.hash(F.spark_partition_id(), *facts.columns)
+    found = concurrently(facts.sparkSession, lambda key: hot_keys(facts, key), dimensions)
     joined = facts
     for (key, dimension), hot in zip(dimensions.items(), found, strict=True):
-        if not hot:
+        if hot:
+            pieces = _piece_count(F.col(key), hot)
+            dealt = joined.withColumn("_salt", F.pmod(draw, pieces))
+            repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+            joined = dealt.join(repeated, [key, "_salt"], "left").drop("_salt")
+        else:
             joined = joined.join(dimension, key, "left")
-            continue
-        is_hot = F.col(key).isNull() | F.col(key).isin(hot)
-        salts = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
-        joined = (
-            joined.withColumn("_salt", F.when(is_hot, piece).otherwise(0))
-            .join(dimension.withColumn("_salt", F.explode(salts)), [key, "_salt"], "left")
-            .drop("_salt")
-        )
     return joined
 
 
@@ -64,3 +61,15 @@ def as_of_join(
     )
     day = F.when(F.col(event_day) > horizon, F.lit(horizon)).otherwise(F.col(event_day))
     return events.withColumn("_day", day).join(daily, [key, "_day"], "left").drop("_day")
+
+
+def _piece_count(key: Column, hot: Mapping[Hashable, float]) -> Column:
+    """A power of two that grows with a hot key's load, which keeps the cases few; otherwise 1."""
+    tiers = defaultdict(list)
+    for value, load in hot.items():
+        tiers[2 ** math.ceil(math.log2(load * _PIECES_PER_LOAD))].append(value)
+    cases = [
+        F.when(key.isin(values) | (key.isNull() & F.lit(None in values)), pieces)
+        for pieces, values in tiers.items()
+    ]
+    return F.coalesce(*cases, F.lit(1))

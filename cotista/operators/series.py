@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from cotista.operators.skew import sorted_slices
 
 
 def with_daily_return(
-    df: DataFrame, entity: str, order: Sequence[str], price: str, hot: list
+    df: DataFrame, entity: str, order: Sequence[str], price: str, hot: Collection
 ) -> DataFrame:
     """Add ``daily_return``, the change of ``price`` since the entity's previous row in ``order``.
 
@@ -26,7 +26,7 @@ def with_daily_return(
 
 
 def with_previous_value(
-    df: DataFrame, entity: str, order: Sequence[str], value: str, name: str, hot: list
+    df: DataFrame, entity: str, order: Sequence[str], value: str, name: str, hot: Collection
 ) -> DataFrame:
     """Add the entity's last non-null ``value`` before each row. ``entity`` mustn't be null.
 
@@ -37,7 +37,7 @@ def with_previous_value(
     previous = _last_before(value, [entity], order)
     if not hot:
         return df.withColumn(name, previous)
-    is_hot = F.col(entity).isin(hot)
+    is_hot = F.col(entity).isin(*hot)
     spread = _previous_across_slices(df.where(is_hot), entity, order, value, name)
     return df.where(~is_hot).withColumn(name, previous).unionByName(spread)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +19,17 @@ _PROBED_ROWS = 250
 _MOST_HOT_KEYS = 10_000
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that have too many rows for one task.
+def hot_keys(df: DataFrame, key: str) -> dict[Hashable, float]:
+    """The hot values of ``key``, null included, each with its rows as a multiple of the limit.
 
     Sizes are estimated, which needs next to no shuffle. The estimate only chooses how a key's
     rows are processed; all of them are, either way.
     """
     limit = int(df.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     share = min(1.0, _PROBED_ROWS / limit)
-    probed = df.select(key).sample(share, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-    hot = probed.where(F.col("_rows") > share * limit).orderBy(F.desc("_rows"))
-    return [row[0] for row in hot.limit(_MOST_HOT_KEYS).collect()]
+    load = (F.count("*") / (share * limit)).alias("_load")
+    hot = df.select(key).sample(share, seed=0).groupBy(key).agg(load).where("_load > 1")
+    return dict(hot.orderBy(F.desc("_load")).limit(_MOST_HOT_KEYS).collect())
 
 
 def sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -53,7 +53,8 @@ def overview_kpis(funds: DataFrame, flows: DataFrame, period: Period | None = No
     )
     ledger = _months(flows, period, *_FLOWS).agg(*(money_sum(name).alias(name) for name in _FLOWS))
     percentage = format_pct(F.col("avg_monthly_return"))
-    public_kpis = F.array(_money_kpi("net_worth"), _kpi("avg_monthly_return", percentage, percentage))
+    mean_return = _kpi("avg_monthly_return", percentage, percentage)
+    public_kpis = F.array(_money_kpi("net_worth"), mean_return)
     ledger_kpis = F.array(*map(_money_kpi, _FLOWS))
     return public.select(F.inline(public_kpis)).unionByName(ledger.select(F.inline(ledger_kpis)))
 

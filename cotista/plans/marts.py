@@ -53,7 +53,9 @@ def internal_flows_monthly(fact: DataFrame, dates: DataFrame, funds: DataFrame)
     return conform(months, MARTS["gold_internal_flows_monthly"])
 
 
-def investor_profile_fund_type(fact: DataFrame, customers: DataFrame, funds: DataFrame) -> DataFrame:
+def investor_profile_fund_type(
+    fact: DataFrame, customers: DataFrame, funds: DataFrame
+) -> DataFrame:
     """Flows and distinct investors per fund type and investor profile."""
     investors = customer_type_flows(
         fact, customers.dropna(subset="investor_profile"), funds.dropna(subset="fund_type")

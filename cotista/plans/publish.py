@@ -39,8 +39,9 @@ def publish_tables(
 ) -> Published:
     """Derive the named silver and gold tables, and replace them in their layers.
 
-    Each is computed once: what depends on it reads its files, and independent tables are written
-    side by side. No layer changes until every table is written, and other tables stay as they are.
+    As Parquet, each is computed once: what depends on it reads its files. Independent tables are
+    written side by side. No layer changes until every table is written, and other tables stay as
+    they are.
     """
     unknown = sorted(set(names) - SILVER.keys() - GOLD.keys())
     if unknown:
@@ -52,7 +53,9 @@ def publish_tables(
             if name not in names:
                 return plan
             log.info("Writing %s", name)
-            return (silver if name in SILVER else gold).replace(name, plan, file_format)
+            stored = (silver if name in SILVER else gold).replace(name, plan, file_format)
+            # CSV reads empty text back as null, which would change the tables that depend on it.
+            return plan if file_format == "csv" else stored
 
         tables = Tables(lake.spark, raw_dir, settings, given, keep=write)
         concurrently(lake.spark, lambda name: tables[name], names)

@@ -21,7 +21,9 @@ from cotista.storage.lake import Lake
 REVIEW_PERIOD = Period(date(2021, 3, 15), date(2026, 11, 1))
 
 
-def select_top_funds(spark: SparkSession, raw_dir: str, limit: int = DEFAULT_FUND_LIMIT) -> DataFrame:
+def select_top_funds(
+    spark: SparkSession, raw_dir: str, limit: int = DEFAULT_FUND_LIMIT
+) -> DataFrame:
     """The largest funds by peak net worth in the newest usable monthly file."""
     return universe.largest_funds(Tables(spark, raw_dir)["bronze_fund_reports"], limit)
 
@@ -165,7 +167,9 @@ def flows_by_fund_type(spark: SparkSession, raw_dir: str) -> DataFrame:
 def applications_by_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Which investor profiles subscribed most to each fund type?"""
     t = Tables(spark, raw_dir)
-    return analyses.applications_by_profile(t["fact_transactions"], t["dim_customer"], t["dim_fund"])
+    return analyses.applications_by_profile(
+        t["fact_transactions"], t["dim_customer"], t["dim_fund"]
+    )
 
 
 def applications_by_city(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -242,7 +246,9 @@ def top_net_flow_months(
     return dashboard.top_net_flow_months(gold_internal_flows_monthly(spark, raw_dir), period)
 
 
-def fund_table(spark: SparkSession, raw_dir: str, period: Period | None = REVIEW_PERIOD) -> DataFrame:
+def fund_table(
+    spark: SparkSession, raw_dir: str, period: Period | None = REVIEW_PERIOD
+) -> DataFrame:
     """All fund months of the period, largest net worth first."""
     return dashboard.fund_table(gold_public_funds_monthly(spark, raw_dir), period)
 

@@ -85,6 +85,51 @@ def net_worth_breaks(fund_days: DataFrame, tolerance: float = 0.01) -> DataFrame
                 "previous_price": F.lag("share_value").over(by_day),
             }
         )
-        .where((worth > 0) & (price > 0) & (F.abs(F.col("net_worth") - expected) > tolerance * worth))
-        .select("fund_cnpj", "date", "previous_date", "net_worth", expected.alias("expected_net_worth"))
+        .where((worth > 0) & (price > 0))
+        .where(F.abs(F.col("net_worth") - expected) > tolerance * worth)
+        .withColumn("expected_net_worth", expected)
+        .select("fund_cnpj", "date", "previous_date", "net_worth", "expected_net_worth")
     )
+
+
+def price_spikes(fund_days: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Days whose price is ``factor`` times above, or below, both neighbouring positive prices.
+
+    Such a misplaced decimal mark leaves the compound return intact, but inflates the fund's mean
+    return and volatility, and with them its place in every ranking by risk.
+    """
+    by_day = Window.partitionBy("fund_cnpj").orderBy("date")
+    price, before, after = F.col("share_value"), F.col("previous_price"), F.col("next_price")
+    too_high = (price >= factor * before) & (price >= factor * after)
+    too_low = (price * factor <= before) & (price * factor <= after)
+    return (
+        fund_days.where(price > 0)
+        .select(
+            "fund_cnpj",
+            "date",
+            "report_seq",
+            F.lag(price).over(by_day).alias("previous_price"),
+            price,
+            F.lead(price).over(by_day).alias("next_price"),
+        )
+        .where(too_high | too_low)
+    )
+
+
+def restatements(reports: DataFrame) -> DataFrame:
+    """Fund days whose latest filing has another price or net worth than their first."""
+    columns = ("source_month", "share_value", "net_worth")
+    days = (
+        usable_reports(reports)
+        .groupBy("fund_cnpj", "date")
+        .agg(
+            F.count("*").alias("filings"),
+            *(
+                pick(column, "report_seq").alias(f"{which}_{column}")
+                for column in columns
+                for which, pick in (("first", F.min_by), ("latest", F.max_by))
+            ),
+        )
+    )
+    same_price = F.equal_null("first_share_value", "latest_share_value")
+    return days.where(~(same_price & F.equal_null("first_net_worth", "latest_net_worth")))

@@ -75,3 +75,14 @@ def net_worth_breaks(spark: SparkSession, raw_dir: str) -> DataFrame:
     reports = Tables(spark, raw_dir)["bronze_fund_reports"]
     measures = ["share_value", "net_worth", "daily_application", "daily_redemption"]
     return filings.net_worth_breaks(current_fund_days(reports, measures))
+
+
+def fund_price_spikes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current filings whose price is at least five times off those of both neighbouring days."""
+    reports = Tables(spark, raw_dir)["bronze_fund_reports"]
+    return filings.price_spikes(current_fund_days(reports, ["share_value"]))
+
+
+def fund_restatements(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The fund days that a later filing has restated, with their first and latest values."""
+    return filings.restatements(Tables(spark, raw_dir)["bronze_fund_reports"])

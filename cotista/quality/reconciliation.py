@@ -31,7 +31,10 @@ def mart_outcomes(
     totals = (
         fact.join(dates.select("date_key", found.alias("date_found")), "date_key", "left")
         .groupBy("customer_id", "fund_key", "date_found")
-        .agg(F.count("*").alias("transaction_count"), F.sum("net_flow_amount").alias("net_flow_amount"))
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.sum("net_flow_amount").alias("net_flow_amount"),
+        )
         .join(funds.withColumn("fund_found", found), "fund_key", "left")
         .join(customers.withColumn("customer_found", found), "customer_id", "left")
     )
@@ -47,7 +50,8 @@ def mart_outcomes(
         F.coalesce(*unmatched, F.when(unlabelled, "null_label"), F.lit(INCLUDED)).alias(mart)
         for mart, (unmatched, unlabelled) in zip(LEDGER_MARTS, exclusions, strict=True)
     ]
-    traced = totals.select(*_MEASURES, *outcomes).unpivot(_MEASURES, LEDGER_MARTS, "mart", "outcome")
+    judged = totals.select(*_MEASURES, *outcomes)
+    traced = judged.unpivot(_MEASURES, LEDGER_MARTS, "mart", "outcome")
     return _total(traced, "mart", "outcome")
 
 

@@ -72,7 +72,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the block's materialized results at its end, so that endless jobs don't pile them up."""
+    """Remove what the block materialized when it ends, so that endless jobs don't pile it up."""
     made: list[_StepFolder] = []
     token = _open_scope.set(made)
     try:
@@ -83,10 +83,9 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def task_count(spark: SparkSession) -> int:
-    """A number of tasks that keeps the whole cluster busy, for work that its size understates."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+def core_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: its cores, or else ``spark.default.parallelism``."""
+    return spark.sparkContext.defaultParallelism
 
 
 def concurrently(

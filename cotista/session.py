@@ -14,6 +14,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default lists each of up to 10,000 paths in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A run compiles more than the 100 classes that Spark keeps by default, many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars of its own, so generated code needn't look for classes over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -57,7 +57,7 @@ def list_members(files: DataFrame) -> DataFrame:
 
 
 def read_headers(files: DataFrame) -> DataFrame:
-    """Each member's first record as ``header``, and one row with an ``error`` per unreadable file."""
+    """Each member's first record as ``header``, and a row with an ``error`` per unreadable file."""
     return _scan(files, _first_record, header=pa.string())
 
 

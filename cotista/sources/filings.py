@@ -83,7 +83,7 @@ def file_month(path: Column) -> Column:
 
 
 def check_report_headers(files: DataFrame) -> DataFrame:
-    """Per member: its ``id_column``, whether it is ``usable``, and its missing and extra columns."""
+    """Per member: its id column, whether it is usable, and its missing and extra columns."""
     return _judge_headers(files).where(F.col("error").isNull()).drop("error")
 
 

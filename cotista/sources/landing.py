@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from cotista.runtime import ship_with_tasks, task_count
+from cotista.runtime import core_count, ship_with_tasks
 from cotista.storage.folder import Folder
 
 ship_with_tasks(__name__)
 
 _LISTING = "file_path string, size_bytes bigint"
+_HIDDEN = re.compile(r"(^|/)[._]")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +38,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
     """``file_path`` and ``content`` of the listed files."""
     fetch = partial(_fetch, arrow_uri(listing.sparkSession, folder))
-    return _spread(listing.select("file_path")).mapInArrow(fetch, "file_path string, content binary")
+    paths = _spread(listing.select("file_path"))
+    return paths.mapInArrow(fetch, "file_path string, content binary")
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +54,7 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
 
 def _spread(paths: DataFrame) -> DataFrame:
     """Paths are small but stand for much work, so Spark mustn't merge them by their size."""
-    return paths.repartition(task_count(paths.sparkSession), "file_path")
+    return paths.repartition(core_count(paths.sparkSession), "file_path")
 
 
 def _open_folders(
@@ -69,7 +71,7 @@ def _open_folders(
                 for entry in files.get_file_info(selector)
                 if entry.is_file or not recursive
             ]
-            visible = [entry for entry in entries if not re.search(r"(^|/)[._]", entry["file_path"])]
+            visible = [entry for entry in entries if not _HIDDEN.search(entry["file_path"])]
             yield pa.RecordBatch.from_pylist(visible, schema=batch.schema)
 
 

@@ -16,7 +16,9 @@ def read_prices(quotes: DataFrame, period: Period, single_ticker: str) -> DataFr
 
     A download of one series doesn't name its ticker, and is labelled ``single_ticker``.
     """
-    single = F.struct(F.lit(single_ticker).alias("ticker"), F.col("single_close").alias("adj_close"))
+    single = F.struct(
+        F.lit(single_ticker).alias("ticker"), F.col("single_close").alias("adj_close")
+    )
     closes = F.posexplode(F.coalesce("closes", F.array(single))).alias("offset", "quote")
     return (
         with_computed_once(quotes, "date", parse_local_day(F.col("quote_time")))

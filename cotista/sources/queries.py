@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cotista.plans.tables import Tables
 from cotista.sources import archives, filings, indicators
 from cotista.sources.raw import read_raw
+from cotista.sources.synthetic import LedgerGenerator
 from cotista.storage.lake import Lake
 
 
 def read_zipped_csv(spark: SparkSession, raw_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Size and digest of every CSV member. Unreadable archives go to the quality layer."""
     files = read_raw(spark, raw_dir, "report_files")
-    Lake(spark, lake_dir).quality.publish({"unreadable_archives": archives.unreadable_archives(files)})
+    unreadable = archives.unreadable_archives(files)
+    Lake(spark, lake_dir).quality.publish({"unreadable_archives": unreadable})
     return archives.list_members(files)
 
 
@@ -48,3 +50,21 @@ def read_indicator_series(
 def read_market_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One row per downloaded close."""
     return Tables(spark, raw_dir)["market_prices"]
+
+
+def generate_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Made-up accounts for the real customers, as many as there are real accounts."""
+    t = Tables(spark, raw_dir)
+    count = t["internal_accounts"].count()
+    return LedgerGenerator(t.settings).accounts(t["internal_customers"], count)
+
+
+def generate_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A made-up ledger for load tests, of the real one's size and over its accounts."""
+    t = Tables(spark, raw_dir)
+    return LedgerGenerator(t.settings).transactions(
+        t["internal_accounts"],
+        t["internal_customers"],
+        t["internal_funds"],
+        t["internal_transactions"].count(),
+    )

@@ -114,18 +114,20 @@ class LedgerGenerator:
         """Accounts of randomly chosen customers, opened after their owner signed up."""
         calendar = self.settings.calendar
         signup = F.coalesce(parse_date(F.col("signup_date")), F.lit(calendar.start))
+        last_opening = F.greatest(signup, F.lit(calendar.end))
         drawn = {
             "account_id": F.col("id"),
-            "account_open_date": self._day("opening", signup, F.greatest(signup, F.lit(calendar.end))),
+            "account_open_date": self._day("opening", signup, last_opening),
             "channel": self._one_of("channel", F.lit(list(CHANNELS))),
         }
-        owners = self._draw_rows(customers.select("customer_id", "signup_date"), "customer_id", count)
+        candidates = customers.select("customer_id", "signup_date")
+        owners = self._draw_rows(candidates, "customer_id", count)
         return conform(owners.withColumns(drawn), RAW["internal_accounts"])
 
     def transactions(
         self, accounts: DataFrame, customers: DataFrame, products: DataFrame, count: int
     ) -> DataFrame:
-        """Movements of random accounts on random days, in products that suit the owner's profile."""
+        """Movements of random accounts on random days, in products that suit their owners."""
         calendar = self.settings.calendar
         holders = lookup_join(
             accounts.select("account_id", "customer_id"),
@@ -158,7 +160,8 @@ class LedgerGenerator:
         unknown ones. The product is any of that type, and null if the catalogue has none.
         """
         by_profile = {
-            profile: self._weighted("fund_type", FUND_TYPES, odds) for profile, odds in weights.items()
+            profile: self._weighted("fund_type", FUND_TYPES, odds)
+            for profile, odds in weights.items()
         }
         fund_type = F.coalesce(
             *(F.when(F.col("investor_profile") == name, kind) for name, kind in by_profile.items()),
@@ -197,7 +200,8 @@ class LedgerGenerator:
     def _weighted(self, field: str, options: Sequence[str], weights: Sequence[float]) -> Column:
         draw = self._uniform(field) * sum(weights)
         bounds = zip(options, accumulate(weights), strict=True)
-        return F.coalesce(*(F.when(draw < bound, option) for option, bound in bounds), F.lit(options[-1]))
+        cases = [F.when(draw < bound, option) for option, bound in bounds]
+        return F.coalesce(*cases, F.lit(options[-1]))
 
     def _day(self, field: str, first: Column, last: Column) -> Column:
         return F.date_add(first, (self._uniform(field) * (F.datediff(last, first) + 1)).cast("int"))

@@ -30,7 +30,7 @@ class Folder:
         return self._root.toUri().toASCIIString()
 
     def shorten(self, path: str) -> str:
-        """A qualified path as seen from this folder, or unchanged if it is on another file system."""
+        """A qualified path as seen from this folder; one on another file system stays as it is."""
         system, folder = _split_system(self.path)
         other_system, other = _split_system(path)
         return posixpath.relpath(other, folder) if other_system == system else path

@@ -43,7 +43,8 @@ class JdbcWarehouse:
 
     def tables(self) -> Mapping[str, DataFrame]:
         names = [name for name in sorted(self._table_names()) if name.isidentifier()]
-        return _OnDemand([name for name in names if not name.startswith(_STAGING_PREFIX)], self._read)
+        loaded = [name for name in names if not name.startswith(_STAGING_PREFIX)]
+        return _OnDemand(loaded, self._read)
 
     def _fill(self, table: str, rows: DataFrame) -> None:
         writer = rows.write.options(numPartitions=self._connections, batchsize=_ROWS_PER_TRIP)

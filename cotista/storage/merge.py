@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotista.operators.dedupe import first_row, latest_row
-from cotista.runtime import materialize
+from cotista.runtime import materialize, scratch_scope
 from cotista.storage.store import Transaction
 
 
@@ -17,8 +17,8 @@ from cotista.storage.store import Transaction
 class KeyedTable:
     """A stored table with one row per ``key``.
 
-    ``partition_sql`` is an integer expression with a bounded number of values. It may depend
-    only on the key, so that all versions of a row fall in one partition.
+    ``partition_sql`` is an integer expression with a bounded number of values. It must be the
+    same for all versions of a row, and can't be changed once the table holds any.
     """
 
     name: str
@@ -33,31 +33,36 @@ class KeyedTable:
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
 
+@scratch_scope()
 def merge(
     pending: Transaction,
     table: KeyedTable,
     rows: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Replace the partitions that ``rows`` fall in with ``combine(their stored rows, rows)``."""
+    """Replace the partitions that ``rows`` fall in with ``combine(their stored rows, rows)``.
+
+    ``rows`` has the table's columns and one row per key. A first batch is stored as it is.
+    """
+    if table.name not in pending:
+        pending.append(table.name, rows, table.partition)
+        return
     rows = materialize(rows)
-    if table.name in pending:
-        touched = table.partitions_of(rows)
-        stored = pending.read(table.name, touched)
-    else:
-        touched, stored = [], rows.limit(0)
-    pending.append(table.name, combine(stored, rows), table.partition, replacing=touched)
+    touched = table.partitions_of(rows)
+    combined = combine(pending.read(table.name, touched), rows).select(*rows.columns)
+    pending.append(table.name, combined, table.partition, replacing=touched)
 
 
 def replace_rows(pending: Transaction, table: KeyedTable, rows: DataFrame) -> None:
     """Put ``rows`` in place of the stored rows with their keys, or add them if there are none."""
 
     def overwrite(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        return arriving.unionByName(stored.join(arriving, table.key, "left_anti"))
+        return stored.join(arriving, table.key, "left_anti").unionByName(arriving)
 
     merge(pending, table, rows, overwrite)
 
 
+@scratch_scope()
 def upsert(pending: Transaction, table: KeyedTable, rows: DataFrame, version: str) -> None:
     """Keep each key's row with the highest ``version``, however batches are cut or repeated.
 
@@ -68,18 +73,18 @@ def upsert(pending: Transaction, table: KeyedTable, rows: DataFrame, version: st
     if table.name not in pending:
         pending.append(table.name, newest, table.partition)
         return
-    newest = materialize(newest)
-    stored = pending.read(table.name, table.partitions_of(newest))
-    overlap = materialize(
-        newest.join(stored, table.key).select(
-            *table.key, (newest[version] > stored[version]).alias("corrects")
-        )
-    )
-    corrections, stale = overlap.where("corrects"), overlap.where("NOT corrects")
-    outdated = table.partitions_of(corrections)
-    changes = newest.join(stale, table.key, "left_anti").select(*rows.columns)
-    unchanged = pending.read(table.name, outdated).join(corrections, table.key, "left_anti")
-    pending.append(table.name, changes.unionByName(unchanged), table.partition, replacing=outdated)
+    stored = pending.read(table.name, table.partitions_of(rows))
+    known = stored.select(*table.key, F.col(version).alias("_stored_version"))
+    compared = newest.join(known, table.key, "left")
+    is_new = F.col("_stored_version").isNull()
+    changes = materialize(compared.where(is_new | (F.col(version) > F.col("_stored_version"))))
+    only_new = dict(changes.groupBy(table.partition).agg(F.every(is_new)).collect())
+    if not only_new:
+        return
+    outdated = [part for part, appendable in only_new.items() if not appendable]
+    kept = pending.read(table.name, outdated).join(changes.where(~is_new), table.key, "left_anti")
+    current = changes.select(*rows.columns).unionByName(kept)
+    pending.append(table.name, current, table.partition, replacing=outdated)
 
 
 def insert_new(
@@ -88,16 +93,15 @@ def insert_new(
     """Append the first row in ``order`` of each key that isn't stored yet, and return these."""
     firsts = first_row(rows, table.key, order)
     if table.name in pending:
-        firsts = materialize(firsts)
-        known = pending.read(table.name, table.partitions_of(firsts))
+        known = pending.read(table.name, table.partitions_of(rows))
         firsts = firsts.join(known, table.key, "left_anti").select(*rows.columns)
     return pending.append(table.name, firsts, table.partition)
 
 
 def compact(pending: Transaction, table: KeyedTable, max_writes: int = 16) -> None:
     """Rewrite the partitions that more than ``max_writes`` batches have added small files to."""
-    writes = pending.stored[table.name].folders
-    scattered = [part for part in pending.partitions(table.name) if len(writes[str(part)]) > max_writes]
+    folders = pending.stored[table.name].folders
+    scattered = [int(part) for part, writes in folders.items() if len(writes) > max_writes]
     if scattered:
         rows = pending.read(table.name, scattered)
         pending.append(table.name, rows, table.partition, replacing=scattered)

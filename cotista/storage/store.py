@@ -112,7 +112,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def only(self, names: Collection[str]) -> Snapshot:
         """The same version, narrowed to those of ``names`` that it has."""
-        kept = {name: table for name, table in self.stored.items() if name in names}
+        kept = {name: self.stored[name] for name in names if name in self.stored}
         return Snapshot(self.spark, self.version, kept, self.notes)
 
 
@@ -248,7 +248,9 @@ class TableStore:
             )
         return pending.only(tables)
 
-    def unused_folders(self, keep_versions: int = 1, also_keep: Iterable[Snapshot] = ()) -> list[str]:
+    def unused_folders(
+        self, keep_versions: int = 1, also_keep: Iterable[Snapshot] = ()
+    ) -> list[str]:
         """The writes that the last versions no longer need, for a retention job to expire.
 
         ``also_keep`` protects versions of other stores that adopted tables from this one. Ask

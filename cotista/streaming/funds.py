@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cotista.functions.aggregates import money_sum
 from cotista.functions.dates import month_start
+from cotista.operators.columns import empty_table, union_by_name
 from cotista.operators.dedupe import latest_row
 from cotista.operators.flows import net_flow
 from cotista.plans.silver import usable_reports
+from cotista.schemas import RAW
 from cotista.sources import archives, filings, landing
 from cotista.storage.folder import Folder
 from cotista.storage.merge import KeyedTable, merge
@@ -34,7 +36,8 @@ def start_fund_states(store: TableStore, landing_dir: str, pace: Pace = Pace())
     priced = usable_reports(filings.type_reports(raw)).where(F.col("share_value").isNotNull())
 
     def combine(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        return _fund_states(stored.unionByName(arriving).select("fund_cnpj", F.inline("recent_days")))
+        days = stored.unionByName(arriving).select("fund_cnpj", F.inline("recent_days"))
+        return _fund_states(days)
 
     def advance(pending: Transaction, batch: DataFrame) -> None:
         merge(pending, FUND_STATES, _fund_states(batch), combine)
@@ -58,20 +61,21 @@ def start_fund_flows(store: TableStore, landing_dir: str, pace: Pace = Pace()) -
     files = landed.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"), "content")
 
     def add_files(pending: Transaction, batch: DataFrame) -> None:
-        rows = usable_reports(filings.read_reports(batch)).select(
-            "fund_cnpj",
-            month_start("date").alias("month_start"),
-            F.lit(1).alias("report_rows"),
-            F.col("date").alias("last_date"),
-            F.col("daily_application").alias("monthly_application"),
-            F.col("daily_redemption").alias("monthly_redemption"),
-        )
-        merge(pending, FUND_FLOWS, _add_up(rows), lambda old, new: _add_up(old.unionByName(new)))
+        totals = _monthly_totals(batch)
+        merge(pending, FUND_FLOWS, totals, lambda old, new: _add_up(old.unionByName(new)))
         pending.append(UNREADABLE_FILES, archives.unreadable_archives(batch))
 
     return start_stream(FUND_FLOWS.name, files, store, add_files, pace)
 
 
+def read_fund_flows(store: TableStore) -> DataFrame:
+    """The current totals; there are none until the first file has landed."""
+    stored = store.snapshot()
+    if FUND_FLOWS.name in stored:
+        return stored[FUND_FLOWS.name]
+    return _monthly_totals(empty_table(store.spark, RAW["report_files"]))
+
+
 def unreadable_files(store: TableStore, landing_dir: str) -> DataFrame:
     """The archives that added nothing to the flow totals, with their ``error``.
 
@@ -80,7 +84,8 @@ def unreadable_files(store: TableStore, landing_dir: str) -> DataFrame:
     empty = landing.list_files(store.spark, landing_dir).where(
         (F.col("size_bytes") == 0) & F.col("file_path").ilike("%.zip")
     )
-    return store.read(UNREADABLE_FILES).union(empty.select("file_path", F.lit("The file is empty")))
+    empty = empty.select("file_path", F.lit("The file is empty").alias("error"))
+    return union_by_name([empty, *store.snapshot().only([UNREADABLE_FILES]).values()])
 
 
 def _fund_states(reports: DataFrame) -> DataFrame:
@@ -103,6 +108,18 @@ def _fund_states(reports: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_totals(files: DataFrame) -> DataFrame:
+    rows = usable_reports(filings.read_reports(files)).select(
+        "fund_cnpj",
+        month_start("date").alias("month_start"),
+        F.lit(1).alias("report_rows"),
+        F.col("date").alias("last_date"),
+        F.col("daily_application").alias("monthly_application"),
+        F.col("daily_redemption").alias("monthly_redemption"),
+    )
+    return _add_up(rows)
+
+
 def _add_up(parts: DataFrame) -> DataFrame:
     totals = parts.groupBy(*FUND_FLOWS.key).agg(
         F.sum("report_rows").alias("report_rows"),

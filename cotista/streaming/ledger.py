@@ -31,8 +31,10 @@ def start_monthly_flows(
         .join(products, "fund_key")
     )
     keys = ["month_start", "fund_key", "fund_type"]
-    months = flow_totals(movements.withColumn("month_start", month_start("transaction_date")), *keys)
-    figures = months.select(*keys, "applications", "redemptions", "net_flow_amount", "transaction_count")
+    dated = movements.withColumn("month_start", month_start("transaction_date"))
+    figures = flow_totals(dated, *keys).select(
+        *keys, "applications", "redemptions", "net_flow_amount", "transaction_count"
+    )
 
     def store_changes(pending: Transaction, changed: DataFrame) -> None:
         replace_rows(pending, MONTHLY_FLOWS, changed)

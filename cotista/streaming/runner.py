@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from cotista.runtime import scratch_scope
+from cotista.runtime import core_count, scratch_scope
 from cotista.schemas import RAW
 from cotista.storage.folder import Folder
 from cotista.storage.store import TableStore, Transaction
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,7 +32,9 @@ class Pace:
 
 def file_stream(spark: SparkSession, pace: Pace) -> DataStreamReader:
     """A reader of the files that land at any depth of a folder."""
-    return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True)
+    return spark.readStream.options(
+        maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True
+    )
 
 
 def raw_stream(spark: SparkSession, table: str, landing_dir: str, pace: Pace) -> DataFrame:
@@ -54,7 +58,8 @@ def start_stream(
     """
     progress = f"last_batch_of_{name}"
     checkpoint = f"_checkpoints/{name}"
-    if progress in store.snapshot().notes and not Folder(store.spark, store.path).exists(checkpoint):
+    resumable = Folder(store.spark, store.path).exists(checkpoint)
+    if progress in store.snapshot().notes and not resumable:
         raise RuntimeError(f"{store.path} holds results of {name}, but its checkpoint is gone")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -67,10 +72,19 @@ def start_stream(
             pending.notes[progress] = batch_id
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.path}/{checkpoint}")
         .foreachBatch(apply_once)
         .trigger(**trigger)
-        .start()
     )
+    # Every state partition commits a file per batch, and Spark never merges them. The states here
+    # are small, so a stateful stream starts with at most one partition per core.
+    spark = stream.sparkSession
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    if output_mode != "append":
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), core_count(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import date, timedelta
+from datetime import date
 
-BAD_DATES = [None, "", "2023-02-30", "17/08/2022", "s/d", "2024-1-5", "2024-01-05T10", "\t2024-01-05"]
-BAD_NUMBERS = [None, "", "NaN", "inf", "12d", "1.234,56", "1e3", ".5", "5.", "1 000", "٣"]
+from cotista.settings import INVESTOR_PROFILES
+
+EDGE_DAYS = [date(1969, 12, 29), date(2020, 12, 31), date(2021, 3, 1), date(2027, 1, 1)]
+BAD_DATES = [None, "", "s/d", "2023-02-30", "17/08/2022"]
+BAD_DATES += ["2024-1-5", "2024-01-05T10", "\t2024-01-05"]
+BAD_NUMBERS = [None, "", "NaN", "inf", "12d", "1.234,56", "1e3", ".5", "5.", "1 000", "\u0663"]
 FUND_NAMES = {
     "11.111.111/0001-11": "Alfa",
     " 11.111.111/0001-11": "Alfa",
-    "22.222.222/0001-22": " Beta ",
-    "33.333.333/0001-33": " \t",
+    "22.222.222/0001-22": " Beta\u00a0",
+    "33.333.333/0001-33": "\u2003\t",
     "44.444.444/0001-44": " 99.999.999/0001-99\n",
     "55555555000155 ": "55555555000155",
     "66.666.666/0001-66": None,
     "": "Empty id",
     "\U0001f600": "Astral",
-    "Ａ": "Wide",
+    "\uff21": "Wide",
 }
 
 
@@ -39,7 +43,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 def _day(rng: random.Random) -> date:
     if rng.random() < 0.05:
-        return rng.choice([date(1969, 12, 29), date(2020, 12, 31), date(2021, 3, 1), date(2027, 1, 1)])
+        return rng.choice(EDGE_DAYS)
     return date(rng.choice([2025, 2026]), rng.randint(1, 12), rng.choice([1, 2, 15, 28]))
 
 
@@ -74,7 +78,7 @@ def _customers(rng: random.Random) -> list[dict]:
         {
             "customer_id": number,
             "customer_name": rng.choice([None, "", ' "a", b\\\r\n', "Zoë \U0001f600", "x" * 5000]),
-            "investor_profile": rng.choice(["Conservador", "Moderado", "Arrojado", "moderado ", None]),
+            "investor_profile": rng.choice([*INVESTOR_PROFILES, "moderado ", None]),
             "city": rng.choice(["Recife", "Recife", "recife", "São Paulo", "", None]),
             "state": rng.choice(["PE", "PE", "SP", None]),
             "birth_date": _day_text(rng),
@@ -134,7 +138,7 @@ def _reports(rng: random.Random) -> list[dict]:
     for row in rows:
         if row["cnpj_fundo"] == "22.222.222/0001-22" and rng.random() < 0.1:
             row["vl_quota"] = rng.choice(["0", "-3,5"])
-        if row["cnpj_fundo"] == "Ａ":
+        if row["cnpj_fundo"] == "\uff21":
             row["vl_quota"] = "2"
     return rows
 
@@ -158,13 +162,19 @@ def _registry(rng: random.Random) -> list[dict]:
 def _responses(rng: random.Random) -> list[dict]:
     def entry():
         day = rng.choice([f"{_day(rng):%d/%m/%Y}"] * 6 + ["31/02/2025", "1/2/2025", "2025-01-02"])
-        return rng.choice([{"data": day, "valor": _number_text(rng, 0, 2), "x": [1]}] * 8 + [None, 5, {}])
+        observation = {"data": day, "valor": _number_text(rng, 0, 2), "x": [1]}
+        return rng.choice([observation] * 8 + [None, 5, {}])
 
     good = '{"data": "05/05/2022", "valor": "9"}'
     bodies = [json.dumps([entry() for _ in range(20)]) for _ in range(15)]
-    bodies += [None, "", "[]", good, f"[{good}", f"[{good}] x", "<html>", f"[{good}]".replace('"', "'")]
+    bodies += [None, "", "[]", good, f"[{good}", f"[{good}] x", "<html>"]
+    bodies += [f"[{good}]".replace('"', "'")]
     return [
-        {"response_id": number, "series_code": 11 if number > 14 else (11, 433, 7)[number % 3], "body": body}
+        {
+            "response_id": number,
+            "series_code": 11 if number > 14 else (11, 433, 7)[number % 3],
+            "body": body,
+        }
         for number, body in enumerate(bodies)
     ]
 

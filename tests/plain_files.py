@@ -39,7 +39,7 @@ def records(content: bytes) -> tuple[list[str], list[dict]]:
 
 def report_texts(files: dict[str, bytes]) -> Iterator[tuple[str, str, int, dict]]:
     """Each usable member's records in arrival order, under the raw table's column names."""
-    values = ("dt_comptc", "vl_total", "vl_quota", "vl_patrim_liq", "captc_dia", "resg_dia", "nr_cotst")
+    values = "dt_comptc vl_total vl_quota vl_patrim_liq captc_dia resg_dia nr_cotst".split()
     for path, member, content in members(files):
         header, rows = records(content)
         ids = [name for name in ("CNPJ_FUNDO", "CNPJ_FUNDO_CLASSE") if name in header]

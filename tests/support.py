@@ -21,7 +21,12 @@ from cotista.sources.raw import raw_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
-PRODUCT = {"fund_key": "RF", "fund_name": "Fixed", "fund_type": "Renda Fixa", "risk_bucket": "Baixo"}
+PRODUCT = {
+    "fund_key": "RF",
+    "fund_name": "Fixed",
+    "fund_type": "Renda Fixa",
+    "risk_bucket": "Baixo",
+}
 CUSTOMER = {"customer_id": 1, "investor_profile": "Moderado", "city": "Recife", "state": "PE"}
 
 
@@ -72,7 +77,9 @@ def movement(number: int, day: str = "2024-01-10", amount: str = "10", **fields)
     }
 
 
-def report(number: int, day: str, price: str | None = "1", fund: str | None = "A", **fields) -> dict:
+def report(
+    number: int, day: str, price: str | None = "1", fund: str | None = "A", **fields
+) -> dict:
     """A raw daily report, by default in the file of January 2024."""
     return {
         "report_seq": number,

@@ -35,7 +35,8 @@ def assert_quantiles(result, groups: list[tuple], quantiles: tuple[float, ...])
         assert list(row[-3:]) == sorted(row[-3:])
         for quantile, estimate in zip(quantiles, row[-3:], strict=True):
             places = [place for place, value in enumerate(values, 1) if value == estimate]
-            assert min(abs(place - quantile * len(values)) for place in places) <= len(values) / 1000 + 1
+            miss = min(abs(place - quantile * len(values)) for place in places)
+            assert miss <= len(values) / 1000 + 1
 
 
 def month(number: int) -> date:
@@ -46,7 +47,9 @@ def test_investor_estimates_are_close(spark, raw_dir):
     sql = """
         SELECT fund_type, period, count(*), count(DISTINCT customer_id)
         FROM (
-            SELECT *, unnest([strftime(month_start, '%Y-%m'), strftime(month_start, '%Y'), 'all']) AS period
+            SELECT *,
+                unnest([strftime(month_start, '%Y-%m'), strftime(month_start, '%Y'), 'all'])
+                    AS period
             FROM usable_transactions JOIN dim_fund USING (fund_key)
         )
         WHERE customer_id IS NOT NULL AND fund_type IS NOT NULL
@@ -116,7 +119,12 @@ def test_money_weighted_rates_balance_the_payments(spark, raw_dir):
 def test_money_weighted_rate_at_the_bound_and_over_centuries(spark):
     worths = [("edge", 0, 100), ("edge", 1, 150), ("long", 0, 100), ("long", 6000, 200)]
     rows = [
-        {"fund_cnpj": f, "month_start": month(n), "net_worth": Decimal(w), "monthly_net_flow": Decimal(0)}
+        {
+            "fund_cnpj": f,
+            "month_start": month(n),
+            "net_worth": Decimal(w),
+            "monthly_net_flow": Decimal(0),
+        }
         for f, n, w in worths
     ]
     rates = performance.money_weighted_returns(frame(spark, "fact_public_fund_monthly", rows))
@@ -134,7 +142,8 @@ def test_lookalike_groups_equal_a_comparison_of_all_pairs(spark, raw_dir):
     months = pd.DataFrame(select(sql, raw_dir), columns=["fund", "kind", "month", "rate"])
     links = {fund: set() for fund in months["fund"]}
     for _, members in months.groupby("kind"):
-        close = members.pivot(index="month", columns="fund", values="rate").corr(min_periods=12) >= 0.99
+        rates = members.pivot(index="month", columns="fund", values="rate")
+        close = rates.corr(min_periods=12) >= 0.99
         links |= {fund: set(close.index[close[fund]]) - {fund} for fund in close}
     group = {fund: fund for fund in links}
     for _ in links:

@@ -27,7 +27,8 @@ def test_from_a_demonstration_ledger_to_sql_and_the_dashboard(run, tmp_path):
     assert "|gold_city_investment|11|" in run("marts", "--lake", lake)
     charts = run("dashboard", "--lake", lake, "--period", "2024-01-01", "2024-02-01")
     assert "|top_cities|11|" in charts and "|monthly_flow_volumes|4|" in charts
-    assert "|current_transactions|500|" in run("merge", "transactions", "--raw", raw, "--lake", lake)
+    merged = run("merge", "transactions", "--raw", raw, "--lake", lake)
+    assert "|current_transactions|500|" in merged
     landing = raw / "internal_transactions.parquet"
     assert "|monthly_flows|" in run("stream", "monthly_flows", "--landing", landing, "--lake", lake)
 
@@ -37,7 +38,9 @@ def test_a_named_query_can_be_written_to_a_folder(spark, run, tiny_dir, tmp_path
     assert spark.read.parquet(str(tmp_path / "funds")).count() == 25
 
 
-@pytest.mark.parametrize("option", [("--fund-limit", 0), ("--start-year", 2030), ("--end-year", 2020)])
+@pytest.mark.parametrize(
+    "option", [("--fund-limit", 0), ("--start-year", 2030), ("--end-year", 2020)]
+)
 def test_impossible_options_are_refused(run, tmp_path, option):
     with pytest.raises(SystemExit):
         run("refresh", "--raw", tmp_path, "--lake", tmp_path / "lake", *option)

@@ -24,14 +24,16 @@ def brazilian(number: float | Decimal) -> str:
 
 
 def test_dates_are_real_days_in_one_shape(spark):
-    invalid = [None, "", "2023-02-29", "2024-2-9", "2024", "2024-02-29\n", "0000-01-01", "29/02/2024"]
+    invalid = [None, "", "2023-02-29", "0000-01-01"]
+    invalid += ["2024-2-9", "2024", "2024-02-29\n", "29/02/2024"]
     valid = dict.fromkeys(["2024-02-29", "  2024-02-29 "], date(2024, 2, 29))
     check(spark, parsing.parse_date, "string", valid | dict.fromkeys(invalid))
 
 
 def test_day_first_dates(spark):
     invalid = dict.fromkeys(["2024-02-01", "1/2/2024", "30/02/2024", None])
-    check(spark, parsing.parse_day_first_date, "string", {" 01/02/2024": date(2024, 2, 1)} | invalid)
+    valid = {" 01/02/2024": date(2024, 2, 1)}
+    check(spark, parsing.parse_day_first_date, "string", valid | invalid)
 
 
 def test_an_offset_never_shifts_the_local_day(spark):
@@ -58,7 +60,8 @@ def test_money_rounds_halves_away_from_zero_and_must_fit(spark):
 
 
 def test_counts_are_whole(spark):
-    cases = {"4": 4, "4.0": 4, " -4,00": -4, "7.5": None, str(2**63 - 1): 2**63 - 1, str(2**63): None}
+    cases = {"4": 4, "4.0": 4, " -4,00": -4, "7.5": None}
+    cases |= {str(2**63 - 1): 2**63 - 1, str(2**63): None}
     check(spark, parsing.parse_count, "string", cases)
 
 
@@ -108,7 +111,7 @@ def test_name_rule(spark):
     cases = {
         None: "no_name",
         "": "no_name",
-        "\t 　": "no_name",
+        "\t\u00a0\u3000": "no_name",
         "ID-7\n": "name_is_id",
         " 12.345.678/0001-90 ": "name_is_id",
         "12.345.678/0001-90 FI": None,
@@ -132,7 +135,9 @@ def test_aggregates_of_groups_without_values(spark):
 def test_a_constant_series_has_no_spread_however_it_is_partitioned(spark):
     rows = spark.range(1000, numPartitions=7).select(F.lit(0.1).alias("x"), F.col("id") * 1.0)
     x, y = (F.col(f"`{name}`") for name in rows.columns)
-    result = rows.agg(aggregates.sample_deviation(x), aggregates.correlation(x, y), aggregates.slope(y, x))
+    result = rows.agg(
+        aggregates.sample_deviation(x), aggregates.correlation(x, y), aggregates.slope(y, x)
+    )
     assert tuple(result.first()) == (0.0, None, None)
 
 

@@ -35,7 +35,10 @@ def test_fund_days_do_not_depend_on_how_batches_are_cut(spark, lake, messy_dir,
 def test_a_correction_moves_a_transaction_and_a_rejected_one_replaces_nothing(spark, lake):
     first, later = date(2024, 1, 11), date(2024, 6, 1)
     originals = [movement(n, export_date=first) for n in (1, 1, 2, 2**62)]
-    corrections = [movement(1, "2024-03-05", "7", export_date=later), movement(2, "s/d", export_date=later)]
+    corrections = [
+        movement(1, "2024-03-05", "7", export_date=later),
+        movement(2, "s/d", export_date=later),
+    ]
     store = lake.store("transactions")
     for batch in (originals, corrections, originals):
         transactions.merge_transactions(store, frame(spark, "internal_transactions", batch))
@@ -67,12 +70,18 @@ def test_a_late_day_corrects_what_follows_and_leaves_earlier_years_alone(spark,
 
     def update(*reports):
         tables = tables_of(spark, fund_daily_reports=list(reports), fund_registry=registered("A"))
-        fund_mart.update_fund_mart(store, tables["bronze_fund_reports"], tables["silver_cvm_registry"])
+        typed, registry = tables["bronze_fund_reports"], tables["silver_cvm_registry"]
+        fund_mart.update_fund_mart(store, typed, registry)
         return store.snapshot().stored[fund_mart.MONTHS.name].folders
 
-    before = update(report(1, "2023-10-02", "100"), report(2, "2023-12-01", None), report(3, "2024-02-01", "150"))
+    before = update(
+        report(1, "2023-10-02", "100"),
+        report(2, "2023-12-01", None),
+        report(3, "2024-02-01", "150"),
+    )
     after = update(report(4, "2024-01-15", "120", source_month=date(2024, 5, 1)))
-    months = rows_of(fund_mart.read_fund_mart(store), "month_start", "monthly_return", "return_index_base_100")
+    mart = fund_mart.read_fund_mart(store)
+    months = rows_of(mart, "month_start", "monthly_return", "return_index_base_100")
     assert [month[1:] for month in months] == [
         (None, 100),
         (0, 100),

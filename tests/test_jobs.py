@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from cotista.cross_check import duckdb_sql
 from cotista.jobs import ingest
 from cotista.jobs.dashboard import CHARTS, MartReader, refresh_dashboard
 from cotista.jobs.refresh import Sources, rebuild_marts, refresh, refresh_public_funds
@@ -14,7 +15,15 @@ from cotista.schemas import GOLD, MARTS, MODEL, SILVER
 from cotista.settings import REPORTING_DATE, Period, Settings
 from cotista.storage.lake import Lake
 from cotista.storage.warehouse import open_warehouse
-from tests.support import assert_same_rows, movement, rows_of, write_files, write_raw, zipped
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    movement,
+    rows_of,
+    write_files,
+    write_raw,
+    zipped,
+)
 
 SETTINGS = Settings(as_of=REPORTING_DATE)
 
@@ -70,6 +79,11 @@ def test_a_ledger_run_leaves_public_tables_alone(spark, lake, built, tmp_path):
     assert tables["gold_risk_return"].count() == built.gold.read("gold_risk_return").count() > 0
 
 
+def test_csv_layers_hold_the_same_figures_as_parquet_ones(lake, messy_dir):
+    published = refresh(lake, Sources(messy_dir), SETTINGS, file_format="csv")
+    assert_matches_sql(run_summary(published), duckdb_sql("full_refresh"), messy_dir)
+
+
 def test_a_fund_limit_restricts_reports_and_register(lake, tiny_dir):
     published = refresh_public_funds(lake, Sources(tiny_dir), Settings(fund_limit=3))
     funds = set(rows_of(published["silver_cvm_fund_daily"], "fund_cnpj"))
@@ -79,18 +93,25 @@ def test_a_fund_limit_restricts_reports_and_register(lake, tiny_dir):
 
 def test_marts_without_their_inputs_are_skipped(lake, built):
     with lake.gold.transaction() as pending:
-        pending.adopt(built.gold.snapshot().only(MODEL.keys() - {"dim_date", "fact_market_monthly"}))
+        kept = MODEL.keys() - {"dim_date", "fact_market_monthly"}
+        pending.adopt(built.gold.snapshot().only(kept))
     marts = rebuild_marts(lake, SETTINGS).gold
-    assert set(marts) == {"gold_public_funds_monthly", "gold_risk_return", "gold_macro_funds_monthly"}
+    assert set(marts) == {
+        "gold_public_funds_monthly",
+        "gold_risk_return",
+        "gold_macro_funds_monthly",
+    }
     macro = marts["gold_macro_funds_monthly"]
     assert macro.where("renda_fixa_net_flow IS NOT NULL").isEmpty()
     assert not macro.where("total_public_net_flow IS NOT NULL").isEmpty()
 
 
-def test_ingestion_loads_each_file_once_and_retries_unreadable_ones(lake, tmp_path, failing_commits):
+def test_each_file_is_loaded_once_and_unreadable_ones_are_retried(lake, tmp_path, failing_commits):
     folder = tmp_path / "landing"
     january, february = archive("2024-01-02", "2024-01-03"), archive("2024-02-01")
-    write_files(folder, {"r_202401.zip": january, "r_202402.zip": february[:20], "none.zip": zipped({})})
+    write_files(
+        folder, {"r_202401.zip": january, "r_202402.zip": february[:20], "none.zip": zipped({})}
+    )
     assert rows_of(ingest.ingestion_status(ingest.ingest_reports(lake.bronze, str(folder)))) == [
         ("none.zip", "loaded", 1, 0),
         ("r_202401.zip", "loaded", 1, 2),
@@ -113,8 +134,15 @@ def test_ingestion_loads_each_file_once_and_retries_unreadable_ones(lake, tmp_pa
 
 
 def test_returns_span_the_gap_that_an_unreadable_file_leaves(lake, tmp_path):
-    reports = {"r_202401.zip": archive("2024-01-31"), "r_202402.zip": b"", "r_202403.zip": archive("2024-03-01")}
-    register = {"b/cad.csv": b"CNPJ_FUNDO;DENOM_SOCIAL\nA;Later", "a/cad.csv": b"DENOM_SOCIAL;CNPJ_FUNDO\nAlfa;A"}
+    reports = {
+        "r_202401.zip": archive("2024-01-31"),
+        "r_202402.zip": b"",
+        "r_202403.zip": archive("2024-03-01"),
+    }
+    register = {
+        "b/cad.csv": b"CNPJ_FUNDO;DENOM_SOCIAL\nA;Later",
+        "a/cad.csv": b"DENOM_SOCIAL;CNPJ_FUNDO\nAlfa;A",
+    }
     sources = Sources(
         reports_dir=write_files(tmp_path / "reports", reports),
         registry_dir=write_files(tmp_path / "register", register),
@@ -159,7 +187,8 @@ def test_a_chart_without_its_columns_is_named_and_withdrawn(spark, lake, built):
     lake.dashboard.publish({"top_cities": spark.range(1)})
     cities = built.gold.read("gold_city_investment").drop("city", "redemptions")
     lake.gold.publish({"gold_city_investment": cities})
-    run = refresh_dashboard(MartReader(lake.default_warehouse, lake.gold), lake.dashboard, REPORTING_DATE)
+    reader = MartReader(lake.default_warehouse, lake.gold)
+    run = refresh_dashboard(reader, lake.dashboard, REPORTING_DATE)
     assert run.skipped == {"top_cities": ["city", "redemptions"]}
     assert set(lake.dashboard.snapshot()) == CHARTS.keys() - {"top_cities"}
     assert run.period == Period(REPORTING_DATE, REPORTING_DATE)

@@ -17,7 +17,8 @@ OBSERVED_FLOW_RATES = """
     SELECT now.fund_cnpj, now.month_start, now.monthly_net_flow / before.net_worth AS flow_rate
     FROM fact_public_fund_monthly AS now
     JOIN fact_public_fund_monthly AS before
-        ON before.fund_cnpj = now.fund_cnpj AND before.month_start = now.month_start - INTERVAL 1 MONTH
+        ON before.fund_cnpj = now.fund_cnpj
+        AND before.month_start = now.month_start - INTERVAL 1 MONTH
     WHERE before.net_worth > 0 AND now.month_start >= DATE '2026-01-01'
 """
 
@@ -51,7 +52,10 @@ def test_held_out_labels_change_no_prediction(spark, small_dir, tmp_path):
 
 
 def test_a_profile_is_learned_when_it_is_the_only_one(spark, tmp_path):
-    customers = [CUSTOMER | {"investor_profile": "Arrojado"}, {"customer_id": 2, "investor_profile": "?"}]
+    customers = [
+        CUSTOMER | {"investor_profile": "Arrojado"},
+        {"customer_id": 2, "investor_profile": "?"},
+    ]
     raw_dir = write_raw(spark, tmp_path, internal_customers=customers)
     assert rows_of(queries.investor_profile_model(spark, raw_dir)) == [
         (1, "train", "Arrojado", "Arrojado"),

@@ -27,13 +27,15 @@ def test_conform_orders_casts_and_pads(spark):
 def test_a_period_tests_the_first_day_of_each_month(spark):
     months = spark.createDataFrame([(date(2024, m, 1),) for m in range(1, 5)], "month_start date")
     period = Period(date(2024, 1, 15), date(2024, 3, 1))
-    assert rows_of(columns.filter_period(months, period)) == [(date(2024, 2, 1),), (date(2024, 3, 1),)]
+    kept = columns.filter_period(months, period)
+    assert rows_of(kept) == [(date(2024, 2, 1),), (date(2024, 3, 1),)]
     assert columns.filter_period(months.toDF("other"), period).count() == 4
 
 
 def test_a_picked_row_keeps_its_nulls(spark):
     rows = spark.createDataFrame(
-        [("a", 2, "x"), ("a", 1, None), ("a", 3, None), (None, 1, "y")], "key string, n int, v string"
+        [("a", 2, "x"), ("a", 1, None), ("a", 3, None), (None, 1, "y")],
+        "key string, n int, v string",
     )
     assert rows_of(dedupe.first_row(rows, ["key"], ["n"])) == [(None, 1, "y"), ("a", 1, None)]
     assert rows_of(dedupe.latest_row(rows, ["key"], ["n"])) == [(None, 1, "y"), ("a", 3, None)]
@@ -61,7 +63,7 @@ def test_hot_keys_are_found_among_ordinary_ones(spark, configure):
     key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id") % 1000)
     rows = spark.range(300_000).withColumn("key", key)
     assert set(skew.hot_keys(rows, "key")) == {-1, None}
-    assert skew.hot_keys(rows, "id") == []
+    assert skew.hot_keys(rows, "id") == {}
 
 
 def test_one_value_is_still_cut_into_even_slices(spark, spread_out):
@@ -119,7 +121,7 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 
 
 @pytest.mark.parametrize(("threshold", "min_shared"), [(0.99, 12), (0.9, 3)])
-def test_correlation_join_finds_exactly_the_pairs_of_a_full_comparison(spark, threshold, min_shared):
+def test_correlation_join_equals_a_full_comparison(spark, threshold, min_shared):
     rng = np.random.default_rng(11)
     strategies = rng.normal(size=(6, 40))
     histories = {}
@@ -144,7 +146,8 @@ def test_correlation_join_finds_exactly_the_pairs_of_a_full_comparison(spark, th
         [(n < 200, n, list(history), list(history.values())) for n, history in histories.items()],
         "group boolean, id int, periods array<int>, values array<double>",
     )
-    found = sorted(tuple(sorted(row)) for row in correlated_pairs(df, threshold, min_shared).collect())
+    pairs = correlated_pairs(df, threshold, min_shared)
+    found = sorted(tuple(sorted(row)) for row in pairs.collect())
     expected = [pair for pair in combinations(histories, 2) if linked(*pair)]
     assert len(expected) > 300
     assert found == expected

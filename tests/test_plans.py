@@ -76,7 +76,11 @@ def test_three_days_from_filings_to_the_risk_ratio(spark):
 
 
 def test_a_repeated_day_counts_in_arrival_order_and_returns_cross_months(spark):
-    reports = [report(9, "2024-01-31", "80"), report(1, "2024-01-31", "100"), report(2, "2024-02-01", "88")]
+    reports = [
+        report(9, "2024-01-31", "80"),
+        report(1, "2024-01-31", "100"),
+        report(2, "2024-02-01", "88"),
+    ]
     tables = tables_of(spark, fund_daily_reports=reports, fund_registry=registered("A"))
     fact = tables["fact_public_fund_monthly"]
     assert column(fact, "month_start", "monthly_return") == approx([-0.2, 0.1])
@@ -89,7 +93,8 @@ def test_the_first_register_row_wins_even_without_a_name(spark):
         {"registry_seq": 1, "cnpj_fundo": "A", "sit": "CANCELADA"},
     ]
     tables = tables_of(spark, fund_daily_reports=[report(1, "2024-01-02")], fund_registry=register)
-    assert rows_of(tables["silver_cvm_registry"], "public_fund_name", "status") == [(None, "CANCELADA")]
+    kept = rows_of(tables["silver_cvm_registry"], "public_fund_name", "status")
+    assert kept == [(None, "CANCELADA")]
     assert tables["fact_public_fund_monthly"].count() == 0
 
 
@@ -134,7 +139,8 @@ def test_each_ledger_mart_loses_different_orphans(spark):
 def test_the_largest_amounts_add_up_to_the_cent(spark):
     largest = "999999999999999999.99"
     ledger = [movement(n, amount=amount) for n, amount in enumerate([largest, largest, "-0.01"])]
-    ledger += [movement(3, amount=f"-{largest}"), movement(4, amount="0.03", transaction_type="Resgate")]
+    ledger += [movement(3, amount=f"-{largest}")]
+    ledger += [movement(4, amount="0.03", transaction_type="Resgate")]
     tables = tables_of(spark, internal_transactions=ledger, internal_funds=[PRODUCT])
     total = tables["gold_internal_flows_monthly"].first().net_flow_amount
     assert total == Decimal("999999999999999999.95")
@@ -142,7 +148,8 @@ def test_the_largest_amounts_add_up_to_the_cent(spark):
 
 def test_a_month_with_inflation_only_has_a_rate_of_zero_and_no_flows(spark):
     body = '[{"data": "01/01/2024", "valor": "0.25"}]'
-    tables = tables_of(spark, indicator_responses=[{"response_id": 1, "series_code": 433, "body": body}])
+    response = {"response_id": 1, "series_code": 433, "body": body}
+    tables = tables_of(spark, indicator_responses=[response])
     assert rows_of(tables["gold_macro_funds_monthly"]) == [(JANUARY, 0.0, 0.25, *[None] * 6)]
 
 

@@ -37,9 +37,11 @@ def test_offending_ledger_rows_are_quarantined_with_their_checks(spark, lake, tm
         internal_funds=[PRODUCT],
         internal_accounts=[{"account_id": 1, "customer_id": 1, "account_open_date": "2020-01-01"}],
     )
-    counts = dict(rows_of(queries.ledger_integrity_check(spark, raw_dir, lake.path), "check_name", "violations"))
-    assert (counts["repeated_id"], counts["nonpositive_amount"], counts["unknown_fund"]) == (3, 1, 0)
-    assert rows_of(lake.quality.read("ledger_quarantine"), "transaction_id", "failed_checks", "copies") == [
+    checks = queries.ledger_integrity_check(spark, raw_dir, lake.path)
+    counts = dict(rows_of(checks, "check_name", "violations"))
+    assert counts.items() >= {"repeated_id": 3, "nonpositive_amount": 1, "unknown_fund": 0}.items()
+    quarantine = lake.quality.read("ledger_quarantine")
+    assert rows_of(quarantine, "transaction_id", "failed_checks", "copies") == [
         (2, ["repeated_id"], 2),
         (3, ["nonpositive_amount"], 1),
         (3, ["repeated_id"], 1),
@@ -64,5 +66,16 @@ def test_a_mart_that_lost_rows_fails_reconciliation(spark, messy_dir):
     )
     marts = {name: t[name] for name in reconciliation.LEDGER_MARTS}
     marts["gold_city_investment"] = marts["gold_city_investment"].where("state != 'SP'")
-    with pytest.raises(reconciliation.ReconciliationError, match="^gold_city_investment is off by -"):
+    message = "^gold_city_investment is off by -"
+    with pytest.raises(reconciliation.ReconciliationError, match=message):
         reconciliation.verify_marts(outcomes, marts)
+
+
+def test_a_spike_needs_both_neighbours_and_a_restatement_clears_it(spark, tmp_path):
+    prices = ["10", "1", "10", "0", "10", "100", "100", "1000", "100"]
+    reports = [report(n, f"2024-01-0{n}", price) for n, price in enumerate(prices, 1)]
+    reports += [report(20, "2024-01-08", "100"), report(21, "2024-01-09", "100,0")]
+    raw_dir = write_raw(spark, tmp_path, fund_daily_reports=reports)
+    assert rows_of(queries.fund_price_spikes(spark, raw_dir), "report_seq") == [(2,)]
+    restated = queries.fund_restatements(spark, raw_dir)
+    assert rows_of(restated, "first_share_value", "latest_share_value") == [(1000, 100)]

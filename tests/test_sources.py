@@ -43,7 +43,8 @@ def test_members_of_the_stored_archives(spark, small_dir, lake):
         for path, name, content in plain_files.members(files)
     ]
     unreadable = files.keys() - {path for path, _, _ in plain_files.members(files)}
-    assert {row.file_path for row in lake.quality.read("unreadable_archives").collect()} == unreadable
+    listed = lake.quality.read("unreadable_archives")
+    assert {row.file_path for row in listed.collect()} == unreadable
 
 
 def test_stored_reports_equal_a_plain_reading(spark, medium_dir):
@@ -62,7 +63,8 @@ def test_stored_register_equals_a_plain_reading(spark, medium_dir):
 
 def test_each_member_is_read_by_its_own_header(spark):
     reports = filings.read_reports(file_table(spark, ODD_FILES))
-    assert rows_of(reports, "member_name", "row_no", "source_month", "fund_cnpj", "share_value") == [
+    columns = ("member_name", "row_no", "source_month", "fund_cnpj", "share_value")
+    assert rows_of(reports, *columns) == [
         ("inf_202413.csv", 1, None, None, None),
         ("inf_202413.csv", 2, None, "D", None),
         ("new.csv", 1, date(2024, 2, 1), "B", None),
@@ -107,14 +109,17 @@ def test_an_archive_damaged_in_the_middle_yields_none_of_its_rows(spark):
 
 
 def test_a_large_member_is_parsed_by_many_tasks(spark, spread_out):
-    blocks = archives.record_blocks(file_table(spark, {"big.zip": zipped({"m.csv": LONG_MEMBER})}), 1000)
+    files = file_table(spark, {"big.zip": zipped({"m.csv": LONG_MEMBER})})
+    blocks = archives.record_blocks(files, block_bytes=1000)
     rows = delimited.read_columns(blocks, {"price": ["VL_QUOTA"]})
     placed = rows.selectExpr("row_no", "price", "spark_partition_id() AS task").collect()
-    assert sorted(row[:2] for row in placed) == [(1, "1,5")] + [(n + 2, str(n)) for n in range(3000)]
+    expected = [(1, "1,5")] + [(n + 2, str(n)) for n in range(3000)]
+    assert sorted(row[:2] for row in placed) == expected
     assert len({row.task for row in placed}) == 8
 
 
-FIELDS = st.lists(st.sampled_from(["a", "é", " ", ";", '"', "\n", "\r\n", "\x85", "\\"]), max_size=5)
+PIECES = st.sampled_from(["a", "é", " ", ";", '"', "\n", "\r\n", "\x85", "\\"])
+FIELDS = st.lists(PIECES, max_size=5)
 RECORDS = st.lists(st.lists(FIELDS.map("".join), min_size=1, max_size=4), min_size=20, max_size=40)
 
 
@@ -124,9 +129,11 @@ def test_any_csv_survives_being_cut_into_blocks(spark, rows, line_end, block_byt
     text = io.StringIO()
     csv.writer(text, delimiter=";", lineterminator=line_end).writerows([["A", "B", "C"], [], *rows])
     files = file_table(spark, {"f.csv": text.getvalue().encode("latin-1")})
-    read = delimited.read_columns(archives.record_blocks(files, block_bytes), {c: [c] for c in "ABC"})
+    blocks = archives.record_blocks(files, block_bytes)
+    read = delimited.read_columns(blocks, {name: [name] for name in "ABC"})
     assert rows_of(read, "row_no", *"ABC") == [
-        (number, *(field or None for field in (*row, "", "")[:3])) for number, row in enumerate(rows, 1)
+        (number, *(field or None for field in (*row, "", "")[:3]))
+        for number, row in enumerate(rows, 1)
     ]
 
 
@@ -160,7 +167,8 @@ def test_the_last_valid_entry_of_the_latest_response_wins(spark):
 
 def test_only_a_complete_array_is_read(spark):
     whole = entries("1")
-    saved = responses(spark, None, whole[:-1], whole + " x", whole[1:-1], "<html>", "", "null", "[]")
+    bodies = [None, whole[:-1], whole + " x", whole[1:-1], "<html>", "", "null", "[]"]
+    saved = responses(spark, *bodies)
     assert indicators.read_observations(saved, Settings().calendar).count() == 0
     assert [reason for _, _, reason in rows_of(indicators.unreadable_responses(saved))] == [
         "no_body",

@@ -35,7 +35,8 @@ def warehouse(spark, request, tmp_path):
 
 
 def failing(spark):
-    return spark.range(1).select(F.raise_error(F.lit("broken for the test")).cast("int").alias("id"))
+    error = F.raise_error(F.lit("broken for the test"))
+    return spark.range(1).select(error.cast("int").alias("id"))
 
 
 def items(spark, *rows):
@@ -107,8 +108,9 @@ def test_unused_folders_spare_what_any_kept_version_needs(spark, store):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(texts=st.lists(st.text() | st.text('",\\\r\n #\0﻿'), min_size=30, max_size=60))
-@example(texts=["", " a ", "\r", "a\r\nb", '"', '""', '\\"', "\\", "#x", "null", "text", "y" * 70_000])
+@given(texts=st.lists(st.text() | st.text('",\\\r\n #\0\ufeff'), min_size=30, max_size=60))
+@example(texts=["", " a ", "\r", "a\r\nb", '"', '""', '\\"', "\\", '"\0'])
+@example(texts=["#x", "null", "text", "y" * 70_000])
 def test_csv_keeps_any_text(spark, tmp_path_factory, texts):
     store = TableStore(spark, str(tmp_path_factory.mktemp("csv")))
     rows = spark.createDataFrame([(text, n) for n, text in enumerate(texts)], "text string, n int")

@@ -7,7 +7,16 @@ import pytest
 from cotista.settings import Settings
 from cotista.streaming import funds, ledger
 from cotista.streaming.runner import Pace
-from tests.support import PRODUCT, frame, movement, report, rows_of, write_files, write_parquet, zipped
+from tests.support import (
+    PRODUCT,
+    frame,
+    movement,
+    report,
+    rows_of,
+    write_files,
+    write_parquet,
+    zipped,
+)
 
 
 @pytest.fixture
@@ -31,19 +40,23 @@ def deliver(spark, landing):
 
 
 @pytest.mark.parametrize("stop_after_commit", [False, True])
-def test_monthly_flows_survive_a_stop(spark, store, landing, deliver, failing_commits, stop_after_commit):
+def test_monthly_flows_survive_a_stop(
+    spark, store, landing, deliver, failing_commits, stop_after_commit
+):
     catalogue = frame(spark, "internal_funds", [PRODUCT])
 
     def run():
         calendar, pace = Settings().calendar, Pace(files_per_batch=1)
-        ledger.start_monthly_flows(store, str(landing), catalogue, calendar, pace).awaitTermination()
+        stream = ledger.start_monthly_flows(store, str(landing), catalogue, calendar, pace)
+        stream.awaitTermination()
 
     deliver("internal_transactions", movement(1), movement(1), movement(2, "2026-05-01"))
     run()
     deliver("internal_transactions", movement(3, amount="4", transaction_type="Resgate"))
     with failing_commits(after=stop_after_commit):
         run()
-    deliver("internal_transactions", movement(4), movement(5, "2020-01-01"), movement(6, fund_key="?"))
+    left_out = [movement(5, "2020-01-01"), movement(6, fund_key="?")]
+    deliver("internal_transactions", movement(4), *left_out)
     run()
     flows = store.read(ledger.MONTHLY_FLOWS.name)
     assert rows_of(flows, "month_start", "net_flow_amount", "transaction_count") == [
@@ -66,7 +79,9 @@ def test_a_late_subscription_withdraws_the_flags_it_overturns(store, landing, de
     assert flagged() == [(9, 15), (10, 16)]
 
 
-def test_each_transaction_is_appended_once_as_first_delivered(store, landing, deliver, failing_commits):
+def test_a_transaction_is_appended_once_as_first_delivered(
+    store, landing, deliver, failing_commits
+):
     def run() -> set[str]:
         ledger.start_unique_transactions(store, str(landing)).awaitTermination()
         return set(store.read(ledger.UNIQUE_TRANSACTIONS.name).inputFiles())
@@ -98,7 +113,8 @@ def test_a_late_report_can_become_or_restate_the_previous_day(store, landing, de
 
 def test_each_report_file_adds_to_the_totals_once(store, landing, failing_commits):
     def archive(*lines: str) -> bytes:
-        return zipped({"m.csv": "\n".join(["CNPJ_FUNDO;DT_COMPTC;CAPTC_DIA;RESG_DIA", *lines]).encode()})
+        header = "CNPJ_FUNDO;DT_COMPTC;CAPTC_DIA;RESG_DIA"
+        return zipped({"m.csv": "\n".join([header, *lines]).encode()})
 
     def run(files: dict[str, bytes]) -> None:
         funds.start_fund_flows(store, write_files(landing, files)).awaitTermination()

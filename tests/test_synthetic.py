@@ -10,7 +10,7 @@ from cotista.quality import ledger as checks
 from cotista.runtime import materialize
 from cotista.schemas import RAW
 from cotista.settings import FUND_TYPES, INVESTOR_PROFILES, Settings
-from cotista.sources import synthetic
+from cotista.sources import queries, synthetic
 from tests.support import rows_of
 
 SETTINGS = Settings(as_of=date(2026, 6, 30))
@@ -57,7 +57,8 @@ def test_draws_follow_their_distributions(tables):
     fact = tables["fact_transactions"]
     assert shares(fact, "transaction_type")["Aplicacao"] == pytest.approx(0.66, abs=0.01)
     size = F.ln(F.nullif("application_amount", F.lit(0)))
-    assert tuple(fact.agg(F.avg(size), F.stddev(size)).first()) == pytest.approx((8.45, 0.85), abs=0.01)
+    moments = tuple(fact.agg(F.avg(size), F.stddev(size)).first())
+    assert moments == pytest.approx((8.45, 0.85), abs=0.01)
 
     labelled = fact.join(tables["dim_customer"], "customer_id").join(tables["dim_fund"], "fund_key")
     for profile, weights in synthetic.FUND_TYPE_WEIGHTS.items():
@@ -72,3 +73,17 @@ def test_only_the_seed_decides_the_rows(spark, configure):
         return rows_of(ledger["internal_transactions"])
 
     assert draw(1, 1) == draw(1, 5) != draw(2, 5)
+
+
+def test_rows_drawn_for_real_tables_keep_their_keys(spark, messy_dir):
+    real = Tables(spark, messy_dir)
+    accounts = queries.generate_accounts(spark, messy_dir)
+    count = real["internal_accounts"].count()
+    assert rows_of(accounts, "account_id") == [(n + 1,) for n in range(count)]
+    assert accounts.join(real["dim_customer"], "customer_id", "left_anti").isEmpty()
+    assert accounts.dropna().count() == accounts.count()
+
+    ledger, holder = queries.generate_transactions(spark, messy_dir), ("account_id", "customer_id")
+    assert len(set(rows_of(ledger, "transaction_id"))) == real["internal_transactions"].count()
+    assert set(rows_of(ledger, *holder)) == set(rows_of(real["internal_accounts"], *holder))
+    assert {key for (key,) in rows_of(ledger, "fund_key")} == {"RF", "RF2", "IM", "IM2", "AC", None}
