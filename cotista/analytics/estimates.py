@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotista.analytics.performance import with_fund_class
 from cotista.functions.dates import month_start
 from cotista.functions.parsing import parse_date, parse_money
 from cotista.operators.columns import with_computed_once
+from cotista.operators.joins import lookup_join
 from cotista.runtime import materialize
 from cotista.schemas import MONEY
 from cotista.settings import REDEMPTION, SUBSCRIPTION
@@ -84,9 +84,11 @@ def ticket_sizes(ledger: DataFrame, funds: DataFrame) -> DataFrame:
 
 def return_tails(fund_days: DataFrame, registry: DataFrame) -> DataFrame:
     """Historical value at risk: the low percentiles of daily returns per asset class and year."""
+    returns = fund_days.select("fund_cnpj", F.year("date").alias("year"), "daily_return")
+    classes = registry.select("fund_cnpj", "public_fund_class")
     return _quantiles(
-        with_fund_class(fund_days.where(F.col("daily_return").isNotNull()), registry),
-        ["public_fund_class", F.year("date").alias("year")],
+        lookup_join(returns, {"fund_cnpj": classes}).dropna(),
+        ["public_fund_class", "year"],
         "daily_return",
         "return_count",
         {"p01": 0.01, "p05": 0.05, "p50": 0.5},
@@ -95,7 +97,7 @@ def return_tails(fund_days: DataFrame, registry: DataFrame) -> DataFrame:
 
 def _quantiles(
     rows: DataFrame,
-    keys: Sequence[Column | str],
+    keys: Sequence[str],
     value: str,
     count_name: str,
     quantiles: Mapping[str, float],

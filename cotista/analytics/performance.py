@@ -97,8 +97,9 @@ def class_months(fund_fact: DataFrame, registry: DataFrame) -> DataFrame:
     """
     keys = ["public_fund_class", "month_start"]
     worth, opening = F.col("net_worth"), F.col("opening_worth")
+    classified = registry.select("fund_cnpj", "public_fund_class").dropna()
     months = materialize(
-        with_fund_class(fund_fact, registry).select(
+        fund_fact.join(classified, "fund_cnpj").select(
             *keys,
             "net_worth",
             "monthly_net_flow",
@@ -169,11 +170,6 @@ def money_weighted_returns(fund_fact: DataFrame) -> DataFrame:
     )
 
 
-def with_fund_class(funds: DataFrame, registry: DataFrame) -> DataFrame:
-    """The rows of funds that have an asset class, with their ``public_fund_class``."""
-    return funds.join(registry.select("fund_cnpj", "public_fund_class").dropna(), "fund_cnpj")
-
-
 def _balance_sign(rate: Column) -> Column:
     """The sign of all ``payments`` grown at ``rate``; the first of them is the oldest."""
     oldest = F.col("payments")[0]["months"]

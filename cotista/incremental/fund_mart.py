@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cotista.functions.aggregates import last_observed
 from cotista.functions.dates import month_start
 from cotista.operators.columns import conform, empty_table, union_by_name
+from cotista.operators.joins import lookup_join
 from cotista.plans import marts, silver, star
 from cotista.runtime import materialize, scratch_scope
 from cotista.schemas import MARTS, TableSchema
@@ -86,8 +87,8 @@ def _affected_days(stored: Snapshot, affected: DataFrame) -> DataFrame:
     first = min(starts, default=float("inf"))
     needed = [part for part in stored.partitions(DAILY_ROWS.name) if part >= first]
     days = stored.read(DAILY_ROWS.name, needed)
-    since = days.join(affected, "fund_cnpj").where(F.col("date") >= F.col("from_month"))
-    return since.select(*days.columns)
+    dated = lookup_join(days, {"fund_cnpj": affected})
+    return dated.where(F.col("date") >= F.col("from_month")).select(*days.columns)
 
 
 def _opening_prices(settled_months: DataFrame) -> DataFrame:

@@ -24,18 +24,18 @@ def lookup_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     repeated for each piece. A fact's piece follows from its values and its task, so identical
     rows are spread too, and a retried task deals them as it did before.
     """
-    draw = F.hash(F.spark_partition_id(), *facts.columns)
     found = concurrently(facts.sparkSession, lambda key: hot_keys(facts, key), dimensions)
-    joined = facts
+    draw = F.hash(F.spark_partition_id(), *facts.columns)
+    joined = facts.withColumn("_draw", draw) if any(found) else facts
     for (key, dimension), hot in zip(dimensions.items(), found, strict=True):
         if hot:
             pieces = _piece_count(F.col(key), hot)
-            dealt = joined.withColumn("_salt", F.pmod(draw, pieces))
+            dealt = joined.withColumn("_salt", F.pmod("_draw", pieces))
             repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
             joined = dealt.join(repeated, [key, "_salt"], "left").drop("_salt")
         else:
             joined = joined.join(dimension, key, "left")
-    return joined
+    return joined.drop("_draw")
 
 
 def as_of_join(
