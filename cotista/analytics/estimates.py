@@ -64,22 +64,7 @@ def ticket_sizes(ledger: DataFrame, funds: DataFrame) -> DataFrame:
     keys = ["fund_type", "transaction_type", "year"]
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     groups = materialize(_quantiles(tickets, keys, "size", "transaction_count", quantiles))
-    amounts = {name: F.col(name).try_cast(MONEY) for name in quantiles}
-    if groups.where(F.greatest(*map(F.abs, quantiles)) >= _EXACT_AS_DOUBLE).isEmpty():
-        return groups.withColumns(amounts)
-
-    def original(name: str) -> Column:
-        return F.min(F.when(F.col("size") == F.col(name), F.col("amount"))).alias(f"_{name}")
-
-    # The sketch holds doubles, which have lost the cents of such estimates: look them up again.
-    originals = (
-        tickets.where(F.abs("size") >= _EXACT_AS_DOUBLE)
-        .join(groups, keys)
-        .groupBy(*keys)
-        .agg(*map(original, quantiles))
-    )
-    restored = {name: F.coalesce(f"_{name}", amount) for name, amount in amounts.items()}
-    return groups.join(originals, keys, "left").withColumns(restored).select(*groups.columns)
+    return _as_amounts(groups, tickets, keys, list(quantiles))
 
 
 def return_tails(fund_days: DataFrame, registry: DataFrame) -> DataFrame:
@@ -108,5 +93,22 @@ def _quantiles(
     return groups.withColumns(named).drop("estimates")
 
 
+def _as_amounts(
+    groups: DataFrame, tickets: DataFrame, keys: list[str], estimates: list[str]
+) -> DataFrame:
+    """Turn estimates back into money. A huge one has lost its cents, and is looked up again."""
+    amounts = {name: F.col(name).try_cast(MONEY) for name in estimates}
+    if groups.where(F.greatest(*map(F.abs, estimates)) >= _EXACT_AS_DOUBLE).isEmpty():
+        return groups.withColumns(amounts)
+
+    def original(name: str) -> Column:
+        return F.min(F.when(F.col("size") == F.col(name), F.col("amount"))).alias(f"_{name}")
+
+    huge = tickets.where(F.abs("size") >= _EXACT_AS_DOUBLE)
+    originals = huge.join(groups, keys).groupBy(*keys).agg(*map(original, estimates))
+    restored = {name: F.coalesce(f"_{name}", amount) for name, amount in amounts.items()}
+    return groups.join(originals, keys, "left").withColumns(restored).select(*groups.columns)
+
+
 def _fund_types(funds: DataFrame) -> DataFrame:
     return funds.select("fund_key", "fund_type").dropna()

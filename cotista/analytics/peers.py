@@ -99,7 +99,7 @@ def _best_kmeans(points: DataFrame, k: int) -> KMeansModel:
     """K-means finds a local optimum, so keep the best of several starts: fullest, then tightest."""
 
     def fit(seed: int) -> KMeansModel:
-        search = KMeans(k=k, seed=seed, tol=0.0, maxIter=300, initSteps=3, predictionCol="cluster")
+        search = KMeans(k=k, seed=seed, tol=1e-6, maxIter=100, initSteps=3, predictionCol="cluster")
         return search.fit(points)
 
     models = concurrently(points.sparkSession, fit, range(_KMEANS_STARTS))

@@ -17,14 +17,10 @@ def format_brl(amount: Column) -> Column:
 
 def format_brl_compact(amount: Column) -> Column:
     """``R$ -1,23 mi``. The unit is chosen before rounding, and amounts under 1,000 have none."""
-    abbreviated = [
-        F.when(
-            F.abs(amount) >= size,
-            F.concat(format_brl(amount.cast("double") / size), F.lit(f" {unit}")),
-        )
-        for unit, size in MONEY_UNITS.items()
-    ]
-    return F.coalesce(*abbreviated, format_brl(amount))
+    reached = {unit: F.abs(amount) >= size for unit, size in MONEY_UNITS.items()}
+    size = F.coalesce(*(F.when(reached[unit], MONEY_UNITS[unit]) for unit in reached), F.lit(1))
+    suffix = F.coalesce(*(F.when(reached[unit], f" {unit}") for unit in reached), F.lit(""))
+    return F.concat(format_brl(amount.cast("double") / size), suffix)
 
 
 def format_pct(fraction: Column) -> Column:

@@ -19,7 +19,7 @@ _BLOCK_COLUMNS = ("file_path", "member_name", "header", "rows_before", "records"
 
 def header_names(header: Column) -> Column:
     """The column names in a header record; none for the null header of an empty member."""
-    return F.coalesce(F.transform(_split(header), _unquote), F.array().cast("array<string>"))
+    return F.coalesce(_fields(header), F.array().cast("array<string>"))
 
 
 def first_present(names: Column, candidates: Sequence[str]) -> Column:
@@ -48,25 +48,22 @@ def read_columns(
     for column in required:
         located = located.where(F.col(f"_{column}_at").isNotNull())
     records = located.select("*", F.posexplode("records").alias("_offset", "_record"))
-    fields = records.withColumn("_fields", _split(F.col("_record"))).select(
+    return records.withColumn("_fields", _fields(F.col("_record"))).select(
         "file_path",
         "member_name",
         (F.col("rows_before") + F.col("_offset") + 1).alias("row_no"),
         *(name for name in blocks.columns if name not in _BLOCK_COLUMNS),
-        *(F.get("_fields", f"_{column}_at").alias(column) for column in columns),
+        *(F.nullif(F.get("_fields", f"_{name}_at"), F.lit("")).alias(name) for name in columns),
     )
-    return fields.withColumns({column: _value(F.col(column)) for column in columns})
 
 
-def _split(record: Column) -> Column:
+def _fields(record: Column) -> Column:
+    """A record's fields without their quotes. Most records have none, and are simply split."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(_FIELD))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ";"))
+    unquoted = F.transform(quoted, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ";"))
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _value(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), _unquote(field))

@@ -31,9 +31,12 @@ class Pace:
 
 
 def file_stream(spark: SparkSession, pace: Pace) -> DataStreamReader:
-    """A reader of the files that land at any depth of a folder."""
+    """A reader of the files that land at any depth of a folder, whatever their timestamps.
+
+    By default Spark ignores a file that is a week older than the newest, as a restored one may be.
+    """
     return spark.readStream.options(
-        maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True
+        maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
     )
 
 

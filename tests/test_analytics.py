@@ -197,3 +197,15 @@ def test_few_distinct_points_each_get_a_cluster(spark):
     ]
     clusters = peers.risk_clusters(frame(spark, "gold_risk_return", rows))
     assert Counter(rows_of(clusters, "risk_score", "cluster")) == {(0.0, n): 10 for n in range(3)}
+
+
+def test_all_clusters_are_used_despite_copies_and_an_outlier(spark):
+    points = [0.01] * 500 + [0.0101, 0.0102, 0.011, 0.02, 900.0]
+    rows = [
+        {"fund_cnpj": str(n), "avg_monthly_return": x, "avg_daily_volatility": x / 2}
+        for n, x in enumerate(points)
+    ]
+    clusters = peers.risk_clusters(frame(spark, "gold_risk_return", rows))
+    assigned = set(rows_of(clusters, "return_score", "cluster"))
+    assert len(assigned) == 6
+    assert {cluster for _, cluster in assigned} == set(range(5))

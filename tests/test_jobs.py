@@ -107,6 +107,7 @@ def test_marts_without_their_inputs_are_skipped(lake, built):
 
 
 def test_each_file_is_loaded_once_and_unreadable_ones_are_retried(lake, tmp_path, failing_commits):
+    # The cut-off archive and the overwritten one are made up for the test.
     folder = tmp_path / "landing"
     january, february = archive("2024-01-02", "2024-01-03"), archive("2024-02-01")
     write_files(

@@ -71,3 +71,14 @@ def test_the_period_reaches_the_scan_of_a_published_mart(lake, tiny_dir):
     mart = publish_tables(lake, [name], tiny_dir)[name]
     plan = plan_of(dashboard.monthly_flow_volumes(mart, period))
     assert "GreaterThanOrEqual(month_start,2024-01-01)" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["read_fund_reports", "read_fund_registry", "gold_risk_return", "formatted_fund_report"]
+)
+def test_generated_methods_are_small_enough_to_compile(spark, tiny_dir, configure, capsys, name):
+    """The JVM only interprets a method of more than 8,000 bytes, which is several times slower."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+    QUERIES[name](spark, tiny_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
@@ -119,6 +120,7 @@ def test_each_report_file_adds_to_the_totals_once(store, landing, failing_commit
     def run(files: dict[str, bytes]) -> None:
         funds.start_fund_flows(store, write_files(landing, files)).awaitTermination()
 
+    # The cut-off archive and the empty one are made up for the test.
     run({"a/r_202401.zip": archive("A;2024-01-20;10;", ";2024-01-21;5;"), "a/cut é.zip": b"PK"})
     with failing_commits(after=True):
         run({"b/r_202402.zip": archive("A;2024-01-05;1;3", "A;2024-02-01;;"), "b/empty.zip": b""})
@@ -131,6 +133,15 @@ def test_each_report_file_adds_to_the_totals_once(store, landing, failing_commit
     assert rows_of(unreadable, "file_path") == [("a/cut é.zip",), ("b/empty.zip",)]
 
 
+def test_a_file_that_lands_with_an_old_timestamp_still_counts(store, landing, deliver):
+    for number in range(2):
+        deliver("internal_transactions", movement(number))
+        if number:
+            os.utime(landing / "1.parquet", (10**9, 10**9))
+        ledger.start_unique_transactions(store, str(landing)).awaitTermination()
+    assert store.read(ledger.UNIQUE_TRANSACTIONS.name).count() == 2
+
+
 def test_results_without_their_checkpoint_are_not_resumed(store, landing, deliver):
     with store.transaction() as pending:
         pending.notes["last_batch_of_unique_transactions"] = 3
