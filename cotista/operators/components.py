@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotista.operators.joins import lookup_join
 from cotista.runtime import materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """``node`` and its ``component``, the lowest node in it, for all but those lowest nodes."""
+    """``node`` and its ``component``, the lowest node in it, for all but those lowest nodes.
+
+    ``edges`` is read several times, so it should be a stored table.
+    """
     downward = edges.select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("neighbour")
     )
@@ -27,7 +31,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 def _link_higher_neighbours(graph: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node that it knows, itself included."""
     lowest = _lowest_neighbours(graph).withColumnRenamed("node", "neighbour")
-    linked = graph.join(lowest, "neighbour", "left")
+    linked = lookup_join(graph, {"neighbour": lowest})
     return linked.select("node", F.coalesce("lowest", "neighbour").alias("neighbour")).distinct()
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cotista.operators.joins import lookup_join
 from cotista.operators.ranking import number_rows
-from cotista.runtime import core_count, ship_with_tasks
+from cotista.runtime import core_count, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -36,6 +36,8 @@ _ROUNDING_SLACK = 1e-5
 # A unit of work is about this many series of one calendar against this many other calendars.
 _SERIES_PER_LANE = 32
 _CALENDARS_PER_PACK = 256
+# The work in a cell grows with the square of its series, so one with more than this is salted.
+_CROWDED_CELL = 500
 
 
 def correlated_pairs(series: DataFrame, threshold: float, min_shared: int) -> DataFrame:
@@ -57,19 +59,12 @@ def correlated_pairs(series: DataFrame, threshold: float, min_shared: int) -> Da
     overlaps = _overlapping(calendars, min_shared)
     visitors = _placed(members, overlaps, "rarer", "commoner", min_shared, reach)
     residents = _placed(members, overlaps, "commoner", "rarer", min_shared, None)
-
-    gaps = [F.col(f"left.sum_{i}") - F.col(f"right.sum_{i}") for i in range(_SKETCH_SIZE)]
-    once = (F.col("rarer") != F.col("commoner")) | (F.col("left.id") < F.col("right.id"))
-    candidates = (
-        visitors.alias("left")
-        .join(residents.alias("right").hint("merge"), ["rarer", "commoner", "cell"])
-        .where(once & (sum(gap * gap for gap in gaps) <= reach))
-        .select(F.col("left.id").alias("left_id"), F.col("right.id").alias("right_id"))
-    )
+    candidates = _candidates(visitors, residents, reach)
 
     whole = series.select("id", F.struct("periods", "values"))
     return (
-        candidates.join(whole.toDF("left_id", "left"), "left_id")
+        candidates.repartition(core_count(series.sparkSession), "left_id")
+        .join(whole.toDF("left_id", "left"), "left_id")
         .join(whole.toDF("right_id", "right"), "right_id")
         .where(F.arrow_udf(_correlations, "double")("left", "right") >= threshold)
         .select("left_id", "right_id")
@@ -139,6 +134,29 @@ def _placed(
     return work.mapInArrow(partial(_place, names, min_shared, reach), ", ".join(columns))
 
 
+def _candidates(visitors: DataFrame, residents: DataFrame, reach: float) -> DataFrame:
+    """The ids of series that meet in a cell and whose sketches are within ``reach``."""
+    place = ("rarer", "commoner", "cell")
+
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        named = [F.col(name).alias(f"{side}_{name}") for name in rows.columns]
+        return rows.select(F.xxhash64(*place).alias("place"), *named)
+
+    met = lookup_join(
+        materialize(as_side(residents, "right")),
+        {"place": as_side(visitors, "left").hint("merge")},
+        hot_rows=_CROWDED_CELL,
+    )
+    for name in place:
+        met = met.where(F.col(f"left_{name}") == F.col(f"right_{name}"))
+    gaps = [F.col(f"left_sum_{i}") - F.col(f"right_sum_{i}") for i in range(_SKETCH_SIZE)]
+    return (
+        met.where("left_rarer != left_commoner OR left_id < right_id")
+        .where(sum(gap * gap for gap in gaps) <= reach)
+        .select("left_id", "right_id")
+    )
+
+
 def _place(
     names: list[str], min_shared: int, reach: float | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -17,14 +17,16 @@ from cotista.runtime import concurrently, materialize
 _PIECES_PER_LOAD = 8
 
 
-def lookup_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join dimensions of any size, given by the name of the key that is unique in them.
+def lookup_join(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], hot_rows: int | None = None
+) -> DataFrame:
+    """Left-join dimensions of any size, each given by the name of its key.
 
-    Hot keys are salted: their facts are dealt over many pieces, and their one dimension row is
+    Hot keys are salted: their facts are dealt over many pieces, and their dimension rows are
     repeated for each piece. A fact's piece follows from its values and its task, so identical
     rows are spread too, and a retried task deals them as it did before.
     """
-    found = concurrently(facts.sparkSession, lambda key: hot_keys(facts, key), dimensions)
+    found = concurrently(facts.sparkSession, lambda key: hot_keys(facts, key, hot_rows), dimensions)
     draw = F.hash(F.spark_partition_id(), *facts.columns)
     joined = facts.withColumn("_draw", draw) if any(found) else facts
     for (key, dimension), hot in zip(dimensions.items(), found, strict=True):

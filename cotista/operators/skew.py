@@ -19,13 +19,13 @@ _PROBED_ROWS = 250
 _MOST_HOT_KEYS = 10_000
 
 
-def hot_keys(df: DataFrame, key: str) -> dict[Hashable, float]:
+def hot_keys(df: DataFrame, key: str, limit: int | None = None) -> dict[Hashable, float]:
     """The hot values of ``key``, null included, each with its rows as a multiple of the limit.
 
     Sizes are estimated, which needs next to no shuffle. The estimate only chooses how a key's
-    rows are processed; all of them are, either way.
+    rows are processed; all of them are, either way. ``limit`` overrides the session's setting.
     """
-    limit = int(df.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    limit = limit or int(df.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     share = min(1.0, _PROBED_ROWS / limit)
     load = (F.count("*") / (share * limit)).alias("_load")
     hot = df.select(key).sample(share, seed=0).groupBy(key).agg(load).where("_load > 1")

@@ -56,12 +56,20 @@ class Tables:
         self._raw_dir = raw_dir
         self._keep = keep
         self._built = dict(given or {})
+        self._failures: dict[str, Exception] = {}
         self._locks = {name: Lock() for name in (*RAW, *_DERIVED, *self._built)}
 
     def __getitem__(self, name: str) -> DataFrame:
+        """The table, built at most once however many threads ask, and even if that fails."""
         with self._locks[name]:
+            if name in self._failures:
+                raise self._failures[name]
             if name not in self._built:
-                self._built[name] = self._build(name)
+                try:
+                    self._built[name] = self._build(name)
+                except Exception as error:
+                    self._failures[name] = error
+                    raise
             return self._built[name]
 
     def available(self, name: str) -> bool:

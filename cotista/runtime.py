@@ -91,10 +91,16 @@ def core_count(spark: SparkSession) -> int:
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run independent Spark actions side by side, so that small ones leave no executor idle."""
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+    """Run independent Spark actions side by side, so that small ones leave no executor idle.
+
+    Results come in the order of ``items``. On an error, the actions not yet started are given up.
+    """
+    pool = ThreadPoolExecutor(_CONCURRENT_ACTIONS)
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def ship_with_tasks(module_name: str) -> None:

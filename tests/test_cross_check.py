@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cotista.cli import named_queries
@@ -23,11 +25,23 @@ SKEW_AWARE = [
 ]
 
 
-@pytest.mark.parametrize("data", ["small_dir", "messy_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "messy_dir", "empty_dir"])
+def comparisons(spark, request) -> dict[str, Future]:
+    """The outcome of each selected comparison on one data set. They are small, and run together."""
+    raw_dir = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, raw_dir), duckdb_sql(name), raw_dir)
+
+    with ThreadPoolExecutor(6) as pool:
+        names = sorted({item.callspec.params["name"] for item in selected})
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, data):
-    raw_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, raw_dir), duckdb_sql(name), raw_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", SKEW_AWARE)

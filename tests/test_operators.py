@@ -120,6 +120,17 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert rows_of(found) == [(node, node // 1000 * 1000) for node in members]
 
 
+def test_a_crowded_cell_gives_each_of_its_pairs_once(spark):
+    rng = np.random.default_rng(4)
+    family = rng.normal(size=12) + rng.normal(size=(700, 12)) * 1e-4
+    df = spark.createDataFrame(
+        [(0, n, list(range(12)), values) for n, values in enumerate(family.tolist())],
+        "group int, id int, periods array<int>, values array<double>",
+    )
+    pairs = rows_of(correlated_pairs(df, 0.99, 12))
+    assert pairs == list(combinations(range(700), 2))
+
+
 @pytest.mark.parametrize(("threshold", "min_shared"), [(0.99, 12), (0.9, 3)])
 def test_correlation_join_equals_a_full_comparison(spark, threshold, min_shared):
     rng = np.random.default_rng(11)

@@ -9,6 +9,7 @@ import pytest
 from pytest import approx
 
 from cotista.plans import analyses, dashboard, universe
+from cotista.plans.tables import Tables
 from cotista.schemas import GOLD, SILVER
 from cotista.settings import Period, Settings
 from tests.support import CUSTOMER, PRODUCT, movement, registered, report, rows_of, tables_of
@@ -48,6 +49,20 @@ def test_every_table_has_its_declared_schema(spark):
         assert tables[name].dtypes == list(schema.columns.items()), name
 
 
+def test_a_table_that_failed_is_not_tried_again_for_each_dependent(spark, tiny_dir):
+    attempts = []
+
+    def refuse(name, plan):
+        attempts.append(name)
+        raise OSError("no space for the test")
+
+    tables = Tables(spark, tiny_dir, keep=refuse)
+    for mart in ("gold_city_investment", "gold_internal_flows_monthly"):
+        with pytest.raises(OSError, match="no space"):
+            tables[mart].count()
+    assert attempts == ["silver_internal_transactions"]
+
+
 @pytest.mark.parametrize(
     ("prices", "returns"),
     [

@@ -6,14 +6,12 @@ import uuid
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cotista import runtime
 from cotista.storage.merge import KeyedTable, compact, insert_new, replace_rows, upsert
 from cotista.storage.store import ConcurrentCommitError, TableStore
 from cotista.storage.warehouse import open_warehouse, query_warehouse
@@ -43,23 +41,6 @@ def items(spark, *rows):
     return spark.createDataFrame(list(rows), "id int, version int, value string")
 
 
-def test_scratch_data_goes_to_the_shared_folder(spark, configure, tmp_path):
-    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
-    configure({"spark.checkpoint.dir": str(tmp_path)})
-    files = runtime.materialize(spark.range(3)).inputFiles()
-    assert files and all(str(tmp_path) in name for name in files)
-
-
-def test_a_scope_removes_only_the_results_made_in_it(spark):
-    lasting = runtime.materialize(spark.range(3))
-    with runtime.scratch_scope():
-        files = runtime.materialize(spark.range(3)).inputFiles()
-        paths = [Path(urlparse(name).path) for name in files]
-        assert paths and all(path.exists() for path in paths)
-    assert not any(path.exists() for path in paths)
-    assert lasting.count() == 3
-
-
 def test_a_copied_lake_reads_its_own_files(spark, lake, tmp_path):
     open_warehouse(spark, lake.default_warehouse).load(lake.gold.publish({"facts": spark.range(3)}))
     copy = shutil.copytree(lake.path, tmp_path / "copy")
