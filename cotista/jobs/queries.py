@@ -86,9 +86,10 @@ def build_available_marts(
 def write_layer_csv(spark: SparkSession, raw_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Export customers and transactions as CSV, and total the export per customer for an audit.
 
-    The export is made twice, so the audit also shows that a rerun replaces it and doubles nothing.
+    The export goes to the lake's ``csv`` folder, beside the Parquet layers. It is made twice, so
+    the audit also shows that a rerun replaces it and doubles nothing.
     """
-    lake = Lake(spark, lake_dir)
+    lake = Lake(spark, f"{Lake(spark, lake_dir).path}/csv")
     for _ in range(2):
         publish_tables(lake, ["dim_customer", "fact_transactions"], raw_dir, file_format="csv")
     export = lake.gold.snapshot()

@@ -46,7 +46,7 @@ class Folder:
         return self._files.exists(self._child(name))
 
     def subfolders(self, name: str) -> list[str]:
-        entries = self._files.listStatus(self._child(name))
+        entries = self._files.listStatus(self._child(name)) if self.exists(name) else []
         return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def read_text(self, name: str) -> str:

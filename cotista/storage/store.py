@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -51,6 +52,7 @@ FILE_FORMATS = tuple(_FORMAT_OPTIONS)
 
 _PARTITION_COLUMN = "part"
 _UNPARTITIONED = "all"
+_WRITE_ID = re.compile("[0-9a-f]{32}")
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -269,9 +271,9 @@ class TableStore:
         }
         writes = {
             f"{self.path}/{name}/{write}"
-            for name in self.snapshot(latest)
-            if self._folder.exists(name)
+            for name in self._folder.subfolders(".")
             for write in self._folder.subfolders(name)
+            if _WRITE_ID.fullmatch(write)
         }
         return sorted(writes - needed)
 

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from cotista.cli import main
+from tests.plain_files import stored_files, typed_reports
+from tests.support import write_files
 
 
 @pytest.fixture
@@ -33,6 +35,28 @@ def test_from_a_demonstration_ledger_to_sql_and_the_dashboard(run, tmp_path):
     assert "|monthly_flows|" in run("stream", "monthly_flows", "--landing", landing, "--lake", lake)
 
 
+def test_landed_filings_take_the_place_of_the_raw_ones(run, tiny_dir, tmp_path):
+    reports, registry = (
+        write_files(tmp_path / table, stored_files(tiny_dir, table))
+        for table in ("report_files", "registry_files")
+    )
+    lake = tmp_path / "lake"
+    assert "|loaded|1|" in run("ingest", "--reports", reports, "--lake", lake)
+    summary = run(
+        "refresh", "--raw", tiny_dir, "--lake", lake, "--reports", reports, "--registry", registry
+    )
+    rows = typed_reports(stored_files(tiny_dir, "report_files"))
+    with_fund_and_day = sum(None not in row[4:6] for row in rows)
+    assert f"|silver_cvm_fund_daily|{with_fund_and_day}|" in summary
+
+
+@pytest.mark.parametrize("table", ["fund_days", "fund_mart"])
+def test_merging_the_same_reports_again_changes_nothing(run, tiny_dir, lake, table):
+    for _ in range(2):
+        run("merge", table, "--raw", tiny_dir, "--lake", lake.path)
+        assert lake.store(table).latest_version() == 1
+
+
 def test_a_named_query_can_be_written_to_a_folder(spark, run, tiny_dir, tmp_path):
     run("query", "dim_fund", "--raw", tiny_dir, "--output", tmp_path / "funds")
     assert spark.read.parquet(str(tmp_path / "funds")).count() == 25

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from cotista.cross_check import duckdb_sql
-from cotista.jobs import ingest
+from cotista.jobs import ingest, queries
 from cotista.jobs.dashboard import CHARTS, MartReader, refresh_dashboard
 from cotista.jobs.refresh import Sources, rebuild_marts, refresh, refresh_public_funds
 from cotista.jobs.summary import run_summary
@@ -84,6 +84,12 @@ def test_csv_layers_hold_the_same_figures_as_parquet_ones(lake, messy_dir):
     assert_matches_sql(run_summary(published), duckdb_sql("full_refresh"), messy_dir)
 
 
+def test_a_csv_export_leaves_the_gold_layer_alone(spark, lake, tiny_dir):
+    assert not queries.write_layer_csv(spark, tiny_dir, lake.path).isEmpty()
+    assert lake.store("csv/gold").latest_version() == 2
+    assert not lake.gold.snapshot()
+
+
 def test_a_fund_limit_restricts_reports_and_register(lake, tiny_dir):
     published = refresh_public_funds(lake, Sources(tiny_dir), Settings(fund_limit=3))
     funds = set(rows_of(published["silver_cvm_fund_daily"], "fund_cnpj"))

@@ -88,6 +88,15 @@ def test_unused_folders_spare_what_any_kept_version_needs(spark, store):
     assert store.unused_folders(also_keep=[first]) == folders[1:]
 
 
+def test_withdrawn_tables_are_unused_but_other_peoples_folders_are_not(spark, store):
+    assert store.unused_folders() == []
+    published = store.publish({"numbers": spark.range(1)})
+    with store.transaction() as pending:
+        pending.drop("numbers")
+    Path(store.path.removeprefix("file:"), "numbers", "my notes").mkdir()
+    assert store.unused_folders() == published.stored["numbers"].folders["all"]
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(texts=st.lists(st.text() | st.text('",\\\r\n #\0\ufeff'), min_size=30, max_size=60))
 @example(texts=["", " a ", "\r", "a\r\nb", '"', '""', '\\"', "\\", '"\0'])

@@ -32,10 +32,11 @@ def landing(tmp_path):
 
 @pytest.fixture
 def deliver(spark, landing):
-    """Land rows of a raw table as one more file."""
+    """Land rows of a raw table as one more file, which appears only when it is complete."""
 
     def land(table: str, *rows: dict) -> None:
-        write_parquet(spark, landing / f"{len(list(landing.glob('*')))}.parquet", table, list(rows))
+        write_parquet(spark, landing / ".upload", table, list(rows))
+        (landing / ".upload").rename(landing / f"{len(list(landing.glob('*.parquet')))}.parquet")
 
     return land
 
@@ -142,6 +143,19 @@ def test_a_file_that_lands_with_an_old_timestamp_still_counts(store, landing, de
     assert store.read(ledger.UNIQUE_TRANSACTIONS.name).count() == 2
 
 
+def test_a_stream_with_an_interval_keeps_running(store, landing, deliver):
+    deliver("internal_transactions", movement(1))
+    stream = ledger.start_unique_transactions(store, str(landing), Pace(interval="1 second"))
+    try:
+        stream.processAllAvailable()
+        deliver("internal_transactions", movement(1), movement(2))
+        stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert store.read(ledger.UNIQUE_TRANSACTIONS.name).count() == 2
+
+
 def test_results_without_their_checkpoint_are_not_resumed(store, landing, deliver):
     with store.transaction() as pending:
         pending.notes["last_batch_of_unique_transactions"] = 3
