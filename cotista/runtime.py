@@ -20,6 +20,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 8
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -83,6 +84,25 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each action's shuffle files as it ends, not at some later garbage collection.
+
+    A chain of stored steps never reads them again, so it then needs the disk of one step only.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """A task count for rows that stand for much work, which Spark mustn't merge by their size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy: its cores, or else ``spark.default.parallelism``."""
     return spark.sparkContext.defaultParallelism
