@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotista.llm import web_archive
+from cotista.llm.fitting import in_fold
+from cotista.llm.jaccard_join import jaccard_join
+from cotista.llm.language_id import fit_language_model
 from cotista.llm.mixing import Mix, mix_sources
 from cotista.llm.multi_index import build_multi_index
 from cotista.llm.packing import Packing, pack_documents
+from cotista.llm.quality import fit_quality_model
+from cotista.llm.subword_model import read_subword_model
 from cotista.llm.token_ids import vocabulary_path
+from cotista.llm.toxicity import SeverityModel, fit_severity_model
 from cotista.llm.va_file import exact_top_k
 from cotista.llm.vectors import is_finite
+from cotista.llm.word_counts import count_words
 from cotista.runtime import scratch_folder
 from cotista.sources.raw import raw_path
 
+LEAST_QUALITY = 0.7
+
 _NEIGHBOURS = 5
 _IS_QUERY = "vec_id % 50 = 0"
 
@@ -45,6 +54,54 @@ def training_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, weights=(5, 2, 1), budget_share=1.5, max_repeats=2)
 
 
+def severity_model(docs: DataFrame, labels: DataFrame) -> SeverityModel:
+    """Four grades: clean, and the documents flagged as toxic in three tiers."""
+    return fit_severity_model(docs, labels, "toxic", tiers=3)
+
+
+def near_duplicate_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each document's group of near copies: 85% of their four-word shingles in common."""
+    return jaccard_join(read_table(spark, raw_dir, "documents"), n=4, threshold=0.85)
+
+
+def quality_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each document's quality, by rules learnt without the labels of a held-out quarter."""
+    docs, held_out = read_table(spark, raw_dir, "documents"), in_fold(2, 4)
+    model = fit_quality_model(docs, read_table(spark, raw_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def toxicity_grades(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether each document is toxic, and how severely."""
+    docs = read_table(spark, raw_dir, "documents")
+    model = severity_model(docs, read_table(spark, raw_dir, "labels"))
+    return docs.select("doc_id", model.assess("text").alias("found")).select("doc_id", "found.*")
+
+
+def language_model_scores(
+    spark: SparkSession, raw_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's subword likelihood beside a word unigram's, with a fifth held out."""
+    docs, held_out = read_table(spark, raw_dir, "documents"), in_fold(1, 5)
+    counts = count_words(docs.where(~held_out))
+    model = read_subword_model(vocabulary_path("piece_bpe_32k.model", tokenizer_dir)).adapted(counts)
+    kept = "doc_id", held_out.alias("held_out"), model.score("text").alias("score")
+    train_tokens = F.lit(counts.tokens).cast("long").alias("train_tokens")
+    return counts.score(docs, *kept).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def document_languages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each document's language and its spans, learnt without a held-out quarter."""
+    docs, held_out = read_table(spark, raw_dir, "documents"), in_fold(2, 4)
+    found = fit_language_model(docs.where(~held_out)).identify("text").alias("found")
+    return docs.select("doc_id", held_out.alias("held_out"), found).selectExpr(
+        "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "size(found.spans) AS n_spans"
+    )
+
+
 def packed_pieces(spark: SparkSession, raw_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     return training_pieces(read_table(spark, raw_dir, "documents"), tokenizer_dir).drop("ids")

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cotista.llm import warc_records, zip_directory
 from cotista.llm.warc_records import Page
 from cotista.operators.joins import lookup_join
-from cotista.runtime import materialize
+from cotista.runtime import materialize, shuffle_tasks
 from cotista.sources.landing import arrow_uri
 
 _WARC_NAME = "data.warc.gz"
@@ -108,7 +108,8 @@ def locate_records(packages: DataFrame, folder: str) -> DataFrame:
             with _opened(uri, path) as file:
                 yield from _batches(((path, *found) for found in _ranges(file)), _RANGES)
 
-    paths = packages.select("file_path").dropna().repartition(_task_count(packages), "file_path")
+    tasks = shuffle_tasks(packages.sparkSession)
+    paths = packages.select("file_path").dropna().repartition(tasks, "file_path")
     return paths.distinct().mapInArrow(locate, from_arrow_schema(_RANGES))
 
 
@@ -130,7 +131,7 @@ def read_records(ranges: DataFrame, folder: str) -> DataFrame:
 
     stretch = F.expr(f"offset DIV {_TASK_BYTES}")
     places = ranges.select("file_path", "offset", "length")
-    dealt = places.repartition(_task_count(ranges), "file_path", stretch)
+    dealt = places.repartition(shuffle_tasks(ranges.sparkSession), "file_path", stretch)
     ordered = dealt.sortWithinPartitions("file_path", "offset")
     return ordered.mapInArrow(read, from_arrow_schema(_RECORDS))
 
@@ -210,11 +211,6 @@ def _opened(uri: str, path: str) -> Iterator[pa.NativeFile]:
             raise ValueError(f"Can't read {path}: {error!r}") from error
 
 
-def _task_count(df: DataFrame) -> int:
-    """Paths and ranges are small but stand for much work, so Spark mustn't merge them by size."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _BATCH_ROWS):

@@ -61,6 +61,22 @@ def bare_words(words: pa.Array) -> pa.Array:
     return pc.replace_with_mask(lowered, mixed, cleaned)
 
 
+def framed_bytes(words: pa.Array, before: str, after: str) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of all words in one array, each between two marks, and the length of each."""
+    framed = pc.binary_join_element_wise(before, words.cast(pa.string()), after, "")
+    lengths = pc.binary_length(framed).to_numpy()
+    return np.frombuffer(framed.buffers()[2] or b"", np.uint8, lengths.sum()), lengths
+
+
+def places_in(distinct: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each of some different words stands in a longer list of them, or -1."""
+    # Arrow hashes the second argument anew on every call, so that is the shorter list.
+    wanted_at = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+    places = np.full(len(distinct), -1)
+    places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+    return places
+
+
 class WordCache:
     """Remembers a costly function of words, in bounded memory.
 
@@ -74,9 +90,7 @@ class WordCache:
 
     def __call__(self, distinct: pa.Array) -> pa.Array:
         distinct = distinct.cast(pa.string())
-        wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        places = places_in(distinct, self._words)
         is_new = places < 0
         new_words = distinct.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new_words))
@@ -87,10 +101,10 @@ class WordCache:
         return values.take(places)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of a few megabytes, which bounds a task's working memory."""
+def text_slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts of about ``size`` bytes, which bounds a task's working memory."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = (np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1).tolist()
+    cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
     return map(slice, [0, *cuts], [*cuts, len(texts)])
 
 
