@@ -73,7 +73,7 @@ def fit_severity_model(
     tiers: int | None = None,
     max_examples: int = 20_000,
     max_features: int = 2_000,
-    lasso: float = 1.0,
+    lasso: float = 0.3,
 ) -> SeverityModel:
     """Learn from at most ``max_examples`` documents graded from 0 (clean) upwards.
 
@@ -91,8 +91,9 @@ def fit_severity_model(
 
     def entries(texts: pa.Array) -> pa.Array:
         matrix = feature_rows(texts, features)
+        by_row = np.argsort(matrix.rows, kind="stable")
         lengths = np.bincount(matrix.rows, minlength=len(texts))
-        lists = [as_lists(matrix.columns, lengths), as_lists(matrix.values, lengths)]
+        lists = [as_lists(part[by_row], lengths) for part in (matrix.columns, matrix.values)]
         return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
     row = map_texts("text", lambda: entries, "struct<columns: array<long>, values: array<double>>")
