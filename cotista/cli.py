@@ -19,6 +19,7 @@ from cotista.incremental.fund_mart import update_fund_mart
 from cotista.incremental.transactions import merge_transactions
 from cotista.jobs import queries as job_queries
 from cotista.jobs.dashboard import MartReader, refresh_dashboard
+from cotista.jobs.deliveries import load_deliveries
 from cotista.jobs.ingest import ingest_reports, ingestion_status
 from cotista.jobs.refresh import Sources, rebuild_marts, refresh
 from cotista.jobs.summary import control_totals, run_summary
@@ -26,10 +27,8 @@ from cotista.plans import queries as plan_queries
 from cotista.plans.tables import Tables
 from cotista.quality import queries as quality_queries
 from cotista.session import build_session
-from cotista.settings import Period, Settings
+from cotista.settings import DEFAULT_END_YEAR, DEFAULT_START_YEAR, Period, Settings
 from cotista.sources import queries as source_queries
-from cotista.sources.raw import raw_path
-from cotista.sources.synthetic import DEFAULT_SEED, LedgerGenerator
 from cotista.storage.lake import Lake
 from cotista.storage.store import FILE_FORMATS
 from cotista.storage.warehouse import open_warehouse, query_warehouse
@@ -90,11 +89,13 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild silver and gold from the raw sources, and load the warehouse."""
+    funds = spark.read.text(args.funds).toDF("fund_cnpj") if args.funds else None
     published = refresh(
         Lake(spark, args.lake),
-        Sources(args.raw, args.reports, args.registry),
+        Sources(args.raw, args.reports, args.registry, args.rates, args.prices, funds),
         args.settings,
         warehouse=args.warehouse,
+        database=args.database,
         skip_public=args.skip_public,
         strict=args.strict,
         file_format=args.format,
@@ -108,11 +109,17 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return files.groupBy("status", "loaded_in_run").count().orderBy(F.desc("loaded_in_run"))
 
 
+def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take newly landed report files through to the current fund days and their monthly mart."""
+    store = load_deliveries(Lake(spark, args.lake), args.reports, args.registry)
+    return control_totals(spark, store.snapshot()).drop("net_flow_total")
+
+
 def _marts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the marts from the stored dimensions and facts."""
     lake = Lake(spark, args.lake)
     marts = rebuild_marts(lake, args.settings).gold
-    open_warehouse(spark, args.warehouse or lake.default_warehouse).load(marts)
+    open_warehouse(spark, args.warehouse or lake.default_warehouse, args.database).load(marts)
     return control_totals(spark, marts)
 
 
@@ -159,14 +166,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return query(spark, args.raw, **({"lake_dir": args.lake} if "lake_dir" in accepted else {}))
 
 
-def _demo_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write a made-up ledger as new raw tables, to try the jobs without real customers."""
-    generator = LedgerGenerator(args.settings, args.seed)
-    tables = generator.ledger(spark, args.customers, args.accounts, args.transactions)
-    for name, table in tables.items():
-        table.write.parquet(raw_path(args.raw, name))
-    written = Tables(spark, args.raw)
-    return control_totals(spark, {name: written[name] for name in tables}).drop("net_flow_total")
+def _expirable(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the folders that no recent version of any table needs. Nothing is removed."""
+    folders = Lake(spark, args.lake).expirable_folders(args.keep_versions, args.warehouse)
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
 
 
 def _build_parser() -> ArgumentParser:
@@ -176,8 +179,8 @@ def _build_parser() -> ArgumentParser:
     common.add_argument("--show", type=int, default=30, help="rows to print without --output")
 
     years = ArgumentParser(add_help=False)
-    years.add_argument("--start-year", type=int, help=f"default: {Settings.start_year}")
-    years.add_argument("--end-year", type=int, help=f"default: {Settings.end_year}")
+    years.add_argument("--start-year", type=int, help=f"default: {DEFAULT_START_YEAR}")
+    years.add_argument("--end-year", type=int, help=f"default: {DEFAULT_END_YEAR}")
     years.add_argument("--as-of", type=date.fromisoformat, help="day of the run; default: today")
 
     tickers = ArgumentParser(add_help=False)
@@ -190,6 +193,8 @@ def _build_parser() -> ArgumentParser:
     lake.add_argument("--lake", required=True, help="folder that holds all layers")
     warehouse = ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", help="folder or JDBC URL; default: <lake>/warehouse")
+    catalog = ArgumentParser(add_help=False)
+    catalog.add_argument("--database", help="show a folder warehouse in the catalog by this name")
 
     parser = ArgumentParser(prog="cotista", description="Investment-fund analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -202,18 +207,25 @@ def _build_parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    job = add("refresh", _refresh, raw, lake, warehouse, years, tickers)
+    job = add("refresh", _refresh, raw, lake, warehouse, catalog, years, tickers)
     job.add_argument("--skip-public", action="store_true", help="rebuild only the ledger's tables")
     job.add_argument("--fund-limit", type=int, help="keep only this many of the largest funds")
     job.add_argument("--strict", action="store_true", help="fail if a past month has no report")
     job.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of silver and gold")
     job.add_argument("--reports", help="landing folder to use in place of the raw reports")
     job.add_argument("--registry", help="landing folder to use in place of the raw register")
+    job.add_argument("--rates", help="landing folder to use in place of the raw rate answers")
+    job.add_argument("--prices", help="landing folder to use in place of the raw quotes")
+    job.add_argument("--funds", help="text file or folder with one id per fund to load")
 
     job = add("ingest", _ingest, lake)
     job.add_argument("--reports", required=True, help="landing folder of the report files")
 
-    add("marts", _marts, lake, warehouse, tickers)
+    job = add("deliveries", _deliveries, lake)
+    job.add_argument("--reports", required=True, help="landing folder of the report files")
+    job.add_argument("--registry", required=True, help="landing folder of the register files")
+
+    add("marts", _marts, lake, warehouse, catalog, tickers)
 
     job = add("dashboard", _dashboard, lake, warehouse)
     job.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FROM", "TO"))
@@ -235,9 +247,7 @@ def _build_parser() -> ArgumentParser:
     job.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     job.add_argument("--lake", help="where a query that publishes writes; default: scratch")
 
-    job = add("demo-ledger", _demo_ledger, raw, years)
-    job.add_argument("--customers", type=int, default=900)
-    job.add_argument("--accounts", type=int, default=1_100)
-    job.add_argument("--transactions", type=int, default=14_000)
-    job.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    job = add("expirable", _expirable, lake)
+    job.add_argument("--keep-versions", type=int, default=1, help="of each store")
+    job.add_argument("--warehouse", nargs="*", default=[], help="folders outside the lake to spare")
     return parser

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from cotista.operators.dedupe import latest_row
 from cotista.plans.silver import usable_reports
 from cotista.schemas import FILING_MEASURES
+from cotista.sources.filings import arrival_order
 from cotista.storage.merge import KeyedTable, compact, upsert
-from cotista.storage.store import TableStore
+from cotista.storage.store import TableStore, Transaction
 
 FUND_DAYS = KeyedTable("current_fund_days", ["fund_cnpj", "date"], "year(date) * 100 + month(date)")
 
@@ -20,15 +21,21 @@ def current_fund_days(reports: DataFrame, measures: Iterable[str] = FILING_MEASU
 
     Rows are picked whole, so Spark can't prune their columns; ask only for the ``measures`` needed.
     """
-    return latest_row(_filings(reports, measures), FUND_DAYS.key, ["report_seq"])
+    return latest_row(_filings(reports, measures), FUND_DAYS.key, arrival_order(reports))
 
 
 def merge_fund_days(store: TableStore, reports: DataFrame) -> None:
     """Merge a batch of typed reports. Those without a fund or a valid day are rejected."""
     with store.transaction() as pending:
-        upsert(pending, FUND_DAYS, _filings(reports, FILING_MEASURES), version="report_seq")
-        compact(pending, FUND_DAYS)
+        upsert_fund_days(pending, reports)
+
+
+def upsert_fund_days(pending: Transaction, reports: DataFrame) -> None:
+    """The same within a transaction. A table takes either unpacked reports or landed ones."""
+    upsert(pending, FUND_DAYS, _filings(reports, FILING_MEASURES), *arrival_order(reports))
+    compact(pending, FUND_DAYS)
 
 
 def _filings(reports: DataFrame, measures: Iterable[str]) -> DataFrame:
-    return usable_reports(reports).select(*FUND_DAYS.key, "report_seq", "source_month", *measures)
+    columns = *FUND_DAYS.key, *arrival_order(reports), "source_month", *measures
+    return usable_reports(reports).select(*columns)

@@ -7,6 +7,7 @@ from each one's earliest affected month. The price that leads into that month co
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,10 +20,11 @@ from cotista.operators.joins import lookup_join
 from cotista.plans import marts, silver, star
 from cotista.runtime import materialize, scratch_scope
 from cotista.schemas import MARTS, TableSchema
+from cotista.sources.filings import arrival_order
 from cotista.storage.merge import KeyedTable, compact, insert_new, replace_rows
-from cotista.storage.store import Snapshot, TableStore
+from cotista.storage.store import Snapshot, TableStore, Transaction
 
-# A report never changes, so its sequence number fixes its date and with that its partition.
+# A report never changes, so its place in arrival order fixes its date and with that its partition.
 DAILY_ROWS = KeyedTable("fund_reports", ["report_seq"], "year(date) * 100 + month(date)")
 MONTHS = KeyedTable("fund_months", ["fund_cnpj", "month_start"], "year(month_start)")
 APPLIED_FILES = "applied_files"
@@ -45,9 +47,11 @@ def update_fund_mart(store: TableStore, reports: DataFrame, registry: DataFrame)
         applied = pending.notes.get(APPLIED_FILES, [])
         files = {name: month for name, month in _files(reports).items() if name not in applied}
         if files or MONTHS.name not in pending:
-            arriving = reports.where(F.col("source_month").isin(list(files.values())))
-            added = insert_new(pending, DAILY_ROWS, silver.usable_reports(arriving), ["date"])
-            replace_rows(pending, MONTHS, _recompute(pending, added, registry))
+            arriving = silver.usable_reports(reports.where(_file_month().isin([*files.values()])))
+            table = replace(DAILY_ROWS, key=arrival_order(reports))
+            recompute_months(
+                pending, table, insert_new(pending, table, arriving, ["date"]), registry
+            )
             compact(pending, DAILY_ROWS)
             pending.notes[APPLIED_FILES] = sorted([*applied, *files])
     return sorted(files.values())
@@ -58,14 +62,28 @@ def read_fund_mart(store: TableStore) -> DataFrame:
     return conform(store.read(MONTHS.name), _MART)
 
 
+def recompute_months(
+    pending: Transaction, days: KeyedTable, changed: DataFrame, registry: DataFrame
+) -> None:
+    """Renew the mart for the ``changed`` rows of ``days``, a table of reports stored by month."""
+    replace_rows(pending, MONTHS, _recompute(pending, days, changed, registry))
+
+
+def _file_month() -> Column:
+    """Landed files whose name tells no month count as one file, of January 1970."""
+    return F.coalesce("source_month", F.lit(date(1970, 1, 1)))
+
+
 def _files(reports: DataFrame) -> dict[str, date]:
     """The month of each file, by a name that also tells which reports the file holds."""
-    fingerprint = F.sum(F.xxhash64("report_seq").cast("decimal(20,0)"))
-    months = reports.groupBy("source_month").agg(F.count("*"), fingerprint).collect()
+    fingerprint = F.sum(F.xxhash64(*arrival_order(reports)).cast("decimal(20,0)"))
+    months = reports.groupBy(_file_month()).agg(F.count("*"), fingerprint).collect()
     return {f"{month}/{rows}/{digest}": month for month, rows, digest in months}
 
 
-def _recompute(stored: Snapshot, added: DataFrame, registry: DataFrame) -> DataFrame:
+def _recompute(
+    stored: Snapshot, table: KeyedTable, added: DataFrame, registry: DataFrame
+) -> DataFrame:
     """The mart's rows of each named fund in ``added``, from its earliest affected month on."""
     affected = materialize(
         added.groupBy("fund_cnpj")
@@ -76,17 +94,17 @@ def _recompute(stored: Snapshot, added: DataFrame, registry: DataFrame) -> DataF
     mart = stored.get(MONTHS.name, empty_table(stored.spark, _STORED_MONTH))
     settled = mart.drop("public_fund_name").join(affected, "fund_cnpj").where(~is_affected)
 
-    days = union_by_name([_affected_days(stored, affected), _opening_prices(settled)])
+    days = union_by_name([_affected_days(stored, table, affected), _opening_prices(settled)])
     fresh = star.fund_months(silver.fund_days(days)).join(affected, "fund_cnpj").where(is_affected)
     indexed = marts.with_return_index(union_by_name([fresh, settled]))
     return conform(indexed.where(is_affected), _STORED_MONTH)
 
 
-def _affected_days(stored: Snapshot, affected: DataFrame) -> DataFrame:
-    starts = DAILY_ROWS.partitions_of(affected.select(F.col("from_month").alias("date")))
+def _affected_days(stored: Snapshot, table: KeyedTable, affected: DataFrame) -> DataFrame:
+    starts = table.partitions_of(affected.select(F.col("from_month").alias("date")))
     first = min(starts, default=float("inf"))
-    needed = [part for part in stored.partitions(DAILY_ROWS.name) if part >= first]
-    days = stored.read(DAILY_ROWS.name, needed)
+    needed = [part for part in stored.partitions(table.name) if part >= first]
+    days = stored.read(table.name, needed)
     dated = lookup_join(days, {"fund_cnpj": affected})
     return dated.where(F.col("date") >= F.col("from_month")).select(*days.columns)
 

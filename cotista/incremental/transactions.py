@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cotista.functions.dates import date_key
+from cotista.operators.dedupe import latest_row
 from cotista.operators.flows import split_flows
 from cotista.plans.silver import usable_transactions
 from cotista.storage.merge import KeyedTable, compact, upsert
@@ -12,15 +13,27 @@ from cotista.storage.store import TableStore
 
 # A correction can move a transaction to another month, so partitions follow the id. Runs of
 # consecutive ids share one, because an export holds mostly recent ids and then touches few.
-# The runs lengthen with the ids: a million ids make 6 partitions, a trillion make 6,250.
-ID_RANGES = "bigint(sqrt(abs(double(transaction_id))) / 160) % 8192"
+# A run has four million ids, about one file, however many there are. After a trillion ids the
+# numbers repeat, so that even scattered ids give a bounded number of partitions.
+ID_RANGES = "pmod(shiftright(transaction_id, 22), 262144)"
 
 TRANSACTIONS = KeyedTable("current_transactions", ["transaction_id"], ID_RANGES)
 
 
+def current_transactions(exports: DataFrame) -> DataFrame:
+    """The table that merging all the raw ledger rows would give, computed in one pass."""
+    return latest_row(_versions(exports), TRANSACTIONS.key, ["export_date"])
+
+
 def merge_transactions(store: TableStore, export: DataFrame) -> None:
     """Merge raw ledger rows. Those without a date or a product are rejected and replace nothing."""
-    rows = split_flows(usable_transactions(export)).select(
+    with store.transaction() as pending:
+        upsert(pending, TRANSACTIONS, _versions(export), "export_date")
+        compact(pending, TRANSACTIONS)
+
+
+def _versions(export: DataFrame) -> DataFrame:
+    return split_flows(usable_transactions(export)).select(
         "transaction_id",
         "export_date",
         date_key("transaction_date").alias("date_key"),
@@ -31,6 +44,3 @@ def merge_transactions(store: TableStore, export: DataFrame) -> None:
         "amount",
         "net_flow_amount",
     )
-    with store.transaction() as pending:
-        upsert(pending, TRANSACTIONS, rows, version="export_date")
-        compact(pending, TRANSACTIONS)

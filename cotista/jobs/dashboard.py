@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import compress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotista.jobs.summary import control_totals
 from cotista.operators.columns import MissingColumnsError, conform, empty_table, union_by_name
 from cotista.plans import dashboard
 from cotista.runtime import concurrently
@@ -22,6 +24,8 @@ from cotista.storage.warehouse import open_warehouse
 
 log = logging.getLogger(__name__)
 
+_SPARK_ERRORS = (Py4JJavaError, PySparkException)
+
 
 class MartReader:
     """The seven marts from the warehouse, or from the gold files if it is down or has no tables.
@@ -33,22 +37,23 @@ class MartReader:
         self._spark = gold.spark
         try:
             tables = open_warehouse(gold.spark, warehouse).tables()
-        except (Py4JJavaError, PySparkException) as error:
+        except _SPARK_ERRORS as error:
             # The message may repeat the URL and a password in it, so only its kind is logged.
             log.warning("The warehouse can't be reached (%s)", type(error).__name__)
             tables = {}
         self.source = "warehouse" if tables else "files"
         self._tables = tables or gold.snapshot()
         self.missing = [name for name in MARTS if name not in self._tables]
+        self.unreadable: list[str] = []
         log.info("Reading marts from the %s", self.source)
         if self.missing:
             log.warning("Not found in the %s: %s", self.source, ", ".join(self.missing))
 
     def read(self, name: str) -> DataFrame:
-        """A mart with its declared column types. One that the source lacks has no rows."""
+        """A mart with its declared column types. One that is missing or unreadable has no rows."""
         if name not in MARTS:
             raise ValueError(f"{name!r} isn't one of the dashboard's marts")
-        if name in self.missing:
+        if name in self.missing or name in self.unreadable:
             return empty_table(self._spark, MARTS[name])
         mart = self._tables[name]
         present = set(mart.columns)
@@ -57,6 +62,21 @@ class MartReader:
         }
         return conform(mart, TableSchema(declared))
 
+    def find_unreadable(self) -> list[str]:
+        """Read every mart in full, and return those that newly fail. They then count as empty."""
+
+        def fails(name: str) -> bool:
+            try:
+                self.read(name).write.format("noop").mode("append").save()
+            except _SPARK_ERRORS as error:
+                log.warning("%s can't be read (%s)", name, type(error).__name__)
+                return True
+            return False
+
+        found = list(compress(MARTS, concurrently(self._spark, fails, MARTS)))
+        self.unreadable += found
+        return found
+
     def describe(self) -> DataFrame:
         """Per mart: the source, whether it was found there, its rows and its latest month."""
 
@@ -108,11 +128,35 @@ CHARTS = {
 
 @dataclass(frozen=True)
 class DashboardRun:
-    """The period shown, the data sets as written, and the columns that each skipped one lacks."""
+    """The period shown, the data sets as written, and what stood in the way of any of them."""
 
     period: Period
     datasets: Snapshot
     skipped: Mapping[str, list[str]]
+    """The columns that each withdrawn data set lacks."""
+    unreadable: frozenset[str]
+    """The marts that failed when read."""
+
+    def status(self, dataset: str) -> str:
+        """``complete``, ``partial`` if only some of its marts could be read, or ``skipped``."""
+        marts = set(CHARTS[dataset].marts)
+        if dataset in self.skipped or marts <= self.unreadable:
+            return "skipped"
+        return "partial" if marts & self.unreadable else "complete"
+
+    def report(self) -> DataFrame:
+        """``tab``, ``dataset``, ``status`` and ``row_count`` of each written data set."""
+        name = F.col("table_name")
+
+        def label(values: Iterable[str]) -> Column:
+            return F.map_from_arrays(F.lit(list(CHARTS)), F.lit(list(values)))[name]
+
+        return control_totals(self.datasets.spark, self.datasets).select(
+            label(chart.tab for chart in CHARTS.values()).alias("tab"),
+            name.alias("dataset"),
+            label(map(self.status, CHARTS)).alias("status"),
+            "row_count",
+        )
 
 
 def refresh_dashboard(
@@ -120,9 +164,25 @@ def refresh_dashboard(
 ) -> DashboardRun:
     """Replace the data set of every chart. Without a ``period`` all months are shown.
 
-    A data set whose mart lacks required columns is skipped, and its earlier version is withdrawn
-    rather than shown beside newer figures.
+    A mart that fails when read counts as empty, and the charts that don't need it are unaffected. A
+    data set whose mart lacks required columns is withdrawn. Either way no earlier version is left
+    standing beside newer figures.
     """
+    try:
+        run = _write_charts(reader, output, as_of, period)
+    except _SPARK_ERRORS:
+        if not reader.find_unreadable():
+            raise
+        run = _write_charts(reader, output, as_of, period)
+    for name in CHARTS:
+        if run.status(name) != "complete":
+            log.warning("The data set %s is %s", name, run.status(name))
+    return run
+
+
+def _write_charts(
+    reader: MartReader, output: TableStore, as_of: date, period: Period | None
+) -> DashboardRun:
     marts = {name: reader.read(name) for name in MARTS}
     if period is None:
         monthly = [mart for mart in marts.values() if "month_start" in mart.columns]
@@ -143,4 +203,4 @@ def refresh_dashboard(
                 pending.drop(name)
 
         concurrently(output.spark, write, CHARTS)
-    return DashboardRun(period, pending.only(CHARTS), skipped)
+    return DashboardRun(period, pending.only(CHARTS), skipped, frozenset(reader.unreadable))

@@ -1,4 +1,4 @@
-"""Landed report files, unpacked once into the bronze layer."""
+"""Landed files into the bronze layer: report archives once each, the other sources as a whole."""
 
 from __future__ import annotations
 
@@ -7,16 +7,27 @@ from pyspark.sql import functions as F
 
 from cotista.operators.columns import union_by_name
 from cotista.runtime import materialize, scratch_scope
-from cotista.sources import filings, landing
+from cotista.settings import Period
+from cotista.sources import archives, filings, indicators, landing, market
+from cotista.storage.merge import KeyedTable, append_compactly, compact
 from cotista.storage.store import Snapshot, TableStore
 
 REPORTS = "bronze_fund_reports"
 REGISTRY = "bronze_fund_registry"
+RESPONSES = "indicator_responses"
+QUOTES = "market_quotes"
 LOADED_FILES = "loaded_files"
 UNREADABLE_FILES = "unreadable_files"
-UNUSABLE_MEMBERS = "unusable_members"
+MEMBER_PROBLEMS = "member_problems"
+REGISTRY_PROBLEMS = "registry_file_problems"
+RESPONSE_PROBLEMS = "unreadable_responses"
+QUOTE_PROBLEMS = "unreadable_price_files"
 
-_BY_SOURCE_MONTH = "coalesce(year(source_month) * 100 + month(source_month), 0)"
+_BY_SOURCE_MONTH = KeyedTable(
+    REPORTS,
+    ["file_path", "member_name", "row_no"],
+    "coalesce(year(source_month) * 100 + month(source_month), 0)",
+)
 _LAST_RUN = "last_ingest_run"
 
 
@@ -33,29 +44,67 @@ def ingest_reports(bronze: TableStore, landing_dir: str) -> Snapshot:
         if LOADED_FILES in pending:
             listing = listing.join(pending[LOADED_FILES], "file_path", "left_anti")
         listing = materialize(listing)
-        candidates = landing.fetch_files(listing, landing_dir)
-        problems = materialize(filings.report_file_problems(candidates))
-        is_unreadable = F.col("problem") == "unreadable"
-        unreadable = problems.where(is_unreadable).select("file_path", "detail")
+        files = archives.unpack(landing.fetch_files(listing, landing_dir))
+        unreadable = files.unreadable.withColumnRenamed("error", "detail")
         readable = listing.join(unreadable, "file_path", "left_anti")
         if LOADED_FILES in pending and _nothing_new(readable, unreadable, pending):
             return bronze.snapshot()
 
-        run = pending.notes[_LAST_RUN] = pending.notes.get(_LAST_RUN, 0) + 1
-        rows = filings.read_reports(landing.fetch_files(readable, landing_dir))
-        added = pending.append(REPORTS, rows, F.expr(_BY_SOURCE_MONTH))
+        run = pending.notes[_LAST_RUN] = last_run(pending) + 1
+        added = pending.append(REPORTS, filings.read_reports(files), _BY_SOURCE_MONTH.partition)
         counts = added.groupBy("file_path").agg(F.count("*").alias("row_count"))
         entries = readable.withColumn("loaded_in_run", F.lit(run)).join(counts, "file_path", "left")
-        pending.append(LOADED_FILES, entries.fillna(0))
-        pending.append(UNUSABLE_MEMBERS, problems.where(~is_unreadable).drop("problem"))
+        append_compactly(pending, LOADED_FILES, entries.fillna(0))
+        problems = filings.report_file_problems(files).where("problem != 'unreadable'")
+        append_compactly(pending, MEMBER_PROBLEMS, problems)
         pending.replace(UNREADABLE_FILES, unreadable)
+        compact(pending, _BY_SOURCE_MONTH)
     return pending
 
 
+@scratch_scope()
 def ingest_registry(bronze: TableStore, landing_dir: str) -> Snapshot:
     """Replace the bronze register with the files in ``landing_dir``, which hold all of it."""
-    files = landing.read_files(bronze.spark, landing_dir)
-    return bronze.publish({REGISTRY: filings.read_registry(files)})
+    files = archives.unpack(landing.read_files(bronze.spark, landing_dir))
+    problems = filings.registry_file_problems(files)
+    return bronze.publish({REGISTRY: filings.read_registry(files), REGISTRY_PROBLEMS: problems})
+
+
+def ingest_responses(bronze: TableStore, landing_dir: str) -> Snapshot:
+    """Replace the saved rate answers with the files in ``landing_dir``."""
+    with bronze.transaction() as pending:
+        files = landing.read_files(bronze.spark, landing_dir)
+        responses = pending.replace(RESPONSES, indicators.landed_responses(files))
+        pending.replace(RESPONSE_PROBLEMS, indicators.landed_problems(responses))
+    return pending
+
+
+@scratch_scope()
+def ingest_quotes(bronze: TableStore, landing_dir: str) -> Snapshot:
+    """Replace the market quotes with the price files in ``landing_dir``."""
+    quotes, unreadable = market.landed_quotes(landing.read_files(bronze.spark, landing_dir))
+    return bronze.publish({QUOTES: quotes, QUOTE_PROBLEMS: unreadable})
+
+
+def last_run(bronze: Snapshot) -> int:
+    """The number of the latest run of :func:`ingest_reports` that changed the layer."""
+    return bronze.notes.get(_LAST_RUN, 0)
+
+
+def reports_after_run(bronze: Snapshot, run: int) -> DataFrame:
+    """The reports that later runs loaded. Only the months of their files are read."""
+    files = bronze[LOADED_FILES].where(F.col("loaded_in_run") > run)
+    months = files.select(filings.file_month(F.col("file_path")).alias("source_month"))
+    reports = bronze.read(REPORTS, _BY_SOURCE_MONTH.partitions_of(months))
+    return reports.join(files, "file_path", "left_semi")
+
+
+def reports_of_years(bronze: Snapshot, years: Period | None) -> DataFrame:
+    """The reports in the files of these years; all for ``None``."""
+    months = bronze.partitions(REPORTS)
+    if years:
+        months = [month for month in months if years.start.year <= month // 100 <= years.end.year]
+    return bronze.read(REPORTS, months)
 
 
 def ingestion_status(bronze: Snapshot) -> DataFrame:

@@ -5,19 +5,22 @@ They write to ``lake_dir``, or to a new scratch folder if none is given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotista.functions.aggregates import money_sum
-from cotista.jobs.dashboard import CHARTS, MartReader, refresh_dashboard
+from cotista.jobs.answers import answer_totals, write_answers
+from cotista.jobs.dashboard import MartReader, refresh_dashboard
 from cotista.jobs.refresh import Sources, buildable_marts, refresh, refresh_public_funds
-from cotista.jobs.summary import control_totals, run_summary
+from cotista.jobs.summary import control_totals, fund_outcomes, monthly_overview, run_summary
 from cotista.operators.columns import empty_table, union_by_name
 from cotista.plans.publish import publish_tables
 from cotista.plans.tables import Tables
 from cotista.runtime import concurrently
 from cotista.schemas import MARTS, MODEL
-from cotista.settings import DEFAULT_FUND_LIMIT, REPORTING_DATE, Period, Settings
+from cotista.settings import DEFAULT_FUND_LIMIT, OPERATING, REPORTING_DATE, Period, Settings
 from cotista.storage.lake import Lake
 from cotista.storage.warehouse import open_warehouse
 
@@ -46,6 +49,43 @@ def ledger_only_refresh(
     return full_refresh(spark, raw_dir, lake_dir, skip_public=True)
 
 
+def year_range_refresh(
+    spark: SparkSession,
+    raw_dir: str,
+    lake_dir: str | None = None,
+    start_year: int = 2022,
+    end_year: int = 2023,
+) -> DataFrame:
+    """The same job for some years and their report files, returning the marts month by month."""
+    settings = Settings(start_year, end_year, as_of=REPORTING_DATE)
+    return monthly_overview(refresh(Lake(spark, lake_dir), Sources(raw_dir), settings).gold)
+
+
+def fund_list_refresh(
+    spark: SparkSession, raw_dir: str, lake_dir: str | None = None, funds: DataFrame | None = None
+) -> DataFrame:
+    """Publish the tables of listed funds, by default those in operation, and say how each fared."""
+    if funds is None:
+        funds = Tables(spark, raw_dir)["bronze_fund_registry"].where(F.col("status") == OPERATING)
+    published = refresh_public_funds(
+        Lake(spark, lake_dir), Sources(raw_dir, funds=funds), _SETTINGS
+    )
+    return fund_outcomes(funds, published)
+
+
+def warehouse_sql_answers(
+    spark: SparkSession, raw_dir: str, lake_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load the model into the catalog, and total the answers that another session gets from it."""
+    lake, database = Lake(spark, lake_dir), database or f"warehouse_{uuid.uuid4().hex}"
+    model = publish_tables(lake, MODEL, raw_dir).gold
+    open_warehouse(spark, lake.default_warehouse, database).load(model)
+    analyst = spark.newSession()
+    output = Lake(analyst, lake.path).store("answers")
+    write_answers(analyst, database, output, _SETTINGS)
+    return answer_totals(lake.store("answers").snapshot())
+
+
 def top_funds_refresh(
     spark: SparkSession,
     raw_dir: str,
@@ -86,13 +126,10 @@ def build_available_marts(
 def write_layer_csv(spark: SparkSession, raw_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Export customers and transactions as CSV, and total the export per customer for an audit.
 
-    The export goes to the lake's ``csv`` folder, beside the Parquet layers. It is made twice, so
-    the audit also shows that a rerun replaces it and doubles nothing.
+    The export goes to the lake's ``csv`` folder, beside the Parquet layers.
     """
-    lake = Lake(spark, f"{Lake(spark, lake_dir).path}/csv")
-    for _ in range(2):
-        publish_tables(lake, ["dim_customer", "fact_transactions"], raw_dir, file_format="csv")
-    export = lake.gold.snapshot()
+    lake, names = Lake(spark, lake_dir).csv_export, ["dim_customer", "fact_transactions"]
+    export = publish_tables(lake, names, raw_dir, file_format="csv")
     activity = (
         export["fact_transactions"]
         .groupBy("customer_id")
@@ -114,8 +151,4 @@ def dashboard_refresh(
     gold = publish_tables(lake, [*shared_facts, *MARTS], raw_dir).gold
     open_warehouse(spark, lake.default_warehouse).load(gold)
     reader = MartReader(lake.default_warehouse, lake.gold)
-    run = refresh_dashboard(reader, lake.dashboard, REPORTING_DATE, period)
-    tabs = F.map_from_arrays(F.lit(list(CHARTS)), F.lit([chart.tab for chart in CHARTS.values()]))
-    return control_totals(spark, run.datasets).select(
-        tabs[F.col("table_name")].alias("tab"), F.col("table_name").alias("dataset"), "row_count"
-    )
+    return refresh_dashboard(reader, lake.dashboard, REPORTING_DATE, period).report().drop("status")

@@ -14,6 +14,7 @@ from cotista.plans.tables import MART_INPUTS, Tables
 from cotista.quality.coverage import monthly_coverage, report_gaps
 from cotista.schemas import GOLD, MODEL, SILVER
 from cotista.settings import Settings
+from cotista.sources.filings import with_report_seq
 from cotista.storage.lake import Lake
 from cotista.storage.warehouse import open_warehouse
 
@@ -50,11 +51,17 @@ class Sources:
         raw_dir: The folder of raw tables.
         reports_dir: A landing folder of report archives, to use in place of the raw reports.
         registry_dir: A landing folder of register files, to use in place of the raw register.
+        rates_dir: A landing folder of rate answers, each as ``<series code>/<response id>.json``.
+        prices_dir: A landing folder of quotes, one JSON object per line.
+        funds: A table of ``fund_cnpj`` of any length. Only these public funds are loaded.
     """
 
     raw_dir: str | None = None
     reports_dir: str | None = None
     registry_dir: str | None = None
+    rates_dir: str | None = None
+    prices_dir: str | None = None
+    funds: DataFrame | None = None
 
 
 def refresh(
@@ -63,6 +70,7 @@ def refresh(
     settings: Settings,
     *,
     warehouse: str | None = None,
+    database: str | None = None,
     skip_public: bool = False,
     strict: bool = False,
     file_format: str = "parquet",
@@ -74,27 +82,29 @@ def refresh(
         sources: The raw input.
         settings: Years, as-of date and fund limit.
         warehouse: A folder or JDBC URL; by default a folder in the lake.
+        database: The name under which Spark's catalog shows a warehouse in a folder.
         skip_public: Rebuild only the customer ledger's tables, and leave the others as they are.
         strict: Stop before replacing anything if a report file of a past year is missing.
             Otherwise such months are logged, and listed in the quality layer.
         file_format: ``parquet`` or ``csv``, for silver and gold.
     """
+    target = open_warehouse(lake.spark, warehouse or lake.default_warehouse, database)
     bronze = {}
     if not skip_public:
-        bronze = _ingest_landed_files(lake, sources)
+        bronze = _given_tables(lake, sources, settings)
         reports = Tables(lake.spark, sources.raw_dir, settings, bronze)[ingest.REPORTS]
         stored = lake.quality.publish({"monthly_coverage": monthly_coverage(reports, settings)})
         report_gaps(stored["monthly_coverage"], strict)
     names = LEDGER_TABLES if skip_public else ALL_TABLES
     published = publish_tables(lake, names, sources.raw_dir, settings, bronze, file_format)
     log.info("Loading %d gold tables into the warehouse", len(published.gold))
-    open_warehouse(lake.spark, warehouse or lake.default_warehouse).load(published.gold)
+    target.load(published.gold)
     return published
 
 
 def refresh_public_funds(lake: Lake, sources: Sources, settings: Settings) -> Published:
     """Rebuild only the public funds' silver tables, monthly fact and marts."""
-    bronze = _ingest_landed_files(lake, sources)
+    bronze = _given_tables(lake, sources, settings)
     return publish_tables(lake, PUBLIC_FUND_TABLES, sources.raw_dir, settings, bronze)
 
 
@@ -109,12 +119,18 @@ def buildable_marts(model_tables: Collection[str]) -> list[str]:
     return [mart for mart, inputs in MART_INPUTS.items() if set(inputs) <= set(model_tables)]
 
 
-def _ingest_landed_files(lake: Lake, sources: Sources) -> Mapping[str, DataFrame]:
-    bronze = {}
+def _given_tables(lake: Lake, sources: Sources, settings: Settings) -> Mapping[str, DataFrame]:
+    """Ingest the landing folders, and return what takes the place of raw tables."""
+    given = {} if sources.funds is None else {"listed_funds": sources.funds}
     if sources.reports_dir:
         layer = ingest.ingest_reports(lake.bronze, sources.reports_dir)
-        bronze[ingest.REPORTS] = layer[ingest.REPORTS]
-    if sources.registry_dir:
-        layer = ingest.ingest_registry(lake.bronze, sources.registry_dir)
-        bronze[ingest.REGISTRY] = layer[ingest.REGISTRY]
-    return bronze
+        reports = ingest.reports_of_years(layer, settings.report_months)
+        given[ingest.REPORTS] = with_report_seq(reports)
+    for name, load, folder in (
+        (ingest.REGISTRY, ingest.ingest_registry, sources.registry_dir),
+        (ingest.RESPONSES, ingest.ingest_responses, sources.rates_dir),
+        (ingest.QUOTES, ingest.ingest_quotes, sources.prices_dir),
+    ):
+        if folder:
+            given[name] = load(lake.bronze, folder)[name]
+    return given

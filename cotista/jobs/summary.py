@@ -1,12 +1,14 @@
-"""Control totals of published tables, for the log of a run."""
+"""Control totals and overviews of published tables, for the log of a run."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotista.functions.aggregates import money_sum
 from cotista.operators.columns import empty_table, union_by_name
 from cotista.plans.publish import Published
 from cotista.schemas import MONEY, table
@@ -20,6 +22,7 @@ NET_FLOW_COLUMNS = (
     "total_public_net_flow",
 )
 
+_MARKET_INDEXES = ("asset_index_base_100", "benchmark_index_base_100")
 _TOTALS = table("table_name", table_name="string", row_count="bigint", net_flow_total=MONEY)
 
 
@@ -46,3 +49,57 @@ def run_summary(published: Published) -> DataFrame:
         control_totals(tables.spark, tables).select(F.lit(layer).alias("layer"), "*")
         for layer, tables in layers.items()
     )
+
+
+def monthly_overview(gold: Mapping[str, DataFrame]) -> DataFrame:
+    """The four monthly marts side by side, with one row per month that any of them has."""
+    funds = gold["gold_public_funds_monthly"].groupBy("month_start")
+    ledger = gold["gold_internal_flows_monthly"].groupBy("month_start")
+    return _by_month(
+        funds.agg(
+            F.count("*").alias("fund_count"),
+            money_sum("monthly_net_flow").alias("public_net_flow"),
+            F.avg("return_index_base_100").alias("avg_fund_index"),
+        ),
+        ledger.agg(money_sum("net_flow_amount").alias("ledger_net_flow")),
+        gold["gold_macro_funds_monthly"].select("month_start", "selic_monthly_pct"),
+        gold["gold_market_comparison_monthly"].select("month_start", *_MARKET_INDEXES),
+    ).fillna(0, "fund_count")
+
+
+def public_overview(gold: Mapping[str, DataFrame]) -> DataFrame:
+    """Per month, figures that between them depend on every public source."""
+    return _by_month(
+        gold["gold_macro_funds_monthly"].select(
+            "month_start",
+            "selic_monthly_pct",
+            "ipca_monthly_pct",
+            "renda_fixa_net_flow",
+            "avg_public_fund_return",
+            "total_public_net_flow",
+        ),
+        gold["gold_market_comparison_monthly"].select("month_start", *_MARKET_INDEXES),
+    )
+
+
+def fund_outcomes(funds: DataFrame, published: Published) -> DataFrame:
+    """What became of each listed fund: ``published``, ``unnamed`` or ``no_reports``."""
+    reports = published["silver_cvm_fund_daily"].groupBy("fund_cnpj").count()
+    outcome = (
+        F.when(F.col("count").isNull(), "no_reports")
+        .when(F.col("months_count").isNull(), "unnamed")
+        .otherwise("published")
+    )
+    listed = funds.select("fund_cnpj").dropna().distinct().join(reports, "fund_cnpj", "left")
+    return listed.join(published["gold_risk_return"], "fund_cnpj", "left").select(
+        "fund_cnpj",
+        outcome.alias("outcome"),
+        F.zeroifnull("count").alias("report_rows"),
+        "months_count",
+        "total_net_flow",
+        "accumulated_return",
+    )
+
+
+def _by_month(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, "month_start", "full"), tables)

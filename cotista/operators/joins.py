@@ -7,11 +7,11 @@ from collections import defaultdict
 from collections.abc import Hashable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotista.operators.skew import hot_keys
-from cotista.runtime import concurrently, materialize
+from cotista.operators.skew import hot_keys_by_column
+from cotista.runtime import materialize
 
 # Pieces are hashed to tasks, so they must be well below a task's load to even out.
 _PIECES_PER_LOAD = 8
@@ -26,11 +26,11 @@ def lookup_join(
     repeated for each piece. A fact's piece follows from its values and its task, so identical
     rows are spread too, and a retried task deals them as it did before.
     """
-    found = concurrently(facts.sparkSession, lambda key: hot_keys(facts, key, hot_rows), dimensions)
+    found = hot_keys_by_column(facts, list(dimensions), hot_rows)
     draw = F.hash(F.spark_partition_id(), *facts.columns)
-    joined = facts.withColumn("_draw", draw) if any(found) else facts
-    for (key, dimension), hot in zip(dimensions.items(), found, strict=True):
-        if hot:
+    joined = facts.withColumn("_draw", draw) if any(found.values()) else facts
+    for key, dimension in dimensions.items():
+        if hot := found[key]:
             pieces = _piece_count(F.col(key), hot)
             dealt = joined.withColumn("_salt", F.pmod("_draw", pieces))
             repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))

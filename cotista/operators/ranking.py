@@ -26,7 +26,8 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posit
     """All rows, led by their position in ``order`` from 1.
 
     ``row_number`` would sort the whole table in one task. Here every slice is sorted by its own
-    task and shifted by the rows before it, which takes one count per slice.
+    task and shifted by the rows before it, which takes one count per slice. Spark runs the last
+    stage of ``df`` twice to find the slices, so store a ``df`` whose last stage is costly.
     """
     slices = sorted_slices(df, order)
     extents = slices.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotista.functions.aggregates import last_observed
+from cotista.operators.columns import union_by_name
 from cotista.operators.skew import sorted_slices
 
 
@@ -42,6 +43,38 @@ def with_previous_value(
     return df.where(~is_hot).withColumn(name, previous).unionByName(spread)
 
 
+def with_totals_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, tuple[Callable[[str], Column], Column]],
+    hot: Collection,
+) -> DataFrame:
+    """Add sums, minima or maxima of values over the earlier rows of each group; null for none.
+
+    ``totals`` gives each new column's aggregate and value. Groups whose first key is ``hot`` are
+    cut into slices, and one extra row at the start of each slice stands for the slices before it.
+    """
+
+    def accumulated(rows: DataFrame, groups: Sequence[str], by: Sequence[str]) -> DataFrame:
+        earlier = Window.partitionBy(*groups).orderBy(*by).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        return rows.withColumns({name: totals[name][0](name).over(earlier) for name in totals})
+
+    valued = df.withColumns({name: value for name, (_, value) in totals.items()})
+    if not hot:
+        return accumulated(valued, keys, order)
+    is_hot = F.col(keys[0]).isin(*hot)
+    slices = sorted_slices(valued.where(is_hot), [*keys, *order])
+    whole = slices.groupBy(*keys, "_slice").agg(*(totals[n][0](n).alias(n) for n in totals))
+    opened = union_by_name([slices, accumulated(whole, keys, ["_slice"])])
+    spread = accumulated(opened, [*keys, "_slice"], ["_row"]).where(F.col("_row").isNotNull())
+    return accumulated(valued.where(~is_hot), keys, order).unionByName(
+        spread.drop("_slice", "_row")
+    )
+
+
 def return_index(rate: str, entity: str, time: str) -> Column:
     """The entity's compounded growth on base 100, to 6 decimals; a null rate counts as 0.
 

@@ -9,27 +9,38 @@ from pyspark.sql import functions as F
 
 from cotista.runtime import materialize
 
-# Session setting: a key with more rows than this is hot, and is spread over several tasks.
+# Session setting: the rows that one task handles with ease. No smaller key is worth spreading.
 HOT_KEY_ROWS = "spark.cotista.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 250_000
 # How many rows of a key that is just hot are looked at to estimate its size (to about 6%).
 _PROBED_ROWS = 250
-# Hot keys become literals of the plan, so their number is bounded. Any key beyond the bound holds
-# less than one part in this many of all rows, and is processed like an ordinary one.
-_MOST_HOT_KEYS = 10_000
+# A key is hot from this share of its table on, so there can be no more hot keys than its inverse.
+_HOT_SHARE = 1e-4
 
+Loads = dict[Hashable, float]
 
-def hot_keys(df: DataFrame, key: str, limit: int | None = None) -> dict[Hashable, float]:
+
+def hot_keys(df: DataFrame, key: str, limit: int | None = None) -> Loads:
     """The hot values of ``key``, null included, each with its rows as a multiple of the limit.
 
     Sizes are estimated, which needs next to no shuffle. The estimate only chooses how a key's
     rows are processed; all of them are, either way. ``limit`` overrides the session's setting.
     """
+    return hot_keys_by_column(df, [key], limit)[key]
+
+
+def hot_keys_by_column(
+    df: DataFrame, keys: Sequence[str], limit: int | None = None
+) -> dict[str, Loads]:
+    """:func:`hot_keys` of several columns, from one scan."""
     limit = limit or int(df.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     share = min(1.0, _PROBED_ROWS / limit)
-    load = (F.count("*") / (share * limit)).alias("_load")
-    hot = df.select(key).sample(share, seed=0).groupBy(key).agg(load).where("_load > 1")
-    return dict(hot.orderBy(F.desc("_load")).limit(_MOST_HOT_KEYS).collect())
+    column = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("_column")
+    probed = df.select(*keys).sample(share, seed=0).groupingSets([[key] for key in keys], *keys)
+    loads = probed.agg(column, (F.count("*") / (share * limit)).alias("_load"))
+    least = loads.select(F.greatest(F.sum("_load") / len(keys) * _HOT_SHARE, F.lit(1))).scalar()
+    hot = loads.where(F.col("_load") > least).collect()
+    return {key: {row[key]: row["_load"] for row in hot if row["_column"] == key} for key in keys}
 
 
 def sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -14,6 +14,7 @@ from cotista.functions.aggregates import compound_return
 from cotista.operators.flows import roll_up_flows
 from cotista.operators.ranking import number_rows, number_rows_within
 from cotista.plans.marts import customer_flows, customer_type_flows, daily_product_flows
+from cotista.runtime import materialize
 from cotista.settings import FIXED_INCOME
 
 
@@ -31,7 +32,7 @@ def accumulated_return_ranking(fund_fact: DataFrame) -> DataFrame:
         .groupBy("fund_cnpj", "public_fund_name")
         .agg(compound_return(F.col("monthly_return")).alias("accumulated_return"))
     )
-    return number_rows(funds, [F.desc("accumulated_return"), "fund_cnpj"])
+    return number_rows(materialize(funds), [F.desc("accumulated_return"), "fund_cnpj"])
 
 
 def flows_by_fund_type(fact: DataFrame, dates: DataFrame, funds: DataFrame) -> DataFrame:
@@ -97,6 +98,5 @@ def mean_return_risk_ranking(fund_fact: DataFrame) -> DataFrame:
         F.avg("volatility").alias("avg_daily_volatility"),
     )
     ratio = F.try_divide("avg_monthly_return", "avg_daily_volatility")
-    return number_rows(
-        funds.withColumn("return_risk_ratio", ratio), [F.desc("return_risk_ratio"), "fund_cnpj"]
-    )
+    rated = materialize(funds.withColumn("return_risk_ratio", ratio))
+    return number_rows(rated, [F.desc("return_risk_ratio"), "fund_cnpj"])

@@ -7,16 +7,26 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cotista.functions.dates import date_key, in_period, year_from_key
 from cotista.plans.tables import Tables
 from cotista.runtime import concurrently
 from cotista.schemas import GOLD, SILVER
-from cotista.settings import Settings
+from cotista.settings import Period, Settings
 from cotista.storage.lake import Lake
 from cotista.storage.store import Snapshot
 
 log = logging.getLogger(__name__)
 
+# The tables that grow by the day, each with its day column. They are stored by the year of that
+# day.
+_DAY_COLUMNS = {
+    "silver_internal_transactions": "transaction_date",
+    "silver_cvm_fund_daily": "date",
+    "fact_transactions": "date_key",
+}
+
 
 @dataclass(frozen=True)
 class Published:
@@ -53,10 +63,26 @@ def publish_tables(
             if name not in names:
                 return plan
             log.info("Writing %s", name)
-            stored = (silver if name in SILVER else gold).replace(name, plan, file_format)
-            # CSV reads empty text back as null, which would change the tables that depend on it.
-            return plan if file_format == "csv" else stored
+            layer = silver if name in SILVER else gold
+            if file_format == "csv":
+                layer.replace(name, plan, file_format)
+                # CSV reads empty text back as null, which would change the tables built on it.
+                return plan
+            day = _DAY_COLUMNS.get(name)
+            year = day and (year_from_key(F.col(day)) if day == "date_key" else F.year(day))
+            return layer.replace(name, plan, file_format, year)
 
         tables = Tables(lake.spark, raw_dir, settings, given, keep=write)
         concurrently(lake.spark, lambda name: tables[name], names)
     return Published(silver.only(names), gold.only(names))
+
+
+def read_period(layer: Snapshot, name: str, period: Period) -> DataFrame:
+    """A daily table's rows in the period. The files of other years aren't even listed."""
+    years = range(period.start.year, period.end.year + 1) if layer.partitions(name) else None
+    rows, day = layer.read(name, years), _DAY_COLUMNS[name]
+    if day != "date_key":
+        return rows.where(in_period(F.col(day), period))
+    return rows.where(
+        F.col(day).between(date_key(F.lit(period.start)), date_key(F.lit(period.end)))
+    )

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cotista.plans import analyses, dashboard, universe
 from cotista.plans.publish import publish_tables
 from cotista.plans.tables import Tables
+from cotista.runtime import materialize
 from cotista.schemas import MARTS
-from cotista.settings import DEFAULT_FUND_LIMIT, Period, Settings
+from cotista.settings import DEFAULT_FUND_LIMIT, Period
 from cotista.storage.lake import Lake
 
 # The period that the detail table and the time-series charts show unless another is chosen.
@@ -29,10 +30,10 @@ def select_top_funds(
 
 
 def load_fund_reports(
-    spark: SparkSession, raw_dir: str, limit: int | None = DEFAULT_FUND_LIMIT
+    spark: SparkSession, raw_dir: str, funds: DataFrame | None = None
 ) -> DataFrame:
-    """The whole history of typed reports of the largest funds, or of all without a limit."""
-    return Tables(spark, raw_dir, Settings(fund_limit=limit)).of_chosen_funds("bronze_fund_reports")
+    """The whole history of typed reports, of all funds or of those in a table of ``fund_cnpj``."""
+    return universe.restrict_to_funds(Tables(spark, raw_dir)["bronze_fund_reports"], funds)
 
 
 # Silver
@@ -250,7 +251,7 @@ def fund_table(
     spark: SparkSession, raw_dir: str, period: Period | None = REVIEW_PERIOD
 ) -> DataFrame:
     """All fund months of the period, largest net worth first."""
-    return dashboard.fund_table(gold_public_funds_monthly(spark, raw_dir), period)
+    return dashboard.fund_table(materialize(gold_public_funds_monthly(spark, raw_dir)), period)
 
 
 def formatted_fund_report(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -89,9 +89,12 @@ def macro_days(observations: DataFrame) -> DataFrame:
     return conform(aligned.withColumn("month", month_start("date")), SILVER["silver_macro_daily"])
 
 
-def market_days(prices: DataFrame) -> DataFrame:
-    """Closes of known tickers, each with its return since the ticker's previous close."""
-    known = prices.where(F.col("ticker").isNotNull())
-    order = ["month", "date", "quote_id", "position"]
-    days = with_daily_return(known, "ticker", order, "close", hot_keys(known, "ticker"))
+def market_days(prices: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Closes of known tickers, each with its return since the ticker's previous close.
+
+    ``tickers`` has each close's ticker, and is cheaper to count than the parsed ``prices``.
+    """
+    is_known, order = F.col("ticker").isNotNull(), ["month", "date", "quote_id", "position"]
+    hot = hot_keys(tickers.where(is_known), "ticker")
+    days = with_daily_return(prices.where(is_known), "ticker", order, "close", hot)
     return conform(days, SILVER["silver_market_daily"])

@@ -1 +1 @@
-SELECT * FROM typed_reports WHERE fund_cnpj IN (SELECT fund_cnpj FROM select_top_funds)
+SELECT * FROM typed_reports

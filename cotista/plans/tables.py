@@ -8,7 +8,6 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from cotista.plans import marts, silver, star, universe
-from cotista.runtime import materialize
 from cotista.schemas import RAW
 from cotista.settings import REPORTING_DATE, Settings
 from cotista.sources import filings, indicators, market
@@ -39,6 +38,7 @@ class Tables:
         raw_dir: The folder of the raw tables, if any are needed.
         settings: Years, tickers and fund limit.
         given: Tables to use as they are, such as stored ones, instead of deriving them.
+            ``listed_funds``, a table of ``fund_cnpj``, restricts the public funds to those.
         keep: Called with the name and plan of each table that is derived. What it returns is
             used from then on, which lets a job write each table once and build on the files.
     """
@@ -81,10 +81,15 @@ class Tables:
     def optional(self, name: str) -> DataFrame | None:
         return self[name] if self.available(name) else None
 
+    def of_listed_funds(self, name: str) -> DataFrame:
+        """A table of public funds, restricted to the caller's list if there is one."""
+        return universe.restrict_to_funds(self[name], self._built.get("listed_funds"))
+
     def of_chosen_funds(self, name: str) -> DataFrame:
-        """A table of public funds, restricted to the largest ones if there is a fund limit."""
-        chosen = None if self.settings.fund_limit is None else self["chosen_funds"]
-        return universe.restrict_to_funds(self[name], chosen)
+        """The same, restricted further to the largest of them if there is a fund limit."""
+        if self.settings.fund_limit is None:
+            return self.of_listed_funds(name)
+        return universe.restrict_to_funds(self[name], self["chosen_funds"])
 
     def _build(self, name: str) -> DataFrame:
         if name in _DERIVED:
@@ -104,18 +109,23 @@ _DERIVED: dict[str, Callable[[Tables], DataFrame]] = {
     "market_prices": lambda t: market.read_prices(
         t["market_quotes"], t.settings.calendar, t.settings.asset_ticker
     ),
-    "chosen_funds": lambda t: materialize(
-        universe.largest_funds(t["bronze_fund_reports"], t.settings.fund_limit)
+    "chosen_reports": lambda t: universe.restrict_to_files(
+        t["bronze_fund_reports"], t.settings.report_months
+    ),
+    "chosen_funds": lambda t: universe.largest_funds(
+        t.of_listed_funds("chosen_reports"), t.settings.fund_limit
     ),
     # Silver
     "silver_internal_customers": lambda t: silver.customers(t["internal_customers"]),
     "silver_internal_accounts": lambda t: silver.accounts(t["internal_accounts"]),
     "silver_internal_funds": lambda t: t["internal_funds"],
     "silver_internal_transactions": lambda t: silver.transactions(t["internal_transactions"]),
-    "silver_cvm_fund_daily": lambda t: silver.fund_days(t.of_chosen_funds("bronze_fund_reports")),
+    "silver_cvm_fund_daily": lambda t: silver.fund_days(t.of_chosen_funds("chosen_reports")),
     "silver_cvm_registry": lambda t: silver.registry(t.of_chosen_funds("bronze_fund_registry")),
     "silver_macro_daily": lambda t: silver.macro_days(t["indicator_series"]),
-    "silver_market_daily": lambda t: silver.market_days(t["market_prices"]),
+    "silver_market_daily": lambda t: silver.market_days(
+        t["market_prices"], market.quoted_tickers(t["market_quotes"], t.settings.asset_ticker)
+    ),
     # Dimensions and facts
     "dim_date": lambda t: star.date_dimension(t.spark, t.settings.calendar),
     "dim_customer": lambda t: star.customer_dimension(t["silver_internal_customers"]),

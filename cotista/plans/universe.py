@@ -1,36 +1,44 @@
-"""The choice of public funds for a run with a fund limit.
+"""The choice of public funds and report files for a run.
 
-Funds are chosen by their size today, and the choice then filters all of history. Rankings over
-such a universe therefore favour survivors.
+Under a fund limit, funds are chosen by their size today, and the choice then filters all of
+history. Rankings over such a universe therefore favour survivors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotista.functions.dates import in_period
 from cotista.operators.ranking import top_k
+from cotista.runtime import materialize
+from cotista.settings import Period
 
 
 def largest_funds(reports: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` funds with the highest peak net worth in the newest file that has any."""
+    """The ``limit`` funds with the highest peak net worth in the newest file that has any.
+
+    Files are tried from the newest down, so the older ones are never parsed. The result is stored.
+    """
     if limit <= 0:
         raise ValueError(f"The fund limit must be positive, not {limit}")
-    peaks = (
-        reports.where(F.col("fund_cnpj").isNotNull() & F.col("source_month").isNotNull())
-        .groupBy("fund_cnpj", "source_month")
-        .agg(F.max("net_worth").alias("peak_net_worth"))
-        .where(F.col("peak_net_worth").isNotNull())
-    )
-    # Ranking by month first finds the newest file in the same pass. If that file has too few
-    # funds, older files fill the list, and their rows are removed again.
-    best = top_k(peaks, [F.desc("source_month"), F.desc("peak_net_worth"), "fund_cnpj"], limit)
-    newest = F.first("source_month").over(Window.orderBy("position"))
-    return (
-        best.withColumn("newest", newest)
-        .where(F.col("source_month") == F.col("newest"))
-        .select("position", "fund_cnpj", "peak_net_worth", "source_month")
-    )
+    months = [row[0] for row in reports.select("source_month").dropna().distinct().collect()]
+    for month in sorted(months, reverse=True) or [None]:
+        peaks = (
+            reports.where(F.col("source_month") == F.lit(month))
+            .groupBy("fund_cnpj", "source_month")
+            .agg(F.max("net_worth").alias("peak_net_worth"))
+            .select("fund_cnpj", "peak_net_worth", "source_month")
+        )
+        best = materialize(top_k(peaks.dropna(), [F.desc("peak_net_worth"), "fund_cnpj"], limit))
+        if not best.isEmpty():
+            break
+    return best
+
+
+def restrict_to_files(reports: DataFrame, months: Period | None) -> DataFrame:
+    """The reports in the files of these months, whatever day they are about; all for ``None``."""
+    return reports if months is None else reports.where(in_period(F.col("source_month"), months))
 
 
 def restrict_to_funds(df: DataFrame, funds: DataFrame | None) -> DataFrame:

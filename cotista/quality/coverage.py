@@ -25,7 +25,7 @@ def monthly_coverage(reports: DataFrame, settings: Settings) -> DataFrame:
     and ``missing`` before.
     """
     last = min(settings.calendar.end, settings.as_of)
-    month_count = (last.year - settings.start_year) * 12 + last.month
+    month_count = (last.year - settings.calendar.start.year) * 12 + last.month
     expected = reports.sparkSession.range(month_count, numPartitions=1).select(
         F.add_months(F.lit(settings.calendar.start), F.col("id").cast("int")).alias("month_start")
     )

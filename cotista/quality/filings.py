@@ -9,6 +9,7 @@ from cotista.functions.aggregates import last_observed
 from cotista.functions.names import name_problem
 from cotista.functions.parsing import parse_date
 from cotista.plans.silver import usable_reports
+from cotista.sources.filings import arrival_order
 
 
 def rejected_reports(raw: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def file_quality(reports: DataFrame) -> DataFrame:
     firsts = (
         usable_reports(reports)
         .groupBy("fund_cnpj", "date")
-        .agg(F.min_by("source_month", "report_seq").alias("source_month"))
+        .agg(F.min_by("source_month", F.struct(*arrival_order(reports))).alias("source_month"))
         .groupBy("source_month")
         .agg(F.count("*").alias("first_reports"))
     )
@@ -55,7 +56,7 @@ def unnamed_funds(reports: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy("fund_cnpj")
         .agg(
             F.count("*").alias("report_rows"),
-            last_observed("net_worth", "date", "report_seq").alias("last_net_worth"),
+            last_observed("net_worth", "date", *arrival_order(reports)).alias("last_net_worth"),
         )
         .join(names, "fund_cnpj", "left")
         .select("fund_cnpj", reason.alias("reason"), "report_rows", "last_net_worth")
@@ -107,7 +108,7 @@ def price_spikes(fund_days: DataFrame, factor: float = 5.0) -> DataFrame:
         .select(
             "fund_cnpj",
             "date",
-            "report_seq",
+            *arrival_order(fund_days),
             F.lag(price).over(by_day).alias("previous_price"),
             price,
             F.lead(price).over(by_day).alias("next_price"),
@@ -125,7 +126,7 @@ def restatements(reports: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("filings"),
             *(
-                pick(column, "report_seq").alias(f"{which}_{column}")
+                pick(column, F.struct(*arrival_order(reports))).alias(f"{which}_{column}")
                 for column in columns
                 for which, pick in (("first", F.min_by), ("latest", F.max_by))
             ),

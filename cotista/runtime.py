@@ -54,16 +54,17 @@ class _StepFolder(Folder):
 _open_scope: ContextVar[list[_StepFolder] | None] = ContextVar("open_scope", default=None)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
     The result has no lineage, survives the loss of any executor, and has a known size. Spark
     therefore broadcasts it in a join if it is really small, and shuffles it if it isn't. It lasts
     until the enclosing :func:`scratch_scope` ends, or else until the application does.
+    ``rows_per_file`` bounds what one task reads back if rows are very large.
     """
     spark = df.sparkSession
     folder = _StepFolder(spark)
-    df.write.parquet(folder.path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
     if (scope := _open_scope.get()) is None:
         folder.remove_at_exit()
     else:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import date
 
-# Labels as the ledger spells them. They compare exactly: case, accents and spaces matter.
+# Labels as the sources spell them. They compare exactly: case, accents and spaces matter.
 SUBSCRIPTION = "Aplicacao"
 REDEMPTION = "Resgate"
 FIXED_INCOME = "Renda Fixa"
+OPERATING = "EM FUNCIONAMENTO NORMAL"
 INVESTOR_PROFILES = ("Conservador", "Moderado", "Arrojado")
 FUND_TYPES = (FIXED_INCOME, "Multimercado", "Acoes", "FII")
 RISK_BUCKETS = ("Baixo", "Medio", "Medio-alto", "Alto")
 
+# The years of the calendar, the macro series and the market prices unless a run names its own.
+DEFAULT_START_YEAR, DEFAULT_END_YEAR = 2021, 2026
 # The day on which the named queries look at the data, fixed so that their results repeat.
 REPORTING_DATE = date(2026, 12, 15)
 # How many public funds a run with a fund limit keeps unless it is told otherwise.
@@ -41,28 +44,33 @@ class Settings:
 
     Attributes:
         start_year: First year of the calendar, the macro series and the market prices.
-        end_year: Their last year.
+        end_year: Their last year. Naming either year also chooses the report files by their month.
         as_of: The day of the run; reports of later months aren't expected yet.
         fund_limit: Keep only this many of the largest public funds; ``None`` keeps all.
         asset_ticker: The listed fund that is compared with the benchmark.
         benchmark_ticker: The benchmark index.
     """
 
-    start_year: int = 2021
-    end_year: int = 2026
+    start_year: int | None = None
+    end_year: int | None = None
     as_of: date = field(default_factory=date.today)
     fund_limit: int | None = None
     asset_ticker: str = "ZQRI11.SA"
     benchmark_ticker: str = "^ZQBX"
 
     def __post_init__(self) -> None:
-        if self.start_year > self.end_year:
-            raise ValueError(f"The year range {self.start_year}-{self.end_year} is inverted")
-        if self.start_year > self.as_of.year:
-            raise ValueError(f"The year range starts in {self.start_year}, after {self.as_of}")
+        if self.calendar.start > self.as_of:
+            raise ValueError(f"The year range starts on {self.calendar.start}, after {self.as_of}")
         if self.fund_limit is not None and self.fund_limit <= 0:
             raise ValueError(f"The fund limit must be positive, not {self.fund_limit}")
 
     @property
     def calendar(self) -> Period:
-        return Period(date(self.start_year, 1, 1), date(self.end_year, 12, 31))
+        first = DEFAULT_START_YEAR if self.start_year is None else self.start_year
+        last = DEFAULT_END_YEAR if self.end_year is None else self.end_year
+        return Period(date(first, 1, 1), date(last, 12, 31))
+
+    @property
+    def report_months(self) -> Period | None:
+        """The months whose report files count; ``None`` for all."""
+        return None if self.start_year is None and self.end_year is None else self.calendar

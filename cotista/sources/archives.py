@@ -18,6 +18,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from typing import BinaryIO
 
@@ -25,12 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cotista.runtime import ship_with_tasks
+from cotista.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 ENCODING = "ISO-8859-1"
 BLOCK_BYTES = 1 << 20
+_BLOCKS_PER_FILE = 64
+# A quote that is still open after this many characters is taken to be a stray one.
+_LONGEST_RECORD = 16 << 20
 
 # A quote opens a quoted part only at the start of a field; inside it, a quote is written twice.
 QUOTED_PART = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+'
@@ -50,37 +54,55 @@ _UNREADABLE = (
 MemberReader = Callable[[BinaryIO], Iterator[dict]]
 
 
-def list_members(files: DataFrame) -> DataFrame:
-    """Each member's unpacked ``size_bytes`` and ``sha256``."""
-    described = _scan(files, _describe, size_bytes=pa.int64(), sha256=pa.string())
-    return described.where("member_name IS NOT NULL").drop("error")
-
-
-def read_headers(files: DataFrame) -> DataFrame:
-    """Each member's first record as ``header``, and a row with an ``error`` per unreadable file."""
-    return _scan(files, _first_record, header=pa.string())
+@dataclass(frozen=True)
+class Unpacked:
+    """What one pass over some files found, as stored tables."""
 
-
-def unreadable_archives(files: DataFrame) -> DataFrame:
+    members: DataFrame
+    """Each member's ``header``, and the first row with an ``unclosed_quote`` if there is one."""
+    blocks: DataFrame
+    """Their data ``records`` in blocks, each with the ``header`` and the ``rows_before`` it."""
+    unreadable: DataFrame
     """``file_path`` and ``error`` of the archives that can't be unpacked."""
-    return read_headers(files).where("error IS NOT NULL").select("file_path", "error")
 
 
-def record_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Each member's data ``records`` in blocks, with its ``header`` and the ``rows_before`` them.
+def unpack(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> Unpacked:
+    """Inflate every member once.
+
+    A compressed stream can only be inflated from its start, by one task. Storing its blocks in
+    short files spreads the far costlier parsing, even if one archive holds most of the rows. Damage
+    may show only at an archive's end, so its earlier blocks are withdrawn afterwards.
 
-    A compressed stream can only be inflated from its start, by one task. Shuffling the blocks
-    spreads the far costlier parsing evenly, even if one file holds most of the rows.
+    A quote that is never closed reaches to the end of its line only, so later rows are still read.
     """
-    blocks = _scan(
+    scanned = _scan(
         files,
-        partial(_data_blocks, block_bytes),
+        partial(_blocks_and_summary, block_bytes),
         header=pa.string(),
+        unclosed_quote=pa.int64(),
         rows_before=pa.int64(),
         records=pa.list_(pa.string()),
     )
-    readable = blocks.where("error IS NULL").drop("error")
-    return readable.repartition("file_path", "member_name", "rows_before")
+    readable, unreadable = _without_unreadable(materialize(scanned, _BLOCKS_PER_FILE))
+    members = readable.where("rows_before IS NULL").drop("rows_before", "records")
+    blocks = readable.where("rows_before IS NOT NULL").drop("unclosed_quote")
+    return Unpacked(members, blocks, unreadable)
+
+
+def list_members(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each member's unpacked ``size_bytes`` and ``sha256``, and the unreadable archives."""
+    described = _scan(files, _describe, size_bytes=pa.int64(), sha256=pa.string())
+    return _without_unreadable(materialize(described))
+
+
+def read_headers(files: DataFrame) -> DataFrame:
+    """The first record of each readable member, as ``header``."""
+    return _without_unreadable(materialize(_scan(files, _first_record, header=pa.string())))[0]
+
+
+def _without_unreadable(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    unreadable = materialize(scanned.where("error IS NOT NULL").select("file_path", "error"))
+    return scanned.drop("error").join(unreadable, "file_path", "left_anti"), unreadable
 
 
 def _scan(files: DataFrame, read_member: MemberReader, **columns: pa.DataType) -> DataFrame:
@@ -99,26 +121,23 @@ def _scan(files: DataFrame, read_member: MemberReader, **columns: pa.DataType) -
 
 def _read_file(path: str, content: bytes, read_member: MemberReader) -> Iterator[dict]:
     try:
-        members = _members(path, content)
+        for name, open_member in _members(path, content).items():
+            with open_member() as stream:
+                for row in read_member(stream):
+                    yield {"member_name": name, **row}
+                # The checksum is compared at the end of the member.
+                while stream.read(BLOCK_BYTES):
+                    pass
     except _UNREADABLE as error:
         yield {"error": f"{type(error).__name__}: {error}"}
-        return
-    for name, open_member in members.items():
-        with open_member() as stream:
-            for row in read_member(stream):
-                yield {"member_name": name, **row}
 
 
 def _members(path: str, content: bytes) -> dict[str, Callable[[], BinaryIO]]:
-    """Openers of the file's members by name, once all of their checksums are known to hold."""
+    """Openers of the file's members by name."""
     if not path.lower().endswith(".zip"):
         return {path.rpartition("/")[2]: partial(io.BytesIO, content)}
     archive = zipfile.ZipFile(io.BytesIO(content))
     names = [name for name in archive.namelist() if "/" not in name and name.endswith(".csv")]
-    for name in names:
-        with archive.open(name) as stream:
-            while stream.read(BLOCK_BYTES):
-                pass
     return {name: partial(archive.open, name) for name in names}
 
 
@@ -131,27 +150,39 @@ def _describe(stream: BinaryIO) -> Iterator[dict]:
 
 
 def _first_record(stream: BinaryIO) -> Iterator[dict]:
-    firsts = (records[0] for records in _record_lists(stream, io.DEFAULT_BUFFER_SIZE) if records)
-    yield {"header": next(firsts, None)}
+    lists = _record_lists(stream, io.DEFAULT_BUFFER_SIZE)
+    yield {"header": next((records[0] for records, _ in lists if records), None)}
 
 
-def _data_blocks(block_bytes: int, stream: BinaryIO) -> Iterator[dict]:
-    header, rows_before = None, 0
-    for records in _record_lists(stream, block_bytes):
+def _blocks_and_summary(block_bytes: int, stream: BinaryIO) -> Iterator[dict]:
+    header, rows_before, unclosed_quote = None, 0, None
+    for records, is_unclosed in _record_lists(stream, block_bytes):
         if records and header is None:
             header, *records = records
         if records:
             yield {"header": header, "rows_before": rows_before, "records": records}
             rows_before += len(records)
+        if is_unclosed and unclosed_quote is None:
+            unclosed_quote = rows_before
+    yield {"header": header, "unclosed_quote": unclosed_quote}
 
 
-def _record_lists(stream: BinaryIO, block_bytes: int) -> Iterator[list[str]]:
-    """The stream's records without line ends or blank lines, about ``block_bytes`` at a time."""
-    rest = ""
-    while chunk := stream.read(max(block_bytes, len(rest))):
-        lines, rest = _complete_records(rest + chunk.decode(ENCODING))
-        yield _without_blanks(lines)
-    yield _without_blanks([rest])
+def _record_lists(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[list[str], bool]]:
+    """The stream's records without line ends or blank lines, about ``block_bytes`` at a time.
+
+    A line that leaves a quote open for good comes by itself, and is marked.
+    """
+    rest, ended = "", False
+    while not ended:
+        chunk = stream.read(max(block_bytes, len(rest)))
+        ended = not chunk
+        lines, rest = _complete_records(rest + ("\n" if ended else chunk.decode(ENCODING)))
+        yield _without_blanks(lines), False
+        while (ended or len(rest) > _LONGEST_RECORD) and "\n" in rest:
+            stray, _, rest = rest.partition("\n")
+            yield _without_blanks([stray]), True
+            lines, rest = _complete_records(rest)
+            yield _without_blanks(lines), False
 
 
 def _complete_records(text: str) -> tuple[list[str], str]:

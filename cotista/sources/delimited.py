@@ -33,8 +33,8 @@ def read_columns(
     """One row of text per record: ``file_path``, ``member_name``, ``row_no`` and ``columns``.
 
     Args:
-        blocks: The result of :func:`cotista.sources.archives.record_blocks`. Columns that the
-            caller has added to it are repeated for each record.
+        blocks: Those of :func:`cotista.sources.archives.unpack`. Columns that the
+            caller has added to them are repeated for each record.
         columns: For each output column the header names that may supply it, preferred first.
             Absent columns, and fields that are empty or lacking, give null.
         required: Output columns without which a member gives no rows.

@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotista.functions.parsing import parse_count, parse_date, parse_money, parse_number
+from cotista.operators.columns import union_by_name
+from cotista.operators.ranking import number_rows
 from cotista.sources import archives, delimited
+from cotista.sources.archives import Unpacked
 
 Reader = Callable[[Column], Column] | None
 
@@ -49,6 +52,15 @@ def arrival_order(filings: DataFrame) -> list[str]:
     return [name for name in _ARRIVAL_COLUMNS if name in present]
 
 
+def with_report_seq(landed: DataFrame) -> DataFrame:
+    """Number landed reports like unpacked ones, in the order of their file, member and row."""
+    member = ["file_path", "member_name"]
+    places = number_rows(landed.select(*member).distinct(), member)
+    sequence = F.shiftleft("position", 32) + F.col("row_no")
+    values = landed.drop(*member, "row_no").columns
+    return landed.join(places, member).select(sequence.alias("report_seq"), *values)
+
+
 def type_reports(reports: DataFrame) -> DataFrame:
     """Rename and type unpacked reports. No row is dropped, and other columns stay in front."""
     return _typed(reports, REPORT_COLUMNS)
@@ -59,21 +71,21 @@ def type_registry(registry: DataFrame) -> DataFrame:
     return _typed(registry, REGISTRY_COLUMNS)
 
 
-def read_reports(files: DataFrame) -> DataFrame:
+def read_reports(files: Unpacked) -> DataFrame:
     """Typed rows of landed report files. A member without an id or a date column gives none."""
     headers = {name: [name.upper()] for name in REPORT_COLUMNS} | {"cnpj_fundo": ID_HEADERS}
     text = delimited.read_columns(
-        archives.record_blocks(files).withColumn("source_month", file_month(F.col("file_path"))),
+        files.blocks.withColumn("source_month", file_month(F.col("file_path"))),
         headers,
         required=["cnpj_fundo", "dt_comptc"],
     )
     return type_reports(text)
 
 
-def read_registry(files: DataFrame) -> DataFrame:
+def read_registry(files: Unpacked) -> DataFrame:
     """Typed rows of landed register files."""
     headers = {name: [name.upper()] for name in REGISTRY_COLUMNS}
-    return type_registry(delimited.read_columns(archives.record_blocks(files), headers))
+    return type_registry(delimited.read_columns(files.blocks, headers))
 
 
 def file_month(path: Column) -> Column:
@@ -84,42 +96,49 @@ def file_month(path: Column) -> Column:
 
 def check_report_headers(files: DataFrame) -> DataFrame:
     """Per member: its id column, whether it is usable, and its missing and extra columns."""
-    return _judge_headers(files).where(F.col("error").isNull()).drop("error")
+    return _judge_headers(archives.read_headers(files))
 
 
-def report_file_problems(files: DataFrame) -> DataFrame:
-    """What :func:`read_reports` has to skip: ``unreadable`` archives and ``unusable`` members."""
-    unreadable = F.col("error").isNotNull()
+def report_file_problems(files: Unpacked) -> DataFrame:
+    """``unreadable`` archives, ``unusable`` members, and those with an ``unclosed_quote``."""
     lacking = F.when(F.col("id_column").isNull(), "No id column").otherwise("No date column")
-    return (
-        _judge_headers(files)
-        .where(~F.col("usable"))
-        .select(
-            "file_path",
-            "member_name",
-            F.when(unreadable, "unreadable").otherwise("unusable").alias("problem"),
-            F.coalesce("error", lacking).alias("detail"),
-        )
+    unusable = _judge_headers(files.members).where(~F.col("usable"))
+    return _problems(files, unusable.withColumn("detail", lacking))
+
+
+def registry_file_problems(files: Unpacked) -> DataFrame:
+    """The same for register files, which are unusable without the fund id."""
+    has_id = F.array_contains(delimited.header_names(F.col("header")), ID_HEADERS[0])
+    return _problems(
+        files, files.members.where(~has_id).withColumn("detail", F.lit("No id column"))
+    )
+
+
+def _problems(files: Unpacked, unusable: DataFrame) -> DataFrame:
+    quote = F.format_string("A quote in row %d is never closed", "unclosed_quote")
+    kinds = {
+        "unreadable": files.unreadable.withColumnRenamed("error", "detail"),
+        "unusable": unusable,
+        "unclosed_quote": files.members.dropna(subset="unclosed_quote").withColumn("detail", quote),
+    }
+    labelled = union_by_name(
+        rows.withColumn("problem", F.lit(kind)) for kind, rows in kinds.items()
     )
+    return labelled.select("file_path", "member_name", "problem", "detail")
 
 
-def _judge_headers(files: DataFrame) -> DataFrame:
+def _judge_headers(members: DataFrame) -> DataFrame:
     names = F.col("names")
     id_column = delimited.first_present(names, ID_HEADERS)
     missing = F.array_except(F.lit(_VALUE_HEADERS), names)
     extra = F.filter(names, lambda name: ~name.isin(*ID_HEADERS, *_VALUE_HEADERS))
-    return (
-        archives.read_headers(files)
-        .withColumn("names", delimited.header_names(F.col("header")))
-        .select(
-            "file_path",
-            "member_name",
-            id_column.alias("id_column"),
-            (id_column.isNotNull() & F.array_contains(names, "DT_COMPTC")).alias("usable"),
-            F.array_join(missing, ",").alias("missing_columns"),
-            F.array_join(extra, ",").alias("extra_columns"),
-            "error",
-        )
+    return members.withColumn("names", delimited.header_names(F.col("header"))).select(
+        "file_path",
+        "member_name",
+        id_column.alias("id_column"),
+        (id_column.isNotNull() & F.array_contains(names, "DT_COMPTC")).alias("usable"),
+        F.array_join(missing, ",").alias("missing_columns"),
+        F.array_join(extra, ",").alias("extra_columns"),
     )
 
 

@@ -14,6 +14,7 @@ from cotista.settings import Period
 SERIES = {11: "selic_daily_pct", 433: "ipca_monthly_pct"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LANDED_PATH = r"(?:\A|/)(-?\d+)/(-?\d+)(?:\.[^/]*)?\z"
 
 
 def read_observations(responses: DataFrame, period: Period) -> DataFrame:
@@ -59,6 +60,29 @@ def unreadable_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def landed_responses(files: DataFrame) -> DataFrame:
+    """The responses in UTF-8 files whose paths end in ``<series code>/<response id>.json``."""
+
+    def number(group: int, kind: str) -> Column:
+        return F.regexp_extract("file_path", _LANDED_PATH, group).try_cast(kind)
+
+    return files.select(
+        "file_path",
+        number(2, "bigint").alias("response_id"),
+        F.when(number(2, "bigint").isNotNull(), number(1, "int")).alias("series_code"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+
+
+def landed_problems(responses: DataFrame) -> DataFrame:
+    """``file_path`` and ``detail`` of the landed responses that can't be read."""
+    code = F.col("series_code")
+    detail = F.when(code.isNull(), "The path names no series and response").when(
+        code.isin(*SERIES) & _entries(F.col("body")).isNull(), "Not a complete JSON array"
+    )
+    return responses.select("file_path", detail.alias("detail")).dropna()
+
+
 def _known_series(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("series_code").isin(*SERIES))
 

@@ -2,7 +2,7 @@
 
 Listing and fetching are separate steps, so a job can drop the files it already has with a join
 before any byte is read. Spark's ``binaryFile`` source would read every file ahead of that join,
-and it hides empty files, which here are failed downloads that have to be reported.
+and it hides empty files and those under a name that starts with ``.`` or ``_``.
 """
 
 from __future__ import annotations
@@ -21,24 +21,23 @@ from cotista.storage.folder import Folder
 ship_with_tasks(__name__)
 
 _LISTING = "file_path string, size_bytes bigint"
-_HIDDEN = re.compile(r"(^|/)[._]")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` (relative to ``folder``) and ``size_bytes`` of the files at any depth.
 
-    As everywhere in Spark, names that start with ``.`` or ``_`` are unfinished or auxiliary.
+    Every file counts whatever its name, so write unfinished ones elsewhere and move them in.
     """
     uri = arrow_uri(spark, folder)
     root = spark.range(1, numPartitions=1).selectExpr("'' file_path", "bigint(NULL) size_bytes")
     top_level = root.mapInArrow(partial(_open_folders, uri, False), _LISTING)
-    return _spread(top_level).mapInArrow(partial(_open_folders, uri, True), _LISTING)
+    return spread(top_level).mapInArrow(partial(_open_folders, uri, True), _LISTING)
 
 
 def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
     """``file_path`` and ``content`` of the listed files."""
     fetch = partial(_fetch, arrow_uri(listing.sparkSession, folder))
-    paths = _spread(listing.select("file_path"))
+    paths = spread(listing.select("file_path"))
     return paths.mapInArrow(fetch, "file_path string, content binary")
 
 
@@ -52,8 +51,8 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
     return re.sub(r"^s3a:", "s3:", Folder(spark, folder).uri)
 
 
-def _spread(paths: DataFrame) -> DataFrame:
-    """Paths are small but stand for much work, so Spark mustn't merge them by their size."""
+def spread(paths: DataFrame) -> DataFrame:
+    """Deal files over all cores. They stand for more work than their size tells Spark."""
     return paths.repartition(core_count(paths.sparkSession), "file_path")
 
 
@@ -71,8 +70,7 @@ def _open_folders(
                 for entry in files.get_file_info(selector)
                 if entry.is_file or not recursive
             ]
-            visible = [entry for entry in entries if not _HIDDEN.search(entry["file_path"])]
-            yield pa.RecordBatch.from_pylist(visible, schema=batch.schema)
+            yield pa.RecordBatch.from_pylist(entries, schema=batch.schema)
 
 
 def _fetch(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

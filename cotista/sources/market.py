@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cotista.functions.dates import in_period, month_start
 from cotista.functions.parsing import is_finite, parse_local_day
 from cotista.operators.columns import with_computed_once
+from cotista.runtime import materialize
+from cotista.schemas import RAW
 from cotista.settings import Period
 
 
@@ -34,3 +36,28 @@ def read_prices(quotes: DataFrame, period: Period, single_ticker: str) -> DataFr
         )
         .where(is_finite(F.col("close")))
     )
+
+
+def quoted_tickers(quotes: DataFrame, single_ticker: str) -> DataFrame:
+    """The ``ticker`` of every close, valid or not, for which nothing has to be parsed."""
+    tickers = F.coalesce("closes.ticker", F.array(F.lit(single_ticker)))
+    return quotes.select(F.explode(tickers).alias("ticker"))
+
+
+def landed_quotes(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The quotes in files of one JSON object per line, and the files that can't be read.
+
+    A file with a line that isn't a quote with an id adds nothing, and is listed with a ``detail``.
+    """
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    lines = files.select("file_path", F.posexplode(F.split(text, "\n")).alias("place", "line"))
+    schema = f"{RAW['market_quotes'].ddl}, broken string"
+    quote = F.from_json("line", schema, {"columnNameOfCorruptRecord": "broken"}).alias("quote")
+    parsed = materialize(
+        lines.where(F.col("line").rlike(r"\S")).select("file_path", "place", quote)
+    )
+    broken = parsed.where("quote.broken IS NOT NULL OR quote.quote_id IS NULL")
+    detail = F.format_string("Line %d isn't a quote", F.min("place") + 1).alias("detail")
+    unreadable = materialize(broken.groupBy("file_path").agg(detail))
+    sound = parsed.join(unreadable, "file_path", "left_anti")
+    return sound.select("quote.*").drop("broken"), unreadable

@@ -5,28 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cotista.plans.tables import Tables
-from cotista.sources import archives, filings, indicators
+from cotista.sources import archives, filings, indicators, landing
 from cotista.sources.raw import read_raw
-from cotista.sources.synthetic import LedgerGenerator
 from cotista.storage.lake import Lake
 
 
 def read_zipped_csv(spark: SparkSession, raw_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Size and digest of every CSV member. Unreadable archives go to the quality layer."""
-    files = read_raw(spark, raw_dir, "report_files")
-    unreadable = archives.unreadable_archives(files)
+    members, unreadable = archives.list_members(_files(spark, raw_dir, "report_files"))
     Lake(spark, lake_dir).quality.publish({"unreadable_archives": unreadable})
-    return archives.list_members(files)
+    return members
 
 
 def report_header_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Schema drift per member: the id column in use, and the columns missing or unknown."""
-    return filings.check_report_headers(read_raw(spark, raw_dir, "report_files"))
+    return filings.check_report_headers(_files(spark, raw_dir, "report_files"))
 
 
 def read_fund_reports(spark: SparkSession, raw_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Typed rows of all report files. What had to be skipped goes to the quality layer."""
-    files = read_raw(spark, raw_dir, "report_files")
+    files = archives.unpack(_files(spark, raw_dir, "report_files"))
     problems = filings.report_file_problems(files)
     Lake(spark, lake_dir).quality.publish({"report_file_problems": problems})
     return filings.read_reports(files)
@@ -34,7 +32,8 @@ def read_fund_reports(spark: SparkSession, raw_dir: str, lake_dir: str | None =
 
 def read_fund_registry(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Typed rows of all register files, numbered within their file."""
-    return filings.read_registry(read_raw(spark, raw_dir, "registry_files")).drop("member_name")
+    files = archives.unpack(_files(spark, raw_dir, "registry_files"))
+    return filings.read_registry(files).drop("member_name")
 
 
 def read_indicator_series(
@@ -52,19 +51,5 @@ def read_market_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Tables(spark, raw_dir)["market_prices"]
 
 
-def generate_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Made-up accounts for the real customers, as many as there are real accounts."""
-    t = Tables(spark, raw_dir)
-    count = t["internal_accounts"].count()
-    return LedgerGenerator(t.settings).accounts(t["internal_customers"], count)
-
-
-def generate_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """A made-up ledger for load tests, of the real one's size and over its accounts."""
-    t = Tables(spark, raw_dir)
-    return LedgerGenerator(t.settings).transactions(
-        t["internal_accounts"],
-        t["internal_customers"],
-        t["internal_funds"],
-        t["internal_transactions"].count(),
-    )
+def _files(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+    return landing.spread(read_raw(spark, raw_dir, table))

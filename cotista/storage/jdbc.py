@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 _STAGING_PREFIX = "staging_"
 _ROWS_PER_TRIP = "10000"
 # A table is read in parallel ranges of the first of these columns that it has.
-_RANGE_COLUMNS = ("transaction_id", "customer_id", "month_start", "months_count")
+_RANGE_COLUMNS = ("transaction_id", "customer_id", "month_start")
 
 
 class JdbcWarehouse:
@@ -58,6 +58,8 @@ class JdbcWarehouse:
         reader = self._spark.read.option("fetchsize", _ROWS_PER_TRIP)
         whole = reader.jdbc(self._url, table)
         column = next((name for name in _RANGE_COLUMNS if name in whole.columns), None)
+        if column is None and "fund_cnpj" in whole.columns and self._connections > 1:
+            return reader.jdbc(self._url, table, predicates=_by_last_digit(self._connections))
         lowest = column and self._value(f'SELECT MIN("{column}") FROM {table}')
         if lowest is None or self._connections == 1:
             return whole
@@ -110,6 +112,13 @@ class JdbcWarehouse:
                 connection.rollback()
 
 
+def _by_last_digit(parts: int) -> list[str]:
+    """Conditions that deal funds evenly by the check digit of their id; the last takes the rest."""
+    digits = [range(part, 10, parts) for part in range(1, min(parts, 10))]
+    endings = [" OR ".join(f"\"fund_cnpj\" LIKE '%{digit}'" for digit in some) for some in digits]
+    return [*endings, f"\"fund_cnpj\" IS NULL OR NOT ({' OR '.join(endings)})"]
+
+
 class _OnDemand(Mapping[str, DataFrame]):
     """Tables that are opened only when asked for, since opening one queries the database."""
 

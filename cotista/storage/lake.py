@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 from cotista.runtime import scratch_folder
+from cotista.storage.folder import Folder
 from cotista.storage.store import TableStore
 
 
@@ -45,6 +47,31 @@ class Lake:
         """The data set of every chart."""
         return self.store("dashboard")
 
+    @property
+    def csv_export(self) -> Lake:
+        """Layers as CSV, beside the Parquet ones."""
+        return Lake(self.spark, f"{self.path}/csv")
+
+    def expirable_folders(
+        self, keep_versions: int = 1, warehouses: Iterable[str] = ()
+    ) -> list[str]:
+        """The writes that none of the last versions of any store needs. Nothing is removed.
+
+        Files that the lake's warehouse has adopted are safe; name any ``warehouses`` elsewhere that
+        were loaded from this lake. Ask only while no job is writing.
+        """
+        stores = [
+            lake.store(name)
+            for lake in (self, self.csv_export)
+            for name in Folder(self.spark, lake.path).subfolders(".")
+        ]
+        stores = [store for store in stores if store.latest_version()]
+        readers = [*stores, *(TableStore(self.spark, path) for path in warehouses)]
+        in_use = [snapshot for store in readers for snapshot in store.recent(keep_versions)]
+        return [
+            folder for store in stores for folder in store.unused_folders(keep_versions, in_use)
+        ]
+
     def new_model_dir(self, name: str) -> str:
         """A folder for one more version of a trained model; earlier ones stay usable."""
         return f"{self.path}/models/{name}/{uuid.uuid4().hex}"

@@ -12,6 +12,9 @@ from cotista.operators.dedupe import first_row, latest_row
 from cotista.runtime import materialize, scratch_scope
 from cotista.storage.store import Transaction
 
+# The most folders per partition, which also keeps commit files from growing with the batches.
+_MAX_WRITES = 16
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -63,21 +66,21 @@ def replace_rows(pending: Transaction, table: KeyedTable, rows: DataFrame) -> No
 
 
 @scratch_scope()
-def upsert(pending: Transaction, table: KeyedTable, rows: DataFrame, version: str) -> None:
-    """Keep each key's row with the highest ``version``, however batches are cut or repeated.
+def upsert(pending: Transaction, table: KeyedTable, rows: DataFrame, *version: str) -> None:
+    """Keep each key's last row by the ``version`` columns, however batches are cut or repeated.
 
     Stored keys and versions are compared first. A partition is rewritten only if one of its rows
     is outdated, new keys are simply appended, and a repeated batch changes nothing.
     """
-    newest = latest_row(rows, table.key, [version])
+    newest = latest_row(rows, table.key, version)
     if table.name not in pending:
         pending.append(table.name, newest, table.partition)
         return
     stored = pending.read(table.name, table.partitions_of(rows))
-    known = stored.select(*table.key, F.col(version).alias("_stored_version"))
+    known = stored.select(*table.key, F.struct(*version).alias("_stored_version"))
     compared = newest.join(known, table.key, "left")
     is_new = F.col("_stored_version").isNull()
-    changes = materialize(compared.where(is_new | (F.col(version) > F.col("_stored_version"))))
+    changes = materialize(compared.where(is_new | (F.struct(*version) > F.col("_stored_version"))))
     only_new = dict(changes.groupBy(table.partition).agg(F.every(is_new)).collect())
     if not only_new:
         return
@@ -98,10 +101,19 @@ def insert_new(
     return pending.append(table.name, firsts, table.partition)
 
 
-def compact(pending: Transaction, table: KeyedTable, max_writes: int = 16) -> None:
+def compact(pending: Transaction, table: KeyedTable, max_writes: int = _MAX_WRITES) -> None:
     """Rewrite the partitions that more than ``max_writes`` batches have added small files to."""
     folders = pending.stored[table.name].folders
     scattered = [int(part) for part, writes in folders.items() if len(writes) > max_writes]
     if scattered:
         rows = pending.read(table.name, scattered)
         pending.append(table.name, rows, table.partition, replacing=scattered)
+
+
+def append_compactly(
+    pending: Transaction, name: str, rows: DataFrame, max_writes: int = _MAX_WRITES
+) -> None:
+    """Add rows to a table without partitions, and gather its files once they are scattered."""
+    pending.append(name, rows)
+    if sum(map(len, pending.stored[name].folders.values())) > max_writes:
+        pending.replace(name, pending[name].hint("rebalance"))

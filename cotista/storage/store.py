@@ -125,9 +125,18 @@ class Transaction(Snapshot):
         super().__init__(base.spark, base.version + 1, copy.deepcopy(base.stored), dict(base.notes))
         self._folder = folder
 
-    def replace(self, name: str, df: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make ``df`` the whole table, and return it as read back."""
-        self.stored[name] = self._write(name, df, file_format, None)
+    def replace(
+        self,
+        name: str,
+        df: DataFrame,
+        file_format: str = "parquet",
+        partition: Column | None = None,
+    ) -> DataFrame:
+        """Make ``df`` the whole table, and return it as read back.
+
+        Nothing is shuffled, so ``partition`` should be an integer with few values, such as a year.
+        """
+        self.stored[name] = self._write(name, df, file_format, partition)
         return self.read(name)
 
     def append(
@@ -142,7 +151,7 @@ class Transaction(Snapshot):
         ``partition`` is a non-null integer with a bounded number of values, such as a month. The
         rows that the partitions in ``replacing`` held so far leave the table.
         """
-        added = self._write(name, df, "parquet", partition)
+        added = self._write(name, df, "parquet", partition, rebalance=True)
         table = self.stored.setdefault(name, StoredTable("parquet", added.schema, {}))
         if (table.file_format, table.schema) != (added.file_format, added.schema):
             raise ValueError(f"The new rows of {name} don't have the stored format and columns")
@@ -161,7 +170,12 @@ class Transaction(Snapshot):
         self.stored.update(copy.deepcopy(other.stored))
 
     def _write(
-        self, name: str, df: DataFrame, file_format: str, partition: Column | None
+        self,
+        name: str,
+        df: DataFrame,
+        file_format: str,
+        partition: Column | None,
+        rebalance: bool = False,
     ) -> StoredTable:
         if not name.isidentifier() or name.startswith("_"):
             raise ValueError(f"{name!r} isn't a valid table name")
@@ -172,10 +186,11 @@ class Transaction(Snapshot):
             df.write.options(**options).save(target, format=file_format)
             folders = {_UNPARTITIONED: [target]}
         else:
-            # Rebalancing gathers a small partition in one file and splits a large one over tasks.
             rows = df.withColumn(_PARTITION_COLUMN, partition)
-            writer = rows.hint("rebalance", F.col(_PARTITION_COLUMN)).write.options(**options)
-            writer.save(target, format=file_format, partitionBy=_PARTITION_COLUMN)
+            if rebalance:
+                # This gathers a small partition in one file and splits a large one over tasks.
+                rows = rows.hint("rebalance", F.col(_PARTITION_COLUMN))
+            rows.write.save(target, format=file_format, partitionBy=_PARTITION_COLUMN, **options)
             written = self._folder.subfolders(relative)
             folders = {child.partition("=")[2]: [f"{target}/{child}"] for child in written}
         plain = StructType()
@@ -250,6 +265,13 @@ class TableStore:
             )
         return pending.only(tables)
 
+    def recent(self, versions: int) -> list[Snapshot]:
+        """The last versions, oldest first."""
+        if versions < 1:
+            raise ValueError("At least the latest version must be kept")
+        latest = self.latest_version()
+        return [self.snapshot(number + 1) for number in range(max(latest - versions, 0), latest)]
+
     def unused_folders(
         self, keep_versions: int = 1, also_keep: Iterable[Snapshot] = ()
     ) -> list[str]:
@@ -258,13 +280,9 @@ class TableStore:
         ``also_keep`` protects versions of other stores that adopted tables from this one. Ask
         only while no job is writing, since an unfinished write looks like an abandoned one.
         """
-        if keep_versions < 1:
-            raise ValueError("At least the latest version must be kept")
-        latest = self.latest_version()
-        versions = range(max(latest - keep_versions, 0) + 1, latest + 1)
         needed = {
             folder if part == _UNPARTITIONED else folder.rpartition("/")[0]
-            for snapshot in [*map(self.snapshot, versions), *also_keep]
+            for snapshot in [*self.recent(keep_versions), *also_keep]
             for table in snapshot.stored.values()
             for part, folders in table.folders.items()
             for folder in folders

@@ -6,9 +6,11 @@ from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from cotista.runtime import concurrently
 from cotista.storage.jdbc import JdbcWarehouse
-from cotista.storage.store import Snapshot, TableStore
+from cotista.storage.store import Snapshot, StoredTable, TableStore
 
 
 class Warehouse(Protocol):
@@ -19,11 +21,16 @@ class Warehouse(Protocol):
         """The tables of the last complete load and of earlier ones, by name."""
 
 
-def open_warehouse(spark: SparkSession, target: str) -> Warehouse:
-    """The warehouse at ``target``: a ``jdbc:`` URL, or else the path of a folder."""
-    if target.startswith("jdbc:"):
-        return JdbcWarehouse(spark, target)
-    return FolderWarehouse(spark, target)
+def open_warehouse(spark: SparkSession, target: str, database: str | None = None) -> Warehouse:
+    """The warehouse at ``target``: a ``jdbc:`` URL, or else the path of a folder.
+
+    A folder's tables are also registered under ``database`` in Spark's catalog, if one is named.
+    """
+    if not target.startswith("jdbc:"):
+        return FolderWarehouse(spark, target, database)
+    if database:
+        raise ValueError("Only a warehouse in a folder can be registered in the catalog")
+    return JdbcWarehouse(spark, target)
 
 
 def query_warehouse(spark: SparkSession, warehouse: Warehouse, sql: str) -> DataFrame:
@@ -34,18 +41,44 @@ def query_warehouse(spark: SparkSession, warehouse: Warehouse, sql: str) -> Data
 
 
 class FolderWarehouse:
-    """A warehouse of files that needs no server. One commit makes a whole load visible."""
+    """A warehouse of files that needs no server. One commit makes a whole load visible.
+
+    With a ``database``, each load then points one catalog view per table at the committed files.
+    Any session that shares the catalog can query those by name, without this library.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._store = TableStore(spark, path)
+    def __init__(self, spark: SparkSession, path: str, database: str | None = None):
+        if database is not None and not database.isidentifier():
+            raise ValueError(f"{database!r} isn't a valid database name")
+        self._spark, self._store, self._database = spark, TableStore(spark, path), database
 
     def load(self, tables: Mapping[str, DataFrame]) -> None:
         """Tables that are already published are pointed at, not written a second time."""
-        if isinstance(tables, Snapshot):
+        if isinstance(tables, Snapshot) and (not self._database or _all_parquet(tables)):
             with self._store.transaction() as pending:
                 pending.adopt(tables)
         else:
             self._store.publish(tables)
+        if self._database:
+            location = self._store.path.replace("\\", "\\\\").replace("'", "\\'")
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION '{location}'")
+            loaded = self.tables().only(tables).stored
+            concurrently(self._spark, lambda name: self._register(name, loaded[name]), loaded)
 
     def tables(self) -> Snapshot:
         return self._store.snapshot()
+
+    def _register(self, name: str, table: StoredTable) -> None:
+        schema = StructType.fromJson(table.schema)
+        nulls = ", ".join(
+            f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema
+        )
+        folders = [path.replace("`", "``") for paths in table.folders.values() for path in paths]
+        scans = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
+        rows = scans or f"SELECT {nulls} WHERE false"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self._database}.{name} AS {rows}")
+
+
+def _all_parquet(tables: Snapshot) -> bool:
+    """A view can name only files that describe themselves."""
+    return all(table.file_format == "parquet" for table in tables.stored.values())

@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cotista.functions.aggregates import money_sum
 from cotista.functions.dates import month_start
-from cotista.operators.columns import empty_table, union_by_name
+from cotista.operators.columns import empty_table
 from cotista.operators.dedupe import latest_row
 from cotista.operators.flows import net_flow
 from cotista.plans.silver import usable_reports
+from cotista.runtime import materialize, scratch_scope
 from cotista.schemas import RAW
 from cotista.sources import archives, filings, landing
 from cotista.storage.folder import Folder
-from cotista.storage.merge import KeyedTable, merge
+from cotista.storage.merge import KeyedTable, append_compactly, merge
 from cotista.storage.store import TableStore, Transaction
 from cotista.streaming.runner import Pace, file_stream, raw_stream, start_stream
 
 FUND_STATES = KeyedTable("fund_states", ["fund_cnpj"], "pmod(xxhash64(fund_cnpj), 8)")
 FUND_FLOWS = KeyedTable("fund_flows", ["fund_cnpj", "month_start"], "year(month_start)")
-UNREADABLE_FILES = "unreadable_files"
+FILE_PROBLEMS = "file_problems"
+OVERLOOKED_FILES = "overlooked_files"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# The paths that Spark's file source passes over.
+_HIDDEN = r"(\A|/)[._]|\._COPYING_(/|\z)"
 
 
 def start_fund_states(store: TableStore, landing_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each fund's latest price, net worth and daily return current from landed reports.
 
     The state is a fund's two latest priced days. An older day can never matter again, so any
-    order of arrival gives the same result.
+    order of arrival gives the same result. A batch rewrites those of the pace's state partitions
+    that hold one of its funds.
     """
     raw = raw_stream(store.spark, "fund_daily_reports", landing_dir, pace)
     priced = usable_reports(filings.type_reports(raw)).where(F.col("share_value").isNotNull())
@@ -40,7 +47,9 @@ def start_fund_states(store: TableStore, landing_dir: str, pace: Pace = Pace())
         return _fund_states(days)
 
     def advance(pending: Transaction, batch: DataFrame) -> None:
-        merge(pending, FUND_STATES, _fund_states(batch), combine)
+        buckets = pending.notes.setdefault("fund_state_buckets", pace.state_partitions)
+        table = replace(FUND_STATES, partition_sql=f"pmod(xxhash64(fund_cnpj), {buckets})")
+        merge(pending, table, _fund_states(batch), combine)
 
     return start_stream(FUND_STATES.name, priced, store, advance, pace)
 
@@ -54,18 +63,22 @@ def start_fund_flows(store: TableStore, landing_dir: str, pace: Pace = Pace()) -
     """Keep each fund's monthly flow totals current from landed report archives.
 
     Every path counts once, so a file must be complete when it appears, and the repair of an
-    unreadable one must land under a new path.
+    unreadable one must land under a new path. Spark doesn't deliver empty files, or those under a
+    name that starts with ``.`` or ``_``; they are looked for at each start, and with each batch of
+    a stream that keeps running. What couldn't be read is listed in the table ``file_problems``.
     """
     root = Folder(store.spark, landing_dir).path.rstrip("/")
     landed = file_stream(store.spark, pace).format("binaryFile").schema(_BINARY_FILE).load(root)
     files = landed.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"), "content")
 
-    def add_files(pending: Transaction, batch: DataFrame) -> None:
-        totals = _monthly_totals(batch)
-        merge(pending, FUND_FLOWS, totals, lambda old, new: _add_up(old.unionByName(new)))
-        pending.append(UNREADABLE_FILES, archives.unreadable_archives(batch))
+    def add_batch(pending: Transaction, batch: DataFrame) -> None:
+        _add_files(pending, batch.where(~F.col("file_path").rlike(_HIDDEN)))
+        if pace.interval:
+            _add_overlooked(pending, root)
 
-    return start_stream(FUND_FLOWS.name, files, store, add_files, pace)
+    with scratch_scope(), store.transaction() as pending:
+        _add_overlooked(pending, root)
+    return start_stream(FUND_FLOWS.name, files, store, add_batch, pace)
 
 
 def read_fund_flows(store: TableStore) -> DataFrame:
@@ -73,19 +86,25 @@ def read_fund_flows(store: TableStore) -> DataFrame:
     stored = store.snapshot()
     if FUND_FLOWS.name in stored:
         return stored[FUND_FLOWS.name]
-    return _monthly_totals(empty_table(store.spark, RAW["report_files"]))
+    return _monthly_totals(archives.unpack(empty_table(store.spark, RAW["report_files"])))
 
 
-def unreadable_files(store: TableStore, landing_dir: str) -> DataFrame:
-    """The archives that added nothing to the flow totals, with their ``error``.
+def _add_files(pending: Transaction, files: DataFrame) -> None:
+    unpacked = archives.unpack(files)
+    totals = _monthly_totals(unpacked)
+    merge(pending, FUND_FLOWS, totals, lambda old, new: _add_up(old.unionByName(new)))
+    append_compactly(pending, FILE_PROBLEMS, filings.report_file_problems(unpacked))
 
-    Spark's file source never delivers an empty file, so those are found by listing the folder.
-    """
-    empty = landing.list_files(store.spark, landing_dir).where(
-        (F.col("size_bytes") == 0) & F.col("file_path").ilike("%.zip")
-    )
-    empty = empty.select("file_path", F.lit("The file is empty").alias("error"))
-    return union_by_name([empty, *store.snapshot().only([UNREADABLE_FILES]).values()])
+
+def _add_overlooked(pending: Transaction, landing_dir: str) -> None:
+    is_overlooked = (F.col("size_bytes") == 0) | F.col("file_path").rlike(_HIDDEN)
+    paths = landing.list_files(pending.spark, landing_dir).where(is_overlooked).select("file_path")
+    if OVERLOOKED_FILES in pending:
+        paths = paths.join(pending[OVERLOOKED_FILES], "file_path", "left_anti")
+    paths = materialize(paths)
+    if not paths.isEmpty():
+        _add_files(pending, landing.fetch_files(paths, landing_dir))
+        append_compactly(pending, OVERLOOKED_FILES, paths)
 
 
 def _fund_states(reports: DataFrame) -> DataFrame:
@@ -108,7 +127,7 @@ def _fund_states(reports: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_totals(files: DataFrame) -> DataFrame:
+def _monthly_totals(files: archives.Unpacked) -> DataFrame:
     rows = usable_reports(filings.read_reports(files)).select(
         "fund_cnpj",
         month_start("date").alias("month_start"),

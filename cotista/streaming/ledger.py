@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +11,9 @@ from cotista.incremental.transactions import ID_RANGES
 from cotista.operators.flows import flow_totals, roll_up_flows, split_flows
 from cotista.plans.silver import usable_transactions
 from cotista.settings import Period
-from cotista.storage.merge import KeyedTable, insert_new, replace_rows
+from cotista.storage.merge import KeyedTable, compact, insert_new, replace_rows
 from cotista.storage.store import TableStore, Transaction
-from cotista.streaming.runner import Pace, raw_stream, start_stream
+from cotista.streaming.runner import Pace, raw_stream, start_stream, stateful_session
 
 MONTHLY_FLOWS = KeyedTable("monthly_flows", ["month_start", "fund_key"], "year(month_start)")
 REDEMPTION_PRESSURE = "redemption_pressure"
@@ -26,7 +26,7 @@ def start_monthly_flows(
     """Keep flows per month and product current, with the figures of the monthly flow mart."""
     products = funds.dropna(subset=["fund_name", "fund_type"]).select("fund_key", "fund_type")
     movements = (
-        split_flows(_movements(store, landing_dir, pace))
+        split_flows(_movements(stateful_session(store.spark, pace), landing_dir, pace))
         .where(in_period(F.col("transaction_date"), calendar))
         .join(products, "fund_key")
     )
@@ -51,7 +51,7 @@ def start_redemption_pressure(
     movement is added up once rather than for each stretch. All flags follow anew from these totals
     after each batch, which withdraws those that late rows have overturned.
     """
-    movements = split_flows(_movements(store, landing_dir, pace))
+    movements = split_flows(_movements(stateful_session(store.spark, pace), landing_dir, pace))
     daily = flow_totals(movements, "fund_key", F.col("transaction_date").alias("day"))
 
     def store_flags(pending: Transaction, totals: DataFrame) -> None:
@@ -74,17 +74,19 @@ def start_unique_transactions(
     """Append each transaction once, as first delivered. Exports must land in order of their date.
 
     A repeat may come any time later, so no id can ever be forgotten. The output itself serves as
-    the memory of ids, which keeps that memory out of the executors' state stores.
+    the memory of ids, which keeps that memory out of the executors' state stores. Small files are
+    gathered now and then, which neither changes nor removes a row.
     """
-    movements = _movements(store, landing_dir, pace)
+    movements = _movements(store.spark, landing_dir, pace)
     leading = ["transaction_id", "export_date"]
     movements = movements.select(*leading, *movements.drop(*leading).columns)
 
     def append_new(pending: Transaction, batch: DataFrame) -> None:
         insert_new(pending, UNIQUE_TRANSACTIONS, batch, order=["export_date"])
+        compact(pending, UNIQUE_TRANSACTIONS)
 
     return start_stream(UNIQUE_TRANSACTIONS.name, movements, store, append_new, pace)
 
 
-def _movements(store: TableStore, landing_dir: str, pace: Pace) -> DataFrame:
-    return usable_transactions(raw_stream(store.spark, "internal_transactions", landing_dir, pace))
+def _movements(spark: SparkSession, landing_dir: str, pace: Pace) -> DataFrame:
+    return usable_transactions(raw_stream(spark, "internal_transactions", landing_dir, pace))

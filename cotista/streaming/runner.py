@@ -8,13 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from cotista.runtime import core_count, scratch_scope
+from cotista.runtime import scratch_scope
 from cotista.schemas import RAW
 from cotista.storage.folder import Folder
 from cotista.storage.store import TableStore, Transaction
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -24,10 +22,23 @@ class Pace:
         files_per_batch: The most files in one micro-batch, oldest first. The rest follow.
         interval: How often to look for files, such as ``"5 minutes"``. Without one, the stream
             works off what has landed and then stops.
+        state_partitions: The parts of a stream's running totals. Each commits a file per batch, and
+            the checkpoint keeps the number of the first start.
     """
 
     files_per_batch: int = 10_000
     interval: str | None = None
+    state_partitions: int = 8
+
+
+def stateful_session(spark: SparkSession, pace: Pace) -> SparkSession:
+    """A copy of the session with the pace's state partitions, so that other jobs keep theirs."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", pace.state_partitions)
+    return own
 
 
 def file_stream(spark: SparkSession, pace: Pace) -> DataStreamReader:
@@ -75,19 +86,10 @@ def start_stream(
             pending.notes[progress] = batch_id
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = (
+    return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.path}/{checkpoint}")
         .foreachBatch(apply_once)
         .trigger(**trigger)
+        .start()
     )
-    # Every state partition commits a file per batch, and Spark never merges them. The states here
-    # are small, so a stateful stream starts with at most one partition per core.
-    spark = stream.sparkSession
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    if output_mode != "append":
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), core_count(spark)))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)

@@ -6,7 +6,7 @@ import pytest
 
 from cotista.cli import main
 from tests.plain_files import stored_files, typed_reports
-from tests.support import write_files
+from tests.support import CUSTOMER, PRODUCT, movement, write_files, write_parquet, write_raw
 
 
 @pytest.fixture
@@ -20,9 +20,12 @@ def run(spark, capsys):
     return command
 
 
-def test_from_a_demonstration_ledger_to_sql_and_the_dashboard(run, tmp_path):
-    raw, lake = tmp_path / "raw", tmp_path / "lake"
-    assert "|internal_transactions|500|" in run("demo-ledger", "--raw", raw, "--transactions", 500)
+def test_from_a_raw_ledger_to_sql_and_the_dashboard(spark, run, tmp_path):
+    movements = [movement(n, f"2024-{1 + n % 3:02}-10", customer_id=n % 11) for n in range(500)]
+    customers = [CUSTOMER | {"customer_id": n, "city": f"City {n}"} for n in range(11)]
+    tables = {"internal_customers": customers, "internal_funds": [PRODUCT]}
+    raw = write_raw(spark, tmp_path / "raw", internal_transactions=movements, **tables)
+    lake, landing = tmp_path / "lake", tmp_path / "landing"
     assert "|gold|dim_date|2191|" in run("refresh", "--raw", raw, "--lake", lake, "--skip-public")
     statement = "SELECT count(*) FROM fact_transactions JOIN dim_fund USING (fund_key)"
     assert "|500|" in run("sql", "--warehouse", lake / "warehouse", statement)
@@ -31,8 +34,10 @@ def test_from_a_demonstration_ledger_to_sql_and_the_dashboard(run, tmp_path):
     assert "|top_cities|11|" in charts and "|monthly_flow_volumes|4|" in charts
     merged = run("merge", "transactions", "--raw", raw, "--lake", lake)
     assert "|current_transactions|500|" in merged
-    landing = raw / "internal_transactions.parquet"
+    write_parquet(spark, landing / "export.parquet", "internal_transactions", movements)
     assert "|monthly_flows|" in run("stream", "monthly_flows", "--landing", landing, "--lake", lake)
+    expirable = run("expirable", "--lake", lake)
+    assert "/gold/gold_city_investment/" in expirable and "/fact_transactions/" not in expirable
 
 
 def test_landed_filings_take_the_place_of_the_raw_ones(run, tiny_dir, tmp_path):

@@ -6,11 +6,15 @@ from datetime import date
 import pytest
 
 from cotista.cross_check import duckdb_sql
-from cotista.jobs import ingest, queries
+from cotista.incremental.fund_mart import read_fund_mart
+from cotista.jobs import deliveries, ingest, queries
+from cotista.jobs.answers import write_answers
 from cotista.jobs.dashboard import CHARTS, MartReader, refresh_dashboard
 from cotista.jobs.refresh import Sources, rebuild_marts, refresh, refresh_public_funds
 from cotista.jobs.summary import run_summary
+from cotista.plans.publish import read_period
 from cotista.quality.coverage import MissingMonthsError
+from cotista.quality.filings import file_quality, restatements
 from cotista.schemas import GOLD, MARTS, MODEL, SILVER
 from cotista.settings import REPORTING_DATE, Period, Settings
 from cotista.storage.lake import Lake
@@ -19,7 +23,10 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     movement,
+    registered,
+    report,
     rows_of,
+    run_duckdb,
     write_files,
     write_raw,
     zipped,
@@ -85,7 +92,8 @@ def test_csv_layers_hold_the_same_figures_as_parquet_ones(lake, messy_dir):
 
 
 def test_a_csv_export_leaves_the_gold_layer_alone(spark, lake, tiny_dir):
-    assert not queries.write_layer_csv(spark, tiny_dir, lake.path).isEmpty()
+    first, second = (rows_of(queries.write_layer_csv(spark, tiny_dir, lake.path)) for _ in range(2))
+    assert first and first == second
     assert lake.store("csv/gold").latest_version() == 2
     assert not lake.gold.snapshot()
 
@@ -199,3 +207,141 @@ def test_a_chart_without_its_columns_is_named_and_withdrawn(spark, lake, built):
     assert run.skipped == {"top_cities": ["city", "redemptions"]}
     assert set(lake.dashboard.snapshot()) == CHARTS.keys() - {"top_cities"}
     assert run.period == Period(REPORTING_DATE, REPORTING_DATE)
+
+
+def test_an_unreadable_mart_empties_only_its_own_charts(lake, built, tmp_path):
+    # The damaged file is made up for the test.
+    damaged = write_files(tmp_path / "damaged", {"part-0.parquet": b"not Parquet"})
+    name = "gold_internal_flows_monthly"
+    with lake.store("warehouse").transaction() as pending:
+        pending.adopt(built.gold.snapshot())
+        pending.stored[name] = pending.stored[name].with_paths(lambda _: f"file:{damaged}")
+    reader = MartReader(lake.default_warehouse, built.gold)
+    run = refresh_dashboard(reader, lake.dashboard, REPORTING_DATE)
+    assert run.unreadable == {name}
+    assert rows_of(run.report().where("status != 'complete' OR row_count = 0").drop("tab")) == [
+        ("monthly_flow_volumes", "skipped", 0),
+        ("overview_kpis", "partial", 5),
+        ("top_net_flow_months", "skipped", 0),
+    ]
+
+
+@pytest.fixture
+def three_years(spark, tmp_path) -> str:
+    """Fund A is the larger one in 2022, and B in 2024. Two of A's reports were filed late."""
+    filed = [
+        ("2021-12-30", "50", "A", date(2021, 12, 1), "9"),
+        ("2021-12-31", "100", "A", date(2022, 1, 1), "9"),
+        ("2022-01-31", "110", "A", date(2022, 1, 1), "9"),
+        ("2022-01-31", "1", "B", date(2022, 1, 1), "5"),
+        ("2022-12-30", "500", "A", date(2023, 1, 1), "9"),
+        ("2024-01-31", "1", "B", date(2024, 1, 1), "99"),
+    ]
+    reports = [
+        report(n, day, price, fund, source_month=month, vl_patrim_liq=worth, captc_dia="2")
+        for n, (day, price, fund, month, worth) in enumerate(filed)
+    ]
+    return write_raw(
+        spark, tmp_path / "raw", fund_daily_reports=reports, fund_registry=registered("A", "B")
+    )
+
+
+def test_named_years_choose_the_report_files(spark, lake, three_years):
+    months = queries.year_range_refresh(spark, three_years, lake.path, 2022, 2022)
+    assert rows_of(months) == [
+        (date(2021, 12, 1), 1, 2, 100.0, None, None, None, None),
+        (date(2022, 1, 1), 2, 4, 105.0, None, None, None, None),
+    ]
+    assert lake.quality.read("monthly_coverage").where("status = 'missing'").count() == 11
+
+
+@pytest.mark.parametrize("years, largest", [((2022, 2022), "A"), ((), "B")])
+def test_the_fund_limit_looks_at_the_newest_file_of_the_years(lake, three_years, years, largest):
+    published = refresh_public_funds(lake, Sources(three_years), Settings(*years, fund_limit=1))
+    assert rows_of(published["gold_risk_return"], "fund_cnpj") == [(largest,)]
+
+
+@pytest.mark.parametrize("listed", [[], ["B", "B", None, "b"]])
+def test_only_listed_funds_are_loaded(spark, lake, three_years, listed):
+    funds = spark.createDataFrame([(fund,) for fund in listed], "fund_cnpj string")
+    outcomes = queries.fund_list_refresh(spark, three_years, lake.path, funds)
+    expected = [("B", "published", 2), ("b", "no_reports", 0)] if listed else []
+    assert rows_of(outcomes, "fund_cnpj", "outcome", "report_rows") == expected
+    assert lake.silver.read("silver_cvm_fund_daily").count() == len(expected)
+
+
+def test_a_period_opens_only_the_files_of_its_years(built):
+    gold, period = built.gold.snapshot(), Period(date(2023, 2, 1), date(2023, 3, 31))
+    rows = read_period(gold, "fact_transactions", period)
+    assert {path.split("/")[-2] for path in rows.inputFiles()} == {"part=2023"}
+    expected = gold["fact_transactions"].where("date_key BETWEEN 20230201 AND 20230331")
+    assert rows.count() == expected.count() > 0
+
+
+def test_another_session_answers_by_table_name_and_sees_later_loads(spark, lake, built, tiny_dir):
+    database, analyst = f"test_{uuid.uuid4().hex}", spark.newSession()
+    warehouse = open_warehouse(spark, lake.default_warehouse, database)
+    warehouse.load(built.gold.snapshot().only(MODEL))
+    output = Lake(analyst, lake.path).store("answers")
+    for name, answer in write_answers(analyst, database, output, SETTINGS).items():
+        columns = [column for column, _ in run_duckdb(duckdb_sql(name), tiny_dir)[0]]
+        assert sorted(answer.columns) == sorted(columns)
+        assert_matches_sql(answer.select(*columns), duckdb_sql(name), tiny_dir)
+    warehouse.load({"dim_fund": built.gold.read("dim_fund").limit(3)})
+    assert analyst.sql(f"SELECT * FROM {database}.dim_fund").count() == 3
+
+
+def test_landed_rates_and_prices_feed_the_main_job(lake, empty_dir, tmp_path):
+    # The answers and quotes, the broken ones too, are made up for the test.
+    answer = b'[{"data": "02/01/2024", "valor": "%b"}]'
+    rates = {"11/10.json": answer % b"0,5", "_old/11/9.json": answer % b"9", "11/12.json": b""}
+    quote = b'{"quote_id": %d, "quote_time": "2024-01-0%d", "single_close": %d}\n'
+    prices = {
+        "_a.json": quote % (1, 2, 10) + quote % (2, 3, 12), "cut.json": quote % (3, 4, 1) + b"{"
+    }
+    sources = Sources(
+        empty_dir,
+        reports_dir=write_files(
+            tmp_path / "reports", {"_late/r_202401.zip": archive("2024-01-02")}
+        ),
+        rates_dir=write_files(tmp_path / "rates", rates | {"notes.txt": b""}),
+        prices_dir=write_files(tmp_path / "prices", prices),
+    )
+    published = refresh(lake, sources, SETTINGS)
+    assert rows_of(published["fact_macro_monthly"]) == [(date(2024, 1, 1), 0.5, None)]
+    assert rows_of(published["gold_market_comparison_monthly"], "asset_index_base_100") == [(120,)]
+    days = published["silver_cvm_fund_daily"]
+    assert days.dtypes == list(SILVER["silver_cvm_fund_daily"].columns.items())
+    assert days.count() == 1
+    bronze = lake.bronze.snapshot()
+    assert rows_of(bronze[ingest.RESPONSE_PROBLEMS], "file_path") == [
+        ("11/12.json",), ("notes.txt",)
+    ]
+    assert rows_of(bronze[ingest.QUOTE_PROBLEMS]) == [("cut.json", "Line 2 isn't a quote")]
+
+
+def test_deliveries_reach_the_mart_in_any_order_and_after_a_stop(lake, tmp_path, failing_commits):
+    register = write_files(tmp_path / "register", {"cad.csv": b"CNPJ_FUNDO;DENOM_SOCIAL\nA;Alfa"})
+
+    def deliver(files: dict[str, str]):
+        header = "CNPJ_FUNDO;DT_COMPTC;VL_QUOTA\n"
+        landed = {path: (header + rows).encode() for path, rows in files.items()}
+        return deliveries.load_deliveries(lake, write_files(tmp_path / "in", landed), register)
+
+    deliver({"b/r_202402.csv": "A;2024-01-31;200\nA;2024-02-29;300\n;2024-02-01;1"})
+    with failing_commits(after=True):
+        deliver({"a/r_202401.csv": "A;2024-01-02;100\nA;2024-01-31;999\nA;s/d;1"})
+    store = deliver({})
+    assert rows_of(read_fund_mart(store), "month_start", "return_index_base_100") == [
+        (date(2024, 1, 1), 200),
+        (date(2024, 2, 1), 300),
+    ]
+    assert rows_of(store.read(deliveries.REJECTED_REPORTS), "file_path", "reason") == [
+        ("a/r_202401.csv", "invalid_date"),
+        ("b/r_202402.csv", "no_fund_id"),
+    ]
+    assert deliver({}).latest_version() == 2
+
+    landed = lake.bronze.read(ingest.REPORTS)
+    assert rows_of(restatements(landed), "first_share_value", "latest_share_value") == [(999, 200)]
+    assert rows_of(file_quality(landed), "repeated_days") == [(0,), (1,)]

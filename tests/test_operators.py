@@ -66,6 +66,12 @@ def test_hot_keys_are_found_among_ordinary_ones(spark, configure):
     assert skew.hot_keys(rows, "id") == {}
 
 
+def test_a_large_key_with_a_tiny_share_of_its_table_is_not_hot(spark):
+    rows = spark.range(60_000).selectExpr("IF(id < 9, -1, id % 20000) AS key", "id % 2 AS other")
+    hot = skew.hot_keys_by_column(rows, ["key", "other"], limit=1)
+    assert hot == {"key": {-1: 9}, "other": {0: 30_000, 1: 30_000}}
+
+
 def test_one_value_is_still_cut_into_even_slices(spark, spread_out):
     rows = spark.range(20_000).withColumn("key", F.lit("hot"))
     sizes = skew.sorted_slices(rows, ["key", "id"]).groupBy("_slice").count()

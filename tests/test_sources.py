@@ -6,15 +6,17 @@ import csv
 import hashlib
 import io
 import json
+import zipfile
 from datetime import date
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cotista.settings import Settings
 from cotista.sources import archives, delimited, filings, indicators, landing, market, queries
 from tests import plain_files
-from tests.support import assert_same_rows, frame, rows_of, write_files, zipped
+from tests.support import assert_same_rows, frame, plan_of, rows_of, write_files, zipped
 
 ROWS = b"CNPJ_FUNDO;DT_COMPTC;VL_QUOTA\nA;2024-01-02;1,5\n"
 LONG_MEMBER = ROWS + b"".join(b"%d;2024-01-03;%d\n" % (n * n, n) for n in range(3000))
@@ -36,6 +38,10 @@ def file_table(spark, files: dict[str, bytes]):
     return frame(spark, "report_files", [{"file_path": p, "content": c} for p, c in files.items()])
 
 
+def unpacked(spark, files: dict[str, bytes], **options) -> archives.Unpacked:
+    return archives.unpack(file_table(spark, files), **options)
+
+
 def test_members_of_the_stored_archives(spark, small_dir, lake):
     files = plain_files.stored_files(small_dir, "report_files")
     assert rows_of(queries.read_zipped_csv(spark, small_dir, lake.path)) == [
@@ -62,7 +68,7 @@ def test_stored_register_equals_a_plain_reading(spark, medium_dir):
 
 
 def test_each_member_is_read_by_its_own_header(spark):
-    reports = filings.read_reports(file_table(spark, ODD_FILES))
+    reports = filings.read_reports(unpacked(spark, ODD_FILES))
     columns = ("member_name", "row_no", "source_month", "fund_cnpj", "share_value")
     assert rows_of(reports, *columns) == [
         ("inf_202413.csv", 1, None, None, None),
@@ -90,7 +96,7 @@ def test_header_check(spark):
 
 
 def test_skipped_files_and_members_are_listed(spark):
-    problems = filings.report_file_problems(file_table(spark, ODD_FILES))
+    problems = filings.report_file_problems(unpacked(spark, ODD_FILES))
     assert rows_of(problems, "file_path", "member_name", "problem") == [
         ("b/no_date_202404.csv", "no_date_202404.csv", "unusable"),
         ("b/no_id_202403.zip", "empty.csv", "unusable"),
@@ -103,14 +109,15 @@ def test_skipped_files_and_members_are_listed(spark):
 def test_an_archive_damaged_in_the_middle_yields_none_of_its_rows(spark):
     content = bytearray(zipped({"first.csv": ROWS, "second.csv": LONG_MEMBER}))
     content[len(content) * 3 // 4] ^= 0xFF
-    files = file_table(spark, {"damaged_202401.zip": bytes(content)})
+    files = unpacked(spark, {"damaged_202401.zip": bytes(content)})
     assert filings.read_reports(files).count() == 0
-    assert archives.unreadable_archives(files).count() == 1
+    assert files.unreadable.count() == 1
 
 
-def test_a_large_member_is_parsed_by_many_tasks(spark, spread_out):
+def test_a_large_member_is_parsed_by_many_tasks(spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
     files = file_table(spark, {"big.zip": zipped({"m.csv": LONG_MEMBER})})
-    blocks = archives.record_blocks(files, block_bytes=1000)
+    blocks = archives.unpack(files, block_bytes=145).blocks
     rows = delimited.read_columns(blocks, {"price": ["VL_QUOTA"]})
     placed = rows.selectExpr("row_no", "price", "spark_partition_id() AS task").collect()
     expected = [(1, "1,5")] + [(n + 2, str(n)) for n in range(3000)]
@@ -129,7 +136,7 @@ def test_any_csv_survives_being_cut_into_blocks(spark, rows, line_end, block_byt
     text = io.StringIO()
     csv.writer(text, delimiter=";", lineterminator=line_end).writerows([["A", "B", "C"], [], *rows])
     files = file_table(spark, {"f.csv": text.getvalue().encode("latin-1")})
-    blocks = archives.record_blocks(files, block_bytes)
+    blocks = archives.unpack(files, block_bytes).blocks
     read = delimited.read_columns(blocks, {name: [name] for name in "ABC"})
     assert rows_of(read, "row_no", *"ABC") == [
         (number, *(field or None for field in (*row, "", "")[:3]))
@@ -139,14 +146,41 @@ def test_any_csv_survives_being_cut_into_blocks(spark, rows, line_end, block_byt
 
 def test_a_quote_inside_a_field_is_plain_text(spark):
     content = b'CNPJ_FUNDO;DENOM_SOCIAL\nA;5" FUND\nB;"two\nlines"\n'
-    read = filings.read_registry(file_table(spark, {"cad.csv": content}))
+    read = filings.read_registry(unpacked(spark, {"cad.csv": content}))
     assert rows_of(read, "row_no", "public_fund_name") == [(1, '5" FUND'), (2, "two\nlines")]
 
 
-def test_a_landing_folder_gives_all_finished_files(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", [500, 1 << 20])
+def test_an_unclosed_quote_is_reported_and_costs_no_later_row(spark, block_bytes):
+    content = LONG_MEMBER.replace(b"\n1;2024-01-03;1\n", b'\n1;2024-01-03;"1\n')
+    files = unpacked(spark, {"stray.csv": content}, block_bytes=block_bytes)
+    assert filings.read_reports(files).where("date IS NOT NULL").count() == 3001
+    assert rows_of(filings.report_file_problems(files), "problem", "detail") == [
+        ("unclosed_quote", "A quote in row 3 is never closed")
+    ]
+
+
+def test_each_member_is_inflated_once(monkeypatch):
+    inflated, read = [], zipfile.ZipExtFile.read
+    monkeypatch.setattr(
+        zipfile.ZipExtFile, "read", lambda *a: inflated.append(read(*a)) or inflated[-1]
+    )
+    content = zipped({"m.csv": LONG_MEMBER})
+    list(archives._read_file("a.zip", content, lambda s: archives._blocks_and_summary(1000, s)))
+    assert b"".join(inflated) == LONG_MEMBER
+
+
+def test_rows_and_problems_come_from_one_pass_by_several_tasks(spark, small_dir):
+    reports = queries.read_fund_reports(spark, small_dir)
+    assert "MapInArrow" not in plan_of(reports)
+    writers = {path.rpartition("/")[2].split("-")[1] for path in reports.inputFiles()}
+    assert len(writers) > 1 or spark.sparkContext.defaultParallelism == 1
+
+
+def test_a_landing_folder_gives_every_file_whatever_its_name(spark, tmp_path):
     files = {"top.zip": b"1", "a/b/ação [1] 100%.csv.gz": b"22", "a/empty.zip": b""}
-    hidden = {"a/.upload.zip": b"3", "_tmp/x.zip": b"4"}
-    folder = write_files(tmp_path / "landing zone", files | hidden)
+    files |= {"a/.upload.zip": b"3", "_late/x.zip": b"4"}
+    folder = write_files(tmp_path / "landing zone", files)
     assert dict(landing.read_files(spark, folder).collect()) == files
 
 

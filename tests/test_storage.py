@@ -12,7 +12,14 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cotista.storage.merge import KeyedTable, compact, insert_new, replace_rows, upsert
+from cotista.storage.merge import (
+    KeyedTable,
+    append_compactly,
+    compact,
+    insert_new,
+    replace_rows,
+    upsert,
+)
 from cotista.storage.store import ConcurrentCommitError, TableStore
 from cotista.storage.warehouse import open_warehouse, query_warehouse
 from tests.support import rows_of
@@ -191,3 +198,11 @@ def test_a_failed_load_shows_nothing_and_can_be_repeated(spark, warehouse):
     assert {name: table.count() for name, table in warehouse.tables().items()} == {"facts": 1}
     warehouse.load({"facts": spark.range(5), "cities": spark.range(2)})
     assert warehouse.tables()["facts"].count() == 5
+
+
+def test_a_commit_lists_few_folders_however_many_batches_came(spark, store):
+    for batch in range(10):
+        with store.transaction() as pending:
+            append_compactly(pending, "log", spark.range(batch, batch + 1), max_writes=3)
+        assert len(pending.stored["log"].folders["all"]) <= 3
+    assert rows_of(store.read("log")) == [(batch,) for batch in range(10)]

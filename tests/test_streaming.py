@@ -125,12 +125,13 @@ def test_each_report_file_adds_to_the_totals_once(store, landing, failing_commit
     run({"a/r_202401.zip": archive("A;2024-01-20;10;", ";2024-01-21;5;"), "a/cut é.zip": b"PK"})
     with failing_commits(after=True):
         run({"b/r_202402.zip": archive("A;2024-01-05;1;3", "A;2024-02-01;;"), "b/empty.zip": b""})
+    run({"_late/r_202402.zip": archive("A;2024-02-02;7;")})
     run({})
     assert rows_of(store.read(funds.FUND_FLOWS.name)) == [
         ("A", date(2024, 1, 1), 2, date(2024, 1, 20), 11, 3, 8),
-        ("A", date(2024, 2, 1), 1, date(2024, 2, 1), 0, 0, 0),
+        ("A", date(2024, 2, 1), 2, date(2024, 2, 2), 7, 0, 7),
     ]
-    unreadable = funds.unreadable_files(store, str(landing))
+    unreadable = store.read(funds.FILE_PROBLEMS).where("problem = 'unreadable'")
     assert rows_of(unreadable, "file_path") == [("a/cut é.zip",), ("b/empty.zip",)]
 
 
