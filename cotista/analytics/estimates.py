@@ -19,8 +19,8 @@ from cotista.settings import REDEMPTION, SUBSCRIPTION
 SKETCH_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
-# Smaller amounts have at most 15 digits, all of which a double keeps.
-_EXACT_AS_DOUBLE = 1e13
+# A double keeps the cents of any amount that is written with this many characters or fewer.
+_EXACT_DIGITS = 13
 
 
 def investor_sketches(transactions: DataFrame, funds: DataFrame) -> DataFrame:
@@ -56,15 +56,11 @@ def ticket_sizes(ledger: DataFrame, funds: DataFrame) -> DataFrame:
 
     This reads the raw ledger, because silver can't tell an invalid amount from a true 0.
     """
-    movements = ledger.where(F.col("transaction_type").isin(SUBSCRIPTION, REDEMPTION))
-    typed = with_computed_once(movements, "year", F.year(parse_date(F.col("transaction_date"))))
-    typed = with_computed_once(typed, "amount", parse_money(F.col("amount")))
-    tickets = typed.dropna(subset=["year", "amount"]).join(_fund_types(funds), "fund_key")
-    tickets = tickets.withColumn("size", F.col("amount").cast("double"))
     keys = ["fund_type", "transaction_type", "year"]
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    groups = materialize(_quantiles(tickets, keys, "size", "transaction_count", quantiles))
-    return _as_amounts(groups, tickets, keys, list(quantiles))
+    groups = _quantiles(_tickets(ledger, funds), keys, "size", "transaction_count", quantiles)
+    long_amounts = _tickets(ledger.where(F.length("amount") > _EXACT_DIGITS), funds)
+    return _as_amounts(materialize(groups), long_amounts, keys, list(quantiles))
 
 
 def return_tails(fund_days: DataFrame, registry: DataFrame) -> DataFrame:
@@ -80,6 +76,14 @@ def return_tails(fund_days: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def _tickets(ledger: DataFrame, funds: DataFrame) -> DataFrame:
+    movements = ledger.where(F.col("transaction_type").isin(SUBSCRIPTION, REDEMPTION))
+    typed = with_computed_once(movements, "year", F.year(parse_date(F.col("transaction_date"))))
+    typed = with_computed_once(typed, "amount", parse_money(F.col("amount")))
+    tickets = typed.dropna(subset=["year", "amount"]).join(_fund_types(funds), "fund_key")
+    return tickets.withColumn("size", F.col("amount").cast("double"))
+
+
 def _quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -98,14 +102,11 @@ def _as_amounts(
 ) -> DataFrame:
     """Turn estimates back into money. A huge one has lost its cents, and is looked up again."""
     amounts = {name: F.col(name).try_cast(MONEY) for name in estimates}
-    if groups.where(F.greatest(*map(F.abs, estimates)) >= _EXACT_AS_DOUBLE).isEmpty():
-        return groups.withColumns(amounts)
 
     def original(name: str) -> Column:
         return F.min(F.when(F.col("size") == F.col(name), F.col("amount"))).alias(f"_{name}")
 
-    huge = tickets.where(F.abs("size") >= _EXACT_AS_DOUBLE)
-    originals = huge.join(groups, keys).groupBy(*keys).agg(*map(original, estimates))
+    originals = tickets.join(groups, keys).groupBy(*keys).agg(*map(original, estimates))
     restored = {name: F.coalesce(f"_{name}", amount) for name, amount in amounts.items()}
     return groups.join(originals, keys, "left").withColumns(restored).select(*groups.columns)
 

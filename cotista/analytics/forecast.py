@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from cotista.functions.dates import month_number
 from cotista.operators.series import previous_month_value
 
-# The model sees monthly rates within this bound. Launches, mergers and misprinted prices give
-# rates far beyond it, which least squares would otherwise fit at the cost of all ordinary months.
-_ORDINARY_RATE = 0.1
+# The model sees rates through the inverse hyperbolic sine, which is linear up to about this size
+# and logarithmic beyond. Launches, mergers and misprinted prices thus count without ruling the fit.
+_TYPICAL_RATE = 0.02
 _INPUT_COUNT = 4
 
 
@@ -35,12 +35,12 @@ def flow_features(fund_fact: DataFrame) -> DataFrame:
             "rate": F.when(opening > 0, F.col("monthly_net_flow").cast("double") / opening),
         }
     )
-    rate = _bounded(F.col("rate"))
+    rate = _compressed(F.col("rate"))
     inputs = [
         rate,
         F.avg(rate).over(by_month.rangeBetween(-1, -1)),
         F.avg(rate).over(by_month.rangeBetween(-11, 0)),
-        _bounded(F.col("monthly_return")),
+        _compressed(F.col("monthly_return")),
     ]
     return months.select(
         "fund_cnpj",
@@ -55,7 +55,7 @@ def train_flow_model(features: DataFrame, before: date, model_dir: str) -> None:
     examples = features.where((F.col("month_start") < before) & F.col("flow_rate").isNotNull())
     # A fund with no history and no flow, so that a model exists even if there are no such months.
     neutral = features.sparkSession.range(1).select(F.lit(0.0), F.lit([0.0] * _INPUT_COUNT))
-    label = _bounded(F.col("flow_rate")).alias("label")
+    label = _compressed(F.col("flow_rate")).alias("label")
     training = examples.select(label, "history").union(neutral)
     regression = LinearRegression(solver="normal", regParam=1e-6)
     regression.fit(training.withColumn("features", array_to_vector("history"))).save(model_dir)
@@ -63,9 +63,10 @@ def train_flow_model(features: DataFrame, before: date, model_dir: str) -> None:
 
 def forecast_flows(features: DataFrame, model_dir: str) -> DataFrame:
     """Each fund month's ``predicted_flow_rate`` under a saved model, beside the true rate."""
-    model = LinearRegressionModel.load(model_dir).setPredictionCol("predicted_flow_rate")
+    model = LinearRegressionModel.load(model_dir)
     scored = model.transform(features.withColumn("features", array_to_vector("history")))
-    return scored.drop("features", "history")
+    rate = F.sinh("prediction") * _TYPICAL_RATE
+    return scored.withColumn("predicted_flow_rate", rate).drop("features", "history", "prediction")
 
 
 def forecast_error(forecasts: DataFrame) -> DataFrame:
@@ -77,7 +78,5 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _bounded(rate: Column) -> Column:
-    return F.when(
-        rate.isNotNull(), F.greatest(F.least(rate, F.lit(_ORDINARY_RATE)), F.lit(-_ORDINARY_RATE))
-    )
+def _compressed(rate: Column) -> Column:
+    return F.asinh(rate / _TYPICAL_RATE)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cotista.functions.aggregates import varies
 from cotista.functions.dates import month_number
-from cotista.operators.components import connected_components
+from cotista.operators.components import condense_links, connected_components
 from cotista.operators.correlation_join import correlated_pairs
 from cotista.operators.joins import lookup_join
 from cotista.operators.ranking import top_k
@@ -40,16 +40,9 @@ def lookalike_groups(
         .groupBy("signature", "group", "periods", "values")
         .agg(F.min("fund_cnpj").alias("id"), F.count("*").alias("copies"))
     )
-    links = materialize(correlated_pairs(series, threshold, min_months))
-
-    copies = series.select("id", "copies")
-    both_ways = links.toDF("id", "partner").union(links.select("right_id", "left_id"))
-    partners = (
-        both_ways.join(copies.withColumnRenamed("id", "partner"), "partner")
-        .groupBy("id")
-        .agg(F.sum("copies").alias("partners"))
-    )
-    components = connected_components(links, "left_id", "right_id").withColumnRenamed("node", "id")
+    links = materialize(condense_links(correlated_pairs(series, threshold, min_months, ["copies"])))
+    partners = links.groupBy("id").agg(F.sum("partners").alias("partners"))
+    components = connected_components(links, "id", "root").withColumnRenamed("node", "id")
     members = materialize(
         series.join(partners, "id", "left")
         .join(components, "id", "left")

@@ -13,20 +13,16 @@ from pyspark.sql import functions as F
 
 from cotista.settings import FUND_TYPES, INVESTOR_PROFILES
 
-# A customer's choices weigh as much as this many transactions at most. Otherwise one distributor
-# with a large part of the ledger would define its profile alone.
-_FULL_EVIDENCE = 50
 _HELD_OUT_EVERY = 5
 
 
 def customer_features(fact: DataFrame, customers: DataFrame, funds: DataFrame) -> DataFrame:
     """Every customer with their ``known_profile``, ``split`` and ``choices`` per fund type."""
     counts = [F.count_if(F.col("fund_type") == fund_type) for fund_type in FUND_TYPES]
-    weight = F.least(F.lit(1.0), _FULL_EVIDENCE / F.count("*"))
     choices = (
         fact.join(funds.select("fund_key", "fund_type"), "fund_key")
         .groupBy("customer_id")
-        .agg(F.array(*(count * weight for count in counts)).alias("choices"))
+        .agg(F.array(*counts).cast("array<double>").alias("choices"))
     )
     known = F.when(F.col("investor_profile").isin(*INVESTOR_PROFILES), F.col("investor_profile"))
     split = (
@@ -43,9 +39,15 @@ def customer_features(fact: DataFrame, customers: DataFrame, funds: DataFrame) -
 
 
 def train_profile_model(features: DataFrame, model_dir: str) -> None:
-    """Learn from the ``train`` customers, and save the model in the new folder ``model_dir``."""
+    """Learn from the ``train`` customers, and save the model in the new folder ``model_dir``.
+
+    Each customer teaches with the shares of all their transactions, so that a distributor with a
+    large part of the ledger counts as much as anyone else.
+    """
     label = F.array_position(F.lit(list(INVESTOR_PROFILES)), F.col("known_profile")) - 1
-    examples = features.where(F.col("split") == "train").select(label.alias("label"), "choices")
+    trades = F.greatest(sum(F.col("choices")[place] for place in range(len(FUND_TYPES))), F.lit(1))
+    shares = F.transform("choices", lambda count: count / trades).alias("choices")
+    examples = features.where(F.col("split") == "train").select(label.alias("label"), shares)
     # One customer without trades per profile, so that the model knows profiles that nobody has.
     priors = features.sparkSession.range(len(INVESTOR_PROFILES), numPartitions=1).select(
         "id", F.lit([0.0] * len(FUND_TYPES))

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotista.analytics import estimates, forecast, investors, macro, peers, performance, profiles
+from cotista.analytics.cohorts import cohort_retention
+from cotista.analytics.lots import match_lots
 from cotista.incremental.fund_days import current_fund_days
+from cotista.incremental.transactions import current_transactions
 from cotista.plans.queries import flows_by_fund_type, ipca_vs_fund_returns
 from cotista.plans.tables import Tables
 from cotista.runtime import materialize
@@ -94,6 +97,17 @@ def customer_positions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return investors.customer_positions(Tables(spark, raw_dir)["fact_transactions"])
 
 
+def investor_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many of each month's new investors still trade, and still have money in, ever since."""
+    t = Tables(spark, raw_dir)
+    return cohort_retention(t["fact_transactions"], t.settings.calendar)
+
+
+def redemption_lot_matching(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The subscriptions that each redemption pays out, oldest first, and what stays invested."""
+    return match_lots(current_transactions(Tables(spark, raw_dir)["internal_transactions"]))
+
+
 def flow_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Flows and investors by year, fund type, profile and channel, with all subtotals."""
     t = Tables(spark, raw_dir)

@@ -6,11 +6,29 @@ takes O(log^2 n) passes at worst, whatever the length of the chains, and never a
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Hashable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotista.operators.joins import lookup_join
-from cotista.runtime import materialize
+from cotista.runtime import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def condense_links(links: DataFrame) -> DataFrame:
+    """Reduce each task's links to one row per node, before anything is stored or shuffled.
+
+    ``links`` has ``left_id``, ``right_id``, ``left_copies`` and ``right_copies``. The result has
+    each ``id``, the copies of its ``partners`` in that task, and a ``root``; the edges from ids to
+    roots connect exactly what the links connect.
+    """
+    kind = dict(links.dtypes)["left_id"]
+    ends = links.select("left_id", "right_id", "left_copies", "right_copies")
+    return ends.mapInArrow(_condense, f"id {kind}, partners bigint, root {kind}")
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -28,6 +46,26 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
             return graph.withColumnRenamed("neighbour", "component")
 
 
+def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    partners, parents = Counter(), {}
+
+    def root(node: Hashable) -> Hashable:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = parents.get(parent, parent)
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for left, right, left_copies, right_copies in zip(*batch.to_pydict().values()):
+            partners[left] += right_copies
+            partners[right] += left_copies
+            lower, higher = sorted((root(left), root(right)))
+            parents[higher] = lower
+    if partners:
+        ids, roots = (pa.array(nodes, batch[0].type) for nodes in (partners, map(root, partners)))
+        yield pa.record_batch({"id": ids, "partners": list(partners.values()), "root": roots})
+
+
 def _link_higher_neighbours(graph: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node that it knows, itself included."""
     lowest = _lowest_neighbours(graph).withColumnRenamed("node", "neighbour")

@@ -16,7 +16,7 @@ No step can lose a pair. The work grows with series x calendars, and with the pa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -30,6 +30,7 @@ from cotista.runtime import core_count, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_SIDES = ("left", "right")
 _SKETCH_SIZE = 16
 # Sketches travel as 32-bit floats; this covers their rounding many times over.
 _ROUNDING_SLACK = 1e-5
@@ -40,7 +41,9 @@ _CALENDARS_PER_PACK = 256
 _CROWDED_CELL = 500
 
 
-def correlated_pairs(series: DataFrame, threshold: float, min_shared: int) -> DataFrame:
+def correlated_pairs(
+    series: DataFrame, threshold: float, min_shared: int, carry: Sequence[str] = ()
+) -> DataFrame:
     """``left_id`` and ``right_id`` of each correlated pair in a group, once.
 
     Args:
@@ -49,6 +52,7 @@ def correlated_pairs(series: DataFrame, threshold: float, min_shared: int) -> Da
         threshold: The least correlation, over all periods that the two share. A series that is
             constant over them correlates with nothing.
         min_shared: The least number of shared periods, 2 or more.
+        carry: Further columns of ``series`` to return for both sides, prefixed like the ids.
     """
     reach = 2 * (1 - threshold) + _ROUNDING_SLACK
     series = series.where(F.size("periods") >= min_shared).withColumn(
@@ -56,18 +60,19 @@ def correlated_pairs(series: DataFrame, threshold: float, min_shared: int) -> Da
     )
     calendars = _calendars(series)
     members = lookup_join(series, {"calendar_key": calendars.select("calendar_key", "calendar")})
-    overlaps = _overlapping(calendars, min_shared)
+    overlaps = materialize(_overlapping(calendars, min_shared))
     visitors = _placed(members, overlaps, "rarer", "commoner", min_shared, reach)
     residents = _placed(members, overlaps, "commoner", "rarer", min_shared, None)
     candidates = _candidates(visitors, residents, reach)
 
-    whole = series.select("id", F.struct("periods", "values"))
+    whole = series.select("id", *carry, F.struct("periods", "values").alias("series"))
+    left, right = (whole.toDF(*(f"{side}_{name}" for name in whole.columns)) for side in _SIDES)
     return (
         candidates.repartition(core_count(series.sparkSession), "left_id")
-        .join(whole.toDF("left_id", "left"), "left_id")
-        .join(whole.toDF("right_id", "right"), "right_id")
-        .where(F.arrow_udf(_correlations, "double")("left", "right") >= threshold)
-        .select("left_id", "right_id")
+        .join(left, "left_id")
+        .join(right, "right_id")
+        .where(F.arrow_udf(_correlations, "double")("left_series", "right_series") >= threshold)
+        .select(*(f"{side}_{name}" for name in ("id", *carry) for side in _SIDES))
     )
 
 
@@ -88,6 +93,7 @@ def _overlapping(calendars: DataFrame, min_shared: int) -> DataFrame:
     """The ``rarer`` and ``commoner`` of any calendars in a group that overlap for long enough.
 
     This is an interval join: two calendars meet only at the period in which the later one starts.
+    Each period's calendars are joined pack by pack, so no task holds all that start together.
     """
     start = F.col("calendar.start")
     running = calendars.select(
@@ -96,8 +102,20 @@ def _overlapping(calendars: DataFrame, min_shared: int) -> DataFrame:
         F.explode(F.sequence(start, F.element_at("periods", -min_shared))).alias("period"),
     )
     starting = calendars.select("group", F.col("calendar").alias("later"), start.alias("period"))
+    running, starting = (
+        rows.withColumn(f"{side}_pack", F.floor(F.col(f"{side}.number") / _CALENDARS_PER_PACK))
+        for rows, side in ((running, "earlier"), (starting, "later"))
+    )
+    meeting = ["group", "period"]
+    block = [*meeting, "earlier_pack", "later_pack"]
+
+    def in_blocks(rows: DataFrame, others: DataFrame, their_pack: str) -> DataFrame:
+        repeated = rows.join(others.select(*meeting, their_pack).distinct(), meeting)
+        return repeated.repartition(core_count(calendars.sparkSession), *block)
+
     return (
-        running.join(starting, ["group", "period"])
+        in_blocks(running, starting, "later_pack")
+        .join(in_blocks(starting, running, "earlier_pack"), block)
         .where("earlier.start < later.start OR earlier.number <= later.number")
         .selectExpr("least(earlier, later) AS rarer", "greatest(earlier, later) AS commoner")
     )

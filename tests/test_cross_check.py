@@ -22,6 +22,7 @@ SKEW_AWARE = [
     "fund_table",
     "ledger_integrity_check",
     "flow_cube",
+    "redemption_lot_matching",
 ]
 
 
