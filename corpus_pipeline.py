@@ -16,7 +16,8 @@ from cotista.runtime import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier toxic than not."""
-    return queries.severity_model(docs, queries.read_table(spark, sf_dir, "labels")).keep_clean(docs)
+    model = queries.severity_model(docs, queries.read_table(spark, sf_dir, "labels"))
+    return model.keep_clean(docs)
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

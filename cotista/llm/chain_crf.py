@@ -14,8 +14,9 @@ class Chains:
     """The label posteriors of sequences that lie one after the other.
 
     ``scores`` has a row of label scores for each kind of item, ``kinds`` is the kind at each place,
-    and ``transitions[a, b]`` scores label ``b`` after label ``a``. Items are rearranged by their step
-    in the sequence, longest sequence first, so that each step is one operation on adjacent rows.
+    and ``transitions[a, b]`` scores label ``b`` after label ``a``. Items are rearranged by their
+    step in the sequence, longest sequence first, so that each step is one operation on adjacent
+    rows.
     """
 
     def __init__(

@@ -42,7 +42,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples:
     Null labels and ids are left out, and an id with several labels takes the highest.
     """
     given = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
-    chosen = bounded_sample(given, max_examples).groupBy("doc_id").agg(F.max("label").alias("label"))
+    chosen = bounded_sample(given, max_examples).groupBy("doc_id").agg(
+        F.max("label").alias("label")
+    )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

@@ -4,8 +4,8 @@
    of its own there than the threshold lets it miss can't have a link, which settles most documents.
 2. *Rank.* The others are reduced to one per identical set. All their shingles are counted and put
    in order, rarest first, so that common passages stay out of the prefixes that filter pairs.
-3. *Route.* Each shingle belongs to the cell of the first set that has it, and a set goes to the cells
-   of its prefix. Large cells are cut into blocks, and a task joins one pair of blocks.
+3. *Route.* Each shingle belongs to the cell of the first set that has it, and a set goes to the
+   cells of its prefix. Large cells are cut into blocks, and a task joins one pair of blocks.
 4. *Join.* :mod:`~cotista.llm.set_skipping` reduces each such tile to link counts and a spanning
    forest, and the forests are connected.
 
@@ -77,7 +77,7 @@ def drop_near_duplicates(
 
 
 def _grouped_rows(docs: DataFrame, n: int, threshold: float, block_shingles: int) -> DataFrame:
-    """Per row: ``key``, ``size``, and if it passed the screen, ``links`` and its group's ``first``."""
+    """Per row: ``key``, ``size``, and past the screen ``links`` and its group's ``first``."""
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be positive, and the threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
@@ -152,7 +152,9 @@ def _with_tokens(sets: DataFrame, texts: DataFrame, n: int) -> DataFrame:
 def _ranked(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's shared ``tokens``, rarest first, and the cells of those in its prefix."""
     postings = sets.select("set_id", F.explode("tokens").alias("token"))
-    counted = postings.groupBy("token").agg(F.count("*").alias("sets"), F.min("set_id").alias("cell"))
+    counted = postings.groupBy("token").agg(
+        F.count("*").alias("sets"), F.min("set_id").alias("cell")
+    )
     in_order = F.sort_array(F.collect_list(F.struct("sets", "cell", "token"))).alias("shared")
     shared = postings.join(counted.where("sets > 1"), "token").groupBy("set_id").agg(in_order)
     prefix_length = (F.size("shared") - _least_overlap(threshold) + 1).cast("int")
@@ -175,14 +177,16 @@ def _join_tiles(ranked: DataFrame, threshold: Fraction, block_shingles: int) ->
         F.pmod(F.xxhash64("set_id"), "blocks").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
     )
-    tiled = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    tiled = paired.withColumns(
+        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    )
     tile = "cell", "low", "high"
     dealt = tiled.drop("other").repartition(shuffle_tasks(ranked.sparkSession), *tile)
     return dealt.groupBy(*tile).applyInArrow(join, "set_id long, links long, root long")
 
 
 def _groups(sets: DataFrame, linked: DataFrame) -> DataFrame:
-    """Per ``digest``: the ``links`` of each of its copies, and the ``first`` key of its component."""
+    """Per ``digest``: the ``links`` of each copy, and the ``first`` key of its component."""
     components = connected_components(linked, "set_id", "root").withColumnRenamed("node", "set_id")
     counts = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
     members = materialize(

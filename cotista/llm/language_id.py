@@ -1,8 +1,8 @@
 """The language of every word of code-switched text, by a linear-chain conditional random field.
 
-A word is described by its affixes, its byte n-grams and the lexicons that list it. Labels exist only
-for whole documents, so the training sequences are spliced from phrases of documents in different
-languages. That teaches the transitions how rarely the language changes.
+A word is described by its affixes, its byte n-grams and the lexicons that list it. Labels exist
+only for whole documents, so the training sequences are spliced from phrases of documents in
+different languages. That teaches the transitions how rarely the language changes.
 """
 
 from __future__ import annotations
@@ -57,8 +57,8 @@ class LanguageModel:
 
         ``lang`` has the largest expected share of the text's letters, the first by code point on a
         tie, and ``score`` is that share. ``spans`` are the runs of words with the same likeliest
-        language; words without letters take theirs from their neighbours. A text that is null or has
-        no letter is ``und``, with score 0 and no spans.
+        language; words without letters take theirs from their neighbours. A text that is null or
+        has no letter is ``und``, with score 0 and no spans.
         """
         return text_words.map_texts(text, self.identifier, _RESULT)
 
@@ -73,12 +73,16 @@ class LanguageModel:
             chains = Chains(scores.astype(float), words.codes, words.counts, self.transitions)
             posteriors = chains.posteriors()
             letters = pc.utf8_length(words.distinct).to_numpy()[words.codes]
-            shares = np.array([np.bincount(words.owners, letters * p, len(texts)) for p in posteriors.T])
+            shares = np.array(
+                [np.bincount(words.owners, letters * p, len(texts)) for p in posteriors.T]
+            )
             totals = shares.sum(axis=0)
             is_known = (totals > 0) & (self.languages != (UNDETERMINED,))
             fields = {
                 "lang": names.take(np.where(is_known, shares.argmax(axis=0), width)),
-                "score": np.divide(shares.max(axis=0), totals, np.zeros(len(texts)), where=is_known),
+                "score": np.divide(
+                    shares.max(axis=0), totals, np.zeros(len(texts)), where=is_known
+                ),
                 "spans": _spans(words, posteriors.argmax(axis=1), is_known, names),
             }
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -87,7 +91,9 @@ class LanguageModel:
 
     def _word_scores(self, words: pa.Array) -> pa.Array:
         parts = (words[part] for part in text_words.text_slices(words, _FEATURE_BYTES))
-        scores = [_summed(*_features(some, self.lexicons), self.weights, len(some)) for some in parts]
+        scores = [
+            _summed(*_features(some, self.lexicons), self.weights, len(some)) for some in parts
+        ]
         flat = np.concatenate(scores).astype(np.float32).ravel()
         return pa.FixedSizeListArray.from_arrays(flat, len(self.languages))
 
@@ -98,9 +104,9 @@ def fit_language_model(
     """Learn from ``text`` and ``lang``; other columns are ignored.
 
     The sample is one passage of up to ``words_per_example`` words, from anywhere in the text, for
-    each of at most ``examples_per_language`` different texts per language. Rows with a null language
-    or without letters teach nothing, and repeated rows count once. With nothing to learn from, every
-    text is ``und``. More than 256 languages are an error.
+    each of at most ``examples_per_language`` different texts per language. Rows with a null
+    language or without letters teach nothing, and repeated rows count once. With nothing to learn
+    from, every text is ``und``. More than 256 languages are an error.
     """
     examples = _passages(docs, examples_per_language, words_per_example)
     if not len(examples):
@@ -113,13 +119,18 @@ def fit_language_model(
 
 
 def _passages(docs: DataFrame, per_language: int, length: int) -> pa.Table:
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.rlike("text", F.lit(r"\p{L}")))
-    counts = materialize(labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
+    labelled = docs.select("lang", "text").where(
+        F.col("lang").isNotNull() & F.rlike("text", F.lit(r"\p{L}"))
+    )
+    counts = materialize(
+        labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    )
     if counts.count() > _MOST_LANGUAGES:
         raise ValueError(f"The documents have more than {_MOST_LANGUAGES} languages")
     drawn = labelled.join(F.broadcast(counts), "lang").withColumn("draw", uniform_draw("text"))
     words = F.regexp_extract_all(text_words.clean_text("text"), F.lit(text_words.WORD), 0)
-    thinned = drawn.where(F.col("draw") * F.col("texts") < 2 * per_language).withColumn("words", words)
+    thinned = drawn.where(F.col("draw") * F.col("texts") < 2 * per_language)
+    thinned = thinned.withColumn("words", words)
     start = F.pmod(F.hash("draw"), F.greatest(F.size("words") - length + 1, F.lit(1))) + 1
     passage = F.array_join(F.slice("words", start, length), " ").alias("text")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
@@ -130,7 +141,9 @@ def _passages(docs: DataFrame, per_language: int, length: int) -> pa.Table:
 
 def _bare(words: Words) -> Words:
     encoded = bare_words(words.distinct).dictionary_encode()
-    return words._replace(distinct=encoded.dictionary, codes=encoded.indices.to_numpy()[words.codes])
+    return words._replace(
+        distinct=encoded.dictionary, codes=encoded.indices.to_numpy()[words.codes]
+    )
 
 
 def _lexicon(words: Words, in_language: np.ndarray) -> pa.Array:
@@ -172,7 +185,9 @@ def _summed(rows: np.ndarray, picks: np.ndarray, table: np.ndarray, height: int)
 def _train(words: Words, labels: np.ndarray, lexicons: tuple) -> tuple[np.ndarray, np.ndarray]:
     """Maximise the conditional likelihood of shuffled phrases, with a ridge penalty."""
     random, width, total = np.random.default_rng(0), len(lexicons), len(labels)
-    opens_phrase = (np.diff(words.owners, prepend=-1) > 0) | (random.random(total) < 1 / _WORDS_PER_PHRASE)
+    opens_phrase = (np.diff(words.owners, prepend=-1) > 0) | (
+        random.random(total) < 1 / _WORDS_PER_PHRASE
+    )
     order = np.argsort(random.random(total + 1)[np.cumsum(opens_phrase)], kind="stable")
     codes, labels = words.codes[order], labels[order]
     lengths = np.bincount(np.arange(total) // _WORDS_PER_SEQUENCE)

@@ -1,4 +1,4 @@
-"""All the ways to cut words into vocabulary pieces, summed over in log space for many words at once."""
+"""All ways to cut words into vocabulary pieces, summed in log space for many words at once."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ class Trie:
 
 
 class Lattice:
-    """One node before each byte of each word and its leading space, and one arc per matching piece."""
+    """A node before each byte of each word and its leading space, and an arc per matching piece."""
 
     def __init__(self, trie: Trie, log_probabilities: np.ndarray, words: pa.Array):
         data, lengths = framed_bytes(words, " ", "\n")

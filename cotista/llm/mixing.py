@@ -30,7 +30,7 @@ class Mix:
     sizes: DataFrame
     """``doc_id``, ``source``, ``size`` and ``draw`` of every document."""
     plan: DataFrame
-    """Per ``source``: ``source_size``, ``target``, whole ``epochs`` and the draws' ``threshold``."""
+    """Per ``source``: ``source_size``, ``target``, whole ``epochs`` and a draw ``threshold``."""
     seed: int
 
     def decisions(self) -> DataFrame:
@@ -117,8 +117,9 @@ def _weight(weights: Weights) -> Column:
 def _capped_targets(sources: DataFrame, budget_share: float, max_repeats: int) -> DataFrame:
     """Share the budget by weight, and reshare what exceeds a source's cap until nothing does.
 
-    Sources reach their caps in the order of cap per weight. Capping any number of them in that order
-    leaves a budget per unit of weight for the others, and the highest of these is the true one.
+    Sources reach their caps in the order of cap per weight. Capping any number of them in that
+    order leaves a budget per unit of weight for the others, and the highest of these is the true
+    one.
     """
     cap = F.col("source_size") * max_repeats
     everything = Window.partitionBy()

@@ -2,8 +2,9 @@
 
 The two halves of each unit vector are quantised separately, so that two small codebooks make a fine
 grid of cells. A query visits the cells in the order of the summed distance to their two centroids,
-which a heap yields without ranking the whole grid, and the entries of the visited cells are reranked
-by their exact cosine. The method is that of Babenko and Lempitsky, "The Inverted Multi-Index" (2012).
+which a heap yields without ranking the whole grid, and the entries of the visited cells are
+reranked by their exact cosine. The method is that of Babenko and Lempitsky, "The Inverted
+Multi-Index" (2012).
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ _QUERIES_PER_BATCH = 64
 
 @dataclass(frozen=True)
 class Codebooks:
-    """The centroids of both halves. Cell ``i * len(second) + j`` pairs centroids ``i`` and ``j``."""
+    """The centroids of both halves. Cell ``i * len(second) + j`` pairs ``i`` and ``j``."""
 
     first: np.ndarray
     second: np.ndarray
@@ -257,4 +258,6 @@ def _usable(df: DataFrame) -> DataFrame:
     rows = df.select(F.col("vec_id").cast("long"), vector).where("vec_id IS NOT NULL")
     # The square is null or not finite if any component is.
     limits = np.finfo(float)
-    return rows.where(vectors.squared_length("vector").between(float(limits.tiny), float(limits.max)))
+    return rows.where(
+        vectors.squared_length("vector").between(float(limits.tiny), float(limits.max))
+    )

@@ -95,9 +95,10 @@ def pack_documents(
     """One row per piece of a document, with its place in a sequence.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A document is its token ids
-    followed by ``end_id``, so a null or empty text is that one id, and a very long one fills several
-    sequences. Every row is packed, also if it repeats another or has a null id; ``doc_key`` tells
-    such rows apart. Of equally good windows, the one touched last is used. No rows give no rows.
+    followed by ``end_id``, so a null or empty text is that one id, and a very long one fills
+    several sequences. Every row is packed, also if it repeats another or has a null id; ``doc_key``
+    tells such rows apart. Of equally good windows, the one touched last is used. No rows give no
+    rows.
 
     Besides ``doc_id`` and ``doc_key`` the result has ``doc_tokens``, ``start`` (the document's ids
     before the piece), ``ids`` (little-endian unsigned 32-bit), ``length``, ``sequence_id`` and

@@ -35,9 +35,10 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from at most ``max_examples`` labelled documents; a positive label means good.
 
-    ``docs`` needs ``doc_id`` and ``text``, and ``labels`` needs ``doc_id`` and ``label``; their other
-    columns are ignored. Null ids and labels teach nothing, an id with several labels takes the
-    highest, and repeated documents each count. With nothing to learn from, every text scores 0.5.
+    ``docs`` needs ``doc_id`` and ``text``, and ``labels`` needs ``doc_id`` and ``label``; their
+    other columns are ignored. Null ids and labels teach nothing, an id with several labels takes
+    the highest, and repeated documents each count. With nothing to learn from, every text scores
+    0.5.
     """
     texts = labelled_texts(docs, labels, label, max_examples)
     measured = materialize(texts.select("doc_id", "label", text_statistics("text").alias("values")))
@@ -67,7 +68,9 @@ def text_statistics(text: Column | str) -> Column:
             "stops_per_word": _ratio(_count(unusual, r".!?"), word_count),
             "capital_share": _ratio(_count(unusual, r"\p{Lu}"), characters),
             "digit_share": _ratio(_count(unusual, r"\p{N}"), characters),
-            "symbol_share": _ratio(F.length(unusual) - _count(unusual, r"\p{L}\p{N}.,"), characters),
+            "symbol_share": _ratio(
+                F.length(unusual) - _count(unusual, r"\p{L}\p{N}.,"), characters
+            ),
         }
         return F.struct(*(value.alias(name) for name, value in values.items()))
 

@@ -50,7 +50,7 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, sources weighing 5, 2, 1 in turn, nothing more than twice."""
+    """One and a half times the corpus, sources weighing 5, 2, 1 in turn, twice at most."""
     return mix_sources(docs, weights=(5, 2, 1), budget_share=1.5, max_repeats=2)
 
 
@@ -85,7 +85,8 @@ def language_model_scores(
     """Each document's subword likelihood beside a word unigram's, with a fifth held out."""
     docs, held_out = read_table(spark, raw_dir, "documents"), in_fold(1, 5)
     counts = count_words(docs.where(~held_out))
-    model = read_subword_model(vocabulary_path("piece_bpe_32k.model", tokenizer_dir)).adapted(counts)
+    vocabulary = vocabulary_path("piece_bpe_32k.model", tokenizer_dir)
+    model = read_subword_model(vocabulary).adapted(counts)
     kept = "doc_id", held_out.alias("held_out"), model.score("text").alias("score")
     train_tokens = F.lit(counts.tokens).cast("long").alias("train_tokens")
     return counts.score(docs, *kept).select(
@@ -98,7 +99,11 @@ def document_languages(spark: SparkSession, raw_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, raw_dir, "documents"), in_fold(2, 4)
     found = fit_language_model(docs.where(~held_out)).identify("text").alias("found")
     return docs.select("doc_id", held_out.alias("held_out"), found).selectExpr(
-        "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "size(found.spans) AS n_spans"
+        "doc_id",
+        "held_out",
+        "found.lang AS lang_pred",
+        "found.score",
+        "size(found.spans) AS n_spans",
     )
 
 

@@ -57,7 +57,9 @@ class RuleEnsemble:
     def probability(self, statistics: Column) -> Column:
         """The model as an expression over a struct of statistics."""
         terms = [F.when(holds(r, statistics), w).otherwise(0.0) for r, w in self.weights.items()]
-        log_odds = F.aggregate(F.array(F.lit(self.intercept), *terms), F.lit(0.0), lambda a, b: a + b)
+        log_odds = F.aggregate(
+            F.array(F.lit(self.intercept), *terms), F.lit(0.0), lambda a, b: a + b
+        )
         return 1 / (1 + F.exp(-log_odds))
 
     def __str__(self) -> str:

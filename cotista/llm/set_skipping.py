@@ -100,7 +100,7 @@ class Tile:
                 yield from self._derived_answers(leader, followers)
 
     def _derived_answers(self, leader: int, followers: np.ndarray) -> Iterator[tuple]:
-        """A follower's overlaps are its leader's, corrected by the tokens in which the two differ."""
+        """A follower's overlaps are its leader's, corrected by the tokens that differ."""
         led, everyone = self._tokens_of(leader), np.arange(len(self.sizes))
         known = self._holdings(led)
         for follower in followers:
@@ -122,14 +122,16 @@ class Tile:
         return np.add.reduceat(common, bounds_of(lengths)[:-1], dtype=np.int64)
 
     def _linked(self, one: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
-        """Two linked sets may meet in several cells; that of their first common token reports them."""
+        """Sets may meet in several cells; that of their first common token reports their link."""
         needed = needed_overlap(self.threshold, self.sizes[one], self.sizes[others])
         linked, in_cell = others[(overlaps >= needed) & (others != one)], self._prefix_in_cell(one)
         if in_cell.all() or not len(linked):
             return linked
         prefix = self._tokens_of(one)[: len(in_cell)]
         first_common = np.full(len(self.sizes), len(prefix))
-        np.minimum.at(first_common, self._holders_of(prefix), owners_of(self._holder_counts[prefix]))
+        np.minimum.at(
+            first_common, self._holders_of(prefix), owners_of(self._holder_counts[prefix])
+        )
         return linked[in_cell[first_common[linked]]]
 
     def _position(self, sets: np.ndarray | int, places: np.ndarray) -> np.ndarray:

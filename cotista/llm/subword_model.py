@@ -21,7 +21,14 @@ from sentencepiece import SentencePieceProcessor
 
 from cotista.llm.lattice import Lattice, Trie
 from cotista.llm.word_counts import END, WordCounts
-from cotista.llm.words import ArrayFunction, WordCache, map_texts, per_worker, split_words, text_slices
+from cotista.llm.words import (
+    ArrayFunction,
+    WordCache,
+    map_texts,
+    per_worker,
+    split_words,
+    text_slices,
+)
 
 _LATTICE_BYTES = 64 << 10
 # What can occur in a text with A-Z lowered and one space before each word.
@@ -119,7 +126,9 @@ def subword_model(scores: dict[str, float]) -> SubwordModel:
     """
     given = {piece.replace("▁", " ").encode(): score for piece, score in scores.items() if piece}
     fallback = dict.fromkeys((bytes([byte]) for byte in range(256)), min(given.values(), default=0))
-    usable = {key: value for key, value in (fallback | given).items() if _USABLE_PIECE.fullmatch(key)}
+    usable = {
+        key: value for key, value in (fallback | given).items() if _USABLE_PIECE.fullmatch(key)
+    }
     weights = np.array(list(usable.values()), float)
     weights = np.append(weights, np.logaddexp.reduce(weights) - math.log(_PIECES_PER_TEXT))
     return SubwordModel(tuple(usable), weights - np.logaddexp.reduce(weights))

@@ -77,13 +77,13 @@ def fit_severity_model(
 ) -> SeverityModel:
     """Learn from at most ``max_examples`` documents graded from 0 (clean) upwards.
 
-    Where labels only flag documents, ``tiers`` first grades the flagged ones from 1 to ``tiers``, in
-    equal shares, by how much of the abusive vocabulary they use.
+    Where labels only flag documents, ``tiers`` first grades the flagged ones from 1 to ``tiers``,
+    in equal shares, by how much of the abusive vocabulary they use.
 
-    ``docs`` needs ``doc_id`` and ``text``, and ``labels`` needs ``doc_id`` and ``label``; their other
-    columns are ignored. Null ids and labels teach nothing, an id with several labels takes the
-    highest, and repeated documents each count. If only one grade occurs, every text gets it, and
-    with nothing to learn from every text is clean.
+    ``docs`` needs ``doc_id`` and ``text``, and ``labels`` needs ``doc_id`` and ``label``; their
+    other columns are ignored. Null ids and labels teach nothing, an id with several labels takes
+    the highest, and repeated documents each count. If only one grade occurs, every text gets it,
+    and with nothing to learn from every text is clean.
     """
     labelled = labelled_texts(docs, labels, label, max_examples)
     examples = materialize(labelled.withColumn("text", clean_text("text")))
@@ -168,11 +168,12 @@ def _telling_features(examples: DataFrame, max_features: int) -> pa.Array:
 
 def _fit(toxic: Column, clean: Column) -> Column:
     """The log-likelihood of these counts under their own proportions."""
-    return sum(n * F.log(F.greatest(n, F.lit(1)) / F.greatest(toxic + clean, F.lit(1))) for n in (toxic, clean))
+    texts = F.greatest(toxic + clean, F.lit(1))
+    return sum(n * F.log(F.greatest(n, F.lit(1)) / texts) for n in (toxic, clean))
 
 
 def _graded_flags(matrix: SparseRows, flagged: np.ndarray, tiers: int, lasso: float) -> np.ndarray:
-    """Grade flagged texts by the weight of abusive vocabulary that a two-grade model sees in them."""
+    """Grade flagged texts by the weight of abusive vocabulary that a two-grade model finds."""
     weights, _ = fit_cumulative_link(matrix, np.unique(flagged, return_inverse=True)[1], lasso)
     abuse = matrix.times(np.maximum(weights, 0))
     cuts = np.quantile(abuse[flagged], np.arange(1, tiers) / tiers)

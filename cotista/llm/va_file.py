@@ -28,7 +28,7 @@ _SLACK = 1e-12
 def exact_top_k(
     candidates: DataFrame, queries: DataFrame, k: int, bits: int = 6, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest inner products.
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's top ``k`` inner products.
 
     Both tables need ``vec_id`` and ``embedding``; other columns are ignored. Scores are exact
     integers if both hold integers, and doubles otherwise. Ties go to the smaller id, and a query

@@ -70,7 +70,12 @@ def best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
 
 
 def search_tiles(
-    entries: DataFrame, requests: DataFrame, blocks: int, search: TileSearch, k: int, score_type: str
+    entries: DataFrame,
+    requests: DataFrame,
+    blocks: int,
+    search: TileSearch,
+    k: int,
+    score_type: str,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's best ``k`` over all tiles.
 

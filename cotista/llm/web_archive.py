@@ -75,8 +75,9 @@ def write_packages(
     equal payloads of at least ``revisit_bytes``, the largest id is the response and the others
     revisit it. Rows that tie for that id are all responses, and a null id is the smallest.
 
-    Each task starts a new package after ``package_bytes``, and no rows give no package. Every attempt
-    writes under new names, so go by the returned table: it leaves out the files of lost attempts.
+    Each task starts a new package after ``package_bytes``, and no rows give no package. Every
+    attempt writes under new names, so go by the returned table: it leaves out the files of lost
+    attempts.
     """
     uri = arrow_uri(pages.sparkSession, folder)
 
@@ -97,9 +98,10 @@ def write_packages(
 def locate_records(packages: DataFrame, folder: str) -> DataFrame:
     """``file_path``, ``member``, ``url``, ``offset`` and ``length`` of the records in the packages.
 
-    ``packages`` names them by a ``file_path`` relative to ``folder``. Offsets count from the start of
-    the package. A WARC member that no index mentions is one range with a null URL. A damaged package,
-    or one whose WARC members are compressed by ZIP itself, is an error that names the file.
+    ``packages`` names them by a ``file_path`` relative to ``folder``. Offsets count from the start
+    of the package. A WARC member that no index mentions is one range with a null URL. A damaged
+    package, or one whose WARC members are compressed by ZIP itself, is an error that names the
+    file.
     """
     uri = arrow_uri(packages.sparkSession, folder)
 
@@ -116,8 +118,8 @@ def locate_records(packages: DataFrame, folder: str) -> DataFrame:
 def read_records(ranges: DataFrame, folder: str) -> DataFrame:
     """The records in the ranges of :func:`locate_records`, with their ``payload``.
 
-    A revisit has an empty payload; ``declared_bytes`` and ``declared_digest`` describe the full one,
-    and ``refers_to`` is the id of the page that holds it.
+    A revisit has an empty payload; ``declared_bytes`` and ``declared_digest`` describe the full
+    one, and ``refers_to`` is the id of the page that holds it.
     """
     uri = arrow_uri(ranges.sparkSession, folder)
 

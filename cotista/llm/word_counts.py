@@ -40,12 +40,15 @@ class WordCounts:
         """Per row: ``keep``, ``n_tokens``, ``n_known`` and the log10 probability ``base_score``.
 
         Counts are smoothed by adding a half, with one slot for all unknown words. Common words are
-        looked up where the text is, and only the others are joined, so no frequent word is a hot key.
+        looked up where the text is, and only the others are joined, so no frequent word is a hot
+        key.
         """
         is_short = F.octet_length("word") <= _LONGEST_COMMON_WORD
         is_common = is_short & (F.col("count") >= self.least_common)
         common = self.table.where(is_common).toArrow()
-        known, log_counts = common["word"].combine_chunks(), np.log10(common["count"].to_numpy() + _SMOOTHING)
+        known, log_counts = common["word"].combine_chunks(), np.log10(
+            common["count"].to_numpy() + _SMOOTHING
+        )
 
         def look_up(texts: pa.Array) -> pa.Array:
             words = split_words(pc.ascii_lower(texts))
@@ -60,7 +63,9 @@ class WordCounts:
         schema = "struct<words: long, known: long, total: double, rare: array<string>>"
         found = map_texts("text", lambda: look_up, schema).alias("found")
         rows = docs.select(F.struct(*keep).alias("kept"), found)
-        rows = materialize(rows.select("kept", F.monotonically_increasing_id().alias("row"), "found.*"))
+        rows = materialize(
+            rows.select("kept", F.monotonically_increasing_id().alias("row"), "found.*")
+        )
         rare = (
             rows.select("row", F.explode("rare").alias("word"))
             .join(self.table.where(~is_common), "word")

@@ -83,7 +83,9 @@ def open_range(file: pa.NativeFile, offset: int, length: int, method: int = STOR
     if method not in (STORED, DEFLATED):
         raise ValueError(f"Compression method {method} isn't supported")
     end = offset + length
-    chunks = (file.read_at(min(_READ_BYTES, end - at), at) for at in range(offset, end, _READ_BYTES))
+    chunks = (
+        file.read_at(min(_READ_BYTES, end - at), at) for at in range(offset, end, _READ_BYTES)
+    )
     return io.BufferedReader(_Chunks(_inflated(chunks) if method == DEFLATED else chunks))
 
 

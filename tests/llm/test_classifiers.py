@@ -105,7 +105,8 @@ def test_severity_follows_the_grades_wherever_the_abuse_stands(spark):
     docs = documents(spark, [*unseen, *ODD_ROWS, ODD_ROWS[0]])
     found = dict(docs.select("doc_id", model.assess("text")).collect())
     assert {key: row.grade for key, row in found.items() if row.toxic} == {1: 2, 2: 5}
-    assert found[900] == found[901] and found[900].severity < 1 < found[1].severity < found[2].severity
+    assert found[900] == found[901]
+    assert found[900].severity < 1 < found[1].severity < found[2].severity
     kept = model.keep_clean(docs)
     assert kept.dtypes == docs.dtypes and kept.count() == len(ODD_ROWS) + 1
 

@@ -50,9 +50,13 @@ def odd_corpus() -> list[tuple]:
         texts.append(edited(texts[-1], chance, 1))
     long = prose(4, 30_000)
     texts += [long, edited(long, chance, 300), *[prose(5)] * 60]
-    texts += [None, None, "", " \t", "One", "oNE\n", "É", "é", "one two", "one  two", "a a a a a a a"]
+    texts += [
+        None, None, "", " \t", "One", "oNE\n", "É", "é", "one two", "one  two", "a a a a a a a"
+    ]
     ids = chance.sample(range(-500, 500), len(texts))
-    oddities = [(None, prose(5)), (None, prose(6)), (None, prose(6)), (700, prose(7)), (700, prose(8))]
+    oddities = [
+        (None, prose(5)), (None, prose(6)), (None, prose(6)), (700, prose(7)), (700, prose(8))
+    ]
     return [*zip(ids, texts), *oddities, *[(701, prose(9))] * 2]
 
 
@@ -90,7 +94,9 @@ def test_close_sets_derive_their_answers_without_probing(monkeypatch):
     probes, probe = [], set_skipping.BlockIndex.probe
     monkeypatch.setattr(set_skipping.BlockIndex, "probe", lambda *a: probes.append(1) or probe(*a))
     fixed = {"size": 40, "copies": 2, "block": 0, "anchors": [0] * 5}
-    rows = [{"set_id": n, "tokens": [t for t in range(40) if t != 10 + n], **fixed} for n in range(20)]
+    rows = [
+        {"set_id": n, "tokens": [t for t in range(40) if t != 10 + n], **fixed} for n in range(20)
+    ]
     joined = set_skipping.join_tile(pa.Table.from_pylist(rows), 0, (0, 0), Fraction(9, 10))
     assert joined.to_pylist() == [{"set_id": n, "links": 38, "root": 0} for n in range(20)]
     assert len(probes) == 1

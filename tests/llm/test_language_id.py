@@ -45,7 +45,7 @@ def test_switches_are_located_and_odd_texts_get_defined_results(spark):
     assert model.languages == ("aa", "bb", "cc")
     assert (model.transitions.argmax(axis=1) == [0, 1, 2]).all()
 
-    switching = f"{prose(70, 8, 'aa')} 42 {prose(71, 3, 'aa')} {prose(72, 30, 'cc')} {prose(73, 6, 'bb')}"
+    switching = f"{prose(70, 8)} 42 {prose(71, 3)} {prose(72, 30, 'cc')} {prose(73, 6, 'bb')}"
     late_majority = f"{prose(74, 5_000, 'aa')} {prose(75, 15_000, 'bb')}"
     texts = [switching, late_majority, "ung" * 50_000, "梦", None, "", "1 + 2 ́"]
     docs = documents(spark, enumerate(texts))

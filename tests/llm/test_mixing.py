@@ -34,7 +34,9 @@ def assert_meets_targets(decided: list, rows: list[tuple], repeated_rows: int =
     expected = Counter((row[0], len(plain_words(row[1]))) for row in rows)
     assert Counter((row.doc_id, row.size) for row in decided) == expected
     for row in decided:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert row.repeats in (0, 1, 2)
         taken[row.source] += row.repeats * row.size
     for name, target in targets.items():
@@ -62,10 +64,8 @@ def test_odd_sources_meet_their_targets_through_several_refinements(spark):
 
 def test_a_smaller_budget_takes_part_of_a_larger_one(spark):
     docs, weights = documents(spark, odd_corpus()[:1200]), {"hot": 3, None: 1}
-    small, large = (
-        set(mix_sources(docs, weights, share, bucket_bits=4).decisions().where("repeats > 0").collect())
-        for share in (0.1, 0.3)
-    )
+    mixes = (mix_sources(docs, weights, share, bucket_bits=4) for share in (0.1, 0.3))
+    small, large = (mix.decisions().where("repeats > 0").collect() for mix in mixes)
     assert {row.doc_id for row in small} < {row.doc_id for row in large}
     taken = Counter(row.source for row in large for _ in range(row.size))
     assert taken == pytest.approx({"hot": 0.3 * 4794 * 0.75, None: 0.3 * 4794 * 0.25}, abs=4)
@@ -73,7 +73,9 @@ def test_a_smaller_budget_takes_part_of_a_larger_one(spark):
 
 def test_the_stored_corpus_meets_its_targets(spark, small_dir):
     decided = queries.source_mix(spark, small_dir).collect()
-    assert_meets_targets(decided, [tuple(r.values())[:4] for r in stored_rows(small_dir, "documents")])
+    assert_meets_targets(
+        decided, [tuple(r.values())[:4] for r in stored_rows(small_dir, "documents")]
+    )
     assert all(row.taken == row.repeats * row.size for row in decided)
 
 

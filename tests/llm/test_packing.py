@@ -42,7 +42,9 @@ def layout(windows) -> list[list[int]]:
 
 
 def id_bytes(tokenizer: Tokenizer, text: str | None) -> bytes:
-    return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4").tobytes()
+    return np.array(
+        tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4"
+    ).tobytes()
 
 
 def tiled_lengths(rows, whole: str, place: str) -> dict[int, int]:
@@ -95,7 +97,9 @@ def test_odd_documents_come_back_from_their_sequences(spark, path):
     rows = [(1, None), (2, ""), (None, "no id"), (3, prose(3, 20_000)), *[(4, prose(4))] * 3]
     pieces = packing.pack_documents(documents(spark, rows), path, 1, Packing(100, 2, max_gap=3))
     placed, tokenizer = pieces.collect(), Tokenizer.from_file(path)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(pieces, 100, 9).collect()}
+    sequences = {
+        row.sequence_id: row for row in packing.assemble_sequences(pieces, 100, 9).collect()
+    }
     restored = defaultdict(bytes)
     for piece in sorted(placed, key=lambda piece: piece.start):
         ids = sequences[piece.sequence_id].ids[4 * piece.offset : 4 * (piece.offset + piece.length)]
@@ -112,10 +116,13 @@ def test_no_documents_give_no_pieces(spark, path):
 
 def test_the_stored_corpus_is_packed_whole_and_tightly(spark, tiny_dir, path):
     pieces, tokenizer = queries.packed_pieces(spark, tiny_dir).collect(), Tokenizer.from_file(path)
-    ids = {row["doc_id"]: id_bytes(tokenizer, row["text"]) for row in stored_rows(tiny_dir, "documents")}
+    stored = stored_rows(tiny_dir, "documents")
+    ids = {row["doc_id"]: id_bytes(tokenizer, row["text"]) for row in stored}
     assert tiled_lengths(pieces, "doc_id", "start") == {key: len(ids[key]) // 4 for key in ids}
     for piece in pieces:
         assert piece.doc_tokens == len(ids[piece.doc_id]) // 4
-        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start :][: 4 * piece.length])
+        assert piece.ids_crc32 == zlib.crc32(
+            ids[piece.doc_id][4 * piece.start :][: 4 * piece.length]
+        )
     fills = sorted(tiled_lengths(pieces, "sequence_id", "offset").values())
     assert fills[1] >= 2048 - 16 and fills[-1] <= 2048

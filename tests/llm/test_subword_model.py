@@ -102,7 +102,9 @@ def test_the_stored_corpus_is_scored_without_its_held_out_part(spark, tiny_dir):
     training = {key: text for key, text in texts.items() if zlib.crc32(b"%d" % key) % 5 != 1}
     tokens = sum(len(plain_words(text)) + 1 for text in training.values())
     scored = queries.language_model_scores(spark, tiny_dir).collect()
-    assert {row.doc_id: row.held_out for row in scored} == {key: key not in training for key in texts}
+    assert {row.doc_id: row.held_out for row in scored} == {
+        key: key not in training for key in texts
+    }
     for row in scored[::20]:
         expected = plain_scores([*training.values()], texts[row.doc_id])
         assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(expected)

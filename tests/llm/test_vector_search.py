@@ -98,7 +98,8 @@ def test_recall_on_the_stored_vectors(spark, request, data):
 
 def test_clustered_vectors_need_only_a_small_share_of_the_index(spark):
     chance = np.random.default_rng(4)
-    points = chance.normal(size=(40, 16))[np.arange(4000) % 40] + 0.1 * chance.normal(size=(4000, 16))
+    centres = chance.normal(size=(40, 16))
+    points = centres[np.arange(4000) % 40] + 0.1 * chance.normal(size=(4000, 16))
     assert build_multi_index(embeddings(spark, list(enumerate(points.tolist())))).visit_share < 0.1
 
 

@@ -48,7 +48,7 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     assert rows_of(web_archive.read_records(ranges, folder), "page_id", "refers_to", "payload") == [
         *((n, 29, b"") for n in (None, *range(29))),
         *[(29, None, large.encode())] * 2,
-        *((n, None, text.encode()) for n, text in [(40, small), (41, small), (42, ""), (43, tricky)]),
+        *((n, None, text.encode()) for n, text in enumerate([small, small, "", tricky], 40)),
     ]
 
     chosen = web_archive.read_records(ranges.where("url = 'http://example.org/7'"), folder)
@@ -85,7 +85,9 @@ def test_members_are_found_in_plain_and_zip64_directories(monkeypatch, method, z
     file, found = pa.BufferReader(content), {}
     for member in zip_directory.members(file):
         start = zip_directory.data_offset(file, member)
-        found[member.name] = zip_directory.open_range(file, start, member.packed_size, method).read()
+        found[member.name] = zip_directory.open_range(
+            file, start, member.packed_size, method
+        ).read()
     assert found == members
 
 
