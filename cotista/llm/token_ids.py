@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,11 @@ from tokenizers import Tokenizer
 from cotista.llm.arrays import as_lists, flatten
 from cotista.llm.words import WordCache, split_words
 
-_STRINGS_PER_CALL = 256
+# The small letters of Latin-1, which the composed Unicode normal forms leave as they are.
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _MARKS = ".,;:!?"
-# Latin-1 letters, which no Unicode normal form joins with a neighbour, and at most one mark.
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]?$"
-_PROBE = "It's  a\tSmall, naïve\nprobe: 12 words; ÉTÉ! Why? So.\r\n"
+_PLAIN_WORD = f"^[A-ZÀ-ÖØ-Þ{_LETTERS}]+[{_MARKS}]?$"
+_PROBE = f"It's  a\tSmall, naïve\nprobe: 12 words; ÉTÉ! Why? So.\r\n{_LETTERS}"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -32,23 +33,27 @@ class TextEncoder:
     """Encodes texts exactly as the ``tokenizers`` definition does, adding no special tokens.
 
     A tokenizer that ignores case and white space, and splits off punctuation, gives a word the same
-    ids wherever it stands. With such a tokenizer each different word is encoded only once, which is
-    many times faster.
+    ids wherever it stands. With such a tokenizer each different word is encoded only once, and
+    plain ones go straight to its model, which is many times faster. A probe text tells if it is
+    one.
     """
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known_ids = WordCache(self._encode)
-        probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_by_word(probe)[0], self._encode(probe).values)
+        self._spelling = {ord(letter): self._as_the_model_spells(letter) for letter in _LETTERS}
+        self._known_ids = WordCache(self._encode_parts)
+        self.by_word = self._encode_by_word(pa.array([_PROBE]))[0].tolist() == self._encode(_PROBE)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many of them each text has."""
-        return self._encode_by_word(texts) if self.by_word else flatten(self._encode(texts))
+        if self.by_word:
+            return self._encode_by_word(texts)
+        return _joined(map(self._encode, texts.to_pylist()))
+
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
@@ -59,15 +64,26 @@ class TextEncoder:
         in_order = as_lists(ids, lengths).take(words.codes).flatten()
         return in_order.to_numpy(), words.total(lengths).astype(np.int64)
 
-    def _encode(self, strings: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for start in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings.slice(start, _STRINGS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-            parts.append(as_lists(flat, np.fromiter(map(len, ids), np.int64)))
-        return pa.concat_arrays(parts)
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        tokenize = self._tokenizer.model.tokenize
+
+        def encode(part: str, is_stem: bool) -> list[int]:
+            if not is_stem:
+                return self._encode(part)
+            spelt = part if part.isascii() else part.translate(self._spelling)
+            return [token.id for token in tokenize(spelt)]
+
+        are_stems = pc.match_substring_regex(parts, f"^[{_LETTERS}]+$")
+        arguments = (
+            column.to_numpy(zero_copy_only=False).tolist() for column in (parts, are_stems)
+        )
+        return as_lists(*_joined(map(encode, *arguments)))
+
+    def _as_the_model_spells(self, letter: str) -> str:
+        splitter = self._tokenizer.pre_tokenizer
+        if splitter is None:
+            return letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter))
 
 
 def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
@@ -77,3 +93,11 @@ def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
     has_mark = pc.and_(is_plain, pc.not_equal(trimmed, words))
     marks = pc.if_else(has_mark, pc.utf8_slice_codeunits(words, -1), "")
     return [pc.if_else(is_plain, pc.utf8_lower(trimmed), words), marks]
+
+
+def _joined(id_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = array("I"), array("q")
+    for some in id_lists:
+        ids.fromlist(some)
+        lengths.append(len(some))
+    return np.array(ids, np.uint32), np.array(lengths, np.int64)
