@@ -10,7 +10,7 @@ import pytest
 from pyspark import cloudpickle
 
 from cotista import runtime
-from cotista.operators import correlation_join
+from cotista.operators import components, correlation_join
 from cotista.sources import archives, landing
 
 
@@ -47,7 +47,13 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
 
 def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
     shipped = cloudpickle.dumps(
-        [archives._read_file, archives._data_blocks, landing._fetch, correlation_join._place]
+        [
+            archives._read_file,
+            archives._blocks_and_summary,
+            landing._fetch,
+            correlation_join._place,
+            components._condense,
+        ]
     )
     load = "import pickle, sys; sys.modules['cotista'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
