@@ -14,6 +14,7 @@ No step can lose a link. Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -36,6 +37,8 @@ _SCREEN_MARGIN = Fraction(3, 2)
 # A set counts as at least this many shingles in a block, which also bounds the sets in it.
 _LEAST_LOAD = 512
 
+LinkFinder = Callable[[DataFrame, Fraction, int], DataFrame]
+
 
 def jaccard_join(
     docs: DataFrame, n: int = 5, threshold: float = 0.8, block_shingles: int = 500_000
@@ -50,7 +53,7 @@ def jaccard_join(
     or empty one has no shingles and no links. Repeated rows link like any copies. A row with a null
     id links like any other, and a component that has only null ids has a null ``component_id``.
     """
-    return _grouped_rows(docs, n, threshold, block_shingles).select(
+    return _grouped_rows(docs, n, threshold, block_shingles, _all_links).select(
         "key.doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first.doc_id", "key.doc_id").alias("component_id"),
@@ -64,9 +67,10 @@ def drop_near_duplicates(
     """One row of each component of :func:`jaccard_join`, with the smallest id and all its columns.
 
     Of rows that repeat that id and text, the first in the order of their other columns' hash stays.
-    Rows without words link to nothing, so they all stay.
+    Rows without words link to nothing, so they all stay. Links needn't be counted here, so even a
+    huge group of near copies costs work in proportion to its size.
     """
-    linked = _grouped_rows(docs, n, threshold, block_shingles).where("links > 0")
+    linked = _grouped_rows(docs, n, threshold, block_shingles, _spanning_links).where("links > 0")
     fates = linked.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
     contested = materialize(fates.where("NOT stays OR count > 1"))
     repeated = materialize(contested.where("stays"))
@@ -76,7 +80,9 @@ def drop_near_duplicates(
     return rows.join(contested, "key", "left_anti").unionByName(once).select("row.*")
 
 
-def _grouped_rows(docs: DataFrame, n: int, threshold: float, block_shingles: int) -> DataFrame:
+def _grouped_rows(
+    docs: DataFrame, n: int, threshold: float, block_shingles: int, find_links: LinkFinder
+) -> DataFrame:
     """Per row: ``key``, ``size``, and past the screen ``links`` and its group's ``first``."""
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be positive, and the threshold above 0 and at most 1")
@@ -86,8 +92,8 @@ def _grouped_rows(docs: DataFrame, n: int, threshold: float, block_shingles: int
         sketches = materialize(_sketches(texts, n, exact))
         sets = materialize(_screened_sets(sketches, exact))
         ranked = materialize(_ranked(materialize(_with_tokens(sets, texts, n)), exact))
-        linked = materialize(_join_tiles(ranked, exact, block_shingles))
-        groups = materialize(_groups(sets, linked))
+        placed = ranked.withColumn("cell", F.explode(F.array_distinct("anchors")))
+        groups = materialize(_groups(sets, find_links(placed, exact, block_shingles)))
     return lookup_join(sketches.select("key", "size", "digest"), {"digest": groups})
 
 
@@ -163,41 +169,75 @@ def _ranked(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return joined.select("set_id", "size", "copies", F.col("shared.token").alias("tokens"), anchors)
 
 
-def _join_tiles(ranked: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+def _all_links(placed: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    return _join_tiles(placed.withColumn("passive", F.lit(False)), threshold, block_shingles)
+
+
+def _spanning_links(placed: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """Enough links to connect all that every link would.
+
+    A large cell is first joined with one block's worth of its own sets, which connects most of it.
+    Only the sets that are then outside its largest component are compared with all the others.
+    """
+    cells = placed.groupBy("cell").agg(_block_count(F.lit(True), block_shingles).alias("blocks"))
+    large = materialize(cells.where("blocks > 2"))
+    unsampled = F.pmod(F.hash("set_id"), F.coalesce("blocks", F.lit(1))) > 0
+    sampled = placed.join(large, "cell", "left").withColumn("passive", unsampled)
+    found = _join_tiles(sampled, threshold, block_shingles)
+    if large.isEmpty():
+        return found
+    members = materialize(_with_component(placed.join(large, "cell", "left_semi"), found))
+    sizes = members.groupBy("cell", "component").count()
+    largest = materialize(sizes.groupBy("cell").agg(F.max_by("component", "count").alias("main")))
+    remaining = members.join(largest, "cell").withColumn("passive", F.expr("component = main"))
+    return found.unionByName(_join_tiles(remaining, threshold, block_shingles))
+
+
+def _block_count(counted: Column, block_shingles: int) -> Column:
+    load = F.sum(F.when(counted, F.greatest("size", F.lit(_LEAST_LOAD))).otherwise(0))
+    return F.least(F.ceil(load / block_shingles), F.count_if(counted))
+
+
+def _join_tiles(placed: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """The stored links within each cell, but for those between two ``passive`` sets."""
+
     def join(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         cell, *blocks = (part.as_py() for part in key)
         return join_tile(rows, cell, tuple(blocks), threshold)
 
-    placed = ranked.withColumn("cell", F.explode(F.array_distinct("anchors")))
-    load = F.sum(F.greatest("size", F.lit(_LEAST_LOAD)))
-    blocks = F.least(F.ceil(load / block_shingles), F.count("*")).alias("blocks")
-    cells = placed.groupBy("cell").agg(blocks, F.count("*").alias("members")).where("members > 1")
-    paired = placed.join(materialize(cells.drop("members")), "cell").select(
-        *placed.columns,
-        F.pmod(F.xxhash64("set_id"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+    passive, draw = F.col("passive"), F.xxhash64("set_id")
+    cells = placed.groupBy("cell").agg(
+        _block_count(~passive, block_shingles).alias("active_blocks"),
+        _block_count(passive, block_shingles).alias("passive_blocks"),
+        F.count("*").alias("members"),
     )
-    tiled = paired.withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    active_blocks, passive_blocks = F.col("active_blocks"), F.col("passive_blocks")
+    passive_block = active_blocks + F.pmod(draw, passive_blocks)
+    partners = F.when(passive, active_blocks).otherwise(active_blocks + passive_blocks)
+    paired = placed.join(materialize(cells.where("members > 1 AND active_blocks > 0")), "cell")
+    paired = paired.select(
+        *("cell", "set_id", "size", "copies", "tokens", "anchors"),
+        F.when(passive, passive_block).otherwise(F.pmod(draw, active_blocks)).alias("block"),
+        F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"),
     )
-    tile = "cell", "low", "high"
-    dealt = tiled.drop("other").repartition(shuffle_tasks(ranked.sparkSession), *tile)
-    return dealt.groupBy(*tile).applyInArrow(join, "set_id long, links long, root long")
+    ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    tile = "cell", *ends
+    dealt = paired.withColumns(ends).repartition(shuffle_tasks(placed.sparkSession), *tile)
+    schema = "set_id long, links long, root long"
+    return materialize(dealt.groupBy(*tile).applyInArrow(join, schema))
+
+
+def _with_component(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    components = connected_components(linked, "set_id", "root").withColumnRenamed("node", "set_id")
+    joined = sets.join(components, "set_id", "left")
+    return joined.withColumn("component", F.coalesce("component", "set_id"))
 
 
 def _groups(sets: DataFrame, linked: DataFrame) -> DataFrame:
     """Per ``digest``: the ``links`` of each copy, and the ``first`` key of its component."""
-    components = connected_components(linked, "set_id", "root").withColumnRenamed("node", "set_id")
     counts = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
-    members = materialize(
-        sets.join(components, "set_id", "left")
-        .join(counts, "set_id", "left")
-        .selectExpr(
-            "digest",
-            "key",
-            "coalesce(component, set_id) AS component",
-            "coalesce(links, 0) + copies - 1 AS links",
-        )
-    )
+    counted = _with_component(sets, linked).join(counts, "set_id", "left")
+    links = (F.zeroifnull("links") + F.col("copies") - 1).alias("links")
+    members = materialize(counted.select("digest", "key", "component", links))
     firsts = materialize(members.groupBy("component").agg(_first_key().alias("first")))
     return lookup_join(members.drop("key"), {"component": firsts}).drop("component")

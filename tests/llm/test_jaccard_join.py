@@ -67,6 +67,13 @@ def test_links_and_groups_equal_brute_force(spark, n, threshold, block_shingles)
     assert_same_rows(joined.collect(), brute_force(rows, n, Fraction(threshold)))
 
 
+def test_large_cells_are_connected_without_comparing_all_their_sets(spark):
+    rows = [row for row in odd_corpus() if row[0] is not None and row[0] < 700]
+    kept = drop_near_duplicates(documents(spark, rows), 4, 0.85, block_shingles=2_000)
+    expected = {(component,) for _, _, component, _ in brute_force(rows, 4, Fraction("0.85"))}
+    assert rows_of(kept, "doc_id") == sorted(expected)
+
+
 def test_the_stored_corpus_matches_its_sql(spark, tiny_dir):
     groups = queries.near_duplicate_groups(spark, tiny_dir)
     assert_matches_its_sql(groups, "near_duplicate_groups", tiny_dir)
