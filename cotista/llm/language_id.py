@@ -36,6 +36,8 @@ _LONGEST_NGRAM = 3
 _LONGEST_AFFIX = 5
 _LEXICON_EXAMPLES = 3
 _FEATURE_BYTES = 128 << 10
+# Forward-backward keeps several numbers per word and language, so more languages get less text.
+_CHAIN_BYTES = 12 << 20
 _MOST_LANGUAGES = 256
 _WORDS_PER_PHRASE = 24
 _WORDS_PER_SEQUENCE = 64
@@ -60,7 +62,8 @@ class LanguageModel:
         language; words without letters take theirs from their neighbours. A text that is null or
         has no letter is ``und``, with score 0 and no spans.
         """
-        return text_words.map_texts(text, self.identifier, _RESULT)
+        slice_bytes = _CHAIN_BYTES // (len(self.languages) + 2)
+        return text_words.map_texts(text, self.identifier, _RESULT, slice_bytes)
 
     def identifier(self) -> ArrayFunction:
         """:meth:`identify` for texts in memory."""

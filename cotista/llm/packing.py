@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cotista.llm.arrays import bounds_of
 from cotista.llm.token_ids import TextEncoder
-from cotista.llm.words import clean_text, per_worker, small_batches
+from cotista.llm.words import clean_text, limit_batches, per_worker, small_batches
 from cotista.runtime import materialize
 
 _ID_BYTES = 4
@@ -104,6 +104,7 @@ def pack_documents(
     before the piece), ``ids`` (little-endian unsigned 32-bit), ``length``, ``sequence_id`` and
     ``offset``. Sequence ids are unique but not consecutive.
     """
+    limit_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = per_worker(lambda: TextEncoder(definition))
 

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from cotista.llm.arrays import as_lists, flatten, owners_of
 from cotista.llm.fitting import bounded_sample, labelled_texts, sigmoid
 from cotista.llm.ordinal import SparseRows, fit_cumulative_link
-from cotista.llm.words import Words, bare_words, clean_text, map_texts, small_batches, split_words
+from cotista.llm.words import (
+    Words,
+    bare_words,
+    clean_text,
+    limit_batches,
+    map_texts,
+    small_batches,
+    split_words,
+)
 from cotista.runtime import materialize
 
 # Word beginnings of these lengths let one weight cover inflections and compounds never seen.
@@ -85,6 +93,7 @@ def fit_severity_model(
     the highest, and repeated documents each count. If only one grade occurs, every text gets it,
     and with nothing to learn from every text is clean.
     """
+    limit_batches(docs.sparkSession)
     labelled = labelled_texts(docs, labels, label, max_examples)
     examples = materialize(labelled.withColumn("text", clean_text("text")))
     features = _telling_features(examples, max_features)

@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotista.llm.arrays import as_lists
-from cotista.llm.words import clean_text, map_texts, places_in, small_batches, split_words
+from cotista.llm.words import (
+    clean_text,
+    limit_batches,
+    map_texts,
+    places_in,
+    small_batches,
+    split_words,
+)
 from cotista.runtime import materialize
 
 END = ""
@@ -96,6 +103,7 @@ def count_words(docs: DataFrame, max_common: int = 500_000) -> WordCounts:
 
     At most ``max_common`` words of up to 32 bytes are ever brought to the driver.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(clean_text("text").alias("text"))
     parts = texts.mapInArrow(_count_partition, "word string, count long")
     table = materialize(parts.groupBy("word").agg(F.sum("count").alias("count")))

@@ -21,8 +21,11 @@ ArrayFunction = Callable[[pa.Array], pa.Array]
 Tool = TypeVar("Tool")
 
 _SLICE_BYTES = 4 << 20
+# A batch ends with the row that crosses this size, and then usually still makes a single slice.
+_BATCH_BYTES = 3 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CACHED_WORDS = 1_000_000
-_CACHED_BYTES = 48 << 20
+_CACHED_BYTES = 24 << 20
 
 
 class Words(NamedTuple):
@@ -104,15 +107,27 @@ class WordCache:
 def text_slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, which bounds a task's working memory."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
+    total = ends.max(initial=0) + 1
+    cuts = (np.flatnonzero(np.diff(ends * -(-total // size) // total)) + 1).tolist()
     return map(slice, [0, *cuts], [*cuts, len(texts)])
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session chose a size itself.
+
+    By default a batch of texts is tens of megabytes, of which the JVM and the worker each hold
+    several copies outside the heap. Plans are lazy, so the setting has to stay on the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text`` column."""
     for batch in batches:
         for part in text_slices(batch["text"]):
             yield batch[part]
+            pa.default_memory_pool().release_unused()
 
 
 def clean_text(text: Column | str) -> Column:
@@ -138,12 +153,22 @@ def per_worker(prepare: Callable[[], Tool]) -> Callable[[], Tool]:
     return prepared
 
 
-def map_texts(text: Column | str, prepare: Callable[[], ArrayFunction], result_type: str) -> Column:
+def map_texts(
+    text: Column | str,
+    prepare: Callable[[], ArrayFunction],
+    result_type: str,
+    slice_bytes: int = _SLICE_BYTES,
+) -> Column:
     """A column computed from slices of texts by a function that each worker prepares once."""
+    limit_batches(SparkSession.active())
     prepared = per_worker(prepare)
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([prepared()(texts[part]) for part in text_slices(texts)])
+        results = []
+        for part in text_slices(texts, slice_bytes):
+            results.append(prepared()(texts[part]))
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # The result is repeatable; the flag only keeps Spark from copying the call into each use.
     return F.arrow_udf(over_texts, result_type).asNondeterministic()(clean_text(text))

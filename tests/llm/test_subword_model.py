@@ -14,7 +14,7 @@ from cotista.llm.lattice import Lattice, Trie
 from cotista.llm.subword_model import read_subword_model, subword_model
 from cotista.llm.token_ids import vocabulary_path
 from cotista.llm.word_counts import count_words
-from cotista.llm.words import WordCache, split_words, text_slices
+from cotista.llm.words import WordCache, map_texts, split_words, text_slices
 from tests.llm.corpus import documents, plain_words, prose, stored_rows
 from tests.support import assert_same_rows
 
@@ -109,3 +109,12 @@ def test_the_stored_corpus_is_scored_without_its_held_out_part(spark, tiny_dir):
         expected = plain_scores([*training.values()], texts[row.doc_id])
         assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(expected)
         assert row.train_tokens == tokens and row.score < 0
+
+
+def test_python_gets_a_few_megabytes_of_text_at_a_time(spark):
+    def batch_sizes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.get_total_buffer_size()] * len(texts), pa.int64())
+
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat('word ', 20000 + int(id)) AS text")
+    sizes = texts.select(map_texts("text", lambda: batch_sizes, "long")).collect()
+    assert max(size for (size,) in sizes) < 4 << 20
