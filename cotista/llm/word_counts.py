@@ -101,7 +101,7 @@ class WordCounts:
 def count_words(docs: DataFrame, max_common: int = 500_000) -> WordCounts:
     """Count the words of every ``text``, A-Z lowered, and one end per row; null counts as empty.
 
-    At most ``max_common`` words of up to 32 bytes are ever brought to the driver.
+    At most ``max_common`` words of up to 32 bytes are ever collected.
     """
     limit_batches(docs.sparkSession)
     texts = docs.select(clean_text("text").alias("text"))
