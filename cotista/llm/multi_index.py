@@ -23,7 +23,7 @@ from cotista.llm import vectors
 from cotista.llm.arrays import as_lists, bounds_of, flatten, owners_of, ranges
 from cotista.llm.fitting import bounded_sample
 from cotista.llm.vectors import Tiling
-from cotista.runtime import materialize
+from cotista.runtime import materialize, shuffle_tasks
 
 _ENTRIES_PER_CELL = 8
 _KMEANS_PASSES = 12
@@ -88,14 +88,16 @@ class MultiIndex:
                     yield _requests(some, codebooks, layout, wanted)
 
         asking = _usable(queries)
-        blocks = tiling.blocks(asking.count())
+        count = asking.count()
+        # Queries are small but each is a long traversal, so Spark mustn't merge them by their size.
+        tasks = min(shuffle_tasks(queries.sparkSession), 1 + count // _QUERIES_PER_BATCH)
         schema = "query_id long, vector array<double>, shard long, cells array<int>"
-        requests = vectors.distinct_queries(asking).mapInArrow(route, schema)
+        dealt = vectors.distinct_queries(asking.repartition(tasks, "vec_id"))
         entries = self.entries.withColumn("shard", F.arrow_udf(shard_of, "long")("cell", "salt"))
         return vectors.search_tiles(
             entries.drop("salt"),
-            requests,
-            blocks,
+            dealt.mapInArrow(route, schema),
+            tiling.blocks(count),
             lambda shard, block: _rerank(shard, block, codebooks.width, k),
             k,
             "double",
