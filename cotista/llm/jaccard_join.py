@@ -7,7 +7,8 @@
 3. *Route.* Each shingle belongs to the cell of the first set that has it, and a set goes to the
    cells of its prefix. Large cells are cut into blocks, and a task joins one pair of blocks.
 4. *Join.* :mod:`~cotista.llm.set_skipping` reduces each such tile to link counts and a spanning
-   forest, and the forests are connected.
+   forest, and the forests are connected. In a crowd of near copies, the sets close to its centre
+   derive their links with each other from it, so no tile is made for them alone.
 
 No step can lose a link. Shingles are compared by 64-bit hashes.
 """
@@ -36,6 +37,8 @@ from cotista.runtime import materialize, releasing_shuffles, shuffle_tasks
 _SCREEN_MARGIN = Fraction(3, 2)
 # A set counts as at least this many shingles in a block, which also bounds the sets in it.
 _LEAST_LOAD = 512
+# A shingle with more than one in this many postings is common, so there are fewer than this.
+_COMMON_SHINGLES = 200_000
 
 LinkFinder = Callable[[DataFrame, Fraction, int], DataFrame]
 
@@ -47,7 +50,8 @@ def jaccard_join(
 
     Two rows link if their sets of ``n``-word shingles reach the Jaccard ``threshold``, which a tie
     does. ``component_id`` is the smallest id reachable by links, and ``n_links`` counts the linked
-    rows. A task holds two blocks of about ``block_shingles``.
+    rows. A task holds two blocks of about ``block_shingles``. Work grows in proportion to a group
+    of lightly edited copies; only members that may miss some of the others are compared with all.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Texts are used whole. A null
     or empty one has no shingles and no links. Repeated rows link like any copies. A row with a null
@@ -92,8 +96,7 @@ def _grouped_rows(
         sketches = materialize(_sketches(texts, n, exact))
         sets = materialize(_screened_sets(sketches, exact))
         ranked = materialize(_ranked(materialize(_with_tokens(sets, texts, n)), exact))
-        placed = ranked.withColumn("cell", F.explode(F.array_distinct("anchors")))
-        groups = materialize(_groups(sets, find_links(placed, exact, block_shingles)))
+        groups = materialize(_groups(sets, find_links(ranked, exact, block_shingles)))
     return lookup_join(sketches.select("key", "size", "digest"), {"digest": groups})
 
 
@@ -156,29 +159,87 @@ def _with_tokens(sets: DataFrame, texts: DataFrame, n: int) -> DataFrame:
 
 
 def _ranked(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's shared ``tokens``, rarest first, and the cells of those in its prefix."""
+    """Each set's shared ``tokens``, rarest first, and the cells of those in its prefix.
+
+    Its ``home`` is the median of all its cells, which is the cell of most of them if there is one.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("sets", "cell", "token"))).alias("shared")
+    shared = _shared_postings(sets).groupBy("set_id").agg(in_order)
+    prefix_length = (F.size("shared") - _least_overlap(threshold) + 1).cast("int")
+    joined = sets.drop("tokens").join(shared, "set_id").where(prefix_length > 0)
+    return joined.select(
+        *("set_id", "size", "copies"),
+        F.col("shared.token").alias("tokens"),
+        F.slice("shared.cell", 1, prefix_length).alias("anchors"),
+        F.get(F.sort_array("shared.cell"), F.shiftright(F.size("shared"), 1)).alias("home"),
+    )
+
+
+def _shared_postings(sets: DataFrame) -> DataFrame:
+    """``set_id`` and ``token``, with its number of ``sets`` and its ``cell``, if it has several.
+
+    Common shingles are looked up where the sets are, so none of them is ever a shuffle key.
+    """
     postings = sets.select("set_id", F.explode("tokens").alias("token"))
     counted = postings.groupBy("token").agg(
         F.count("*").alias("sets"), F.min("set_id").alias("cell")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("sets", "cell", "token"))).alias("shared")
-    shared = postings.join(counted.where("sets > 1"), "token").groupBy("set_id").agg(in_order)
-    prefix_length = (F.size("shared") - _least_overlap(threshold) + 1).cast("int")
-    anchors = F.slice("shared.cell", 1, prefix_length).alias("anchors")
-    joined = sets.drop("tokens").join(shared, "set_id").where(prefix_length > 0)
-    return joined.select("set_id", "size", "copies", F.col("shared.token").alias("tokens"), anchors)
+    shared = materialize(counted.where("sets > 1"))
+    is_common = F.col("sets") > (shared.agg(F.sum("sets")).first()[0] or 0) // _COMMON_SHINGLES
+    common = F.broadcast(shared.where(is_common))
+    rare = postings.join(common, "token", "left_anti").join(shared.where(~is_common), "token")
+    return postings.join(common, "token").unionByName(rare)
 
 
-def _all_links(placed: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    return _join_tiles(placed.withColumn("passive", F.lit(False)), threshold, block_shingles)
+def _placed(ranked: DataFrame) -> DataFrame:
+    """Each set once for every ``cell`` of its prefix."""
+    return ranked.drop("home").withColumn("cell", F.explode(F.array_distinct("anchors")))
 
 
-def _spanning_links(placed: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+def _all_links(ranked: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """Every link, counted once: within a clique by its size, and otherwise in a tile."""
+    homes = ranked.groupBy("home").agg(
+        _block_count(F.lit(True), block_shingles).alias("blocks"), F.count("*").alias("members")
+    )
+    crowds = materialize(homes.where("blocks > 2"))
+    if crowds.isEmpty():
+        alone = {"family": F.col("set_id"), "passive": F.lit(False)}
+        return _join_tiles(_placed(ranked).withColumns(alone), threshold, block_shingles)
+    cliques = _clique_links(ranked.join(crowds, "home"), threshold)
+    known = ranked.join(cliques.select("set_id", "root"), "set_id", "left")
+    placed = _placed(known.withColumn("family", F.coalesce("root", "set_id")))
+    remaining = _with_passive(placed, among=placed.where("root IS NOT NULL"))
+    return cliques.unionByName(_join_tiles(remaining, threshold, block_shingles))
+
+
+def _clique_links(crowded: DataFrame, threshold: Fraction) -> DataFrame:
+    """The stored links among the sets of each ``home`` that are certain to link with each other.
+
+    The centre C has the shingles that most of its ``members`` have. Two sets that hold a and b of
+    them share at least a + b - |C|, and need t / (1 + t) of their summed sizes. So they link if
+    each brings its own half: a - |C| / 2 >= t / (1 + t) * size.
+    """
+    top, bottom = threshold.as_integer_ratio()
+    votes = crowded.select("home", "members", F.explode("tokens").alias("token"))
+    held = votes.groupBy("home", "members", "token").count().where("2 * count > members")
+    centres = materialize(held.groupBy("home").agg(F.collect_list("token").alias("centre")))
+    inside = F.size(F.array_intersect("tokens", "centre")).cast("long")
+    is_close = (2 * inside - F.size("centre")) * (top + bottom) >= 2 * top * F.col("size")
+    close = lookup_join(crowded, {"home": centres}).where(F.col("centre").isNotNull() & is_close)
+    close = materialize(close.select("home", "set_id", "copies"))
+    totals = close.groupBy("home").agg(F.min("set_id").alias("root"), F.sum("copies").alias("rows"))
+    counted = lookup_join(close, {"home": totals})
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return materialize(counted.select("set_id", links, "root"))
+
+
+def _spanning_links(ranked: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
     """Enough links to connect all that every link would.
 
     A large cell is first joined with one block's worth of its own sets, which connects most of it.
     Only the sets that are then outside its largest component are compared with all the others.
     """
+    placed = _placed(ranked).withColumn("family", F.col("set_id"))
     cells = placed.groupBy("cell").agg(_block_count(F.lit(True), block_shingles).alias("blocks"))
     large = materialize(cells.where("blocks > 2"))
     unsampled = F.pmod(F.hash("set_id"), F.coalesce("blocks", F.lit(1))) > 0
@@ -186,20 +247,26 @@ def _spanning_links(placed: DataFrame, threshold: Fraction, block_shingles: int)
     found = _join_tiles(sampled, threshold, block_shingles)
     if large.isEmpty():
         return found
-    members = materialize(_with_component(placed.join(large, "cell", "left_semi"), found))
-    sizes = members.groupBy("cell", "component").count()
-    largest = materialize(sizes.groupBy("cell").agg(F.max_by("component", "count").alias("main")))
-    remaining = members.join(largest, "cell").withColumn("passive", F.expr("component = main"))
+    members = _with_component(placed.join(large, "cell", "left_semi"), found)
+    members = materialize(members.drop("family").withColumnRenamed("component", "family"))
+    remaining = _with_passive(members, among=members)
     return found.unionByName(_join_tiles(remaining, threshold, block_shingles))
 
 
+def _with_passive(placed: DataFrame, among: DataFrame) -> DataFrame:
+    """Mark as ``passive`` the family that, ``among`` those rows, has the most sets in its cell."""
+    sizes = among.groupBy("cell", "family").count()
+    largest = materialize(sizes.groupBy("cell").agg(F.max_by("family", "count").alias("main")))
+    return placed.join(largest, "cell", "left").withColumn("passive", F.expr("family <=> main"))
+
+
 def _block_count(counted: Column, block_shingles: int) -> Column:
     load = F.sum(F.when(counted, F.greatest("size", F.lit(_LEAST_LOAD))).otherwise(0))
     return F.least(F.ceil(load / block_shingles), F.count_if(counted))
 
 
 def _join_tiles(placed: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """The stored links within each cell, but for those between two ``passive`` sets."""
+    """Each cell's stored links, but for those within a ``family`` or among ``passive`` sets."""
 
     def join(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         cell, *blocks = (part.as_py() for part in key)
@@ -216,7 +283,7 @@ def _join_tiles(placed: DataFrame, threshold: Fraction, block_shingles: int) ->
     partners = F.when(passive, active_blocks).otherwise(active_blocks + passive_blocks)
     paired = placed.join(materialize(cells.where("members > 1 AND active_blocks > 0")), "cell")
     paired = paired.select(
-        *("cell", "set_id", "size", "copies", "tokens", "anchors"),
+        *("cell", "set_id", "family", "size", "copies", "tokens", "anchors"),
         F.when(passive, passive_block).otherwise(F.pmod(draw, active_blocks)).alias("block"),
         F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"),
     )

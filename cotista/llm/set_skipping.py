@@ -162,15 +162,18 @@ def join_tile(rows: pa.Table, cell: int, blocks: tuple[int, int], threshold: Fra
     """Join two blocks of a cell, or one with itself, without ever listing the pairs.
 
     Each set with a link here gives one row: its ``set_id``, the ``links`` to documents, and as its
-    ``root`` the smallest set that it reaches within the tile.
+    ``root`` the smallest set that it reaches within the tile. Links between sets of one ``family``
+    are already known, and are left out.
     """
     rows = rows.sort_by("set_id")
-    ids, copies, block = (rows[name].to_numpy() for name in ("set_id", "copies", "block"))
+    ids, family, copies, block = (
+        rows[name].to_numpy() for name in ("set_id", "family", "copies", "block")
+    )
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     uncounted = block == blocks[1]
     for one, partners in Tile(rows, cell, threshold).answers(block == blocks[0]):
         uncounted[one] = False
-        partners = partners[uncounted[partners]]
+        partners = partners[uncounted[partners] & (family[partners] != family[one])]
         links[one] += copies[partners].sum()
         links[partners] += copies[one]
         if (roots[partners] != roots[one]).any():

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cotista.llm import jaccard_join as join_steps
 from cotista.llm import queries, set_skipping
 from cotista.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import assert_matches_its_sql, documents, plain_words, prose
@@ -67,6 +68,29 @@ def test_links_and_groups_equal_brute_force(spark, n, threshold, block_shingles)
     assert_same_rows(joined.collect(), brute_force(rows, n, Fraction(threshold)))
 
 
+def test_crowds_with_a_common_passage_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(join_steps, "_COMMON_SHINGLES", 300)
+    chance, passage = random.Random(2), prose(10, 60)
+    first = f"{passage} {prose(11, 200)}"
+    templates = [first, edited(first, chance, 4), f"{prose(12, 200)} {passage}"]
+    texts = [edited(text, chance, chance.randint(0, 5)) for text in templates for _ in range(50)]
+    rows = list(enumerate(chance.sample(texts, len(texts)) + texts[::7]))
+    joined = jaccard_join(documents(spark, rows), 4, 0.85, block_shingles=8_000)
+    assert_same_rows(joined.collect(), brute_force(rows, 4, Fraction("0.85")))
+
+
+def test_lightly_edited_copies_are_counted_without_a_tile(spark, monkeypatch):
+    tiled, join_tiles = [], join_steps._join_tiles
+    monkeypatch.setattr(
+        join_steps, "_join_tiles", lambda *given: tiled.append(join_tiles(*given)) or tiled[-1]
+    )
+    words = prose(13, 200).split()
+    rows = [(n, " ".join([*words[:n], f"own{n}", *words[n + 1 :]])) for n in range(200)]
+    joined = jaccard_join(documents(spark, rows), 4, 0.85, block_shingles=8_000)
+    assert rows_of(joined, "doc_id", "component_id", "n_links") == [(n, 0, 199) for n in range(200)]
+    assert [links.count() for links in tiled] == [0]
+
+
 def test_large_cells_are_connected_without_comparing_all_their_sets(spark):
     rows = [row for row in odd_corpus() if row[0] is not None and row[0] < 700]
     kept = drop_near_duplicates(documents(spark, rows), 4, 0.85, block_shingles=2_000)
@@ -102,7 +126,8 @@ def test_close_sets_derive_their_answers_without_probing(monkeypatch):
     monkeypatch.setattr(set_skipping.BlockIndex, "probe", lambda *a: probes.append(1) or probe(*a))
     fixed = {"size": 40, "copies": 2, "block": 0, "anchors": [0] * 5}
     rows = [
-        {"set_id": n, "tokens": [t for t in range(40) if t != 10 + n], **fixed} for n in range(20)
+        {"set_id": n, "family": n, "tokens": [t for t in range(40) if t != 10 + n], **fixed}
+        for n in range(20)
     ]
     joined = set_skipping.join_tile(pa.Table.from_pylist(rows), 0, (0, 0), Fraction(9, 10))
     assert joined.to_pylist() == [{"set_id": n, "links": 38, "root": 0} for n in range(20)]
