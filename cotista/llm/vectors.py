@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cotista.llm.arrays import flatten
@@ -69,18 +69,40 @@ def best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     return ids[order], scores[order]
 
 
+def map_tiles(
+    entries: DataFrame,
+    requests: DataFrame,
+    blocks: int | None,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``function`` to each shard's entries together with each block of its requests.
+
+    Both tables have a ``shard``; a query has one request for each shard that it has to search.
+    Without a number of ``blocks``, both have a column of that name with one value per shard.
+    """
+    count = F.col("blocks").cast("int") if blocks is None else F.lit(blocks)
+
+    def tiled(rows: DataFrame, block: Column) -> GroupedData:
+        tile = {"shard": F.col("shard").cast("int"), "block": block}
+        return rows.withColumns(tile).drop("blocks").groupBy(*tile)
+
+    left = tiled(entries, F.explode(F.sequence(F.lit(0), count - 1)))
+    right = tiled(requests, F.pmod(F.hash("query_id"), count))
+    return left.cogroup(right).applyInArrow(function, schema)
+
+
 def search_tiles(
     entries: DataFrame,
     requests: DataFrame,
-    blocks: int,
+    blocks: int | None,
     search: TileSearch,
     k: int,
     score_type: str,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's best ``k`` over all tiles.
 
-    ``entries`` and ``requests`` both have a ``shard``; a query has one request for each shard that
-    it has to search. Only ``k`` rows per query leave a tile, however many vectors are alike.
+    Only ``k`` rows per query leave a tile of :func:`map_tiles`, however many vectors are alike.
     """
 
     def search_tile(tile_entries: pa.Table, queries: pa.Table) -> pa.Table:
@@ -91,12 +113,7 @@ def search_tiles(
         askers = np.repeat(query_ids, np.array([len(some) for some, _ in found], np.int64))
         return pa.table({"query_id": askers, "vec_id": ids, "score": scores})
 
-    shard = F.col("shard").cast("int")
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    own_block = F.pmod(F.hash("query_id"), F.lit(blocks))
-    left = entries.withColumns({"shard": shard, "block": every_block}).groupBy("shard", "block")
-    right = requests.withColumns({"shard": shard, "block": own_block}).groupBy("shard", "block")
     schema = f"query_id long, vec_id long, score {score_type}"
-    found = left.cogroup(right).applyInArrow(search_tile, schema)
+    found = map_tiles(entries, requests, blocks, search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

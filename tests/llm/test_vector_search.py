@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cotista.llm import queries
+from cotista.llm import queries, va_file
 from cotista.llm.multi_index import build_multi_index, nearest_cells
-from cotista.llm.va_file import ApproximationFile, exact_top_k
+from cotista.llm.va_file import ApproximationFile, exact_top_k, fit_grid
 from cotista.llm.vectors import Tiling
 from tests.llm.corpus import assert_matches_its_sql, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -55,15 +55,32 @@ def test_inner_products_equal_brute_force_despite_ties(spark):
 
 def test_the_bounds_hold_and_spare_most_exact_reads():
     exact, ids, reads = np.random.default_rng(1).normal(size=(4000, 32)), np.arange(4000), []
-    file = ApproximationFile(ids, exact, bits=6)
+    grid = fit_grid(exact[:1000], bits=6)
+    file = ApproximationFile(grid, ids, *grid.approximate(exact))
     for query, (lowest, highest) in zip(exact, file.bounds(exact[:20])):
         assert (lowest <= exact @ query).all() and (exact @ query <= highest).all()
-    results = file.search(ids[:20], exact[:20], 5, lambda at: reads.extend(at) or exact[at])
+    asking = ids[:20], exact[:20]
+    assured = [floors.min() for floors, _ in file.prospects(*asking, 5)]
+    results = file.search(*asking, assured, 5, lambda at: reads.extend(at) or exact[at])
     for own, (found, _) in enumerate(results):
         assert found.tolist() == [n for n in np.argsort(-exact @ exact[own]) if n != own][:5]
     assert len(reads) < 0.02 * 20 * 4000
 
 
+def test_a_query_returns_to_few_shards_even_beside_an_outlier(spark, monkeypatch):
+    visits, choose = [], va_file._worth_reading
+    monkeypatch.setattr(
+        va_file, "_worth_reading", lambda *given: visits.append(choose(*given)) or visits[-1]
+    )
+    drawn = np.random.default_rng(5).integers(-500, 501, (3000, 8)).tolist()
+    rows = [*enumerate(drawn), (3001, [10**8, -(10**8)])]
+    table = embeddings(spark, rows, pa.int64())
+    asking = table.where("vec_id % 300 = 0")
+    found = exact_top_k(table, asking, 2, tiling=SMALL_TILES, max_sample=500)
+    assert_same_rows(found.collect(), brute_force(rows, 300, dot, 2))
+    assert visits[0].count() < 0.25 * asking.count() * SMALL_TILES.shards(len(rows))
+
+
 def test_the_stored_vectors_match_their_sql(spark, small_dir):
     found = queries.highest_inner_products(spark, small_dir)
     assert_matches_its_sql(found, "highest_inner_products", small_dir)
