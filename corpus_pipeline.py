@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept, and its result is written as Parquet before the
-next one reads it. All stages but the last return the columns of ``documents``.
+next one reads it. All stages but the last return the columns of ``documents``, extra ones of any
+name included. Every stage reads texts whole however long they are, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -15,29 +16,49 @@ from cotista.runtime import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not."""
+    """Drop the documents that are likelier toxic than not; on a tie they stay.
+
+    Only the text decides, so repeated rows share one fate and other columns may be null. A null or
+    empty text has no abusive features.
+    """
     model = queries.severity_model(docs, queries.read_table(spark, sf_dir, "labels"))
     return model.keep_clean(docs)
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject; one with just the least score stays.
+
+    Only the text decides, so repeated rows share one fate and other columns may be null. A null
+    text is scored as an empty one.
+    """
     model = fit_quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     return model.keep_good(docs, queries.LEAST_QUALITY)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    A similarity of exactly 0.8 links, null ids come last, and a repeated row stays once. Null and
+    empty texts are copies of nothing, so they all stay.
+    """
     return drop_near_duplicates(docs, n=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents, so that each source meets its target."""
+    """Repeat or leave out documents, so that each source meets its target.
+
+    A null source is a source, and a null or empty text has size 0. Rows with the same id and text,
+    null or not, are taken equally often.
+    """
     return queries.training_mix(docs).apply(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and place its pieces, with their ids, in training sequences."""
+    """Tokenize the mix and place its pieces, with their ids, in training sequences.
+
+    A null or empty text is the end id alone. Repeated rows and null ids are each packed, and
+    ``doc_key`` tells them apart.
+    """
     return queries.training_pieces(docs)
 
 

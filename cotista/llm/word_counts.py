@@ -47,8 +47,8 @@ class WordCounts:
         """Per row: ``keep``, ``n_tokens``, ``n_known`` and the log10 probability ``base_score``.
 
         Counts are smoothed by adding a half, with one slot for all unknown words. Common words are
-        looked up where the text is, and only the others are joined, so no frequent word is a hot
-        key.
+        looked up where the text is, and only the others are joined. Just a frequent word of over 32
+        bytes can be a hot key there, in a join of two stored tables that Spark splits adaptively.
         """
         is_short = F.octet_length("word") <= _LONGEST_COMMON_WORD
         is_common = is_short & (F.col("count") >= self.least_common)
