@@ -11,7 +11,8 @@ is ``2 * (1 - t)``, so this is a search for near neighbours:
    cell, and those of the rarer one visit each cell within reach. More series get more cells.
 4. Series that meet in a cell and have close sketches are candidates, and are verified in full.
 
-No step can lose a pair. The work grows with series x calendars, and with the pairs found.
+No step can lose a pair. The work grows with series x calendars x cells within reach, and with the
+pairs found.
 """
 
 from __future__ import annotations
