@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotista.operators.dedupe import first_row, latest_row
 from cotista.runtime import materialize, scratch_scope
-from cotista.storage.store import Transaction
+from cotista.storage.store import Transaction, write_of_row
 
 # The most folders per partition, which also keeps commit files from growing with the batches.
 _MAX_WRITES = 16
+# Up to this many keys are sent to every task. With more, the rows are shuffled to their keys.
+_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -32,6 +36,10 @@ class KeyedTable:
     def partition(self) -> Column:
         return F.expr(self.partition_sql)
 
+    @property
+    def lacks_key(self) -> Column:
+        return reduce(or_, (F.col(name).isNull() for name in self.key))
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
@@ -69,25 +77,83 @@ def replace_rows(pending: Transaction, table: KeyedTable, rows: DataFrame) -> No
 def upsert(pending: Transaction, table: KeyedTable, rows: DataFrame, *version: str) -> None:
     """Keep each key's last row by the ``version`` columns, however batches are cut or repeated.
 
-    Stored keys and versions are compared first. A partition is rewritten only if one of its rows
-    is outdated, new keys are simply appended, and a repeated batch changes nothing.
+    Keys and versions are compared first, without the other columns. New and corrected rows are
+    then appended, and only the earlier writes that hold an outdated row are rewritten. Their
+    remaining rows stay apart from the batch, so that a later correction needn't copy both. A
+    repeated batch changes nothing. ``rows`` is read several times and must stay the same.
     """
-    newest = latest_row(rows, table.key, version)
     if table.name not in pending:
-        pending.append(table.name, newest, table.partition)
+        pending.append(table.name, latest_row(rows, table.key, version), table.partition)
         return
-    stored = pending.read(table.name, table.partitions_of(rows))
-    known = stored.select(*table.key, F.struct(*version).alias("_stored_version"))
-    compared = newest.join(known, table.key, "left")
-    is_new = F.col("_stored_version").isNull()
-    changes = materialize(compared.where(is_new | (F.struct(*version) > F.col("_stored_version"))))
-    only_new = dict(changes.groupBy(table.partition).agg(F.every(is_new)).collect())
-    if not only_new:
+    keys = materialize(_compare_versions(pending, table, rows, version))
+    wins, is_stored = F.col("_wins"), F.col("_write").isNotNull()
+    is_contested, corrects = is_stored | F.col("_repeated"), is_stored & wins
+    winner_count, contested_count, corrected_count, outdated = keys.agg(
+        F.count_if(wins),
+        F.count_if(is_contested),
+        F.count_if(corrects),
+        F.collect_set(F.when(corrects, F.col("_write"))),
+    ).first()
+    if not winner_count:
         return
-    outdated = [part for part, appendable in only_new.items() if not appendable]
-    kept = pending.read(table.name, outdated).join(changes.where(~is_new), table.key, "left_anti")
-    current = changes.select(*rows.columns).unionByName(kept)
-    pending.append(table.name, current, table.partition, replacing=outdated)
+
+    def keys_where(condition: Column, few: bool) -> DataFrame:
+        chosen = keys.where(condition).select(*table.key)
+        return F.broadcast(chosen) if few else chosen
+
+    if outdated:
+        few = corrected_count <= _BROADCAST_KEYS
+        corrected = keys_where(corrects, few)
+        pending.filter_writes(
+            table.name,
+            set(outdated),
+            lambda stored: stored.join(corrected, table.key, "left_anti"),
+            table.partition,
+            rebalance=not few,
+        )
+    if contested_count <= _BROADCAST_KEYS:
+        # A row that is the only one of its key needs no shuffle by key. No join finds null keys.
+        contested = keys_where(is_contested, few=True)
+        alone = rows.join(contested, table.key, "left_anti").where(~table.lacks_key)
+        rivals = rows.join(keys_where(is_contested & wins, few=True), table.key, "left_semi")
+        picked = latest_row(rivals.unionByName(rows.where(table.lacks_key)), table.key, version)
+        changes = alone.unionByName(picked)
+    else:
+        stale = keys_where(~wins, few=False)
+        changes = latest_row(rows, table.key, version).join(stale, table.key, "left_anti")
+    pending.append(table.name, changes.select(*rows.columns), table.partition)
+
+
+def _compare_versions(
+    pending: Transaction, table: KeyedTable, rows: DataFrame, version: Sequence[str]
+) -> DataFrame:
+    """One row per key of the batch.
+
+    ``_repeated`` says that the batch has it more than once, ``_write`` names the folder that
+    stores it, if any, and ``_wins`` says that it is new or newer than the stored row.
+    """
+    arriving = rows.groupBy(*table.key).agg(
+        F.max(F.struct(*version)).alias("_version"), (F.count("*") > 1).alias("_repeated")
+    )
+    leading = F.col(table.key[0])
+    ranges = materialize(
+        rows.groupBy(table.partition.alias("_part")).agg(
+            F.min(leading).alias("_lowest"), F.max(leading).alias("_highest")
+        )
+    )
+    folders = pending.stored[table.name].folders
+    touched = [part for (part,) in ranges.select("_part").collect() if str(part) in folders]
+    if not touched:
+        unknown = {"_write": F.lit(None).cast("string"), "_wins": F.lit(True)}
+        return arriving.drop("_version").withColumns(unknown)
+    stored = pending.read(table.name, touched).withColumn("_write", write_of_row())
+    # A stored key outside the batch's range in its partition can't match, so it isn't shuffled.
+    in_range = leading.between(F.col("_lowest"), F.col("_highest"))
+    near = stored.join(F.broadcast(ranges), (table.partition == F.col("_part")) & in_range, "semi")
+    known = near.select(*table.key, F.struct(*version).alias("_stored_version"), "_write")
+    wins = F.col("_write").isNull() | (F.col("_version") > F.col("_stored_version"))
+    compared = arriving.join(known, table.key, "left")
+    return compared.select(*table.key, "_repeated", "_write", wins.alias("_wins"))
 
 
 def insert_new(

@@ -59,6 +59,11 @@ class ConcurrentCommitError(RuntimeError):
     """Another writer committed to the store during a transaction."""
 
 
+def write_of_row() -> Column:
+    """The folder that a row of a partitioned table is read from, as ``<write id>/part=...``."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+
+
 @dataclass
 class StoredTable:
     """A table in a commit: how to read it, and the folders that hold each of its partitions."""
@@ -76,6 +81,14 @@ class StoredTable:
         reader = spark.read.schema(schema).options(**_FORMAT_OPTIONS[self.file_format])
         return reader.load(folders, format=self.file_format)
 
+    def of_writes(self, writes: Collection[str]) -> StoredTable:
+        """The share of the table that lies in the folders that :func:`write_of_row` named."""
+        folders = {
+            part: [path for path in paths if "/".join(path.split("/")[-2:]) in writes]
+            for part, paths in self.folders.items()
+        }
+        return StoredTable(self.file_format, self.schema, folders)
+
     def with_paths(self, convert: Callable[[str], str]) -> StoredTable:
         folders = {part: [convert(path) for path in paths] for part, paths in self.folders.items()}
         return StoredTable(self.file_format, self.schema, folders)
@@ -161,6 +174,26 @@ class Transaction(Snapshot):
             table.folders.setdefault(part, []).extend(folders)
         return added.read(self.spark)
 
+    def filter_writes(
+        self,
+        name: str,
+        writes: Collection[str],
+        keep: Callable[[DataFrame], DataFrame],
+        partition: Column,
+        rebalance: bool,
+    ) -> None:
+        """Replace some folders of a partitioned table with the rows of them that ``keep`` returns.
+
+        ``rebalance`` gathers each partition again, which is needed only if ``keep`` shuffles.
+        """
+        table = self.stored[name]
+        old = table.of_writes(writes)
+        new = self._write(name, keep(old.read(self.spark)), "parquet", partition, rebalance)
+        for part, replaced in old.folders.items():
+            others = [folder for folder in table.folders.pop(part) if folder not in replaced]
+            if folders := others + new.folders.get(part, []):
+                table.folders[part] = folders
+
     def drop(self, name: str) -> None:
         """Leave a table out of this version, if it is there. Earlier versions keep it."""
         self.stored.pop(name, None)

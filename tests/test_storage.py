@@ -149,6 +149,42 @@ def test_upsert_rewrites_only_partitions_with_outdated_rows(spark, store):
     assert apply(*batch).version == second.version
 
 
+@pytest.fixture(params=["few keys", "many keys"])
+def merge_items(spark, store, request, monkeypatch):
+    """Upsert a batch and return the table's folders, with keys either broadcast or shuffled."""
+    if request.param == "many keys":
+        monkeypatch.setattr("cotista.storage.merge._BROADCAST_KEYS", 0)
+
+    def apply(*rows, table=BY_TENS):
+        with store.transaction() as pending:
+            upsert(pending, table, items(spark, *rows), "version")
+        return store.snapshot().stored["items"].folders
+
+    return apply
+
+
+def test_a_correction_copies_only_the_write_that_it_corrects(spark, store, merge_items):
+    merge_items((1, 1, "a"), (2, 1, "b"))
+    before = merge_items((3, 1, "c"), (4, 1, "d"))
+    for batch, written in (
+        ([(4, 2, "D"), (5, 1, "e"), (5, 1, "e"), (1, 0, "stale")], [3, 4, 5]),
+        ([(5, 3, "E"), (5, 2, "passed"), (6, 1, "f")], [4, 5, 6]),
+    ):
+        after = merge_items(*batch)
+        added = spark.read.parquet(*set(after["0"]) - set(before["0"]))
+        assert rows_of(added, "id") == [(number,) for number in written]
+        before = after
+    assert rows_of(store.read("items"), "id", "value") == list(enumerate("abcDEf", 1))
+
+
+def test_upsert_keeps_rows_without_a_key_and_orders_null_versions_first(store, merge_items):
+    table = KeyedTable("items", ["id"], "coalesce(id DIV 10, 0)")
+    merge_items((1, None, "a"), (11, 1, "b"), table=table)
+    batch = [(1, 0, "A"), (11, None, "stale"), (None, 1, "old"), (None, 2, "new")]
+    assert len(merge_items(*batch, table=table)["0"]) == 1
+    assert rows_of(store.read("items")) == [(None, 2, "new"), (1, 0, "A"), (11, 1, "b")]
+
+
 def test_insert_new_keeps_what_came_first(spark, store):
     for batch in ([(1, 2, "second"), (1, 1, "first")], [(1, 0, "late"), (2, 9, "new")]):
         with store.transaction() as pending:
