@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -14,7 +15,7 @@ from cotista.operators.columns import union_by_name
 from cotista.operators.dedupe import latest_row
 from cotista.operators.flows import flow_totals, roll_up_flows
 from cotista.operators.joins import as_of_join, lookup_join
-from cotista.runtime import materialize
+from cotista.runtime import core_count, materialize
 from cotista.schemas import MONEY
 from cotista.settings import RISK_BUCKETS, SUBSCRIPTION
 
@@ -27,6 +28,8 @@ SUITABLE_RISK = {
 
 # The cube's labels, each with what it adds to ``rolled_up`` when a cell sums over it.
 CUBE_LABELS = {"year": 8, "fund_type": 4, "investor_profile": 2, "channel": 1}
+# The customer totals that one task takes. It holds up to 8 cells in memory for each of them.
+_CUBE_ROWS_PER_TASK = 100_000
 
 
 def customer_positions(fact: DataFrame) -> DataFrame:
@@ -60,6 +63,7 @@ def flow_cube(
     A plain ``cube`` with a distinct count would shuffle every customer's totals 16 times. Money
     adds up, so it is subtotalled from the finest cells. Investors don't, but each has just one
     profile: they are counted for 8 subsets where their rows already lie, and then add up too.
+    Spark would size those tasks by the rows before they multiply, so their number is set here.
     """
     typed = fact.join(funds.select("fund_key", "fund_type"), "fund_key", "left")
     year = year_from_key(F.col("date_key")).alias("year")
@@ -75,7 +79,8 @@ def flow_cube(
 
     money = _with_subtotals(roll_up_flows(labelled, *cell), list(CUBE_LABELS))
     activity = labelled.where(F.col("customer_id").isNotNull()).select("customer_id", *cell)
-    by_customer = activity.distinct().repartition("customer_id")
+    tasks = max(core_count(fact.sparkSession), math.ceil(totals.count() / _CUBE_ROWS_PER_TASK))
+    by_customer = activity.distinct().repartition(tasks, "customer_id")
     investors = (
         _with_subtotals(by_customer, ["year", "fund_type", "channel"])
         .distinct()

@@ -7,13 +7,15 @@ from datetime import date
 
 import pytest
 
+from cotista.analytics import investors
 from cotista.cli import named_queries
 from cotista.plans import dashboard
 from cotista.plans.publish import publish_tables
 from cotista.plans.tables import Tables
+from cotista.runtime import core_count
 from cotista.schemas import GOLD, SILVER
 from cotista.settings import Period
-from tests.support import plan_of
+from tests.support import movement, plan_of, rows_of, write_raw
 
 QUERIES = named_queries()
 
@@ -53,6 +55,15 @@ def test_both_running_totals_of_positions_share_a_shuffle(spark, tiny_dir):
     assert len(shuffles(QUERIES["customer_positions"](spark, tiny_dir))) == 2
 
 
+def test_more_investors_give_the_cube_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(investors, "_CUBE_ROWS_PER_TASK", 5, raising=False)
+    tasks = 2 * core_count(spark)
+    ledger = [movement(number, customer_id=number) for number in range(5 * tasks)]
+    cube = QUERIES["flow_cube"](spark, write_raw(spark, tmp_path, internal_transactions=ledger))
+    assert re.search(rf"\(customer_id#\d+L, {tasks}\), REPARTITION_BY_NUM", plan_of(cube))
+    assert rows_of(cube, "investor_count") == [(len(ledger),)] * 16
+
+
 def test_each_value_is_parsed_once_and_unused_columns_are_not_read(spark, tiny_dir):
     plan = plan_of(Tables(spark, tiny_dir)["gold_risk_return"])
     for name in ("dt_comptc", "vl_quota", "captc_dia"):
