@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cotista.functions.dates import date_key, in_period, year_from_key
 from cotista.plans.tables import Tables
-from cotista.runtime import concurrently
+from cotista.runtime import concurrently, writing_unsorted
 from cotista.schemas import GOLD, SILVER
 from cotista.settings import Period, Settings
 from cotista.storage.lake import Lake
@@ -73,7 +73,8 @@ def publish_tables(
             return layer.replace(name, plan, file_format, year)
 
         tables = Tables(lake.spark, raw_dir, settings, given, keep=write)
-        concurrently(lake.spark, lambda name: tables[name], names)
+        with writing_unsorted(lake.spark):
+            concurrently(lake.spark, lambda name: tables[name], names)
     return Published(silver.only(names), gold.only(names))
 
 

@@ -21,6 +21,8 @@ Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 8
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_DEFAULT_OPEN_FILES = 64
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -99,6 +101,24 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let a task of a partitioned write keep a file open per partition and stream rows into them.
+
+    By default it first holds all its rows, uncompressed, to sort them by partition. A task that
+    meets more partitions than it may keep open still sorts the rest. The session's own limit on
+    open files is used if it has one.
+    """
+    if int(spark.conf.get(_OPEN_FILES)) > 0:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES, _DEFAULT_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """A task count for rows that stand for much work, which Spark mustn't merge by their size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
