@@ -37,6 +37,19 @@ def assert_streamed_by_year(layer, name: str) -> None:
     assert "WriteFiles" in plan and "Sort" not in plan
 
 
+def test_the_transaction_fact_is_written_unsorted(spark, lake, raw_dir):
+    plans.fact_transactions(spark, raw_dir, lake.path)
+    assert_streamed_by_year(lake.gold, "fact_transactions")
+    assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_more_years_than_open_files_lose_no_rows(spark, lake, raw_dir, configure):
+    configure({OPEN_FILES: "2"})
+    plans.fact_transactions(spark, raw_dir, lake.path)
+    assert_streamed_by_year(lake.gold, "fact_transactions")
+    assert spark.conf.get(OPEN_FILES) == "2"
+
+
 def test_the_model_behind_the_marts_is_written_unsorted(spark, lake, raw_dir):
     jobs.build_available_marts(spark, raw_dir, lake.path)
     assert_streamed_by_year(lake.gold, "fact_transactions")
