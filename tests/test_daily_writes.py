@@ -53,3 +53,9 @@ def test_more_years_than_open_files_lose_no_rows(spark, lake, raw_dir, configure
 def test_the_model_behind_the_marts_is_written_unsorted(spark, lake, raw_dir):
     jobs.build_available_marts(spark, raw_dir, lake.path)
     assert_streamed_by_year(lake.gold, "fact_transactions")
+
+
+def test_a_full_refresh_writes_the_ledger_unsorted(spark, lake, raw_dir):
+    jobs.full_refresh(spark, raw_dir, lake.path)
+    assert_streamed_by_year(lake.silver, "silver_internal_transactions")
+    assert_streamed_by_year(lake.gold, "fact_transactions")
