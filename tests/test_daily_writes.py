@@ -59,3 +59,11 @@ def test_a_full_refresh_writes_the_ledger_unsorted(spark, lake, raw_dir):
     jobs.full_refresh(spark, raw_dir, lake.path)
     assert_streamed_by_year(lake.silver, "silver_internal_transactions")
     assert_streamed_by_year(lake.gold, "fact_transactions")
+
+
+def test_a_refresh_from_landing_folders_writes_the_ledger_unsorted(lake, raw_dir, tmp_path):
+    kinds = ("reports", "registry", "rates", "prices")
+    folders = {f"{kind}_dir": write_files(tmp_path / kind, {}) for kind in kinds}
+    refresh(lake, Sources(raw_dir, **folders), Settings(as_of=REPORTING_DATE))
+    assert_streamed_by_year(lake.silver, "silver_internal_transactions")
+    assert_streamed_by_year(lake.gold, "fact_transactions")
