@@ -67,3 +67,9 @@ def test_a_refresh_from_landing_folders_writes_the_ledger_unsorted(lake, raw_dir
     refresh(lake, Sources(raw_dir, **folders), Settings(as_of=REPORTING_DATE))
     assert_streamed_by_year(lake.silver, "silver_internal_transactions")
     assert_streamed_by_year(lake.gold, "fact_transactions")
+
+
+def test_a_ledger_refresh_writes_the_ledger_unsorted(spark, lake, raw_dir):
+    jobs.ledger_only_refresh(spark, raw_dir, lake.path)
+    assert_streamed_by_year(lake.silver, "silver_internal_transactions")
+    assert_streamed_by_year(lake.gold, "fact_transactions")
