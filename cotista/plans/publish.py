@@ -6,7 +6,7 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotista.functions.dates import date_key, in_period, year_from_key
@@ -26,6 +26,10 @@ _DAY_COLUMNS = {
     "silver_cvm_fund_daily": "date",
     "fact_transactions": "date_key",
 }
+# Mistyped dates can name thousands of years. All but these share one folder, so a task never needs
+# more files than it may keep open, which would make it hold its rows and sort them.
+_OWN_FOLDER_YEARS = range(1990, 2050)
+_OTHER_YEARS = 0
 
 
 @dataclass(frozen=True)
@@ -69,8 +73,7 @@ def publish_tables(
                 # CSV reads empty text back as null, which would change the tables built on it.
                 return plan
             day = _DAY_COLUMNS.get(name)
-            year = day and (year_from_key(F.col(day)) if day == "date_key" else F.year(day))
-            return layer.replace(name, plan, file_format, year)
+            return layer.replace(name, plan, file_format, day and _year_folder(day))
 
         tables = Tables(lake.spark, raw_dir, settings, given, keep=write)
         with writing_unsorted(lake.spark):
@@ -79,11 +82,19 @@ def publish_tables(
 
 
 def read_period(layer: Snapshot, name: str, period: Period) -> DataFrame:
-    """A daily table's rows in the period. The files of other years aren't even listed."""
-    years = range(period.start.year, period.end.year + 1) if layer.partitions(name) else None
-    rows, day = layer.read(name, years), _DAY_COLUMNS[name]
+    """A daily table's rows in the period. Folders without any of its years aren't even listed."""
+    years = list(range(period.start.year, period.end.year + 1))
+    if any(year not in _OWN_FOLDER_YEARS for year in years):
+        years.append(_OTHER_YEARS)
+    rows, day = layer.read(name, years if layer.partitions(name) else None), _DAY_COLUMNS[name]
     if day != "date_key":
         return rows.where(in_period(F.col(day), period))
     return rows.where(
         F.col(day).between(date_key(F.lit(period.start)), date_key(F.lit(period.end)))
     )
+
+
+def _year_folder(day: str) -> Column:
+    year = year_from_key(F.col(day)) if day == "date_key" else F.year(day)
+    has_own = year.between(_OWN_FOLDER_YEARS[0], _OWN_FOLDER_YEARS[-1])
+    return F.when(has_own, year).otherwise(_OTHER_YEARS)

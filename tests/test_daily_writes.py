@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,9 @@ import pytest
 from cotista.jobs import queries as jobs
 from cotista.jobs.refresh import Sources, refresh
 from cotista.plans import queries as plans
-from cotista.settings import REPORTING_DATE, Settings
+from cotista.plans.publish import read_period
+from cotista.runtime import writing_unsorted
+from cotista.settings import REPORTING_DATE, Period, Settings
 from tests.support import movement, rows_of, write_files, write_raw
 
 YEARS = [2024, 2021, 2023, 2021, 2024]
@@ -50,6 +53,22 @@ def test_more_years_than_open_files_lose_no_rows(spark, lake, raw_dir, configure
     assert spark.conf.get(OPEN_FILES) == "2"
 
 
+def test_mistyped_years_never_use_up_the_open_files(spark, lake, tmp_path):
+    # Dates made up for the test. A task that runs out of open files sorts, unseen in any plan.
+    years = range(1950, 2100)
+    ledger = [movement(year, f"{year}-01-10") for year in years]
+    raw = write_raw(spark, tmp_path / "raw", internal_transactions=ledger)
+    plans.fact_transactions(spark, raw, lake.path)
+    stored = lake.gold.snapshot()
+    with writing_unsorted(spark):
+        assert len(stored.partitions("fact_transactions")) < int(spark.conf.get(OPEN_FILES))
+    assert rows_of(stored["fact_transactions"], "transaction_id") == [(year,) for year in years]
+    for first, last in [(1960, 1961), (1989, 1990), (2021, 2022), (2049, 2050)]:
+        period = Period(date(first, 1, 1), date(last, 12, 31))
+        found = read_period(stored, "fact_transactions", period)
+        assert rows_of(found, "transaction_id") == [(first,), (last,)]
+
+
 def test_the_model_behind_the_marts_is_written_unsorted(spark, lake, raw_dir):
     jobs.build_available_marts(spark, raw_dir, lake.path)
     assert_streamed_by_year(lake.gold, "fact_transactions")
