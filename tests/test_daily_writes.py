@@ -13,7 +13,7 @@ from cotista.plans import queries as plans
 from cotista.plans.publish import read_period
 from cotista.runtime import writing_unsorted
 from cotista.settings import REPORTING_DATE, Period, Settings
-from tests.support import movement, rows_of, write_files, write_raw
+from tests.support import movement, report, rows_of, write_files, write_raw
 
 YEARS = [2024, 2021, 2023, 2021, 2024]
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -92,3 +92,14 @@ def test_a_ledger_refresh_writes_the_ledger_unsorted(spark, lake, raw_dir):
     jobs.ledger_only_refresh(spark, raw_dir, lake.path)
     assert_streamed_by_year(lake.silver, "silver_internal_transactions")
     assert_streamed_by_year(lake.gold, "fact_transactions")
+
+
+def test_a_full_refresh_keeps_mistyped_report_years_in_one_folder(spark, lake, tmp_path):
+    # Mistyped dates, made up for the test.
+    days = [date(1924, 1, 10), date(2024, 1, 10), date(2204, 1, 10)]
+    reports = [report(day.year, day.isoformat()) for day in days]
+    raw = write_raw(spark, tmp_path / "raw", fund_daily_reports=reports)
+    jobs.full_refresh(spark, raw, lake.path)
+    stored = lake.silver.snapshot()
+    assert stored.partitions("silver_cvm_fund_daily") == [0, 2024]
+    assert rows_of(stored["silver_cvm_fund_daily"], "date") == [(day,) for day in days]
