@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotista.operators.columns import union_by_name
-from cotista.runtime import materialize, scratch_scope
+from cotista.runtime import materialize, scratch_scope, writing_unsorted
 from cotista.settings import Period
 from cotista.sources import archives, filings, indicators, landing, market
 from cotista.storage.merge import KeyedTable, append_compactly, compact
@@ -51,7 +51,8 @@ def ingest_reports(bronze: TableStore, landing_dir: str) -> Snapshot:
             return bronze.snapshot()
 
         run = pending.notes[_LAST_RUN] = last_run(pending) + 1
-        added = pending.append(REPORTS, filings.read_reports(files), _BY_SOURCE_MONTH.partition)
+        with writing_unsorted(bronze.spark):
+            added = pending.append(REPORTS, filings.read_reports(files), _BY_SOURCE_MONTH.partition)
         counts = added.groupBy("file_path").agg(F.count("*").alias("row_count"))
         entries = readable.withColumn("loaded_in_run", F.lit(run)).join(counts, "file_path", "left")
         append_compactly(pending, LOADED_FILES, entries.fillna(0))

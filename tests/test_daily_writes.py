@@ -13,7 +13,7 @@ from cotista.plans import queries as plans
 from cotista.plans.publish import read_period
 from cotista.runtime import writing_unsorted
 from cotista.settings import REPORTING_DATE, Period, Settings
-from tests.support import movement, report, rows_of, write_files, write_raw
+from tests.support import movement, report, rows_of, write_files, write_raw, zipped
 
 YEARS = [2024, 2021, 2023, 2021, 2024]
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -32,7 +32,11 @@ def assert_streamed_by_year(layer, name: str) -> None:
     for year in set(YEARS):
         expected = [(number,) for number, own in enumerate(YEARS) if own == year]
         assert rows_of(stored.read(name, [year]), "transaction_id") == expected
-    write_id = Path(stored.stored[name].folders["2024"][0]).parent.name
+    assert_written_unsorted(layer, name, 2024)
+
+
+def assert_written_unsorted(layer, name: str, partition: int) -> None:
+    write_id = Path(layer.snapshot().stored[name].folders[str(partition)][0]).parent.name
     layer.spark._jsc.sc().listenerBus().waitUntilEmpty()
     history = layer.spark._jsparkSession.sharedState().statusStore().executionsList()
     executed = (history.apply(place).physicalPlanDescription() for place in range(history.size()))
@@ -103,3 +107,17 @@ def test_a_full_refresh_keeps_mistyped_report_years_in_one_folder(spark, lake, t
     stored = lake.silver.snapshot()
     assert stored.partitions("silver_cvm_fund_daily") == [0, 2024]
     assert rows_of(stored["silver_cvm_fund_daily"], "date") == [(day,) for day in days]
+
+
+def test_landed_reports_are_stored_by_month_unsorted(lake, raw_dir, tmp_path):
+    months = {202401: date(2024, 1, 10), 202402: date(2024, 2, 10)}
+    files = {
+        f"reports_{month}.zip": zipped({"m.csv": f"CNPJ_FUNDO;DT_COMPTC\nA;{day}".encode()})
+        for month, day in months.items()
+    }
+    sources = Sources(raw_dir, reports_dir=write_files(tmp_path / "reports", files))
+    refresh(lake, sources, Settings(as_of=REPORTING_DATE))
+    stored = lake.bronze.snapshot()
+    for month, day in months.items():
+        assert rows_of(stored.read("bronze_fund_reports", [month]), "date") == [(day,)]
+    assert_written_unsorted(lake.bronze, "bronze_fund_reports", 202401)
