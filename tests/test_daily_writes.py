@@ -121,3 +121,15 @@ def test_landed_reports_are_stored_by_month_unsorted(lake, raw_dir, tmp_path):
     for month, day in months.items():
         assert rows_of(stored.read("bronze_fund_reports", [month]), "date") == [(day,)]
     assert_written_unsorted(lake.bronze, "bronze_fund_reports", 202401)
+
+
+def test_a_ledger_refresh_keeps_mistyped_years_in_one_folder(spark, lake, tmp_path):
+    # Mistyped dates, made up for the test.
+    years = [1924, 2024, 2204]
+    ledger = [movement(year, f"{year}-01-10") for year in years]
+    raw = write_raw(spark, tmp_path / "raw", internal_transactions=ledger)
+    jobs.ledger_only_refresh(spark, raw, lake.path)
+    layers = {"silver_internal_transactions": lake.silver, "fact_transactions": lake.gold}
+    for name, layer in layers.items():
+        assert layer.snapshot().partitions(name) == [0, 2024]
+        assert rows_of(layer.read(name), "transaction_id") == [(year,) for year in years]
