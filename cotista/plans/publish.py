@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cotista.functions.dates import date_key, in_period, year_from_key
 from cotista.plans.tables import Tables
-from cotista.runtime import concurrently, writing_unsorted
+from cotista.runtime import concurrently, tasks_sized_for, writing_unsorted
 from cotista.schemas import GOLD, SILVER
 from cotista.settings import Period, Settings
 from cotista.storage.lake import Lake
@@ -55,7 +55,7 @@ def publish_tables(
 
     As Parquet, each is computed once: what depends on it reads its files. Independent tables are
     written side by side. No layer changes until every table is written, and other tables stay as
-    they are.
+    they are. The number of tasks grows with the input, which bounds what each holds in memory.
     """
     unknown = sorted(set(names) - SILVER.keys() - GOLD.keys())
     if unknown:
@@ -76,7 +76,7 @@ def publish_tables(
             return layer.replace(name, plan, file_format, day and _year_folder(day))
 
         tables = Tables(lake.spark, raw_dir, settings, given, keep=write)
-        with writing_unsorted(lake.spark):
+        with writing_unsorted(lake.spark), tasks_sized_for(lake.spark, tables.input_rows(names)):
             concurrently(lake.spark, lambda name: tables[name], names)
     return Published(silver.only(names), gold.only(names))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,15 @@ MART_INPUTS = {
     "gold_market_comparison_monthly": ("fact_market_monthly",),
 }
 
+_LEDGER_ROWS = ("fact_transactions", "silver_internal_transactions", "internal_transactions")
+
+# The tables whose tasks need more memory the more rows they get, each with the forms that those
+# rows take on their way to it, latest first.
+_INPUT_ROWS = {
+    "gold_investor_profile_fund_type": _LEDGER_ROWS,
+    "gold_city_investment": _LEDGER_ROWS,
+}
+
 
 class Tables:
     """All tables of the warehouse by name, each built when it is first asked for.
@@ -81,6 +90,15 @@ class Tables:
     def optional(self, name: str) -> DataFrame | None:
         return self[name] if self.available(name) else None
 
+    def input_rows(self, names: Collection[str]) -> int:
+        """The most rows that the tasks of any named table sort or total per customer.
+
+        They are counted in a table that is at hand, or else before anything is parsed.
+        """
+        forms = [(name, *_INPUT_ROWS[name]) for name in names if name in _INPUT_ROWS]
+        counted = {next((name for name in form if name in self._built), form[-1]) for form in forms}
+        return max((self[name].count() for name in sorted(counted)), default=0)
+
     def of_listed_funds(self, name: str) -> DataFrame:
         """A table of public funds, restricted to the caller's list if there is one."""
         return universe.restrict_to_funds(self[name], self._built.get("listed_funds"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import uuid
@@ -23,6 +24,9 @@ _CONCURRENT_ACTIONS = 8
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _DEFAULT_OPEN_FILES = 64
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+_ROWS_PER_TASK = 1_000_000
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -119,9 +123,34 @@ def writing_unsorted(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_OPEN_FILES)
 
 
+@contextmanager
+def tasks_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Give scans and shuffles enough tasks that more ``rows`` mean more tasks, not larger ones.
+
+    Spark cuts scans by compressed bytes and shuffles into a fixed number of parts, but hash tables
+    and sorts grow with the rows. The session's own counts are used where they are higher.
+    """
+    tasks = math.ceil(rows / _ROWS_PER_TASK)
+    current = {
+        _SCAN_TASKS: int(spark.conf.get(_SCAN_TASKS, None) or core_count(spark)),
+        _SHUFFLE_TASKS: shuffle_tasks(spark),
+    }
+    before = {key: spark.conf.get(key, None) for key, count in current.items() if count < tasks}
+    for key in before:
+        spark.conf.set(key, tasks)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """A task count for rows that stand for much work, which Spark mustn't merge by their size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_TASKS))
 
 
 def core_count(spark: SparkSession) -> int:
