@@ -28,12 +28,21 @@ MART_INPUTS = {
 }
 
 _LEDGER_ROWS = ("fact_transactions", "silver_internal_transactions", "internal_transactions")
+_REPORT_ROWS = ("fact_public_fund_monthly", "silver_cvm_fund_daily", "chosen_reports")
+_CLOSE_ROWS = ("fact_market_monthly", "silver_market_daily", "quoted_tickers")
 
 # The tables whose tasks need more memory the more rows they get, each with the forms that those
 # rows take on their way to it, latest first.
 _INPUT_ROWS = {
     "gold_investor_profile_fund_type": _LEDGER_ROWS,
     "gold_city_investment": _LEDGER_ROWS,
+    "silver_cvm_fund_daily": _REPORT_ROWS[2:],
+    "fact_public_fund_monthly": _REPORT_ROWS[1:],
+    "gold_public_funds_monthly": _REPORT_ROWS,
+    "gold_risk_return": _REPORT_ROWS,
+    "silver_market_daily": _CLOSE_ROWS[2:],
+    "fact_market_monthly": _CLOSE_ROWS[1:],
+    "gold_market_comparison_monthly": _CLOSE_ROWS,
 }
 
 
@@ -127,6 +136,7 @@ _DERIVED: dict[str, Callable[[Tables], DataFrame]] = {
     "market_prices": lambda t: market.read_prices(
         t["market_quotes"], t.settings.calendar, t.settings.asset_ticker
     ),
+    "quoted_tickers": lambda t: market.quoted_tickers(t["market_quotes"], t.settings.asset_ticker),
     "chosen_reports": lambda t: universe.restrict_to_files(
         t["bronze_fund_reports"], t.settings.report_months
     ),
@@ -141,9 +151,7 @@ _DERIVED: dict[str, Callable[[Tables], DataFrame]] = {
     "silver_cvm_fund_daily": lambda t: silver.fund_days(t.of_chosen_funds("chosen_reports")),
     "silver_cvm_registry": lambda t: silver.registry(t.of_chosen_funds("bronze_fund_registry")),
     "silver_macro_daily": lambda t: silver.macro_days(t["indicator_series"]),
-    "silver_market_daily": lambda t: silver.market_days(
-        t["market_prices"], market.quoted_tickers(t["market_quotes"], t.settings.asset_ticker)
-    ),
+    "silver_market_daily": lambda t: silver.market_days(t["market_prices"], t["quoted_tickers"]),
     # Dimensions and facts
     "dim_date": lambda t: star.date_dimension(t.spark, t.settings.calendar),
     "dim_customer": lambda t: star.customer_dimension(t["silver_internal_customers"]),

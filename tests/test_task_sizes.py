@@ -6,7 +6,7 @@ import pytest
 
 from cotista import runtime
 from cotista.jobs import queries as jobs
-from tests.support import CUSTOMER, PRODUCT, movement, rows_of, write_parquet
+from tests.support import CUSTOMER, PRODUCT, movement, report, rows_of, write_parquet, write_raw
 
 ROWS_PER_TASK = 5
 SCAN_TASKS = "spark.sql.files.minPartitionNum"
@@ -48,6 +48,34 @@ def test_a_longer_ledger_is_read_and_totalled_by_more_tasks(spark, lake, tmp_pat
     ]
 
 
+def test_more_reports_are_sorted_by_more_tasks(spark, lake, tmp_path):
+    reports = [
+        report(2 * fund + day, f"2024-01-0{day}", str(day), fund=str(fund))
+        for fund in range(40)
+        for day in (1, 2)
+    ]
+    raw = write_raw(spark, tmp_path / "raw", fund_daily_reports=reports)
+    jobs.full_refresh(spark, raw, lake.path)
+    days = lake.silver.read("silver_cvm_fund_daily")
+    assert most_rows_of_a_task(days) <= 3 * ROWS_PER_TASK
+    assert rows_of(days, "daily_return") == [(None,)] * 40 + [(1.0,)] * 40
+
+
+def test_more_closes_in_as_many_quotes_are_sorted_by_more_tasks(spark, lake, tmp_path):
+    quotes = [
+        {
+            "quote_id": day,
+            "quote_time": f"2024-01-0{day}",
+            "closes": [{"ticker": str(ticker), "adj_close": float(day)} for ticker in range(40)],
+        }
+        for day in (1, 2)
+    ]
+    jobs.full_refresh(spark, write_raw(spark, tmp_path / "raw", market_quotes=quotes), lake.path)
+    days = lake.silver.read("silver_market_daily")
+    assert most_rows_of_a_task(days) <= 3 * ROWS_PER_TASK
+    assert rows_of(days, "daily_return") == [(None,)] * 40 + [(1.0,)] * 40
+
+
 def test_task_counts_are_never_lowered_and_are_restored_after_an_error(spark, configure):
     configure({SHUFFLE_TASKS: "2000"})
     for tasks, expected in [(1000, ["1000", "2000"]), (3000, ["3000", "3000"])]:
