redemption_lot_matching: match each holding in one pass

Symptom: The ledger's movements were read more than eight times over, and shuffled by holding three times.
Evidence: On 3.9 million ledger rows it read 33,785,500 rows in 18 scans and 33 stages, shuffled 608 MB and used 84 CPU seconds. Matches, remainders and uncovered parts each read the stored running totals, and every running total picked out and range-sorted the hot customers anew.
Fix: Hot customers are set apart once, and all three kinds of row come from one chain of windows, in tasks whose number follows the movements.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1354 -> 1197 s, shuffle 6.09 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.18 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5997 -> 5386 s, shuffle 36.59 -> 22.13 GB, spill 9.18 -> 9.47 GB, read 29.93 -> 13.60 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 1492 -> 1308 s, shuffle 6.88 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 2.73 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -7,7 +7,7 @@ running totals, which can be split even if one customer has much of the ledger.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +16,13 @@ from cotista.functions.dates import date_from_key
 from cotista.operators.columns import union_by_name
 from cotista.operators.series import with_totals_before
 from cotista.operators.skew import hot_keys
-from cotista.runtime import materialize
+from cotista.runtime import core_count, materialize, write_and_count
 from cotista.schemas import MONEY
 from cotista.settings import REDEMPTION, SUBSCRIPTION
 
 _HOLDING = ["customer_id", "fund_key"]
+# A task holds its movements in two sorts at once: by time, and by their place on the line.
+_MOVES_PER_TASK = 100_000
 
 
 def match_lots(transactions: DataFrame) -> DataFrame:
@@ -31,64 +33,74 @@ def match_lots(transactions: DataFrame) -> DataFrame:
     """
     kind = F.col("transaction_type")
     counted = transactions.where("customer_id IS NOT NULL AND amount > 0")
-    moves = materialize(
-        counted.where(kind.isin(SUBSCRIPTION, REDEMPTION)).select(
-            *_HOLDING,
-            date_from_key(F.col("date_key")).alias("date"),
-            F.col("transaction_id").alias("id"),
-            (kind == SUBSCRIPTION).alias("pays_in"),
-            "amount",
-        )
-    )
-    hot = hot_keys(moves, "customer_id")
-    stretches = materialize(_stretches(moves, hot))
-    uncovered = stretches.selectExpr(
+    usable = counted.where(kind.isin(SUBSCRIPTION, REDEMPTION)).select(
         *_HOLDING,
-        "id AS redemption_id",
-        "date AS redemption_date",
-        "amount - (end - start) AS amount",
+        date_from_key(F.col("date_key")).alias("date"),
+        F.col("transaction_id").alias("id"),
+        (kind == SUBSCRIPTION).alias("pays_in"),
+        "amount",
     )
+    moves, rows = write_and_count(usable, materialize)
+    hot = hot_keys(moves, "customer_id")
+    is_hot = F.col("customer_id").isin(*hot)
+    tasks = max(core_count(moves.sparkSession), math.ceil(rows / _MOVES_PER_TASK))
+    parts = [(moves.where(~is_hot).repartition(tasks, *_HOLDING), False)]
+    if hot:
+        # Slicing reads its input twice, so the hot customers' rows are picked out first.
+        parts.append((materialize(moves.where(is_hot)), True))
     return (
-        union_by_name([_overlaps(stretches, hot), uncovered])
+        union_by_name(_overlaps(_stretches(part, spread), spread) for part, spread in parts)
         .where("amount > 0")
-        .withColumn("amount", F.col("amount").cast(MONEY))
         .withColumn("holding_days", F.datediff("redemption_date", "subscription_date"))
     )
 
 
-def _stretches(moves: DataFrame, hot: Collection) -> DataFrame:
+def _stretches(moves: DataFrame, spread: bool) -> DataFrame:
     """Each movement's ``start`` and ``end`` on its holding's line of money."""
     paid, asked = F.expr("IF(pays_in, amount, 0)"), F.expr("IF(pays_in, 0, amount)")
     sums = {"paid": (F.sum, paid), "asked": (F.sum, asked)}
-    summed = with_totals_before(moves, _HOLDING, ["date", "id"], sums, hot)
     paid_before, asked_before = F.zeroifnull("paid"), F.zeroifnull("asked")
     # All that has gone uncovered is the most by which redemptions ever ran ahead of subscriptions.
     ahead = {"ahead": (F.max, asked_before + asked - paid_before - paid)}
-    known = with_totals_before(summed, _HOLDING, ["date", "id"], ahead, hot)
+    known = with_totals_before(moves, _HOLDING, ["date", "id"], sums, spread, then=ahead)
     drawn_before = asked_before - F.greatest("ahead", F.lit(0))
     start = F.when(F.col("pays_in"), paid_before).otherwise(drawn_before)
     end = F.least(start + F.col("amount"), paid_before + paid)
     return known.select(*moves.columns, start.alias("start"), end.alias("end"))
 
 
-def _overlaps(stretches: DataFrame, hot: Collection) -> DataFrame:
-    """Each overlap begins with one of its two stretches; the other is the latest of its kind."""
-    remainders = stretches.groupBy(*_HOLDING).agg(
-        F.lit(False).alias("pays_in"),
-        F.expr("max(IF(pays_in, 0, end)) AS start"),
-        F.max("end").alias("end"),
+def _overlaps(stretches: DataFrame, spread: bool) -> DataFrame:
+    """The pieces of each line, and the part of each redemption that lies on none.
+
+    A line is cut at 0 and wherever a stretch ends. The piece after a cut belongs to the next
+    subscription and the next redemption to end. If no redemption ends later, it is a remainder.
+    """
+    start, end, pays_in = F.col("start"), F.col("end"), F.col("pays_in")
+    places = F.when(pays_in & (start == 0), F.array(start, end)).otherwise(F.array(end))
+    cuts = stretches.select(
+        *_HOLDING,
+        "id",
+        "date",
+        "pays_in",
+        (start < end).alias("on_line"),
+        (F.col("amount") - (end - start)).cast(MONEY).alias("uncovered"),
+        F.explode(places).alias("cut"),
     )
-    line = union_by_name([stretches, remainders]).where("start < end")
-    stretch, pays_in = F.struct("end", "id", "date"), F.col("pays_in")
-    own = {"lot": F.when(pays_in, stretch), "payout": F.when(~pays_in, stretch)}
-    latest = {name: (F.max, value) for name, value in own.items()}
-    paired = with_totals_before(line, _HOLDING, ["start", "pays_in"], latest, hot)
-    both = paired.withColumns({name: F.coalesce(value, name) for name, value in own.items()})
-    return both.dropna(subset=list(own)).selectExpr(
+    # In falling order, the rows before a cut are the stretches that end after it.
+    falling = cuts.withColumn("minus_cut", -F.col("cut")).drop("cut")
+    cut, on_line = -F.col("minus_cut"), F.col("on_line")
+    stretch = F.struct(cut.alias("end"), "id", "date")
+    next_to_end = {
+        "lot": (F.min, F.when(pays_in, stretch)),
+        "payout": (F.min, F.when(~pays_in & on_line, stretch)),
+    }
+    paired = with_totals_before(falling, _HOLDING, ["minus_cut"], next_to_end, spread)
+    piece = F.when(on_line, F.least("lot.end", "payout.end") - cut).cast(MONEY)
+    return paired.withColumn("piece", piece).selectExpr(
         *_HOLDING,
-        "lot.id AS subscription_id",
-        "payout.id AS redemption_id",
-        "lot.date AS subscription_date",
-        "payout.date AS redemption_date",
-        "least(lot.end, payout.end) - start AS amount",
+        """stack(
+            2,
+            lot.id, payout.id, lot.date, payout.date, piece,
+            NULL, id, NULL, date, uncovered
+        ) AS (subscription_id, redemption_id, subscription_date, redemption_date, amount)""",
     )

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from cotista.functions.aggregates import last_observed
 from cotista.operators.columns import union_by_name
 from cotista.operators.skew import sorted_slices
+from cotista.runtime import materialize
+
+# New columns by name, each with its aggregate and the value that it totals.
+Totals = Mapping[str, tuple[Callable[[str], Column], Column]]
 
 
 def with_daily_return(
@@ -47,32 +51,23 @@ def with_totals_before(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    totals: Mapping[str, tuple[Callable[[str], Column], Column]],
-    hot: Collection,
+    totals: Totals,
+    spread: bool,
+    then: Totals | None = None,
 ) -> DataFrame:
     """Add sums, minima or maxima of values over the earlier rows of each group; null for none.
 
-    ``totals`` gives each new column's aggregate and value. Groups whose first key is ``hot`` are
-    cut into slices, and one extra row at the start of each slice stands for the slices before it.
+    The values of ``then`` may use the results of ``totals``, and both share one sort. Set
+    ``spread`` for the rows of hot keys, whose groups are then cut into slices. Otherwise the
+    result is a window whose partitioning later steps by the same keys reuse.
     """
-
-    def accumulated(rows: DataFrame, groups: Sequence[str], by: Sequence[str]) -> DataFrame:
-        earlier = Window.partitionBy(*groups).orderBy(*by).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        return rows.withColumns({name: totals[name][0](name).over(earlier) for name in totals})
-
-    valued = df.withColumns({name: value for name, (_, value) in totals.items()})
-    if not hot:
-        return accumulated(valued, keys, order)
-    is_hot = F.col(keys[0]).isin(*hot)
-    slices = sorted_slices(valued.where(is_hot), [*keys, *order])
-    whole = slices.groupBy(*keys, "_slice").agg(*(totals[n][0](n).alias(n) for n in totals))
-    opened = union_by_name([slices, accumulated(whole, keys, ["_slice"])])
-    spread = accumulated(opened, [*keys, "_slice"], ["_row"]).where(F.col("_row").isNotNull())
-    return accumulated(valued.where(~is_hot), keys, order).unionByName(
-        spread.drop("_slice", "_row")
-    )
+    if not spread:
+        summed = _accumulated(_with_values(df, totals), keys, order, totals)
+        return _accumulated(_with_values(summed, then), keys, order, then) if then else summed
+    summed = _totals_across_slices(sorted_slices(df, [*keys, *order]), keys, totals)
+    if then:
+        summed = _totals_across_slices(materialize(summed), keys, then)
+    return summed.drop("_slice", "_row")
 
 
 def return_index(rate: str, entity: str, time: str) -> Column:
@@ -108,6 +103,26 @@ def _previous_across_slices(
     )
 
 
+def _totals_across_slices(slices: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
+    """Total within each slice, where one extra row at its start stands for the slices before it."""
+    valued = _with_values(slices, totals)
+    whole = valued.groupBy(*keys, "_slice").agg(*(totals[n][0](n).alias(n) for n in totals))
+    opened = union_by_name([valued, _accumulated(whole, keys, ["_slice"], totals)])
+    summed = _accumulated(opened, [*keys, "_slice"], ["_row"], totals)
+    return summed.where(F.col("_row").isNotNull())
+
+
+def _with_values(df: DataFrame, totals: Totals) -> DataFrame:
+    return df.withColumns({name: value for name, (_, value) in totals.items()})
+
+
+def _accumulated(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Totals
+) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumns({name: totals[name][0](name).over(earlier) for name in totals})
+
+
 def _last_before(value: str, keys: Sequence[str], order: Sequence[str]) -> Column:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.last(value, ignorenulls=True).over(earlier)

@@ -13,7 +13,8 @@ from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cotista.storage.folder import Folder
 
@@ -78,6 +79,13 @@ def materialize(df: DataFrame, rows_per_file: int = 0) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
+def write_and_count(df: DataFrame, write: Callable[[DataFrame], Result]) -> tuple[Result, int]:
+    """What ``write`` returns for ``df``, and the rows that it wrote, counted on their way out."""
+    written = Observation()
+    result = write(df.observe(written, F.count("*").alias("rows")))
+    return result, written.get["rows"]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what the block materialized when it ends, so that endless jobs don't pile it up."""
