@@ -6,7 +6,7 @@ customer are left out. :mod:`cotista.quality.reconciliation` accounts for them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotista.functions.aggregates import compound_return, last_observed, money_sum
@@ -54,23 +54,57 @@ def internal_flows_monthly(fact: DataFrame, dates: DataFrame, funds: DataFrame)
 
 
 def investor_profile_fund_type(
-    fact: DataFrame, customers: DataFrame, funds: DataFrame
+    fact: DataFrame, customers: DataFrame, funds: DataFrame, groups: DataFrame | None = None
 ) -> DataFrame:
-    """Flows and distinct investors per fund type and investor profile."""
-    investors = customer_type_flows(
-        fact, customers.dropna(subset="investor_profile"), funds.dropna(subset="fund_type")
-    )
-    groups = roll_up_flows(investors, "fund_type", "investor_profile", investor_count=F.count("*"))
-    return conform(groups, MARTS["gold_investor_profile_fund_type"])
+    """Flows and distinct investors per fund type and investor profile.
 
+    ``groups`` are the tables' stored :func:`investor_groups`, which spare a pass over the fact.
+    """
+    keys = ["fund_type", "investor_profile"]
+    if groups is None:
+        labelled = customers.dropna(subset="investor_profile"), funds.dropna(subset="fund_type")
+        totals, investors = customer_type_flows(fact, *labelled), F.count("*")
+    else:
+        totals, investors = groups.dropna(subset=keys), F.sum("investor_count")
+    rolled = roll_up_flows(totals, *keys, investor_count=investors)
+    return conform(rolled, MARTS["gold_investor_profile_fund_type"])
+
+
+def city_investment(
+    fact: DataFrame, customers: DataFrame, groups: DataFrame | None = None
+) -> DataFrame:
+    """Flows and distinct investors per state and city, over all products, known or not.
 
-def city_investment(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Flows and distinct investors per state and city, over all products, known or not."""
-    investors = customer_flows(fact, customers.dropna(subset=["state", "city"]))
-    cities = roll_up_flows(investors, "state", "city", investor_count=F.count("*"))
+    ``groups`` are stored :func:`investor_groups`, from a catalogue that lists no product twice.
+    """
+    keys = ["state", "city"]
+    if groups is None:
+        totals, investors = customer_flows(fact, customers.dropna(subset=keys)), F.count("*")
+    else:
+        totals, investors = groups.dropna(subset=keys), F.sum("customer_count")
+    cities = roll_up_flows(totals, *keys, investor_count=investors)
     return conform(cities, MARTS["gold_city_investment"])
 
 
+def investor_groups(fact: DataFrame, customers: DataFrame, funds: DataFrame) -> DataFrame:
+    """Flows per city, profile and fund type, null labels included, for both investor marts.
+
+    ``investor_count`` has a customer under each of their fund types. ``customer_count`` has them
+    under just one, so that it can be added up over the types.
+    """
+    investors = customer_type_flows(fact, customers, funds, how="left")
+    one_type = F.min("fund_type").over(Window.partitionBy("customer_id"))
+    return roll_up_flows(
+        investors.withColumn("counts_here", F.col("fund_type").eqNullSafe(one_type)),
+        "state",
+        "city",
+        "investor_profile",
+        "fund_type",
+        investor_count=F.count("*"),
+        customer_count=F.count_if("counts_here"),
+    )
+
+
 def macro_funds_monthly(
     macro: DataFrame, flows: DataFrame | None, fund_fact: DataFrame | None
 ) -> DataFrame:
@@ -122,12 +156,14 @@ def daily_product_flows(fact: DataFrame, dates: DataFrame, funds: DataFrame) ->
     return flow_totals(fact, "date_key", "fund_key").join(dates, "date_key").join(funds, "fund_key")
 
 
-def customer_flows(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Flow totals per known customer, so that counting rows counts distinct investors."""
-    return flow_totals(fact, "customer_id").join(customers, "customer_id")
+def customer_flows(fact: DataFrame, customers: DataFrame, *keys: str) -> DataFrame:
+    """Flow totals per known customer and ``keys``, so that counting rows counts investors."""
+    return flow_totals(fact, "customer_id", *keys).join(customers, "customer_id")
 
 
-def customer_type_flows(fact: DataFrame, customers: DataFrame, funds: DataFrame) -> DataFrame:
-    """Flow totals per known customer and fund type, over known products."""
-    typed = fact.join(funds.select("fund_key", "fund_type"), "fund_key")
-    return flow_totals(typed, "customer_id", "fund_type").join(customers, "customer_id")
+def customer_type_flows(
+    fact: DataFrame, customers: DataFrame, funds: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Flow totals per known customer and fund type; a ``left`` join keeps unknown products too."""
+    typed = fact.join(funds.select("fund_key", "fund_type"), "fund_key", how)
+    return customer_flows(typed, customers, "fund_type")

@@ -75,7 +75,7 @@ def publish_tables(
             day = _DAY_COLUMNS.get(name)
             return layer.replace(name, plan, file_format, day and _year_folder(day))
 
-        tables = Tables(lake.spark, raw_dir, settings, given, keep=write)
+        tables = Tables(lake.spark, raw_dir, settings, given, keep=write, together=names)
         with writing_unsorted(lake.spark), tasks_sized_for(lake.spark, tables.input_rows(names)):
             concurrently(lake.spark, lambda name: tables[name], names)
     return Published(silver.only(names), gold.only(names))

@@ -8,12 +8,14 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from cotista.plans import marts, silver, star, universe
+from cotista.runtime import materialize
 from cotista.schemas import RAW
 from cotista.settings import REPORTING_DATE, Settings
 from cotista.sources import filings, indicators, market
 from cotista.sources.raw import read_raw
 
 _LEDGER_MODEL = ("fact_transactions", "dim_date", "dim_customer", "dim_fund")
+_INVESTOR_MARTS = {"gold_investor_profile_fund_type", "gold_city_investment"}
 
 # The tables of the dimensional model without which a mart isn't built. The three ledger marts are
 # built together or not at all, so that the dashboard never shows them from different runs.
@@ -59,6 +61,8 @@ class Tables:
             ``listed_funds``, a table of ``fund_cnpj``, restricts the public funds to those.
         keep: Called with the name and plan of each table that is derived. What it returns is
             used from then on, which lets a job write each table once and build on the files.
+        together: The tables that the caller is going to compute. If both investor marts are among
+            them, the ledger is totalled per customer once for the two.
     """
 
     def __init__(
@@ -68,9 +72,11 @@ class Tables:
         settings: Settings | None = None,
         given: Mapping[str, DataFrame] | None = None,
         keep: Callable[[str, DataFrame], DataFrame] = lambda name, plan: plan,
+        together: Collection[str] = (),
     ):
         self.spark = spark
         self.settings = settings or Settings(as_of=REPORTING_DATE)
+        self.shares_investor_groups = _INVESTOR_MARTS <= set(together)
         self._raw_dir = raw_dir
         self._keep = keep
         self._built = dict(given or {})
@@ -126,6 +132,24 @@ class Tables:
         return read_raw(self.spark, self._raw_dir, name)
 
 
+def _profile_mart(t: Tables) -> DataFrame:
+    groups = t["investor_groups"] if t.shares_investor_groups else None
+    return marts.investor_profile_fund_type(
+        t["fact_transactions"], t["dim_customer"], t["dim_fund"], groups
+    )
+
+
+def _city_mart(t: Tables) -> DataFrame:
+    # The movements of a product listed twice are in the groups twice, but count once for a city.
+    shared = t.shares_investor_groups and _lists_products_once(t["dim_fund"])
+    groups = t["investor_groups"] if shared else None
+    return marts.city_investment(t["fact_transactions"], t["dim_customer"], groups)
+
+
+def _lists_products_once(funds: DataFrame) -> bool:
+    return funds.groupBy("fund_key").count().where("count > 1").isEmpty()
+
+
 _DERIVED: dict[str, Callable[[Tables], DataFrame]] = {
     # Typed sources
     "bronze_fund_reports": lambda t: filings.type_reports(t["fund_daily_reports"]),
@@ -170,12 +194,11 @@ _DERIVED: dict[str, Callable[[Tables], DataFrame]] = {
     "gold_internal_flows_monthly": lambda t: marts.internal_flows_monthly(
         t["fact_transactions"], t["dim_date"], t["dim_fund"]
     ),
-    "gold_investor_profile_fund_type": lambda t: marts.investor_profile_fund_type(
-        t["fact_transactions"], t["dim_customer"], t["dim_fund"]
-    ),
-    "gold_city_investment": lambda t: marts.city_investment(
-        t["fact_transactions"], t["dim_customer"]
+    "investor_groups": lambda t: materialize(
+        marts.investor_groups(t["fact_transactions"], t["dim_customer"], t["dim_fund"])
     ),
+    "gold_investor_profile_fund_type": _profile_mart,
+    "gold_city_investment": _city_mart,
     "gold_macro_funds_monthly": lambda t: marts.macro_funds_monthly(
         t["fact_macro_monthly"],
         t.optional("gold_internal_flows_monthly"),
