@@ -12,6 +12,7 @@ from cotista.jobs import ingest
 from cotista.plans.publish import Published, publish_tables
 from cotista.plans.tables import MART_INPUTS, Tables
 from cotista.quality.coverage import monthly_coverage, report_gaps
+from cotista.runtime import releasing_shuffles
 from cotista.schemas import GOLD, MODEL, SILVER
 from cotista.settings import Settings
 from cotista.sources.filings import with_report_seq
@@ -96,7 +97,8 @@ def refresh(
         stored = lake.quality.publish({"monthly_coverage": monthly_coverage(reports, settings)})
         report_gaps(stored["monthly_coverage"], strict)
     names = LEDGER_TABLES if skip_public else ALL_TABLES
-    published = publish_tables(lake, names, sources.raw_dir, settings, bronze, file_format)
+    with releasing_shuffles(lake.spark):
+        published = publish_tables(lake, names, sources.raw_dir, settings, bronze, file_format)
     log.info("Loading %d gold tables into the warehouse", len(published.gold))
     target.load(published.gold)
     return published

@@ -106,6 +106,9 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     A chain of stored steps never reads them again, so it then needs the disk of one step only.
     """
     before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    if before == "true":
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
